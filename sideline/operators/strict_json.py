@@ -1,0 +1,34 @@
+"""Reading JSON objects from untrusted text without ever failing the job."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+PARSER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "flawed",
+}
+
+
+def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column in such a way that later filters use its value instead of computing it again.
+
+    Catalyst pushes a filter below a projection by copying the expression into it, but not below a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def parse_object(rows: DataFrame, text: Column, fields: str, name: str) -> DataFrame:
+    """Add a struct of the declared ``fields`` that is null unless the text is exactly one complete JSON object.
+
+    A field of the wrong type is null and leaves the others as they are. ``from_json`` alone would ignore whatever
+    follows the first value, so the text is parsed inside an envelope that must close properly. It also reports
+    wrong types and broken syntax alike, so the few texts that it flags are parsed again to tell which it was.
+    """
+    enveloped = F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}'))
+    layout = f"body array<struct<{fields}>>, closed boolean, flawed string"
+    parsed = evaluate_once(rows, "_envelope", F.from_json(enveloped, layout, PARSER_OPTIONS))
+    envelope = F.col("_envelope")
+    well_formed = envelope["flawed"].isNull() | F.try_parse_json(envelope["flawed"]).isNotNull()
+    is_single = envelope["closed"] & (F.size(envelope["body"]) == 1)
+    return parsed.withColumn(name, F.when(is_single & well_formed, F.get(envelope["body"], 0))).drop("_envelope")
