@@ -1,0 +1,164 @@
+"""Running a rating system through the calendar, one rating period after another.
+
+Periods depend on each other, so the only parallel work lies within a period. The calendar is cut into spans that are
+rated in turn, each by one Spark job that appends to a table in shared storage:
+
+* A period with many games is a span by itself and is rated by joins and an aggregation across the cluster.
+* Consecutive small periods of one season share a span of bounded size, which one task steps through. A job for each
+  of them would spend nearly all its time on scheduling.
+
+Every stored rating is filed under the span in which its team plays next, so a span reads only the ratings it needs,
+and a lost executor costs no more than the current span.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import Any, Protocol
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import functions as F
+
+from sideline.ratings.matchups import matchups
+from sideline.schemas import ddl
+from sideline.sources.files import exists
+from sideline.sources.scratch import scratch_path
+from sideline.sources.tables import small_table
+
+MAX_GAMES_PER_TASK = 100_000
+NO_SPAN = -1
+
+Values = Column | pd.Series
+State = Mapping[str, Any]
+
+
+class RatingSystem(Protocol):
+    """The formulas of a rating system. They use arithmetic only, so they work on Spark columns and pandas series."""
+
+    period: Sequence[str]
+    """The schedule's columns that identify a rating period, starting with ``season``."""
+
+    newcomer: Mapping[str, float]
+    """The state of a team that has not played yet."""
+
+    def enter(self, last: State, seasons_since: Values) -> State:
+        """A team's state at the start of a period, from its state when it last played."""
+
+    def evidence(self, own: State, opponent: State, games: Values, wins: Values) -> State:
+        """What the meetings with one opponent contribute. The terms are summed over the period's opponents."""
+
+    def leave(self, own: State, evidence: State, games: Values) -> State:
+        """A team's state after the period."""
+
+
+@dataclass
+class Span:
+    """Consecutive periods of one season that are rated by one job."""
+
+    periods: list[Row] = field(default_factory=list)
+    games: int = 0
+
+
+def replay(games: DataFrame, system: RatingSystem, max_games_per_task: int = MAX_GAMES_PER_TASK) -> DataFrame:
+    """One row per team and period in which it is scheduled, with its rated ``games`` and its state.
+
+    The state after the period is under the system's own names, and that before it under ``entering_`` names.
+    """
+    spark = games.sparkSession
+    spans = _plan_spans(games, system, max_games_per_task)
+    fixtures = _fixtures(games, system, spans)
+    fixtures_path, ratings_path = scratch_path(spark, "fixtures"), scratch_path(spark, "ratings")
+    fixtures.write.partitionBy("span").parquet(fixtures_path)
+
+    fixture_layout, layout = fixtures.drop("span").schema, _layout(system)
+
+    def stored(path: str) -> DataFrame:
+        return spark.read.schema(ddl(layout)).parquet(path) if exists(spark, path) else small_table(spark, [], layout)
+
+    for number, span in enumerate(spans):
+        due = spark.read.schema(fixture_layout).parquet(f"{fixtures_path}/span={number}")
+        last = stored(f"{ratings_path}/next_span={number}").select("team", "season", *system.newcomer)
+        rate = _rate_across_cluster if span.games > max_games_per_task else _rate_in_one_task
+        rate(system, due, last).write.mode("append").partitionBy("next_span").parquet(ratings_path)
+    return stored(ratings_path).drop("next_span")
+
+
+def _layout(system: RatingSystem) -> dict[str, str]:
+    state = {prefix + name: "double" for prefix in ("entering_", "") for name in system.newcomer}
+    return dict.fromkeys(system.period, "int") | {"team": "string", "games": "bigint"} | state | {"next_span": "int"}
+
+
+def _plan_spans(games: DataFrame, system: RatingSystem, max_games: int) -> list[Span]:
+    """Only the calendar is collected: one count per period."""
+    spans: list[Span] = []
+    for period in sorted(games.groupBy(*system.period).agg(F.count("*").alias("games")).collect()):
+        if not spans or spans[-1].periods[0].season != period.season or spans[-1].games + period.games > max_games:
+            spans.append(Span())
+        spans[-1].periods.append(period)
+        spans[-1].games += period.games
+    return spans
+
+
+def _fixtures(games: DataFrame, system: RatingSystem, spans: Sequence[Span]) -> DataFrame:
+    """Each period's matchups, with their ``span`` and, in a team's last period of a span, its ``next_span``."""
+    calendar = small_table(
+        games.sparkSession,
+        [period.asDict() | {"span": number} for number, span in enumerate(spans) for period in span.periods],
+        dict.fromkeys([*system.period, "span"], "int"),
+    )
+    meetings = matchups(games, system.period).drop("margin").join(F.broadcast(calendar), list(system.period))
+    appearance = ["team", *system.period]
+    following = F.lead("span").over(Window.partitionBy("team").orderBy(*system.period))
+    next_span = F.when(following > F.col("span"), following).otherwise(NO_SPAN)
+    itinerary = meetings.select(*appearance, "span").distinct().select(*appearance, next_span.alias("next_span"))
+    return meetings.join(itinerary, appearance)
+
+
+def _rate_across_cluster(system: RatingSystem, fixtures: DataFrame, last: DataFrame) -> DataFrame:
+    """Rate a single period. A team has at most one row per opponent, and its terms combine before the shuffle."""
+
+    def known(role: str) -> DataFrame:
+        return last.select(F.col("team").alias(role), F.struct("season", *system.newcomer).alias(f"{role}_last"))
+
+    def entering(role: str) -> State:
+        record = F.col(f"{role}_last")
+        state = {name: F.coalesce(record[name], F.lit(start)) for name, start in system.newcomer.items()}
+        return system.enter(state, F.coalesce(F.col("season").cast("double") - record["season"], F.lit(0.0)))
+
+    own = entering("team")
+    terms = system.evidence(own, entering("opponent"), F.col("games"), F.col("wins"))
+    totals = (
+        fixtures.join(known("opponent"), "opponent", "left")
+        .join(known("team"), "team", "left")
+        .groupBy(*system.period, "team", "next_span", *[value.alias(f"entering_{name}") for name, value in own.items()])
+        .agg(F.sum("games").alias("games"), *[F.sum(term).alias(name) for name, term in terms.items()])
+    )
+    before = {name: F.col(f"entering_{name}") for name in own}
+    after = system.leave(before, {name: F.col(name) for name in terms}, F.col("games"))
+    return totals.withColumns(dict(after)).select(*_layout(system))
+
+
+def _rate_in_one_task(system: RatingSystem, fixtures: DataFrame, last: DataFrame) -> DataFrame:
+    """Rate the periods of a span whose number of games is within the bound for one task."""
+    layout, names = _layout(system), list(system.newcomer)
+
+    def step_through(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(batches, ignore_index=True)
+        meetings, known = rows[rows["opponent"].notna()], rows[rows["opponent"].isna()]
+        season = meetings["season"].iloc[0]
+        teams = known.set_index("team")[["season", *names]].reindex(meetings["team"].unique())
+        teams = teams.fillna({"season": season, **system.newcomer})
+        for _, period in meetings.groupby(list(system.period)):
+            playing = period.drop_duplicates("team").set_index("team")
+            before = teams.loc[playing.index]
+            before = pd.DataFrame(system.enter(before, season - before["season"]))
+            own, opponent = (before.loc[period[role]].set_axis(period.index) for role in ("team", "opponent"))
+            terms = pd.DataFrame(system.evidence(own, opponent, period["games"], period["wins"]))
+            totals = terms.assign(games=period["games"]).groupby(period["team"], sort=False).sum()
+            after = pd.DataFrame(system.leave(before, totals, totals["games"]))
+            teams.loc[playing.index] = after.assign(season=season)[teams.columns]
+            rated = playing.assign(games=totals["games"], **before.add_prefix("entering_"), **after)
+            yield rated.reset_index()[list(layout)]
+
+    together = fixtures.unionByName(last, allowMissingColumns=True)
+    return together.coalesce(1).mapInPandas(step_through, ddl(layout))

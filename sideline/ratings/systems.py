@@ -1,0 +1,87 @@
+"""Elo and Glicko ratings.
+
+Glicko follows Glickman, "Parameter estimation in large dynamic paired comparison experiments" (1999).
+"""
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sideline.ratings.matchups import is_rated
+from sideline.ratings.replay import MAX_GAMES_PER_TASK, State, Values, replay
+
+START_RATING = 1500.0
+RATING_SCALE = 400.0
+ELO_STEP = 20.0
+
+START_DEVIATION = 350.0
+VARIANCE_PER_IDLE_SEASON = 2500.0
+Q = math.log(10) / RATING_SCALE
+
+
+def expectation(rating_lead: Values) -> Values:
+    """The expected outcome of a team that is rated this much above its opponent."""
+    return 1 / (1 + 10 ** (-rating_lead / RATING_SCALE))
+
+
+def _clip(value: Values, low: float = -math.inf, high: float = math.inf) -> Values:
+    if isinstance(value, Column):
+        return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+    return value.clip(low, high)
+
+
+class Elo:
+    """After each week a rating moves by a fixed step times the team's mean surprise in that week."""
+
+    period = ("season", "week")
+    newcomer = {"rating": START_RATING}
+
+    def enter(self, last: State, seasons_since: Values) -> State:
+        return {"rating": last["rating"]}
+
+    def evidence(self, own: State, opponent: State, games: Values, wins: Values) -> State:
+        return {"surprise": wins - games * expectation(own["rating"] - opponent["rating"])}
+
+    def leave(self, own: State, evidence: State, games: Values) -> State:
+        return {"rating": own["rating"] + ELO_STEP * evidence["surprise"] / _clip(games, low=1)}
+
+
+class Glicko:
+    """Each season a rating moves by as much as its deviation allows; the deviation shrinks with play and grows at rest."""
+
+    period = ("season",)
+    newcomer = {"rating": START_RATING, "deviation": START_DEVIATION}
+
+    def enter(self, last: State, seasons_since: Values) -> State:
+        deviation = (last["deviation"] ** 2 + VARIANCE_PER_IDLE_SEASON * seasons_since) ** 0.5
+        return {"rating": last["rating"], "deviation": _clip(deviation, high=START_DEVIATION)}
+
+    def evidence(self, own: State, opponent: State, games: Values, wins: Values) -> State:
+        trust = 1 / (1 + 3 * (Q * opponent["deviation"] / math.pi) ** 2) ** 0.5
+        expected = expectation(trust * (own["rating"] - opponent["rating"]))
+        return {
+            "surprise": trust * (wins - games * expected),
+            "information": games * trust**2 * expected * (1 - expected),
+        }
+
+    def leave(self, own: State, evidence: State, games: Values) -> State:
+        precision = 1 / own["deviation"] ** 2 + Q**2 * evidence["information"]
+        return {"rating": own["rating"] + Q * evidence["surprise"] / precision, "deviation": precision**-0.5}
+
+
+def elo_ratings(games: DataFrame, max_games_per_task: int = MAX_GAMES_PER_TASK) -> DataFrame:
+    """For every game, both teams' Elo ratings at the start of its week and the home team's expected outcome."""
+    weekly = replay(games, Elo(), max_games_per_task)
+    rated = games.select("game_id", *Elo.period, "home_team", "away_team")
+    for side in ("home", "away"):
+        names = {"team": f"{side}_team", "entering_rating": f"{side}_rating"}
+        rated = rated.join(weekly.select(*Elo.period, *names).withColumnsRenamed(names), [*Elo.period, f"{side}_team"])
+    home_expectation = expectation(F.col("home_rating") - F.col("away_rating"))
+    return rated.select("game_id", "home_rating", "away_rating", home_expectation.alias("home_expectation"))
+
+
+def glicko_ratings(games: DataFrame, max_games_per_task: int = MAX_GAMES_PER_TASK) -> DataFrame:
+    """Each team's Glicko rating and deviation after every season in which it played a rated game."""
+    seasons = replay(games.filter(is_rated()), Glicko(), max_games_per_task)
+    return seasons.select("season", "team", F.col("games").alias("game_count"), "rating", "deviation")
