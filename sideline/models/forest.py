@@ -12,6 +12,14 @@ from sideline.models.model import Model
 NODE_FIELDS = ["feature", "threshold", "left_child", "right_child", "leaf_value"]
 LEAF = -1
 
+TOP_LEVELS = 6
+EXITS = 2**TOP_LEVELS
+ALL_EXITS = np.uint64(2**EXITS - 1)
+
+# Rows and trees are scored in blocks whose working arrays stay in the processor's cache.
+TREES_PER_BLOCK = 128
+ROWS_PER_BLOCK = 384
+
 
 @dataclass(frozen=True, eq=False)
 class Forest(Model):
@@ -96,21 +104,61 @@ class Forest(Model):
         return replace(self, children=children, depths=np.minimum(self.depths, depth))
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
-        """Walk all rows down each tree together, one level at a time."""
-        count = inputs.shape[1]
-        cells, rows, children = inputs.ravel(), np.arange(count), self.children.ravel()
-        line_start = self.feature * count
-        total = np.zeros(count)
-        for root, depth in zip(self.roots, self.depths):
-            node = np.full(count, root)
-            for _ in range(depth):
-                goes_left = cells.take(line_start.take(node) + rows) <= self.threshold.take(node)
-                node = children.take(2 * node + ~goes_left)
-            total += self.value.take(node)
+        """Jump over the top levels of many trees at once, and walk whatever lies below them level by level."""
+        total = np.zeros(inputs.shape[1])
+        for trees in _blocks(len(self.roots), TREES_PER_BLOCK):
+            top = _TopLevels(self, self.roots[trees])
+            for rows in _blocks(len(total), ROWS_PER_BLOCK):
+                block = inputs[:, rows]
+                node, row = top.exits(block), np.arange(block.shape[1])[:, None]
+                for _ in range(self.depths[trees].max() - TOP_LEVELS):
+                    value = block.take(self.feature.take(node) * block.shape[1] + row)
+                    node = self.children.take(2 * node + ~(value <= self.threshold.take(node)))
+                total[rows] += self.value.take(node).sum(axis=1)
         mean = total / len(self.roots)
         return mean.clip(0, 1) if self.clipped else mean
 
 
+class _TopLevels:
+    """Finds where rows leave the top six levels of some trees, without walking them.
+
+    Each of a tree's 64 exits is a bit. A node whose test fails rules out the exits under its left child, and a row
+    leaves by the leftmost exit that remains (Lucchese et al., "QuickScorer", 2015). Which tests on an input fail
+    depends only on its rank among their thresholds, so their joint effect is looked up in a table per input.
+    """
+
+    def __init__(self, forest: Forest, roots: np.ndarray):
+        level, tests = roots[:, None], []
+        for depth in range(TOP_LEVELS):
+            width = EXITS >> depth
+            left_exits = np.uint64(2 ** (width // 2) - 1) << np.arange(0, EXITS, width, dtype=np.uint64)
+            tree, place = np.nonzero(forest.children[level, 0] != level)
+            tests.append((tree, level[tree, place], ~left_exits[place]))
+            level = forest.children[level].reshape(len(roots), -1)
+        self._exit_nodes, self._tables = level, []
+
+        tree, node, spared = map(np.concatenate, zip(*tests))
+        for feature in np.unique(forest.feature[node]):
+            chosen = forest.feature[node] == feature
+            thresholds, rank = np.unique(forest.threshold[node[chosen]], return_inverse=True)
+            table = np.full((len(thresholds) + 1, len(roots)), ALL_EXITS)
+            np.bitwise_and.at(table, (rank + 1, tree[chosen]), spared[chosen])
+            self._tables.append((feature, thresholds, np.bitwise_and.accumulate(table)))
+
+    def exits(self, inputs: np.ndarray) -> np.ndarray:
+        """The node reached, for each row and tree."""
+        trees = len(self._exit_nodes)
+        remaining = np.full((inputs.shape[1], trees), ALL_EXITS)
+        for feature, thresholds, table in self._tables:
+            remaining &= table[thresholds.searchsorted(inputs[feature])]
+        leftmost = np.bitwise_count(~remaining & (remaining - 1))
+        return self._exit_nodes.take(leftmost + EXITS * np.arange(trees))
+
+
+def _blocks(count: int, size: int) -> list[slice]:
+    return [slice(start, start + size) for start in range(0, count, size)]
+
+
 def _depth(children: np.ndarray, root: int, size: int) -> int:
     level = np.array([root])
     for depth in range(size):

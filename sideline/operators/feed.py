@@ -119,46 +119,36 @@ def flatten_plays(usable: DataFrame, timeouts_per_half: int = TIMEOUTS_PER_HALF)
     The feed does not say how many timeouts are left, so they are rebuilt from the play text. The counts are those
     before the play. Columns that a caller does not select are never computed.
     """
-    polls = _with_landmarks(with_teams(usable).withColumn("plays", _in_sequence(F.col("plays"))))
-    listed = polls.select("*", F.explode("plays").alias("play")).drop("plays")
+    polls = _with_states(with_teams(usable).withColumn("plays", _in_sequence(F.col("plays"))), timeouts_per_half)
+    # A usable poll always has plays. Given an inner explode, Catalyst would check that by sorting them once more.
+    listed = polls.select("*", F.posexplode_outer("plays").alias("index", "play"))
 
-    play = F.col("play")
-    source, position = play["source"], play["position"]
-    team_id = source["start"]["team"]["id"]
+    play, state = F.col("play"), F.get("states", F.col("index"))
+    team_id = play["start"]["team"]["id"]
     is_home = team_id == F.col("home_id")
-    half_start = F.coalesce(_last(F.filter("refills", lambda refill: refill <= position)), F.lit(0))
-    period = _last(F.filter("period_changes", lambda change: change["position"] <= position))["period"]
-
-    def remaining(calls: str) -> Column:
-        used = F.size(F.filter(calls, lambda call: (call >= F.col("half_start")) & (call < position)))
-        return timeouts_left(used, timeouts_per_half)
-
-    counted = listed.withColumn("half_start", half_start).withColumns(
-        {"home_timeouts_remaining": remaining("home_calls"), "away_timeouts_remaining": remaining("away_calls")}
-    )
-    own, other = by_possession(is_home, F.col("home_timeouts_remaining"), F.col("away_timeouts_remaining"))
-    return counted.select(
+    own, other = by_possession(is_home, state["home"], state["away"])
+    return listed.select(
         *POLL,
-        position.alias("position"),
-        source["id"].alias("source_play_id"),
-        source["sequenceNumber"].alias("sequence_number"),
-        source["text"].alias("text"),
-        _description(source).alias("description"),
-        F.coalesce(period, F.lit(FIRST_PERIOD)).alias("period"),
-        timeout_team(_description(source)).alias("timeout_team"),
-        _charged_side(source).alias("charged_side"),
-        "home_timeouts_remaining",
-        "away_timeouts_remaining",
-        F.when(source["id"].rlike(PLAY_ID_PATTERN), source["id"].try_cast("bigint")).alias("play_id"),
-        source["period"]["number"].alias("qtr"),
-        source["clock"]["displayValue"].alias("time"),
-        source["homeScore"].cast("double").alias("total_home_score"),
-        source["awayScore"].cast("double").alias("total_away_score"),
+        (F.col("index") + 1).alias("position"),
+        play["id"].alias("source_play_id"),
+        play["sequenceNumber"].alias("sequence_number"),
+        play["text"].alias("text"),
+        _description(play).alias("description"),
+        state["period"].alias("period"),
+        timeout_team(_description(play)).alias("timeout_team"),
+        _charged_side(play).alias("charged_side"),
+        state["home"].alias("home_timeouts_remaining"),
+        state["away"].alias("away_timeouts_remaining"),
+        F.when(play["id"].rlike(PLAY_ID_PATTERN), play["id"].try_cast("bigint")).alias("play_id"),
+        play["period"]["number"].alias("qtr"),
+        play["clock"]["displayValue"].alias("time"),
+        play["homeScore"].cast("double").alias("total_home_score"),
+        play["awayScore"].cast("double").alias("total_away_score"),
         "home_team",
         _code_of(team_id).alias("posteam"),
-        source["start"]["down"].alias("down"),
-        source["start"]["distance"].cast("double").alias("ydstogo"),
-        source["start"]["yardLine"].cast("double").alias("yardline_100"),
+        play["start"]["down"].alias("down"),
+        play["start"]["distance"].cast("double").alias("ydstogo"),
+        play["start"]["yardLine"].cast("double").alias("yardline_100"),
         own.alias("posteam_timeouts_remaining"),
         other.alias("defteam_timeouts_remaining"),
         F.when(is_home, "Home").otherwise("Away").alias("location"),
@@ -188,52 +178,71 @@ def _code_of(team_id: Column) -> Column:
     return _look_up(team_id, among="code_ids", giving="codes")
 
 
-def _description(source: Column) -> Column:
+def _chosen_text(play: Column) -> Column:
+    return F.coalesce(non_empty(play["text"]), non_empty(play["description"]), play["shortDescription"], F.lit(""))
+
+
+def _description(play: Column) -> Column:
     """The first text field that is not empty. It is stripped after choosing, so a blank text hides the others."""
-    texts = [non_empty(source[field]) for field in ("text", "description", "shortDescription")]
-    return strip_white_space(F.coalesce(*texts, F.lit("")))
+    return strip_white_space(_chosen_text(play))
 
 
-def _charged_side(source: Column) -> Column:
+def _charged_side(play: Column) -> Column:
     """The side that pays for a team timeout: the team it names, or the team with the ball if the name is unknown."""
-    word = timeout_team(_description(source))
-    team_id = F.coalesce(_look_up(word, among="codes", giving="code_ids"), source["start"]["team"]["id"])
-    return F.when(word.isNotNull(), side_of(team_id, F.col("home_id"), F.col("away_id")))
+    named = _look_up(timeout_team(_description(play)), among="codes", giving="code_ids")
+    side = side_of(F.coalesce(named, play["start"]["team"]["id"]), F.col("home_id"), F.col("away_id"))
+    # The search for "#" spares nearly all plays the stripping and the pattern.
+    return F.when(_chosen_text(play).contains("#") & is_team_timeout(_description(play)), side)
 
 
 def _in_sequence(plays: Column) -> Column:
-    """Number the plays from 1 by sequence number, read as a number. Ties keep document order."""
+    """Sort the plays by sequence number, read as a number. Ties keep document order."""
 
     def sort_key(play: Column, index: Column) -> Column:
         text = play["sequenceNumber"]
         number = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double")).otherwise(0.0)
-        return F.struct(number.alias("number"), index.alias("index"), play.alias("source"))
+        return F.struct(number.alias("number"), index.alias("index"), play.alias("play"))
 
-    return F.transform(
-        F.sort_array(F.transform(plays, sort_key)),
-        lambda keyed, index: F.struct((index + 1).alias("position"), keyed["source"].alias("source")),
-    )
+    return F.sort_array(F.transform(plays, sort_key))["play"]
+
+
+def _with_states(polls: DataFrame, timeouts_per_half: int) -> DataFrame:
+    """Add ``states``, an array beside ``plays`` with the period and both sides' timeouts before each play.
+
+    The state changes only a dozen times a game: when the period turns and after a timeout. It is worked out at those
+    indexes and repeated for the plays in between.
+    """
+
+    def indexed(values: Column) -> Column:
+        pairs = F.transform(values, lambda value, index: F.struct(index.alias("index"), value.alias("value")))
+        return F.filter(pairs, lambda pair: pair["value"].isNotNull())
 
+    def period_before(periods: str, place: Column) -> Column:
+        return F.coalesce(F.get(periods, place - 1)["value"], F.lit(FIRST_PERIOD))
 
-def _with_landmarks(polls: DataFrame) -> DataFrame:
-    """Add the few positions of each poll at which the period changes, timeouts are refilled or a side calls one."""
+    def state_at(index: Column) -> Column:
+        half_start = F.coalesce(_last(F.filter("refills", lambda refill: refill <= index)), F.lit(0))
+        period = _last(F.filter("turns", lambda turn: turn["index"] <= index))["value"]
 
-    def period_before(marks: str, index: Column) -> Column:
-        return F.coalesce(F.get(marks, index - 1)["period"], F.lit(FIRST_PERIOD))
+        def remaining(side: str) -> Column:
+            used = F.filter("calls", lambda call: (call["value"] == side) & call["index"].between(half_start, index - 1))
+            return timeouts_left(F.size(used), timeouts_per_half).alias(side)
 
-    def mark(play: Column) -> Column:
-        return F.struct(play["position"].alias("position"), play["source"]["period"]["number"].alias("period"))
+        return F.struct(F.coalesce(period, F.lit(FIRST_PERIOD)).alias("period"), remaining("home"), remaining("away"))
 
-    def calls_by(side: str) -> Column:
-        return F.filter("calls", lambda play: _charged_side(play["source"]) == side)["position"]
+    def stretch(start: Column, place: Column) -> Column:
+        return F.array_repeat(state_at(start), F.coalesce(F.get("starts", place + 1), F.size("plays")) - start)
 
-    stated = F.filter(F.transform("plays", mark), lambda m: m["period"].isNotNull())
-    calls = F.filter("plays", lambda play: is_team_timeout(_description(play["source"])))
-    changes = F.filter("stated", lambda m, index: m["period"] != period_before("stated", index))
-    refills = F.filter("period_changes", lambda m, index: refills_timeouts(period_before("period_changes", index), m["period"]))
+    turns = F.filter("stated", lambda stated, place: stated["value"] != period_before("stated", place))
+    refills = F.filter("turns", lambda turn, place: refills_timeouts(period_before("turns", place), turn["value"]))
+    after_calls = F.transform("calls", lambda call: call["index"] + 1)
+    starts = F.sort_array(F.concat(F.array(F.lit(0)), F.col("turns")["index"], after_calls))
     return (
-        polls.withColumns({"stated": stated, "calls": calls})
-        .withColumns({"period_changes": changes, "home_calls": calls_by("home"), "away_calls": calls_by("away")})
-        .withColumn("refills", refills["position"])
-        .drop("stated", "calls")
+        polls.withColumns(
+            {"stated": indexed(F.col("plays.period.number")), "calls": indexed(F.transform("plays", _charged_side))}
+        )
+        .withColumn("turns", turns)
+        .withColumns({"refills": refills["index"], "starts": starts})
+        .withColumn("states", F.flatten(F.transform("starts", stretch)))
+        .select(*polls.columns, "states")
     )

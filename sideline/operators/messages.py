@@ -9,11 +9,6 @@ from sideline.operators.features import build_features, has_game_clock, has_inpu
 from sideline.operators.strict_json import evaluate_once, parse_object
 from sideline.schemas import PLAY_INPUTS, ddl
 
-TEXT_INPUTS = [name for name, kind in PLAY_INPUTS.items() if kind == "string"]
-
-# A number with a fraction or exponent given for a text input. The parser would respell it, turning 1.50 into 1.5.
-NUMBER_AS_TEXT = rf'("(?:{"|".join(TEXT_INPUTS)})"\s*:\s*)(-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?)'
-
 
 def encode_messages(plays: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
     """``key``, ``value`` and ``play_id`` of one message per play that has all inputs; the clock is not checked.
@@ -28,18 +23,29 @@ def encode_messages(plays: DataFrame, keep: Sequence[Column | str] = ()) -> Data
 
 def decode_messages(messages: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
     """One typed row per message. A value that is no JSON object in UTF-8 is marked ``corrupt`` and has no inputs."""
-    text = F.try_validate_utf8(F.col("value").cast("string"))
-    parsed = parse_object(messages, F.regexp_replace(text, NUMBER_AS_TEXT, '$1"$2"'), ddl(PLAY_INPUTS), "parsed")
+    text = F.col("value").cast("string")
+    parsed = parse_object(messages, F.try_validate_utf8(text), ddl(PLAY_INPUTS), "parsed")
+    inputs = [
+        (_as_written(name, text) if kind == "string" else F.col("play")[name]).alias(name)
+        for name, kind in PLAY_INPUTS.items()
+    ]
     return evaluate_once(parsed, "play", F.col("parsed")).select(
         "message_id",
         F.make_valid_utf8(F.col("key").cast("string")).alias("message_key"),
         F.col("timestamp").alias("sent_at"),
         F.col("play").isNull().alias("corrupt"),
-        "play.*",
+        *inputs,
         *keep,
     )
 
 
+def _as_written(name: str, message: Column) -> Column:
+    """A text input. If it was sent as a number, the parser may have turned 1.50 into 1.5, so its digits are looked up."""
+    parsed = F.col("play")[name]
+    digits = F.regexp_extract(message, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return F.when(parsed.contains(".") & (digits.try_cast("double") == parsed.try_cast("double")), digits).otherwise(parsed)
+
+
 def message_features(decoded: DataFrame) -> DataFrame:
     """The features, ``message_id`` and ``sent_at`` of each decoded message that can be scored."""
     return build_features(decoded, keep=["message_id", "sent_at"])

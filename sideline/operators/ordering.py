@@ -95,6 +95,19 @@ class Ordering:
             rows, size, lambda window: {name: a.over(window.rowsBetween(-size, -1)) for name, a in aggregates.items()}
         )
 
+    def trailing_counts(self, rows: DataFrame, size: int, **conditions: Column) -> DataFrame:
+        """Add how many of the up to ``size`` rows just before meet each condition.
+
+        Spark sums a sliding frame anew for every row. A difference of two running counts costs the same for any size.
+        """
+
+        def differences(window: WindowSpec) -> dict[str, Column]:
+            earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+            counts = {name: F.count(F.when(condition, 1)).over(earlier) for name, condition in conditions.items()}
+            return {name: (count - F.lag(count, size, 0).over(window)).cast("int") for name, count in counts.items()}
+
+        return self._look_back(rows, size, differences)
+
     def running(
         self, rows: DataFrame, totals: Mapping[str, Column] | None = None, latest: Mapping[str, Column] | None = None
     ) -> DataFrame:

@@ -85,14 +85,16 @@ class RollingForm:
 
     def with_pressure_and_explosiveness(self, rows: DataFrame) -> DataFrame:
         """Add how often the offense's passer was hit and how often it gained much, over its last plays."""
-        return self._ordering(["posteam"], PLAY_KEY).trailing(
+        counted = self._ordering(["posteam"], PLAY_KEY).trailing_counts(
             rows,
             FORM_PLAYS,
-            form_plays=F.count("*"),
-            form_passes=F.count(F.when(_is_pass(), 1)),
-            pressure_rate=F.avg(F.when(_is_pass(), _flag(F.col("qb_hit") == 1))),
-            explosive_rate=F.avg(_flag(F.col("yards_gained") >= EXPLOSIVE_YARDS)),
+            form_plays=F.lit(True),
+            form_passes=_is_pass(),
+            hits=_is_pass() & (F.col("qb_hit") == 1),
+            explosions=F.col("yards_gained") >= EXPLOSIVE_YARDS,
         )
+        rates = {"pressure_rate": F.try_divide("hits", "form_passes"), "explosive_rate": F.try_divide("explosions", "form_plays")}
+        return counted.withColumns(rates).drop("hits", "explosions")
 
     def with_completion_rate(self, rows: DataFrame) -> DataFrame:
         """Add the passer's ``completion_rate`` over ``passer_passes`` earlier passes; null for other plays."""

@@ -7,7 +7,7 @@ rated in turn, each by one Spark job that appends to a table in shared storage:
 * Consecutive small periods of one season share a span of bounded size, which one task steps through. A job for each
   of them would spend nearly all its time on scheduling.
 
-Every stored rating is filed under the span in which its team plays next, so a span reads only the ratings it needs,
+Every stored rating is marked with the span in which its team plays next, so a span reads only the ratings it needs,
 and a lost executor costs no more than the current span.
 """
 
@@ -15,25 +15,25 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any, Protocol
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from sideline.ratings.matchups import matchups
 from sideline.schemas import ddl
-from sideline.sources.files import exists
 from sideline.sources.scratch import scratch_path
-from sideline.sources.tables import small_table
+from sideline.sources.tables import read_tree, small_table
 
 MAX_GAMES_PER_TASK = 100_000
 NO_SPAN = -1
 
-Values = Column | pd.Series
+Values = Column | pd.Series | np.ndarray
 State = Mapping[str, Any]
 
 
 class RatingSystem(Protocol):
-    """The formulas of a rating system. They use arithmetic only, so they work on Spark columns and pandas series."""
+    """The formulas of a rating system. They use arithmetic only, so they work on Spark columns and on arrays."""
 
     period: Sequence[str]
     """The schedule's columns that identify a rating period, starting with ``season``."""
@@ -42,7 +42,7 @@ class RatingSystem(Protocol):
     """The state of a team that has not played yet."""
 
     def enter(self, last: State, seasons_since: Values) -> State:
-        """A team's state at the start of a period, from its state when it last played."""
+        """A team's state at the start of a period, from that when it last played. No time passes within a season."""
 
     def evidence(self, own: State, opponent: State, games: Values, wins: Values) -> State:
         """What the meetings with one opponent contribute. The terms are summed over the period's opponents."""
@@ -71,16 +71,12 @@ def replay(games: DataFrame, system: RatingSystem, max_games_per_task: int = MAX
     fixtures.write.partitionBy("span").parquet(fixtures_path)
 
     fixture_layout, layout = fixtures.drop("span").schema, _layout(system)
-
-    def stored(path: str) -> DataFrame:
-        return spark.read.schema(ddl(layout)).parquet(path) if exists(spark, path) else small_table(spark, [], layout)
-
     for number, span in enumerate(spans):
         due = spark.read.schema(fixture_layout).parquet(f"{fixtures_path}/span={number}")
-        last = stored(f"{ratings_path}/next_span={number}").select("team", "season", *system.newcomer)
+        last = read_tree(spark, ratings_path, layout).filter(F.col("next_span") == number)
         rate = _rate_across_cluster if span.games > max_games_per_task else _rate_in_one_task
-        rate(system, due, last).write.mode("append").partitionBy("next_span").parquet(ratings_path)
-    return stored(ratings_path).drop("next_span")
+        rate(system, due, last.select("team", "season", *system.newcomer)).write.mode("append").parquet(ratings_path)
+    return read_tree(spark, ratings_path, layout).drop("next_span")
 
 
 def _layout(system: RatingSystem) -> dict[str, str]:
@@ -148,17 +144,22 @@ def _rate_in_one_task(system: RatingSystem, fixtures: DataFrame, last: DataFrame
         season = meetings["season"].iloc[0]
         teams = known.set_index("team")[["season", *names]].reindex(meetings["team"].unique())
         teams = teams.fillna({"season": season, **system.newcomer})
-        for _, period in meetings.groupby(list(system.period)):
-            playing = period.drop_duplicates("team").set_index("team")
-            before = teams.loc[playing.index]
-            before = pd.DataFrame(system.enter(before, season - before["season"]))
-            own, opponent = (before.loc[period[role]].set_axis(period.index) for role in ("team", "opponent"))
-            terms = pd.DataFrame(system.evidence(own, opponent, period["games"], period["wins"]))
-            totals = terms.assign(games=period["games"]).groupby(period["team"], sort=False).sum()
-            after = pd.DataFrame(system.leave(before, totals, totals["games"]))
-            teams.loc[playing.index] = after.assign(season=season)[teams.columns]
-            rated = playing.assign(games=totals["games"], **before.add_prefix("entering_"), **after)
-            yield rated.reset_index()[list(layout)]
+        state = {name: np.array(values) for name, values in system.enter(teams, season - teams["season"]).items()}
+
+        def state_of(numbers: np.ndarray) -> State:
+            return {name: values[numbers] for name, values in state.items()}
+
+        team, opponent = (teams.index.get_indexer(meetings[role]) for role in ("team", "opponent"))
+        games, wins = meetings["games"].to_numpy(), meetings["wins"].to_numpy()
+        results = {name: np.zeros(len(meetings)) for name in ["games", *names, *(f"entering_{name}" for name in names)]}
+        for _, due in sorted(meetings.groupby(list(system.period)).indices.items()):
+            before = state_of(team[due])
+            terms = {**system.evidence(before, state_of(opponent[due]), games[due], wins[due]), "games": games[due]}
+            totals = {name: np.bincount(team[due], term)[team[due]] for name, term in terms.items()}
+            results["games"][due] = totals["games"]
+            for name, after in system.leave(before, totals, totals["games"]).items():
+                results[f"entering_{name}"][due], results[name][due], state[name][team[due]] = before[name], after, after
+        yield meetings.assign(**results).drop_duplicates(["team", *system.period])[list(layout)]
 
     together = fixtures.unionByName(last, allowMissingColumns=True)
     return together.coalesce(1).mapInPandas(step_through, ddl(layout))
