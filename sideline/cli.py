@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from sideline.jobs import calibration, feature_store, feed, history, scoring, studies, training, workflow
+from sideline.plans import catalog
 from sideline.session import build_session
 from sideline.streaming import enriched, monitors, tendencies, topic
 from sideline.streaming import feed as live_feed
@@ -33,6 +34,7 @@ JOBS: list[Callable] = [
     training.train_boosted_trees,
     training.train_pregame,
     studies.study_forest,
+    studies.study_network,
     studies.track_network_epochs,
     studies.search_forest_settings,
     studies.compare_architectures,
@@ -44,11 +46,13 @@ JOBS: list[Callable] = [
     scoring.score_history,
     scoring.catch_up_predictions,
     scoring.promote_best_run,
-    calibration.store_corrections,
+    calibration.learn_corrections,
     calibration.correct_predictions,
     feature_store.fill_feature_store,
     feature_store.train_on_feature_store,
     workflow.retrain_and_serve,
+    catalog.run_query,
+    catalog.list_queries,
     topic.land_messages,
     topic.score_messages,
     topic.upsert_plays,
@@ -87,7 +91,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(stream=sys.stderr, format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("sideline").setLevel(logging.INFO)
-    result = options["job"](build_session(), **_arguments(options["job"], options))
+    job = options["job"]
+    session = {"spark": build_session()} if "spark" in inspect.signature(job).parameters else {}
+    result = job(**session, **_arguments(job, options))
     if isinstance(result, DataFrame):
         result.show(options["show"], truncate=40)
     elif result is not None:

@@ -22,7 +22,9 @@ def weighted_mean(value: Column, weight: Column) -> Column:
     return F.try_divide(F.sum(value * weight), F.sum(weight))
 
 
-def measures(*names: str, prediction: str = "prediction", actual: str = "actual", weight: str | None = None) -> list[Column]:
+def measures(
+    *names: str, prediction: str = "prediction", actual: str = "actual", weight: str | None = None
+) -> list[Column]:
     """The named aggregates among ``row_count``, ``mse``, ``r2``, ``log_loss`` and ``accuracy``.
 
     ``weight`` names a column that says how many rows each row stands for. R-squared is null where the outcome

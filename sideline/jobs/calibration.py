@@ -1,5 +1,7 @@
 """Jobs that learn a monotone correction for each logged model and apply it to predictions."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,24 @@ from sideline.sources.scratch import materialize
 from sideline.sources.tables import replace_table
 
 
-def store_corrections(spark: SparkSession, predictions: str, plays: str, corrections: str) -> DataFrame:
-    """Replace the table of isotonic corrections, and return each distinct prediction beside its corrected value."""
+@dataclass(frozen=True)
+class Calibration:
+    """The stored ``corrections``, and the outcomes by run and distinct prediction that they were fitted to."""
+
+    corrections: DataFrame
+    points: DataFrame
+
+    def fit_by_prediction(self) -> DataFrame:
+        """Each distinct prediction with how often it came true and its corrected value."""
+        win_rate = (F.col("wins") / F.col("row_count")).alias("win_rate")
+        return apply_corrections(self.points, self.corrections).select(*POINT, "row_count", win_rate, "calibrated")
+
+
+def learn_corrections(spark: SparkSession, predictions: str, plays: str, corrections: str) -> Calibration:
+    """Fit an isotonic correction to each logged model's decided plays, and replace the table of corrections."""
     analysis = predictions_with_truth(spark.read.parquet(predictions), spark.read.parquet(plays))
     points = materialize(outcomes_by_prediction(decided(analysis)), "points")
-    corrected = apply_corrections(points, replace_table(fit_corrections(points), corrections))
-    return corrected.select(*POINT, "row_count", (F.col("wins") / F.col("row_count")).alias("win_rate"), "calibrated")
+    return Calibration(replace_table(fit_corrections(points), corrections), points)
 
 
 def correct_predictions(spark: SparkSession, predictions: str, corrections: str, output: str) -> DataFrame:

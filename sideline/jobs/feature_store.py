@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sideline.functions.splits import TEST_SHARE
-from sideline.jobs.training import Trained, register_pregame, split_by_game
+from sideline.jobs.training import BY_GAME, Trained, register_pregame, split_by_game
 from sideline.models.encoding import Encoding
 from sideline.models.growing import ForestSettings, grow_forest
 from sideline.models.registry import Registry, Run
@@ -37,7 +36,7 @@ def train_on_feature_store(
     settings: ForestSettings = ForestSettings(),
 ) -> Trained:
     """Fit a forest on the game state and the stored features, measure it on unseen games, and record the run."""
-    run = Run(experiment, settings.params() | {"test_size": TEST_SHARE, "split_by": "game"})
+    run = Run(experiment, settings.params() | BY_GAME)
     enriched = with_store_features(training_rows(spark.read.parquet(plays)), spark.read.parquet(store))
     rows, inputs = split_by_game(enriched, settings.seed), [*FEATURES, *STORE_FEATURES]
     train = subset(rows, "train")

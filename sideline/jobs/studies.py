@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from sideline.functions.game_state import possession_outcome
 from sideline.functions.metrics import measures, time_bucket
-from sideline.functions.splits import TEST_SHARE, is_held_out
-from sideline.jobs.training import split_by_game, split_by_play
+from sideline.jobs.training import BY_GAME, split_by_game, split_by_play
 from sideline.models import studies
 from sideline.models.encoding import Encoding
 from sideline.models.growing import ForestSettings, grow_forest
@@ -30,8 +29,6 @@ from sideline.sources.tables import replace_table, spread
 
 log = logging.getLogger(__name__)
 
-BY_GAME = {"test_size": TEST_SHARE, "split_by": "game"}
-
 
 def study_forest(
     spark: SparkSession, seasons: Sequence[str], output: str, settings: ForestSettings = ForestSettings()
@@ -41,22 +38,39 @@ def study_forest(
     Stores ``analysis`` and ``accuracy_by_time`` under ``output`` and returns the former, in which training rows have
     no prediction.
     """
+    rows = _study_rows(spark, seasons, settings.seed)
+    train = rows.filter(F.col("subset") != "test")
+    return _store_analysis(grow_forest(train, Encoding.learn(train, FEATURES), settings), rows, output)
+
+
+def study_network(
+    spark: SparkSession, seasons: Sequence[str], output: str, settings: NetworkSettings = NetworkSettings()
+) -> DataFrame:
+    """The tables of the forest study for the dense network, on the same held-out plays."""
+    rows = _study_rows(spark, seasons, settings.seed)
+    train = subset(rows, "train")
+    return _store_analysis(train_network(train, Encoding.learn(train, FEATURES), settings)[-1], rows, output)
+
+
+def _study_rows(spark: SparkSession, seasons: Sequence[str], seed: int) -> DataFrame:
     plays = read_seasons(spark, seasons)
     for season in sorted(plays.groupBy("season").count().collect()):
         log.info("season %d has %d rows", *season)
-    rows = store_rows(training_rows(plays).withColumn("is_test", is_held_out(*PLAY_KEY, seed=settings.seed)))
-    train, test = rows.filter(~F.col("is_test")), rows.filter("is_test")
-    forest = grow_forest(train, Encoding.learn(train, FEATURES), settings)
+    return split_by_play(training_rows(plays), seed)
+
 
-    seconds = F.col("time_seconds_total")
+def _store_analysis(model: Model, rows: DataFrame, output: str) -> DataFrame:
+    rows = rows.withColumn("is_test", F.col("subset") == "test")
+    test, others, seconds = rows.filter("is_test"), rows.filter(~F.col("is_test")), F.col("time_seconds_total")
     low, high = (F.lit(edge) for edge in test.agg(F.min(seconds), F.max(seconds)).first())
-    judged = with_verdict(forest.score(spread(test), "prediction").withColumn("actual", F.col("win")))
-    both = judged.withColumn("time_bucket", time_bucket(seconds, low, high)).unionByName(train, allowMissingColumns=True)
+    judged = with_verdict(model.score(spread(test), "prediction").withColumn("actual", F.col("win")))
+    binned = judged.withColumn("time_bucket", time_bucket(seconds, low, high))
+    both = expand_copies(binned.unionByName(others, allowMissingColumns=True))
     shown = ["win", "posteam_is_home", "time_seconds_total", "is_test", "prediction", "prediction_home", "correct"]
-    analysis = replace_table(expand_copies(both).select(*PLAY_KEY, *shown, "time_bucket"), f"{output}/analysis")
+    analysis = replace_table(both.select(*PLAY_KEY, *shown, "time_bucket"), f"{output}/analysis")
 
-    held_out = analysis.filter("is_test").withColumns({"actual": F.col("win"), "run_id": F.lit("forest")})
-    log.info("held-out metrics: %s", held_out.agg(*measures("r2", "mse")).first().asDict())
+    held_out = analysis.filter("is_test").withColumns({"actual": F.col("win"), "run_id": F.lit("study")})
+    log.info("held-out metrics: %s", held_out.agg(*measures(*METRICS)).first().asDict())
     replace_table(accuracy_by_time(held_out).drop("run_id"), f"{output}/accuracy_by_time")
     return analysis
 
@@ -79,7 +93,7 @@ def search_forest_settings(
     depths: Sequence[int] = studies.DEPTHS,
     folds: int = studies.FOLDS,
 ) -> DataFrame:
-    """Cross-validate forest sizes and depths over whole games, record each, and save the best one fitted on all rows."""
+    """Cross-validate forest sizes and depths over whole games, record each, and save the best, fitted on all rows."""
     rows = store_rows(training_rows(spark.read.parquet(plays)))
     preference = Window.orderBy(F.asc_nulls_last("mse"), "tree_count", "max_depth")
     errors = studies.cross_validate_forests(rows, tree_counts, depths, folds)

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sideline.functions.splits import SEED, TEST_SHARE, is_held_out, subset_of
@@ -16,7 +16,7 @@ from sideline.models.network import NetworkSettings
 from sideline.models.pregame import PREGAME_INPUTS, fit_pregame, pregame_rows
 from sideline.models.registry import EXPERIMENT, Registry, Run
 from sideline.models.studies import subset_report
-from sideline.models.training import register, store_rows, subset
+from sideline.models.training import register, side_by_side, store_rows, subset
 from sideline.operators.labels import label_column
 from sideline.operators.training_set import expand_copies, join_labels, training_rows
 from sideline.ratings.systems import elo_ratings
@@ -43,6 +43,27 @@ class Trained:
         return expand_copies(self.model.score(spread(self.rows)))
 
 
+@dataclass(frozen=True)
+class Holdout:
+    """Which label a forest learns, and which rows are kept back. Holding out whole games gives a stricter score."""
+
+    label_rule: str = "possession"
+    test_share: float = TEST_SHARE
+    hold_out_games: bool = False
+
+    def is_test(self, seed: int) -> Column:
+        """Whether a row is kept back."""
+        return is_held_out(*(["game_id"] if self.hold_out_games else PLAY_KEY), test_share=self.test_share, seed=seed)
+
+    def params(self) -> dict[str, object]:
+        """The settings under the names that the run register uses."""
+        unit = "game" if self.hold_out_games else "play"
+        return {"test_size": self.test_share, "split_by": unit, "label_rule": self.label_rule}
+
+
+BY_PLAY, BY_GAME = Holdout().params(), Holdout(hold_out_games=True).params()
+
+
 def split_by_game(rows: DataFrame, seed: int = SEED) -> DataFrame:
     """Store training rows, each with the ``subset`` of its game."""
     return store_rows(rows.withColumn("subset", subset_of("game_id", seed=seed)))
@@ -59,24 +80,35 @@ def train_forest(
     labels: str,
     registry: str,
     experiment: str = EXPERIMENT,
-    label_rule: str = "possession",
-    test_share: float = TEST_SHARE,
-    hold_out_games: bool = False,
+    holdout: Holdout = Holdout(),
     settings: ForestSettings = ForestSettings(),
 ) -> Trained:
-    """Join the stored features and labels, hold out a share, fit a random forest on the rest and record the run.
+    """Join the stored features and labels, hold out a share, fit a random forest on the rest and record the run."""
+    return train_forests(spark, features, labels, registry, [settings], experiment, holdout)[0]
 
-    Single plays are held out unless ``hold_out_games`` is set, which gives a stricter score.
-    """
-    holdout = {"test_size": test_share, "split_by": "game" if hold_out_games else "play", "label_rule": label_rule}
-    run = Run(experiment, settings.params() | holdout)
-    outcomes = spark.read.parquet(labels).select(*PLAY_KEY, F.col(label_column(label_rule)).alias("win"))
+
+def train_forests(
+    spark: SparkSession,
+    features: str,
+    labels: str,
+    registry: str,
+    candidates: Sequence[ForestSettings],
+    experiment: str = EXPERIMENT,
+    holdout: Holdout = Holdout(),
+) -> list[Trained]:
+    """One run of :func:`train_forest` per candidate, all on the holdout that the first one's seed draws."""
+    runs = [Run(experiment, settings.params() | holdout.params()) for settings in candidates]
+    outcomes = spark.read.parquet(labels).select(*PLAY_KEY, F.col(label_column(holdout.label_rule)).alias("win"))
     joined = join_labels(spark.read.parquet(features).select(*FEATURE_TABLE), outcomes)
-    key = ["game_id"] if hold_out_games else PLAY_KEY
-    rows = store_rows(joined.withColumn("is_test", is_held_out(*key, test_share=test_share, seed=settings.seed)))
+    rows = store_rows(joined.withColumn("is_test", holdout.is_test(candidates[0].seed)))
     train, test = rows.filter(~F.col("is_test")), rows.filter("is_test")
-    forest = grow_forest(train, Encoding.learn(train, FEATURES), settings)
-    return Trained(*register(Registry(spark, registry), run, forest, FEATURES, train, test), rows)
+    encoding = Encoding.learn(train, FEATURES)
+
+    def fit(number: int) -> Trained:
+        forest = grow_forest(train, encoding, candidates[number])
+        return Trained(*register(Registry(spark, registry), runs[number], forest, FEATURES, train, test), rows)
+
+    return side_by_side(spark, fit, range(len(candidates)))
 
 
 def train_network(
@@ -87,7 +119,7 @@ def train_network(
     settings: NetworkSettings = NetworkSettings(),
 ) -> Trained:
     """Fit the dense network on season tables of any layout, report its validation and test metrics, and record it."""
-    run = Run(experiment, settings.params() | {"test_size": TEST_SHARE, "split_by": "play"})
+    run = Run(experiment, settings.params() | BY_PLAY)
     rows = split_by_play(training_rows(read_seasons(spark, seasons)), settings.seed)
     train = subset(rows, "train")
     model = network.train_network(train, Encoding.learn(train, FEATURES), settings)[-1]
@@ -104,7 +136,7 @@ def train_boosted_trees(
     settings: BoostingSettings = BoostingSettings(),
 ) -> Trained:
     """Fit gradient-boosted trees, measure them on games that they have never seen, and record the run."""
-    run = Run(experiment, settings.params() | {"test_size": TEST_SHARE, "split_by": "game"})
+    run = Run(experiment, settings.params() | BY_GAME)
     rows = split_by_game(training_rows(spark.read.parquet(plays)), settings.seed)
     train = subset(rows, "train")
     model = grow_boosted_trees(train, subset(rows, "validation"), Encoding.learn(train, FEATURES), settings)

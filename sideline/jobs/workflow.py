@@ -7,13 +7,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from sideline.jobs.history import store_features, store_labels
-from sideline.jobs.scoring import evaluate_best_run
-from sideline.jobs.training import train_forest
+from sideline.jobs.training import train_forests
 from sideline.models.growing import ForestSettings
 from sideline.models.registry import Registry, Run
-from sideline.models.training import side_by_side
+from sideline.models.training import measure
 from sideline.streaming.runner import Pace
-from sideline.streaming.topic import score_messages
+from sideline.streaming.topic import serve_messages
 
 CANDIDATE_DEPTHS = (3, 8)
 
@@ -41,11 +40,18 @@ def retrain_and_serve(
     features, labels, registry = (f"{workspace}/{name}" for name in ("features", "labels", "registry"))
     store_features(spark, plays, features)
     store_labels(spark, plays, labels)
-    candidates = [ForestSettings(max_depth=depth) for depth in depths]
-    side_by_side(spark, lambda settings: train_forest(spark, features, labels, registry, settings=settings), candidates)
-
-    check = evaluate_best_run(spark, registry).first()
-    if not math.isclose(check.r2, check.recorded_r2, abs_tol=1e-9):
-        raise RuntimeError(f"run {check.run_id} recorded an r2 of {check.recorded_r2} but now gives {check.r2}")
-    run = Registry(spark, registry).best_run()
-    return Served(run, score_messages(spark, source, registry, f"{workspace}/predictions", pace=pace))
+    trained = train_forests(spark, features, labels, registry, [ForestSettings(max_depth=depth) for depth in depths])
+
+    book, newest = Registry(spark, registry), trained[-1].run
+    # Held-out rows that all have one outcome give no R-squared to choose by.
+    run = newest if newest.metrics["r2"] is None else book.best_run()
+    model = book.load_model(run.run_id)
+    _confirm(run, measure(model, book.held_out(run.run_id), ["r2"]).first().r2)
+    return Served(run, serve_messages(spark, source, model.score, f"{workspace}/predictions", None, pace))
+
+
+def _confirm(run: Run, measured: float | None) -> None:
+    recorded = run.metrics["r2"]
+    agrees = measured == recorded if None in (measured, recorded) else math.isclose(measured, recorded, abs_tol=1e-9)
+    if not agrees:
+        raise RuntimeError(f"run {run.run_id} recorded an r2 of {recorded}, but its saved model gives {measured}")

@@ -1,12 +1,13 @@
 """Turning feature columns into the numbers that a model takes."""
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sideline.functions.missing import nan_to_null
+from sideline.functions.missing import finite
 
 CATEGORICAL_TYPES = ("string", "boolean")
 MAX_INDICATORS = 10_000
@@ -17,7 +18,7 @@ class Encoding:
     """A model's inputs, in order.
 
     An input is the name of a numeric column, or an indicator ``column=value``, which is 1 where the column has
-    exactly that value and otherwise 0. ``fills`` holds what stands in for the missing values of numeric columns.
+    exactly that value and otherwise 0. ``fills`` holds what stands in for a number that is missing or infinite.
     """
 
     inputs: Sequence[str]
@@ -33,9 +34,14 @@ class Encoding:
 
     def filling_from(self, rows: DataFrame) -> "Encoding":
         """The same inputs, with each numeric column's mean in ``rows`` standing in for its missing values."""
-        means = [F.coalesce(F.avg(nan_to_null(name)), F.lit(0.0)).alias(name) for name in self.inputs if "=" not in name]
+        means = [F.coalesce(F.avg(finite(self._value(name))), F.lit(0.0)).alias(name) for name in self.numeric]
         return replace(self, fills=rows.agg(*means).first().asDict())
 
+    @property
+    def numeric(self) -> list[str]:
+        """The inputs that are no indicators."""
+        return [name for name in self.inputs if "=" not in name]
+
     @property
     def sources(self) -> list[str]:
         """The column behind each input."""
@@ -50,12 +56,16 @@ class Encoding:
         """One double per input."""
         return [self._value(name) for name in self.inputs]
 
+    def learnable(self, rows: DataFrame) -> DataFrame:
+        """The rows whose inputs are all finite. The others can be scored, but no model can be fitted to them."""
+        return rows.filter(sum((F.abs(self._value(name)) for name in self.numeric), F.lit(0.0)) < math.inf)
+
     def _value(self, name: str) -> Column:
         column, is_indicator, category = name.partition("=")
         if is_indicator:
             return F.col(column).cast("string").eqNullSafe(category).cast("double")
         number = F.col(column).cast("double")
-        return F.coalesce(nan_to_null(number), F.lit(self.fills[name])) if name in self.fills else number
+        return F.coalesce(finite(number), F.lit(self.fills[name])) if name in self.fills else number
 
 
 def _indicators(rows: DataFrame, columns: Sequence[str]) -> list[str]:

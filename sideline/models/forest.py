@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -59,10 +60,13 @@ class Forest(Model):
     def constant(cls, probability: float) -> "Forest":
         """The model that gives every row the same chance."""
         nothing = np.array([LEAF])
-        return cls.assemble(Encoding([]), np.array([1]), nothing, np.zeros(1), np.full((1, 2), LEAF), np.array([probability]))
+        no_children = np.full((1, 2), LEAF)
+        return cls.assemble(Encoding([]), np.array([1]), nothing, np.zeros(1), no_children, np.array([probability]))
 
     @classmethod
-    def from_trees(cls, trees: pa.ListArray, fills: Mapping[str, float] | None = None, clipped: bool = False) -> "Forest":
+    def from_trees(
+        cls, trees: pa.ListArray, fills: Mapping[str, float] | None = None, clipped: bool = False
+    ) -> "Forest":
         """Read the stored form: one list of nodes per tree, in which inner nodes name their input."""
         nodes = trees.flatten()
         names = nodes.field("feature").dictionary_encode()
@@ -106,8 +110,7 @@ class Forest(Model):
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         """Jump over the top levels of many trees at once, and walk whatever lies below them level by level."""
         total = np.zeros(inputs.shape[1])
-        for trees in _blocks(len(self.roots), TREES_PER_BLOCK):
-            top = _TopLevels(self, self.roots[trees])
+        for trees, top in self._top_levels:
             for rows in _blocks(len(total), ROWS_PER_BLOCK):
                 block = inputs[:, rows]
                 node, row = top.exits(block), np.arange(block.shape[1])[:, None]
@@ -118,6 +121,10 @@ class Forest(Model):
         mean = total / len(self.roots)
         return mean.clip(0, 1) if self.clipped else mean
 
+    @cached_property
+    def _top_levels(self) -> list[tuple[slice, "_TopLevels"]]:
+        return [(trees, _TopLevels(self, self.roots[trees])) for trees in _blocks(len(self.roots), TREES_PER_BLOCK)]
+
 
 class _TopLevels:
     """Finds where rows leave the top six levels of some trees, without walking them.

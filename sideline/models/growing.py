@@ -23,6 +23,8 @@ log = logging.getLogger(__name__)
 MAX_FOREST_NODES = 5_000_000
 # MLlib caches some 500 bytes per row for 100 trees, far more than a row takes in a Parquet split.
 ROWS_PER_TASK = 500_000
+# In deeper trees it is cheaper to remember each row's node than to walk down from the root at every level.
+MAX_WALKED_DEPTH = 6
 
 
 @dataclass(frozen=True)
@@ -75,6 +77,7 @@ def check_forest_size(nodes: int, what: str) -> None:
 
 def grow_forest(train: DataFrame, encoding: Encoding, settings: ForestSettings = ForestSettings()) -> Forest:
     """Fit a random forest to ``win``, each row counting ``copies`` times."""
+    train = encoding.learnable(train)
     size = train.count()
     if not size:
         return _uninformed()
@@ -84,10 +87,11 @@ def grow_forest(train: DataFrame, encoding: Encoding, settings: ForestSettings =
         maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
         featureSubsetStrategy=settings.features_per_split,
+        cacheNodeIds=settings.max_depth > MAX_WALKED_DEPTH,
         seed=settings.seed,
     )
-    with cached(_examples(_balanced(train, size), encoding)) as examples:
-        return _export(train.sparkSession, estimator.fit(examples), encoding)
+    with cached(_arranged_examples(train, size, encoding)) as examples:
+        return from_mllib(train.sparkSession, estimator.fit(examples), encoding)
 
 
 def grow_boosted_trees(
@@ -97,6 +101,7 @@ def grow_boosted_trees(
 
     The leaves are scaled so that their mean is the boosted sum. The result is stored and served like any forest.
     """
+    train, validation = encoding.learnable(train), encoding.learnable(validation)
     size = train.count()
     if not size:
         return _uninformed()
@@ -107,31 +112,19 @@ def grow_boosted_trees(
         stepSize=settings.step_size,
         seed=settings.seed,
     )
-    with cached(_examples(_balanced(train, size), encoding)) as examples:
+    with cached(_arranged_examples(train, size, encoding)) as examples:
         fitted = estimator.fit(examples)
     kept = settings.trees
     if not validation.isEmpty():
         kept = 1 + int(np.argmin(fitted.evaluateEachIteration(_examples(validation, encoding), "squared")))
-    trees = _export(train.sparkSession, fitted, encoding).first_trees(kept)
+    trees = from_mllib(train.sparkSession, fitted, encoding).first_trees(kept)
     sizes = np.diff(trees.roots, append=len(trees.value))
     return replace(trees, value=trees.value * np.repeat(fitted.treeWeights[:kept], sizes) * kept, clipped=True)
 
 
-def _uninformed() -> Forest:
-    log.warning("there are no training rows; the model gives every play an even chance")
-    return Forest.constant(EVEN_CHANCE)
-
-
-def _balanced(rows: DataFrame, size: int) -> DataFrame:
-    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(size / ROWS_PER_TASK)))
-
-
-def _examples(rows: DataFrame, encoding: Encoding) -> DataFrame:
-    vector = array_to_vector(F.array(*encoding.values()))
-    return rows.select(vector.alias("features"), F.col("win").alias("label"), F.col(COPIES).cast("double"))
-
-
-def _export(spark: SparkSession, fitted: RandomForestRegressionModel | GBTRegressionModel, encoding: Encoding) -> Forest:
+def from_mllib(
+    spark: SparkSession, fitted: RandomForestRegressionModel | GBTRegressionModel, encoding: Encoding
+) -> Forest:
     """Take over the trees of an MLlib model from its saved node table, the only way that PySpark offers to them."""
     check_forest_size(fitted.totalNumNodes, "the fitted model")
     path = scratch_path(spark, "trees")
@@ -159,3 +152,23 @@ def _export(spark: SparkSession, fitted: RandomForestRegressionModel | GBTRegres
         np.column_stack([nodes["leftChild"], nodes["rightChild"]]),
         nodes["prediction"].to_numpy(),
     )
+
+
+def _uninformed() -> Forest:
+    log.warning("there are no training rows; the model gives every play an even chance")
+    return Forest.constant(EVEN_CHANCE)
+
+
+def _arranged_examples(rows: DataFrame, size: int, encoding: Encoding) -> DataFrame:
+    """Deal the rows out evenly, and sort each task's share.
+
+    Similar rows then follow each other to the same nodes, which makes deep trees several times faster to grow. The
+    order also fixes each row's bootstrap weights, so a share that is rebuilt after a failure gets the same ones.
+    """
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(size / ROWS_PER_TASK))
+    return _examples(rows.repartition(tasks).sortWithinPartitions(*encoding.columns, "win", COPIES), encoding)
+
+
+def _examples(rows: DataFrame, encoding: Encoding) -> DataFrame:
+    vector = array_to_vector(F.array(*encoding.values()))
+    return rows.select(vector.alias("features"), F.col("win").alias("label"), F.col(COPIES).cast("double"))

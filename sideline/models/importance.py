@@ -43,7 +43,9 @@ def permutation_importance(
     )
 
 
-def _squared_errors(model: Model, features: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _squared_errors(
+    model: Model, features: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     sources = np.array(model.encoding.sources, dtype=str)
     for batch in batches:
         matrix = as_matrix(batch.columns)

@@ -33,6 +33,10 @@ MAX_ROWS_PER_SHARD = 1_000_000
 # Adam's usual decay rates and guard against division by zero.
 MEAN_DECAY, SQUARE_DECAY, EPSILON = 0.9, 0.999, 1e-7
 
+INPUT_LIMIT = 1e12
+# Rows are scored in blocks whose working arrays stay in the processor's cache.
+ROWS_PER_BLOCK = 2_048
+
 Layer = tuple[np.ndarray, np.ndarray]
 
 
@@ -65,14 +69,19 @@ class Network(Model):
     layers: Sequence[Layer]
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
-        """Inputs are added one by one: a matrix product may order its sums by batch shape, so equal rows could differ."""
-        signal = inputs
+        """Absurd inputs are brought into a range in which the sums stay finite, so every row gets a probability."""
+        bounded = np.nan_to_num(inputs).clip(-INPUT_LIMIT, INPUT_LIMIT)
+        blocks = np.array_split(bounded, 1 + bounded.shape[1] // ROWS_PER_BLOCK, axis=1)
+        return _sigmoid(np.concatenate([self._logits(block) for block in blocks]))
+
+    def _logits(self, signal: np.ndarray) -> np.ndarray:
+        """Inputs are added one by one. A matrix product orders its sums by shape, so equal rows could differ."""
         for index, (weights, biases) in enumerate(self.layers):
             active = np.maximum(signal, 0) if index else signal
-            signal = np.repeat(biases[:, None], inputs.shape[1], axis=1)
+            signal = np.repeat(biases[:, None], active.shape[1], axis=1)
             for outgoing, values in zip(weights, active):
                 signal += outgoing[:, None] * values
-        return _sigmoid(signal[0])
+        return signal[0]
 
 
 def train_network(train: DataFrame, encoding: Encoding, settings: NetworkSettings = NetworkSettings()) -> list[Network]:
@@ -80,7 +89,7 @@ def train_network(train: DataFrame, encoding: Encoding, settings: NetworkSetting
 
     Inputs are standardised for training, and the scaling is then folded into the first layer.
     """
-    values = encoding.values()
+    train, values = encoding.learnable(train), encoding.values()
     size, means, spreads = train.agg(
         F.count("*"),
         F.array(*[F.coalesce(F.avg(value), F.lit(0.0)) for value in values]),

@@ -55,7 +55,8 @@ def pregame_rows(games: DataFrame, ratings: DataFrame) -> DataFrame:
     return (
         game_context(games, "season", "result")
         .join(ratings, "game_id")
-        .withColumns({"rating_lead": rating_lead, "win": home_outcome(F.col("result")), COPIES: F.lit(1).cast("bigint")})
+        .withColumns({"rating_lead": rating_lead, "win": home_outcome(F.col("result"))})
+        .withColumn(COPIES, F.lit(1).cast("bigint"))
         .select("game_id", "season", *PREGAME_INPUTS, "win", COPIES)
     )
 

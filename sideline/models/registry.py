@@ -18,6 +18,7 @@ from datetime import UTC, datetime
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -73,11 +74,26 @@ class Run:
 
 @dataclass(frozen=True)
 class Choice:
-    """How the model to serve is chosen: the best of an experiment by one recorded metric."""
+    """How the model to serve is chosen: the best of an experiment by one recorded metric.
+
+    ``stage`` narrows the choice, for instance to the run in ``production``. ``run_id`` names the run outright.
+    """
 
     experiment: str = EXPERIMENT
     metric: str = "r2"
     higher_is_better: bool = True
+    stage: str | None = None
+    run_id: str | None = None
+
+    def admits(self) -> Column:
+        """Whether a run of the experiment may be chosen."""
+        qualifies = F.col("run_id") == self.run_id if self.run_id else self.badness().isNotNull()
+        return qualifies & (F.col("stage") == self.stage) if self.stage else qualifies
+
+    def badness(self) -> Column:
+        """The run's metric, signed so that less is better; null if it has none."""
+        value = nan_to_null(F.try_element_at("metrics", F.lit(self.metric)))
+        return -value if self.higher_is_better else value
 
 
 def newest_first() -> list[Column]:
@@ -98,11 +114,9 @@ class Registry:
         current = self._read("model_runs").join(changes, "run_id", "left")
         return current.withColumn("stage", F.coalesce("new_stage", "stage")).select(*TABLES["model_runs"])
 
-    def with_model_flag(self, runs: DataFrame) -> DataFrame:
-        """Add ``has_model``: whether the run's model is stored and can be loaded."""
-        stored = self._read("model_trees").select("run_id").union(self._read("model_cards").select("run_id"))
-        flagged = runs.join(stored.distinct().withColumn("has_model", F.lit(True)), "run_id", "left")
-        return flagged.fillna(False, ["has_model"]).select(*runs.columns, "has_model")
+    def loadable(self, runs: DataFrame) -> DataFrame:
+        """Those of the runs whose model is stored."""
+        return runs.join(self._model_owners(), "run_id", "left_semi")
 
     def top_runs(self) -> DataFrame:
         """The top run of every experiment by each recorded metric in either direction, with or without a model."""
@@ -115,19 +129,19 @@ class Registry:
         badness = F.when(F.col("direction") == "highest", -F.col("metric_value")).otherwise(F.col("metric_value"))
         contest = ["experiment", "metric", "direction"]
         winners = first_per_key(entries, contest, [badness, *newest_first()])
-        return self.with_model_flag(winners.select(*contest, "run_id", "metric_value"))
+        flagged = winners.join(self._model_owners().distinct().withColumn("stored", F.lit(True)), "run_id", "left")
+        return flagged.select(*contest, "run_id", "metric_value", F.col("stored").isNotNull().alias("has_model"))
 
     def best_run(self, choice: Choice = Choice()) -> Run:
-        """The best run that can be served. A run without a stored model or without the metric is never chosen."""
+        """The best run that can be served. A run without a stored model is never chosen."""
         runs = self.runs().filter(F.col("experiment") == choice.experiment)
-        value = nan_to_null(F.try_element_at("metrics", F.lit(choice.metric)))
-        usable = self.with_model_flag(runs).filter(F.col("has_model") & value.isNotNull())
-        best = usable.orderBy(-value if choice.higher_is_better else value, *newest_first()).first()
+        best = self.loadable(runs.filter(choice.admits())).orderBy(choice.badness(), *newest_first()).first()
         if best is not None:
-            return Run(best.experiment, best.params or {}, best.metrics, best.run_id, best.started_at.astimezone(UTC))
+            started_at = best.started_at.astimezone(UTC)
+            return Run(best.experiment, best.params or {}, best.metrics or {}, best.run_id, started_at)
         if runs.isEmpty():
             raise RunNotFoundError(f"there is no experiment {choice.experiment!r} in {self.folder}")
-        raise RunNotFoundError(f"no run of {choice.experiment!r} has both a stored model and a {choice.metric!r}")
+        raise RunNotFoundError(f"no run in {self.folder} has a stored model and fits {choice}")
 
     def load_best(self, choice: Choice = Choice()) -> tuple[Run, Model]:
         """The best run and its model."""
@@ -140,23 +154,21 @@ class Registry:
         return self._read("model_trees").groupBy("run_id").agg(*sizes)
 
     def load_model(self, run_id: str) -> Model:
-        """The run's model, ready to score. Trees without a card are a plain forest."""
-        card = self._of_run("model_cards", run_id).first()
-        definition = json.loads(card.definition) if card else {}
-        if "layers" in definition:
-            layers = [(np.array(weights), np.array(biases)) for weights, biases in definition["layers"]]
-            return Network(Encoding(definition["inputs"], definition["fills"]), layers)
-        trees = self._of_run("model_trees", run_id)
-        nodes = trees.agg(F.sum(F.size("nodes"))).first()[0]
-        if nodes is None:
-            raise RunNotFoundError(f"run {run_id} has no stored model")
-        check_forest_size(nodes, f"the forest of run {run_id}")
-        return Forest.from_trees(trees.toArrow().sort_by("tree_id")["nodes"].combine_chunks(), **definition)
+        """The run's model, ready to score."""
+        return self.load_models([run_id])[run_id]
+
+    def load_models(self, run_ids: Sequence[str]) -> dict[str, Model]:
+        """The models of several runs. Fails before reading them if together they are too large to be served."""
+        cards = dict(self._of_runs("model_cards", *run_ids).select("run_id", "definition").collect())
+        stored = self._of_runs("model_trees", *run_ids)
+        check_forest_size(stored.agg(F.sum(F.size("nodes"))).first()[0] or 0, f"the model of {', '.join(run_ids)}")
+        trees = stored.toArrow().sort_by("tree_id")
+        return {run_id: _rebuild_model(run_id, cards.get(run_id), trees) for run_id in run_ids}
 
     def held_out(self, run_id: str | None = None) -> DataFrame:
         """The held-out rows saved with one run, or with any, each with its label ``win`` and its ``copies``."""
         layout = TABLES["eval_rows"]
-        if card := run_id and self._of_run("model_cards", run_id).first():
+        if card := run_id and self._of_runs("model_cards", run_id).first():
             inputs = StructType.fromJson(json.loads(card.input_schema))
             layout = layout | {column.name: column.dataType.simpleString() for column in inputs}
         rows = read_tree(self.spark, table_path(self.folder, "eval_rows"), layout).fillna(1, ["copies"])
@@ -208,11 +220,26 @@ class Registry:
     def _read(self, table: str) -> DataFrame:
         return read_tree(self.spark, table_path(self.folder, table), TABLES[table])
 
-    def _of_run(self, table: str, run_id: str) -> DataFrame:
-        return self._read(table).filter(F.col("run_id") == run_id)
+    def _model_owners(self) -> DataFrame:
+        return self._read("model_trees").select("run_id").union(self._read("model_cards").select("run_id"))
+
+    def _of_runs(self, table: str, *run_ids: str) -> DataFrame:
+        return self._read(table).filter(F.col("run_id").isin(*run_ids))
 
     def _add(self, table: str, rows: DataFrame) -> None:
         rows.write.parquet(f"{table_path(self.folder, table)}/{uuid.uuid4().hex}")
 
     def _add_records(self, table: str, records: Sequence[Mapping[str, object]]) -> None:
         self._add(table, small_table(self.spark, records, TABLES[table]).coalesce(1))
+
+
+def _rebuild_model(run_id: str, card: str | None, trees: pa.Table) -> Model:
+    """A network lies wholly in its card. Trees without a card are a plain forest."""
+    definition = json.loads(card) if card else {}
+    if "layers" in definition:
+        layers = [(np.array(weights), np.array(biases)) for weights, biases in definition["layers"]]
+        return Network(Encoding(definition["inputs"], definition["fills"]), layers)
+    own = trees.filter(pc.field("run_id") == run_id)
+    if not own.num_rows:
+        raise RunNotFoundError(f"run {run_id} has no stored model")
+    return Forest.from_trees(own["nodes"].combine_chunks(), **definition)

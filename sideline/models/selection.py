@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sideline.functions.metrics import measures
 from sideline.models.growing import MAX_FOREST_NODES
 from sideline.models.registry import Registry, newest_first
-from sideline.models.training import predictions_by, side_by_side
+from sideline.models.training import predictions_by
 from sideline.operators.training_set import COPIES
 from sideline.sources.tables import small_table
 
@@ -20,8 +20,7 @@ def measure_runs(registry: Registry, runs: DataFrame, rows: DataFrame, max_nodes
     """Add each run's metrics on the same ``rows``. As many models as fit in a task together share a pass over them."""
     figures = []
     for group in _groups_within(runs.select("run_id").join(registry.forest_sizes(), "run_id", "left"), max_nodes):
-        models = dict(zip(group, side_by_side(registry.spark, registry.load_model, group)))
-        predictions = predictions_by("run_id", models, rows)
+        predictions = predictions_by("run_id", registry.load_models(group), rows)
         figures += predictions.groupBy("run_id").agg(*measures(*FIGURES, weight=COPIES)).collect()
     measured = small_table(registry.spark, [row.asDict() for row in figures], {"run_id": "string", **FIGURES})
     return runs.join(measured, "run_id", "left").fillna(0, ["row_count"])
@@ -52,7 +51,7 @@ def contest_for_production(registry: Registry, experiment: str) -> dict[str, flo
     A challenger has to do strictly better than the model in production.
     """
     in_contest = (F.col("experiment") == experiment) & F.col("stage").isin(PRODUCTION, STAGING)
-    candidates = registry.with_model_flag(registry.runs().filter(in_contest)).filter("has_model")
+    candidates = registry.loadable(registry.runs().filter(in_contest))
     ranked = measure_runs(registry, candidates, registry.held_out()).orderBy(
         F.asc_nulls_last("mse"), F.col("stage") != PRODUCTION, *newest_first()
     )

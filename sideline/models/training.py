@@ -32,19 +32,21 @@ def subset(rows: DataFrame, name: str) -> DataFrame:
     return rows.filter(F.col("subset") == name)
 
 
-def side_by_side[Item, Result](spark: SparkSession, fit: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def side_by_side[Item, Result](
+    spark: SparkSession, fit: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
     """Run independent fits a few at a time, so that one's short stages leave no cores idle."""
     with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
         return list(pool.map(inheritable_thread_target(spark)(fit), items))
 
 
 def predictions_by(label: str, models: Mapping[str, Model], rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Score stored rows with several models in one pass: a row for each row and model, named in the column ``label``."""
+    """Score stored rows with several models in one pass. The column ``label`` tells whose prediction a row holds."""
     rows = spread(rows).withColumnRenamed("win", "actual")
     columns = {name: f"prediction_{number}" for number, name in enumerate(models)}
     for name, model in models.items():
         rows = model.score(rows, columns[name])
-    entries = [F.struct(F.lit(name).alias(label), F.col(column).alias("prediction")) for name, column in columns.items()]
+    entries = [F.struct(F.lit(name).alias(label), F.col(columns[name]).alias("prediction")) for name in models]
     return rows.select(*keep, "actual", COPIES, F.inline(F.array(*entries)))
 
 

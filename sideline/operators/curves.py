@@ -56,7 +56,8 @@ def summaries(analysis: DataFrame, order: Ordering) -> DataFrame:
     """For each curve: how far it moved, how often the favourite changed and the winner's lowest chance."""
     points = analysis.select(*CURVE, "play_id", "prediction", "prediction_home", "actual")
     now, before = F.col("prediction_home"), F.col("before")
-    winner_chance = F.when(F.col("actual") == 1, F.col("prediction")).when(F.col("actual") == 0, 1 - F.col("prediction"))
+    actual, prediction = F.col("actual"), F.col("prediction")
+    winner_chance = F.when(actual == 1, prediction).when(actual == 0, 1 - prediction)
     return (
         order.previous(points, before=now)
         .groupBy(*CURVE)
@@ -74,4 +75,5 @@ def swing_alerts(plays: DataFrame, order: Ordering, threshold: float = SWING_THR
     points = plays.select("game_id", "play_id", "home_win_prob")
     steps = order.previous(points, previous_play_id="play_id", previous_home_win_prob="home_win_prob")
     moved = F.abs(F.col("home_win_prob") - F.col("previous_home_win_prob")) > threshold + SWING_SLACK
-    return steps.filter(moved).select("game_id", "play_id", "previous_play_id", "previous_home_win_prob", "home_win_prob")
+    alerts = steps.filter(moved)
+    return alerts.select("game_id", "play_id", "previous_play_id", "previous_home_win_prob", "home_win_prob")

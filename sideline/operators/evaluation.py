@@ -158,5 +158,6 @@ def _pair_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             terms = [1.0, error[a], error[b], gap, correct[a] > correct[b], correct[a] < correct[b]]
             sums = [np.where(shared, term, 0.0).sum(axis=0) for term in terms]
             later = run_ids[first + 1 :]
-            pairs = pa.record_batch([pa.repeat(run_ids[first], len(later)), later, *sums], ["run_a", "run_b", *PAIR_TOTALS])
+            columns = [pa.repeat(run_ids[first], len(later)), later, *sums]
+            pairs = pa.record_batch(columns, ["run_a", "run_b", *PAIR_TOTALS])
             yield pairs.filter(shared.any(axis=0))

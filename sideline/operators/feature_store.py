@@ -14,9 +14,10 @@ from sideline.operators.tendencies import EXPLOSIVE_YARDS, FORM_GAMES, is_scrimm
 from sideline.sources.scratch import materialize
 
 TEAM_GAME = ["team", "game_id"]
+ROLES = ["posteam", "defteam"]
 
 FORM = ["pass_rate", "explosive_rate", "offense_epa", "defense_epa_allowed"]
-STORE_FEATURES = [*PREGAME_FEATURES, *(f"{team}_{name}" for team in ("posteam", "defteam") for name in FORM)]
+STORE_FEATURES = [*PREGAME_FEATURES, *(f"{team}_{name}" for team in ROLES for name in FORM)]
 
 
 def form_at_kickoff(merged: DataFrame, games: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def _game_totals(merged: DataFrame) -> DataFrame:
     }
     return (
         merged.filter(is_scrimmage_play())
-        .unpivot(["game_id", "play_type", "yards_gained", "epa"], ["posteam", "defteam"], "role", "team")
+        .unpivot(["game_id", "play_type", "yards_gained", "epa"], ROLES, "role", "team")
         .filter(F.col("team") != "")
         .groupBy(*TEAM_GAME)
         .agg(
@@ -70,6 +71,6 @@ def with_store_features(plays: DataFrame, store: DataFrame) -> DataFrame:
     is_home = F.col("posteam_is_home")
     sided = {"rating": by_possession(is_home, F.col("home_rating"), F.col("away_rating"))}
     sided |= {name: by_possession(is_home, F.col("home_form")[name], F.col("away_form")[name]) for name in FORM}
-    columns = {f"{team}_{name}": value for name, pair in sided.items() for team, value in zip(("posteam", "defteam"), pair)}
+    columns = {f"{team}_{name}": value for name, pair in sided.items() for team, value in zip(ROLES, pair)}
     joined = plays.join(store, "game_id", "left").withColumns(columns | {"posteam_spread": possession_spread()})
     return joined.select(*plays.columns, *STORE_FEATURES, "pregame_prob")

@@ -222,10 +222,11 @@ def _with_states(polls: DataFrame, timeouts_per_half: int) -> DataFrame:
 
     def state_at(index: Column) -> Column:
         half_start = F.coalesce(_last(F.filter("refills", lambda refill: refill <= index)), F.lit(0))
+        this_half = F.filter("calls", lambda call: call["index"].between(half_start, index - 1))
         period = _last(F.filter("turns", lambda turn: turn["index"] <= index))["value"]
 
         def remaining(side: str) -> Column:
-            used = F.filter("calls", lambda call: (call["value"] == side) & call["index"].between(half_start, index - 1))
+            used = F.filter(this_half, lambda call: call["value"] == side)
             return timeouts_left(F.size(used), timeouts_per_half).alias(side)
 
         return F.struct(F.coalesce(period, F.lit(FIRST_PERIOD)).alias("period"), remaining("home"), remaining("away"))

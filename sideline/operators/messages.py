@@ -40,10 +40,11 @@ def decode_messages(messages: DataFrame, keep: Sequence[Column | str] = ()) -> D
 
 
 def _as_written(name: str, message: Column) -> Column:
-    """A text input. If it was sent as a number, the parser may have turned 1.50 into 1.5, so its digits are looked up."""
+    """A text input. Sent as a number, 1.50 may have been parsed into 1.5, so its digits are looked up."""
     parsed = F.col("play")[name]
     digits = F.regexp_extract(message, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    return F.when(parsed.contains(".") & (digits.try_cast("double") == parsed.try_cast("double")), digits).otherwise(parsed)
+    was_number = parsed.contains(".") & (digits.try_cast("double") == parsed.try_cast("double"))
+    return F.when(was_number, digits).otherwise(parsed)
 
 
 def message_features(decoded: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Windows over ordered groups that stay parallel when one group holds much of a table.
 
-A plain window sends each group to one task. :class:`Ordering` first measures the groups. If none is large it uses
-plain windows. Otherwise it cuts the large groups into slices at sampled points of their order, runs the window on
-every slice, and hands each slice the little that it needs from the earlier ones: their totals, or their last few
-rows. The cut points only balance the work; results are exact wherever they fall.
+A plain window sends each group to one task. :class:`Ordering` first measures the groups. If none exceeds a task's
+fair share it uses plain windows. Otherwise it cuts the large groups into slices at sampled points of their order,
+runs the window on every slice, and hands each slice the little that it needs from the earlier ones: their totals, or
+their last few rows. The cut points only balance the work; results are exact wherever they fall.
 """
 
 import operator
@@ -49,9 +49,9 @@ class Ordering:
         largest, total = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
         tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
         smallest_slice = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-        slice_rows = max(smallest_slice, (total or 0) // (tasks * SLICES_PER_TASK))
-        if (largest or 0) <= slice_rows:
+        if not total or largest <= max(smallest_slice, total // tasks):
             return cls(tuple(keys), tuple(order))
+        slice_rows = max(smallest_slice, total // (tasks * SLICES_PER_TASK))
         samples = min(SAMPLES_PER_SLICE, slice_rows)
         sample = rows.select(*keys, *order).sample(samples / slice_rows, seed=0)
         cuts = (
@@ -70,32 +70,29 @@ class Ordering:
         return rows if self.cuts else rows.repartition(*self.keys)
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add the slice number, which never falls along a group's order."""
-        number = F.lit(0)
-        if self.cuts:
-            layout = ArrayType(rows.select(*self.keys, *self.order).schema.toNullable())
-            cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cut.point for cut in self.cuts)}]"), layout))
-            here = F.struct(*self.keys, *self.order)
-            # A binary search for the number of cut points up to this row.
-            strides = [2**power for power in reversed(range(len(self.cuts).bit_length()))]
-            number = F.aggregate(
-                F.lit(strides),
-                F.lit(0),
-                lambda passed, stride: passed + F.when(F.get(cuts, passed + stride - 1) <= here, stride).otherwise(0),
-            )
-        return rows.withColumn(SLICE, number)
-
-    def previous(self, rows: DataFrame, **values: Column | str) -> DataFrame:
+        """Add the slice number: how many cut points lie at or before the row, found by binary search."""
+        rows = rows.withColumn(SLICE, F.lit(0))
+        if not self.cuts:
+            return rows
+        layout = ArrayType(rows.select(*self.keys, *self.order).schema.toNullable())
+        cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cut.point for cut in self.cuts)}]"), layout))
+        here, passed = F.struct(*self.keys, *self.order), F.col(SLICE)
+        for stride in (2**power for power in reversed(range(len(self.cuts).bit_length()))):
+            advance = F.when(F.get(cuts, passed + stride - 1) <= here, stride).otherwise(0)
+            rows = rows.withColumn(SLICE, passed + advance)
+        return rows
+
+    def previous(self, rows: DataFrame, /, **values: Column | str) -> DataFrame:
         """Add, under each given name, the value of the row just before; null in a group's first row."""
         return self._look_back(rows, 1, lambda window: {name: F.lag(v).over(window) for name, v in values.items()})
 
-    def trailing(self, rows: DataFrame, size: int, **aggregates: Column) -> DataFrame:
+    def trailing(self, rows: DataFrame, size: int, /, **aggregates: Column) -> DataFrame:
         """Add, under each given name, an aggregate of the up to ``size`` rows just before, never the row itself."""
         return self._look_back(
             rows, size, lambda window: {name: a.over(window.rowsBetween(-size, -1)) for name, a in aggregates.items()}
         )
 
-    def trailing_counts(self, rows: DataFrame, size: int, **conditions: Column) -> DataFrame:
+    def trailing_counts(self, rows: DataFrame, size: int, /, **conditions: Column) -> DataFrame:
         """Add how many of the up to ``size`` rows just before meet each condition.
 
         Spark sums a sliding frame anew for every row. A difference of two running counts costs the same for any size.

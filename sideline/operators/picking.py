@@ -1,4 +1,4 @@
-"""Choosing one row per key. These are aggregates, so unlike a ranking window they shrink a hot key before the shuffle."""
+"""Choosing one row per key. Unlike a ranking window, these aggregates shrink a hot key before the shuffle."""
 
 from collections.abc import Callable, Sequence
 

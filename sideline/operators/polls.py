@@ -13,6 +13,7 @@ from sideline.operators.picking import first_per_key, last_per_key
 from sideline.schemas import FEATURES, PLAY_INPUTS, PLAY_KEY
 
 SIGHTING_ORDER = [*POLL_ORDER, "position"]
+MICROS_PER_SECOND = 1e6
 
 PREVIEW_PLAYS = 60
 PREVIEW_COLUMNS = ("sequence_number", "qtr", "clock", "text", "home_timeouts_remaining", "away_timeouts_remaining")
@@ -93,6 +94,21 @@ def poll_progress(snapshots: DataFrame, flat: DataFrame, scored: DataFrame) -> D
     )
 
 
+def scoring_delays(flat: DataFrame) -> DataFrame:
+    """For each game, how many plays could not be scored when first listed, and how long they kept the job waiting."""
+    fetched = F.unix_micros("fetched_at")
+    waited = (F.min(F.when(is_scorable(flat), fetched)) - F.min(fetched)) / MICROS_PER_SECOND
+    plays = flat.filter(F.col("play_id").isNotNull()).groupBy(*PLAY_KEY).agg(waited.alias("delay"))
+    delay = F.col("delay")
+    return plays.groupBy("game_id").agg(
+        F.count("*").alias("listed_plays"),
+        F.count_if(delay > 0).alias("delayed_plays"),
+        F.count_if(delay.isNull()).alias("unscored_plays"),
+        F.avg(delay).alias("mean_delay_seconds"),
+        F.max(delay).alias("max_delay_seconds"),
+    )
+
+
 def revisions(flat: DataFrame) -> DataFrame:
     """Plays that were edited or withdrawn from one usable poll of a game to the next.
 

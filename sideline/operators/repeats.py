@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sideline.functions.missing import all_present, without_nan
 from sideline.operators.features import is_scorable
 from sideline.schemas import LABEL_INPUTS, PLAY_KEY
+from sideline.sources.scratch import materialize
 
 
 def merge_repeated_plays(plays: DataFrame) -> DataFrame:
@@ -20,9 +21,10 @@ def merge_repeated_plays(plays: DataFrame) -> DataFrame:
 def audit_play_keys(plays: DataFrame) -> DataFrame:
     """For each repeated key: its rows, how many of them differ, and how many training rows they multiply into.
 
-    Repeated keys are found from the key columns alone; only their rows are compared in full.
+    Repeated keys are found from the key columns alone; only their rows are compared in full. The keys are stored
+    first, so that Spark knows their size and need not shuffle the whole table if they are few.
     """
-    repeated = plays.groupBy(*PLAY_KEY).count().filter(F.col("count") > 1)
+    repeated = materialize(plays.groupBy(*PLAY_KEY).count().filter(F.col("count") > 1), "repeated-keys")
     suspects = without_nan(plays.join(repeated, PLAY_KEY, "left_semi"))
     versions = suspects.groupBy(*plays.columns).agg(F.count("*").alias("copies"))
     feature_rows = F.sum(F.when(is_scorable(plays), F.col("copies")).otherwise(0))

@@ -19,16 +19,16 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def parse_object(rows: DataFrame, text: Column, fields: str, name: str) -> DataFrame:
-    """Add a struct of the declared ``fields`` that is null unless the text is exactly one complete JSON object.
+    """Add a struct with the declared ``fields`` that is null unless the text is exactly one complete JSON object.
 
     A field of the wrong type is null and leaves the others as they are. ``from_json`` alone would ignore whatever
-    follows the first value, so the text is parsed inside an envelope that must close properly. It also reports
+    follows the first value, so the text is parsed inside a list in which an end mark must come next. It also reports
     wrong types and broken syntax alike, so the few texts that it flags are parsed again to tell which it was.
     """
-    enveloped = F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}'))
-    layout = f"body array<struct<{fields}>>, closed boolean, flawed string"
+    enveloped = F.concat(F.lit('{"_items":['), text, F.lit(',{"_end":true}]}'))
+    layout = f"_items array<struct<{fields}, _end boolean>>, flawed string"
     parsed = evaluate_once(rows, "_envelope", F.from_json(enveloped, layout, PARSER_OPTIONS))
-    envelope = F.col("_envelope")
-    well_formed = envelope["flawed"].isNull() | F.try_parse_json(envelope["flawed"]).isNotNull()
-    is_single = envelope["closed"] & (F.size(envelope["body"]) == 1)
-    return parsed.withColumn(name, F.when(is_single & well_formed, F.get(envelope["body"], 0))).drop("_envelope")
+    items, flawed = F.col("_envelope._items"), F.col("_envelope.flawed")
+    is_single = (F.size(items) == 2) & F.get(items, 1)["_end"]
+    well_formed = flawed.isNull() | F.try_parse_json(flawed).isNotNull()
+    return parsed.withColumn(name, F.when(is_single & well_formed, F.get(items, 0))).drop("_envelope")

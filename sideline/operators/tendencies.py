@@ -93,7 +93,10 @@ class RollingForm:
             hits=_is_pass() & (F.col("qb_hit") == 1),
             explosions=F.col("yards_gained") >= EXPLOSIVE_YARDS,
         )
-        rates = {"pressure_rate": F.try_divide("hits", "form_passes"), "explosive_rate": F.try_divide("explosions", "form_plays")}
+        rates = {
+            "pressure_rate": F.try_divide("hits", "form_passes"),
+            "explosive_rate": F.try_divide("explosions", "form_plays"),
+        }
         return counted.withColumns(rates).drop("hits", "explosions")
 
     def with_completion_rate(self, rows: DataFrame) -> DataFrame:

@@ -54,7 +54,8 @@ WINDOW recent AS {_last(10, "posteam", "game_id, entry_play_id")}
 
 POSSESSION_TIME = f"""
 WITH timed AS (
-    SELECT *, if(lead(qtr) OVER game = qtr, greatest(time_seconds - lead(time_seconds) OVER game, 0), time_seconds) AS took
+    SELECT *,
+           if(lead(qtr) OVER game = qtr, greatest(time_seconds - lead(time_seconds) OVER game, 0), time_seconds) AS took
     FROM ({features_of(f"({MERGED_PLAYS})")})
     WINDOW game AS (PARTITION BY game_id ORDER BY play_id)
 )

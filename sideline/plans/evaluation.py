@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sideline.jobs.calibration import store_corrections
+from sideline.jobs.calibration import correct_predictions, learn_corrections
 from sideline.operators import auc, curves, evaluation, predictions
 from sideline.sources.scratch import scratch_path
 from sideline.sources.tables import read_table, table_path
@@ -59,7 +59,14 @@ def compare_logged_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def recalibrate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct prediction of every logged model, with how often it came true and its corrected value."""
     log, plays = table_path(data_dir, LOG), table_path(data_dir, "plays")
-    return store_corrections(spark, log, plays, scratch_path(spark, "corrections"))
+    return learn_corrections(spark, log, plays, scratch_path(spark, "corrections")).fit_by_prediction()
+
+
+def calibrated_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole prediction log with each probability also corrected, including games that have no result yet."""
+    log, corrections = table_path(data_dir, LOG), scratch_path(spark, "corrections")
+    learn_corrections(spark, log, table_path(data_dir, "plays"), corrections)
+    return correct_predictions(spark, log, corrections, scratch_path(spark, "calibrated"))
 
 
 def team_games(spark: SparkSession, data_dir: str, team: str = "VOR") -> DataFrame:

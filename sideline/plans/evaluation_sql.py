@@ -1,6 +1,6 @@
 """The results of :mod:`sideline.plans.evaluation` in DuckDB's SQL, over views named like the tables."""
 
-from sideline.plans.history_sql import FEATURE_LIST, MERGED_PLAYS, OUTCOME, features_of
+from sideline.plans.history_sql import FEATURE_LIST, MERGED_PLAYS, OUTCOME, features_of, number
 
 PREDICTIONS_WITH_TRUTH = f"""
 SELECT run_id, game_id, play_id, season, {FEATURE_LIST},
@@ -10,7 +10,7 @@ SELECT run_id, game_id, play_id, season, {FEATURE_LIST},
        ((prediction >= 0.5) = (actual >= 0.5))::INT AS correct
 FROM (
     SELECT * FROM prediction_log
-    WHERE win_prob BETWEEN 0 AND 1
+    WHERE {number("win_prob")} BETWEEN 0 AND 1
     QUALIFY row_number() OVER (PARTITION BY run_id, game_id, play_id ORDER BY predicted_at DESC, win_prob DESC) = 1
 )
 JOIN ({features_of(f"({MERGED_PLAYS})", "season", "result")}) USING (game_id, play_id)
@@ -38,7 +38,8 @@ def _rank_sum_auc(by: str, *also: str) -> str:
     )
     SELECT {by}, count(*) FILTER (actual = 1) AS positives, count(*) FILTER (actual = 0) AS negatives,
            {"".join(f"{column}, " for column in also)}
-           (sum(middle_rank) FILTER (actual = 1) - positives * (positives + 1) / 2) / nullif(positives * negatives, 0) AS auc
+           (sum(middle_rank) FILTER (actual = 1) - positives * (positives + 1) / 2)
+               / nullif(positives * negatives, 0) AS auc
     FROM ranked
     GROUP BY {by}"""
 
@@ -47,22 +48,29 @@ RUN_AUC = _rank_sum_auc("run_id", "count(*) FILTER (actual = 0.5) AS ties")
 
 EXACT_AUC_BY_SEASON = f"SELECT * FROM ({_rank_sum_auc('run_id, season')}) WHERE positives + negatives > 0"
 
-ACCURACY_BY_TIME = f"""{_DECIDED},
-bins AS (
-    SELECT run_id, min(time_seconds_total)::BIGINT AS lo, max(time_seconds_total)::BIGINT AS hi, unnest(range(20)) AS k
-    FROM decided
-    GROUP BY run_id
-)
-SELECT b.run_id, k::INT AS time_bucket, lo + k * (hi - lo) / 20 AS lower_edge, lo + (k + 1) * (hi - lo) / 20 AS upper_edge,
-       count(correct) AS row_count, avg(correct) AS accuracy
-FROM bins b
-LEFT JOIN decided d ON d.run_id = b.run_id AND if(
-    hi = lo,
-    k = 9,
-    (k = 0 OR 20 * (time_seconds_total - lo) > k * (hi - lo)) AND 20 * (time_seconds_total - lo) <= (k + 1) * (hi - lo)
-)
-GROUP BY ALL
-"""
+
+def accuracy_by_time_of(judged: str) -> str:
+    """Each run's share of ``correct`` rows in twenty bins of time left."""
+    return f"""
+    WITH judged AS MATERIALIZED ({judged}),
+    bins AS (
+        SELECT run_id, min(time_seconds_total)::BIGINT AS lo, max(time_seconds_total) - lo AS width,
+               unnest(range(20)) AS k
+        FROM judged
+        GROUP BY run_id
+    )
+    SELECT b.run_id, k::INT AS time_bucket, lo + k * width / 20 AS lower_edge, lo + (k + 1) * width / 20 AS upper_edge,
+           count(correct) AS row_count, avg(correct) AS accuracy
+    FROM bins b
+    LEFT JOIN judged d ON d.run_id = b.run_id AND if(
+        width = 0,
+        k = 9,
+        (k = 0 OR 20 * (time_seconds_total - lo) > k * width) AND 20 * (time_seconds_total - lo) <= (k + 1) * width
+    )
+    GROUP BY ALL"""
+
+
+ACCURACY_BY_TIME = accuracy_by_time_of(f"{_DECIDED} SELECT * FROM decided")
 
 CALIBRATION_BY_QUARTER = f"""{_DECIDED}
 SELECT run_id, qtr, least(floor(10 * prediction), 9)::INT AS probability_bin, count(*) AS row_count,
@@ -86,12 +94,17 @@ RUN_PAIRS = f"""{_DECIDED}
 SELECT a.run_id AS run_a, b.run_id AS run_b, count(*) AS shared_plays,
        avg((a.actual - a.prediction) ** 2) AS mse_a, avg((b.actual - b.prediction) ** 2) AS mse_b,
        avg(abs(a.prediction - b.prediction)) AS mean_gap,
-       count(*) FILTER (a.correct > b.correct) AS only_a_correct, count(*) FILTER (a.correct < b.correct) AS only_b_correct
+       count(*) FILTER (a.correct > b.correct) AS only_a_correct,
+       count(*) FILTER (a.correct < b.correct) AS only_b_correct
 FROM decided a JOIN decided b USING (game_id, play_id)
 WHERE a.run_id < b.run_id
 GROUP BY ALL
 """
 
+WIN_RATE_BY_PREDICTION = f"""{_DECIDED}
+SELECT run_id, prediction, count(*) AS row_count, avg(actual) AS win_rate FROM decided GROUP BY ALL
+"""
+
 TEAM_GAMES = """
 SELECT game_id, row_number() OVER (ORDER BY game_id) AS position
 FROM (SELECT DISTINCT game_id FROM prediction_log WHERE contains(game_id, 'VOR'))

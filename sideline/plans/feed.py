@@ -64,6 +64,11 @@ def poll_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return polls.poll_progress(read_table(spark, data_dir, SNAPSHOTS), flat, model.score(polls.first_features(flat)))
 
 
+def feed_scoring_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each game's plays stayed too incomplete to be scored after the feed first listed them."""
+    return polls.scoring_delays(feed_plays(_snapshots(spark, data_dir)))
+
+
 def feed_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays that the feed edited or withdrew between polls, which the score-once live job never sees."""
     plays = feed_plays(_snapshots(spark, data_dir))

@@ -74,7 +74,9 @@ SELECT poll_id, game_id, fetched_at, competitors, home_id, away_id, listed,
 FROM contents
 """
 
-REJECTED_POLLS = f"SELECT poll_id, game_id, fetched_at, reject_reason FROM ({_JUDGED_POLLS}) WHERE reject_reason NOTNULL"
+REJECTED_POLLS = f"""
+SELECT poll_id, game_id, fetched_at, reject_reason FROM ({_JUDGED_POLLS}) WHERE reject_reason IS NOT NULL
+"""
 
 _USABLE_POLLS = f"""
 WITH usable AS MATERIALIZED (SELECT * FROM ({_JUDGED_POLLS}) WHERE reject_reason IS NULL),
@@ -194,6 +196,18 @@ LEFT JOIN (
 ) USING (poll_id)
 """
 
+SCORING_DELAYS = f"""
+SELECT game_id, count(*) AS listed_plays, count(*) FILTER (delay > 0) AS delayed_plays,
+       count(*) - count(delay) AS unscored_plays, avg(delay) AS mean_delay_seconds, max(delay) AS max_delay_seconds
+FROM (
+    SELECT game_id, epoch(min(fetched_at) FILTER ({IS_SCORABLE}) - min(fetched_at)) AS delay
+    FROM ({LISTED_PLAYS})
+    WHERE play_id IS NOT NULL
+    GROUP BY game_id, play_id
+)
+GROUP BY game_id
+"""
+
 _COMPARED = "description qtr time total_home_score total_away_score posteam down ydstogo yardline_100".split()
 
 REVISIONS = f"""
@@ -252,6 +266,7 @@ SELECT season, period, count(*) AS compared_rows,
                [home_timeouts_remaining, away_timeouts_remaining], [away_timeouts_remaining, home_timeouts_remaining])
        ) AS mismatched_rows
 FROM ({_with_timeouts(_CHARGED_HISTORY, "game_id", "play_id")})
-WHERE posteam NOTNULL AND home_team NOTNULL AND posteam_timeouts_remaining NOTNULL AND defteam_timeouts_remaining NOTNULL
+WHERE posteam IS NOT NULL AND home_team IS NOT NULL
+  AND posteam_timeouts_remaining IS NOT NULL AND defteam_timeouts_remaining IS NOT NULL
 GROUP BY ALL
 """

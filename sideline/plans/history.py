@@ -4,22 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sideline.jobs import history
-from sideline.operators import features, labels, quality, repeats
+from sideline.operators import labels, quality, repeats
 from sideline.operators import training_set as training
 from sideline.operators.messages import decode_messages
 from sideline.operators.ordering import play_order
 from sideline.schemas import FEATURE_TABLE, PLAY_INPUTS
 from sideline.sources.channels import MessageFolder
 from sideline.sources.scratch import scratch_path
-from sideline.sources.seasons import read_seasons
+from sideline.sources.seasons import read_seasons, season_paths
 from sideline.sources.tables import read_table, table_path
 
 
-def season_paths(data_dir: str) -> list[str]:
-    """The tables that hold the seasons of the older and of the current layout."""
-    return [table_path(data_dir, "archive_plays"), table_path(data_dir, "plays")]
-
-
 def load_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """All plays of both layouts in one typed table, stored by season."""
     return history.store_seasons(spark, season_paths(data_dir), scratch_path(spark, "seasons"))
@@ -54,7 +49,8 @@ def win_rate_by_situation(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_by_game(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's size and its subset in the stored train, validation and test split."""
     stored = history.store_split(spark, table_path(data_dir, "plays"), scratch_path(spark, "split"))
-    return stored.groupBy("game_id", "subset").agg(F.count("*").alias("row_count")).select("game_id", "row_count", "subset")
+    sizes = stored.groupBy("game_id", "subset").agg(F.count("*").alias("row_count"))
+    return sizes.select("game_id", "row_count", "subset")
 
 
 def merge_repeated_plays(spark: SparkSession, data_dir: str) -> DataFrame:

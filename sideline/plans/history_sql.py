@@ -7,8 +7,8 @@ FEATURE_LIST = ", ".join(FEATURES)
 
 
 def number(name: str) -> str:
-    """A double with null in place of NaN."""
-    return f"CASE WHEN NOT isnan({name}) THEN {name} END"
+    """A double with null in place of NaN. DuckDB may answer ``isnan`` from Parquet statistics, which omit NaN."""
+    return f"CASE WHEN ({name})::VARCHAR NOT LIKE '%nan' THEN {name} END"
 
 
 def _value(name: str) -> str:
@@ -32,7 +32,8 @@ def features_of(plays: str, *keep: str) -> str:
                if(posteam_is_home, total_home_score, total_away_score) AS posteam_score,
                if(posteam_is_home, total_away_score, total_home_score) AS defteam_score,
                posteam_score - defteam_score AS score_diff,
-               60 * TRY_CAST(split_part(time, ':', 1) AS INT) + TRY_CAST(split_part(time, ':', 2) AS INT) AS time_seconds,
+               60 * TRY_CAST(split_part(time, ':', 1) AS INT) + TRY_CAST(split_part(time, ':', 2) AS INT)
+                   AS time_seconds,
                greatest(4 - qtr, 0) * 900 + time_seconds AS time_seconds_total
         FROM {plays}
         WHERE {IS_SCORABLE}

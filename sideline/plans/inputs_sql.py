@@ -15,8 +15,9 @@ SELECT source, game_id, play_id,
        [{", ".join(f"{name}::DOUBLE" for name in NUMERIC_FEATURES)}]
        || [(side = posteam_is_home)::DOUBLE FOR side IN sides]
        || [(site = location)::DOUBLE FOR site IN sites] AS inputs
-FROM (SELECT 'history' AS source, * FROM history UNION ALL BY NAME SELECT 'live' AS source, * FROM ({MESSAGE_FEATURES})),
-     seen
+FROM (
+    SELECT 'history' AS source, * FROM history UNION ALL BY NAME SELECT 'live' AS source, * FROM ({MESSAGE_FEATURES})
+), seen
 """
 
 FEATURE_DRIFT = f"""

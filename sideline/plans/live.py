@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sideline.jobs import workflow
 from sideline.jobs.feature_store import fill_feature_store, train_on_feature_store
 from sideline.jobs.scoring import catch_up_predictions
+from sideline.models.registry import Choice
 from sideline.operators import messages
 from sideline.schemas import PLAY_INPUTS, PLAY_KEY
 from sideline.sources.channels import MessageFolder
@@ -96,7 +97,7 @@ def retrain_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
         "message_id",
         *PLAY_KEY,
         F.lit(int(served.run.params["max_depth"])).alias("max_depth"),
-        F.lit(served.run.metrics["r2"]).alias("test_r2"),
+        F.lit(served.run.metrics["r2"]).cast("double").alias("test_r2"),
         "win_prob",
     )
 
@@ -106,11 +107,10 @@ def live_enriched_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     plays, workspace = table_path(data_dir, "plays"), scratch_path(spark, "workspace")
     store, registry = f"{workspace}/store", f"{workspace}/registry"
     fill_feature_store(spark, plays, table_path(data_dir, "games"), registry, store)
-    train_on_feature_store(spark, plays, store, registry)
-    from_topic = enriched.score_messages_enriched(
-        spark, _topic(data_dir), store, registry, f"{workspace}/messages", pace=CATCH_UP
-    )
-    from_feed = enriched.score_feed_enriched(spark, _polls(data_dir), store, registry, f"{workspace}/feed", pace=CATCH_UP)
+    run = train_on_feature_store(spark, plays, store, registry).run
+    how = {"choice": Choice(run.experiment, run_id=run.run_id), "pace": CATCH_UP}
+    from_topic = enriched.score_messages_enriched(spark, _topic(data_dir), store, registry, f"{workspace}/topic", **how)
+    from_feed = enriched.score_feed_enriched(spark, _polls(data_dir), store, registry, f"{workspace}/feed", **how)
     both = from_topic.withColumn("source", F.lit("messages")).unionByName(
         from_feed.withColumn("source", F.lit("feed")), allowMissingColumns=True
     )

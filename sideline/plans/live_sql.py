@@ -20,7 +20,8 @@ _JSON_TYPES = {"int": "'BIGINT', 'UBIGINT'", "bigint": "'BIGINT', 'UBIGINT'", "d
 def _field(name: str, kind: str) -> str:
     if kind == "string":
         return f"body ->> '{name}' AS {name}"
-    return f"if(json_type(body, '{name}') IN ({_JSON_TYPES[kind]}), TRY_CAST(body ->> '{name}' AS {kind}), NULL) AS {name}"
+    fits = f"json_type(body, '{name}') IN ({_JSON_TYPES[kind]})"
+    return f"if({fits}, TRY_CAST(body ->> '{name}' AS {kind}), NULL) AS {name}"
 
 
 DECODED_MESSAGES = f"""
@@ -34,7 +35,8 @@ FROM bodies
 MESSAGE_FEATURES = features_of(f"({DECODED_MESSAGES})", "message_id", "sent_at")
 _SCORED_MESSAGES = scored(MESSAGE_FEATURES)
 _FIRST_SCORED_MESSAGES = f"""
-SELECT * FROM ({_SCORED_MESSAGES}) QUALIFY row_number() OVER (PARTITION BY game_id, play_id ORDER BY sent_at, message_id) = 1
+SELECT * FROM ({_SCORED_MESSAGES})
+QUALIFY row_number() OVER (PARTITION BY game_id, play_id ORDER BY sent_at, message_id) = 1
 """
 
 MESSAGE_PREDICTIONS = f"SELECT message_id, game_id, play_id, {FEATURE_LIST}, win_prob FROM ({_SCORED_MESSAGES})"
@@ -50,6 +52,18 @@ FROM ({DECODED_MESSAGES})
 GROUP BY ALL
 """
 
+EXACT_TRACKED_PLAYS = f"""
+SELECT sent_on, count(*) AS message_count, count(DISTINCT (game_id, play_id)) AS daily_plays,
+       (sum(count(*) FILTER (is_first)) OVER (ORDER BY sent_on))::BIGINT AS tracked_plays
+FROM (
+    SELECT *, make_timestamp(epoch_us(sent_at))::DATE AS sent_on,
+           row_number() OVER (PARTITION BY game_id, play_id ORDER BY sent_at) = 1 AS is_first
+    FROM ({DECODED_MESSAGES})
+    WHERE game_id IS NOT NULL AND play_id IS NOT NULL
+)
+GROUP BY sent_on
+"""
+
 UPSERTED_PLAYS = f"""
 SELECT game_id, play_id, {FEATURE_LIST}, message_id, sent_at AS updated_at,
        count(*) OVER (PARTITION BY game_id, play_id) AS message_count

@@ -7,8 +7,10 @@ from sideline.jobs import scoring
 from sideline.models.importance import permutation_importance
 from sideline.models.registry import Registry
 from sideline.models.selection import leaderboard
+from sideline.models.training import predictions_by
 from sideline.operators.context import game_context, line_probability, with_blend
-from sideline.operators.training_set import expand_copies, training_rows
+from sideline.operators.evaluation import accuracy_by_time
+from sideline.operators.training_set import COPIES, expand_copies, training_rows
 from sideline.schemas import PLAY_KEY
 from sideline.sources.scratch import materialize, scratch_path
 from sideline.sources.tables import read_table, table_path
@@ -24,6 +26,14 @@ def evaluate_best_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.evaluate_best_run(spark, data_dir)
 
 
+def serving_accuracy_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving model's accuracy on its held-out rows over the course of a game, in 20 bins of time left."""
+    registry = Registry(spark, data_dir)
+    run, model = registry.load_best()
+    scored = predictions_by("run_id", {run.run_id: model}, registry.held_out(run.run_id), ["time_seconds_total"])
+    return accuracy_by_time(scored, weight=COPIES)
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the serving model's error on its held-out rows grows when each feature is shuffled."""
     registry = Registry(spark, data_dir)

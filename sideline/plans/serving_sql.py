@@ -1,12 +1,13 @@
 """The results of :mod:`sideline.plans.serving` in DuckDB's SQL, over views named like the tables."""
 
+from sideline.plans.evaluation_sql import accuracy_by_time_of
 from sideline.plans.history_sql import FEATURE_ROWS, TRAINING_SET, number
 from sideline.schemas import NUMERIC_FEATURES
 
-SERVING_RUN = """
+SERVING_RUN = f"""
 SELECT run_id
 FROM model_runs
-WHERE experiment = 'win_prob' AND NOT isnan(metrics['r2']) AND run_id IN (SELECT run_id FROM model_trees)
+WHERE experiment = 'win_prob' AND {number("metrics['r2']")} NOTNULL AND run_id IN (SELECT run_id FROM model_trees)
 ORDER BY metrics['r2'] DESC, started_at DESC, run_id
 LIMIT 1
 """
@@ -14,7 +15,8 @@ LIMIT 1
 HOME_WIN_PROB = "if(posteam_is_home, win_prob, 1 - win_prob)"
 MSE = "avg((win - win_prob) ** 2)"
 R2 = f"CASE WHEN min(win) < max(win) THEN 1 - {MSE} / var_pop(win) END"
-ACCURACY = "avg(((win >= 0.5) = (win_prob >= 0.5))::INT)"
+_CORRECT = "((win >= 0.5) = (win_prob >= 0.5))::INT"
+ACCURACY = f"avg({_CORRECT})"
 
 
 def scored(rows: str, runs: str = SERVING_RUN) -> str:
@@ -23,7 +25,8 @@ def scored(rows: str, runs: str = SERVING_RUN) -> str:
     WITH RECURSIVE numbered AS MATERIALIZED (SELECT row_number() OVER () AS row_id, * FROM ({rows})),
     tree AS MATERIALIZED (SELECT * FROM model_trees WHERE run_id IN ({runs})),
     node AS MATERIALIZED (
-        SELECT run_id AS scored_by, tree_id, generate_subscripts(nodes, 1) - 1 AS node_id, unnest(nodes, recursive := true)
+        SELECT run_id AS scored_by, tree_id, generate_subscripts(nodes, 1) - 1 AS node_id,
+               unnest(nodes, recursive := true)
         FROM tree
     ),
     walk AS (
@@ -42,23 +45,25 @@ def scored(rows: str, runs: str = SERVING_RUN) -> str:
     SELECT * EXCLUDE row_id FROM numbered JOIN verdict USING (row_id)"""
 
 
-TOP_RUNS = """
+TOP_RUNS = f"""
 SELECT experiment, key AS metric, direction, run_id, value AS metric_value,
        run_id IN (SELECT run_id FROM model_trees) AS has_model
 FROM (SELECT *, unnest(map_entries(metrics), recursive := true) FROM model_runs),
      (VALUES ('highest', -1), ('lowest', 1)) directions (direction, factor)
-WHERE NOT isnan(value)
+WHERE {number("value")} NOTNULL
 QUALIFY row_number() OVER (PARTITION BY experiment, key, direction ORDER BY factor * value, started_at DESC, run_id) = 1
 """
 
+_SCORED_HELD_OUT = scored(f"SELECT * FROM eval_rows WHERE run_id = ({SERVING_RUN})")
+
 BEST_RUN_EVALUATION = f"""
 SELECT run_id, metrics['r2'] AS recorded_r2, row_count, r2, mse
-FROM model_runs,
-     (SELECT count(*) AS row_count, {R2} AS r2, {MSE} AS mse
-      FROM ({scored(f"SELECT * FROM eval_rows WHERE run_id = ({SERVING_RUN})")}))
+FROM model_runs, (SELECT count(*) AS row_count, {R2} AS r2, {MSE} AS mse FROM ({_SCORED_HELD_OUT}))
 WHERE run_id = ({SERVING_RUN})
 """
 
+SERVING_ACCURACY_BY_TIME = accuracy_by_time_of(f"SELECT *, {_CORRECT} AS correct FROM ({_SCORED_HELD_OUT})")
+
 SCORED_HISTORY = f"SELECT * EXCLUDE scored_by, {HOME_WIN_PROB} AS home_win_prob FROM ({scored(FEATURE_ROWS)})"
 
 BLENDED_PROBABILITIES = f"""

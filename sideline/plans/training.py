@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from sideline.jobs import studies, training
 from sideline.jobs.history import store_features, store_labels
-from sideline.plans.history import season_paths
 from sideline.schemas import PLAY_KEY
 from sideline.sources.scratch import scratch_path
+from sideline.sources.seasons import season_paths
 from sideline.sources.tables import table_path
 
 
@@ -26,6 +26,11 @@ def forest_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.study_forest(spark, season_paths(data_dir), scratch_path(spark, "study"))
 
 
+def network_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same analysis table for the dense network, so that the two can be compared play by play."""
+    return studies.study_network(spark, season_paths(data_dir), scratch_path(spark, "study"))
+
+
 def train_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dense network's predictions for the training, validation and test plays of all seasons."""
     trained = training.train_network(spark, season_paths(data_dir), _new_registry(spark))
@@ -71,7 +76,8 @@ def train_enriched_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def pregame_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The home team's chance before every game, from team strength, betting lines, site and weather."""
     predictions = training.train_pregame(spark, table_path(data_dir, "games"), _new_registry(spark)).predictions()
-    return predictions.select("game_id", "is_test", F.col("win").alias("home_win"), F.col("win_prob").alias("home_win_prob"))
+    home_names = {"win": "home_win", "win_prob": "home_win_prob"}
+    return predictions.select("game_id", "is_test", *home_names).withColumnsRenamed(home_names)
 
 
 def pregame_from_kickoff_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -158,7 +158,8 @@ def _rate_in_one_task(system: RatingSystem, fixtures: DataFrame, last: DataFrame
             totals = {name: np.bincount(team[due], term)[team[due]] for name, term in terms.items()}
             results["games"][due] = totals["games"]
             for name, after in system.leave(before, totals, totals["games"]).items():
-                results[f"entering_{name}"][due], results[name][due], state[name][team[due]] = before[name], after, after
+                results[f"entering_{name}"][due], results[name][due] = before[name], after
+                state[name][team[due]] = after
         yield meetings.assign(**results).drop_duplicates(["team", *system.period])[list(layout)]
 
     together = fixtures.unionByName(last, allowMissingColumns=True)

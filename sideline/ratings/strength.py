@@ -36,7 +36,8 @@ def adjusted_strength(games: DataFrame, max_teams_per_task: int = MAX_TEAMS_PER_
 
 
 def _solve_directly(meetings: pd.DataFrame) -> pd.DataFrame:
-    teams = meetings.groupby("team").agg(season=("season", "first"), game_count=("games", "sum"), margin=("margin", "sum"))
+    totals = {"season": ("season", "first"), "game_count": ("games", "sum"), "margin": ("margin", "sum")}
+    teams = meetings.groupby("team").agg(**totals)
     system = np.diag(teams["game_count"] + 1.0)
     cells = teams.index.get_indexer(meetings["team"]), teams.index.get_indexer(meetings["opponent"])
     system[cells] = -meetings["games"]

@@ -48,7 +48,7 @@ class Elo:
 
 
 class Glicko:
-    """Each season a rating moves by as much as its deviation allows; the deviation shrinks with play and grows at rest."""
+    """Each season a rating moves as far as its deviation allows, which shrinks with play and grows at rest."""
 
     period = ("season",)
     newcomer = {"rating": START_RATING, "deviation": START_DEVIATION}

@@ -100,7 +100,7 @@ class KeyedTable:
         return sorted(int(name.removeprefix(FOLDER_PREFIX)) for name in names if name.startswith(FOLDER_PREFIX))
 
     def _next_batch(self) -> int:
-        complete = (batch_id for batch_id in reversed(self._written()) if is_complete(self.spark, self._folder(batch_id)))
+        complete = (number for number in reversed(self._written()) if is_complete(self.spark, self._folder(number)))
         return next(complete, -1) + 1
 
     def _scan(self, folders: Sequence[int]) -> DataFrame:

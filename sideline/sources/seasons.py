@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sideline.functions.missing import FLOATING, nan_to_null
 from sideline.schemas import ALL_SEASONS, Schema
 from sideline.sources.files import exists
+from sideline.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +33,11 @@ def _convert(name: str, found: str | None, wanted: str) -> Column:
     return nan_to_null(name).cast(wanted)
 
 
+def season_paths(data_dir: str) -> list[str]:
+    """The tables of a data folder that hold the seasons of the older and of the current layout."""
+    return [table_path(data_dir, "archive_plays"), table_path(data_dir, "plays")]
+
+
 def read_seasons(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """All rows of the given tables, each read with its own schema. Paths of unpublished seasons are skipped."""
     published = [path for path in paths if exists(spark, path)]

@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 from sideline.schemas import Schema, ddl
 from sideline.sources.files import exists, is_file
 
+# The splits of a small table hold a few megabytes at most, too little to keep more tasks than this busy.
+TASKS_PER_SPLIT = 8
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a data folder keeps the named table, be it one file or a folder of them."""
@@ -44,16 +47,16 @@ def small_table(spark: SparkSession, records: Sequence[Mapping[str, Any]], schem
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits, ahead of costly work on each row.
+    """Divide a scan that would leave most cores idle, ahead of costly work on each row.
 
     Scans of large tables have enough splits and are returned as they are.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if _leaves_cores_idle(scan) else scan
+    return _spread_like(scan, scan)
 
 
-def _leaves_cores_idle(scan: DataFrame) -> bool:
-    return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+def _spread_like(scan: DataFrame, rows: DataFrame) -> DataFrame:
+    splits, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(min(cores, splits * TASKS_PER_SPLIT)) if 0 < splits <= cores / 2 else rows
 
 
 def read_tree(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
@@ -71,6 +74,4 @@ def stream_table(spark: SparkSession, path: str, schema: Schema, files_per_batch
     # The file source takes a folder or a pattern, so a single file is named by a pattern that matches only itself.
     folder, slash, name = path.rpartition("/")
     stream = reader.parquet(f"{folder}{slash}{{{name}}}" if is_file(spark, path) else path)
-    if _leaves_cores_idle(read_tree(spark, path, schema)):
-        return stream.repartition(spark.sparkContext.defaultParallelism)
-    return stream
+    return _spread_like(read_tree(spark, path, schema), stream)

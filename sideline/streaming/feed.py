@@ -97,10 +97,11 @@ def _first_listings(parsed: DataFrame) -> DataFrame:
 
 def _record_progress(progress: KeyedTable, batch_id: int, parsed: DataFrame, compared: DataFrame) -> None:
     usable = F.col("reject_reason").isNull()
+    listed, complete = F.when(usable, F.size("plays")), F.col("listings")
     is_new = F.col("stored").isNull().cast("int")
     contributions = [
-        parsed.select((~usable).cast("int").alias("rejected_polls"), F.when(usable, F.size("plays")).alias("skipped_plays")),
-        compared.select((-F.col("listings")).alias("skipped_plays"), is_new.alias("new_plays"), is_new.alias("tracked_plays")),
+        parsed.select((~usable).cast("int").alias("rejected_polls"), listed.alias("skipped_plays")),
+        compared.select((-complete).alias("skipped_plays"), is_new.alias("new_plays"), is_new.alias("tracked_plays")),
         progress.before(batch_id).filter(F.col("batch_id") == batch_id - 1).select("tracked_plays"),
     ]
     tally = small_table(parsed.sparkSession, [dict.fromkeys(PROGRESS, 0) | {"batch_id": batch_id}], PROGRESS)
@@ -124,8 +125,9 @@ def mirror_feed(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(latest_polls(batch)) as latest:
-            before = shown.matching(latest, ["game_id"], batch_id).select("game_id", F.struct(*POLL_ORDER).alias("shown"))
-            is_newer = F.col("shown").isNull() | (F.struct(*POLL_ORDER) > F.col("shown"))
+            stamp = F.struct(*POLL_ORDER)
+            before = shown.matching(latest, ["game_id"], batch_id).select("game_id", stamp.alias("shown"))
+            is_newer = F.col("shown").isNull() | (stamp > F.col("shown"))
             newer = latest.join(before, "game_id", "left").filter(is_newer).drop("shown")
             plays.replace_groups(batch_id, newer.select("game_id"), current_plays(newer))
             shown.commit(batch_id, newer)

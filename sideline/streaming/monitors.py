@@ -4,8 +4,6 @@ A message counts where it belongs however late it is, so there is no watermark.
 one row of fixed size per hour, week or day. Each batch stores only the rows that it changed.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -44,7 +42,7 @@ def monitor_accuracy(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep the serving model's weekly error on the messages of games whose result is known at start-up."""
-    finished = spark.read.parquet(games).filter(F.col("result").isNotNull()).select("game_id", "season", "week", "result")
+    finished = spark.read.parquet(games).select("game_id", "season", "week", "result").dropna(subset="result")
     weekly = (
         scored_stream(spark, source, registry, choice, pace)
         .join(finished, "game_id")
@@ -74,7 +72,7 @@ def estimate_tracked_plays(
     )
 
 
-def _keep_current(figures: DataFrame, keys: Sequence[str], output: str, checkpoint: str | None, pace: Pace) -> DataFrame:
+def _keep_current(figures: DataFrame, keys: list[str], output: str, checkpoint: str | None, pace: Pace) -> DataFrame:
     table = KeyedTable(figures.sparkSession, output, dict(figures.dtypes), keys)
-    run_batches(figures, lambda changed, batch_id: table.commit(batch_id, changed), checkpoint_for(output, checkpoint), pace)
+    run_batches(figures, lambda rows, batch_id: table.commit(batch_id, rows), checkpoint_for(output, checkpoint), pace)
     return table.read()

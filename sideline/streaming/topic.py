@@ -136,7 +136,7 @@ def keep_game_board(
     choice: Choice = Choice(),
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Keep a ``board`` with each game's furthest play and the home team's chance. A replayed play never turns it back."""
+    """Keep a ``board`` with each game's furthest play and the home team's chance. A replay never turns it back."""
     seen = KeyedTable(spark, f"{output}/seen", KEY, PLAY_KEY)
     board = KeyedTable(spark, f"{output}/board", BOARD | ARRIVAL, ["game_id"])
 
