@@ -54,5 +54,6 @@ def _sorted_rows(table: pa.Table) -> list[dict]:
 
 def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=TOLERANCE, abs_tol=TOLERANCE) or (math.isnan(got) and math.isnan(wanted))
+        both_nan = math.isnan(got) and math.isnan(wanted)
+        return both_nan or math.isclose(got, wanted, rel_tol=TOLERANCE, abs_tol=TOLERANCE)
     return got == wanted

@@ -7,7 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from sideline.models.registry import Registry
+from sideline.operators.ordering import MIN_SLICE_ROWS_SETTING
 from sideline.session import build_session
+from tests.builders import enter_run, stump
+from tests.samples import damaged_copy
 
 
 def sample_folder(name: str) -> str:
@@ -43,7 +47,28 @@ def medium_data() -> str:
 
 
 @pytest.fixture(scope="session")
-def dirty_data(medium_data: str) -> str:
-    """The sample tables with added nulls, repeated rows and repeated keys, where that copy is provided."""
-    odd = sample_folder("odd")
-    return odd if Path(odd).is_dir() else medium_data
+def large_data() -> str:
+    """About a thousand games."""
+    return sample_folder("sf0.1")
+
+
+@pytest.fixture(scope="session")
+def dirty_data(medium_data: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The hundred games with far more nulls, copies and conflicts, and with one game that holds a third of the rows."""
+    return damaged_copy(medium_data, tmp_path_factory.mktemp("dirty"))
+
+
+@pytest.fixture
+def tiny_slices(spark: SparkSession) -> Iterator[None]:
+    """Make even a few rows count as a large group, so that the windows for such groups are used."""
+    spark.conf.set(MIN_SLICE_ROWS_SETTING, "3")
+    yield
+    spark.conf.unset(MIN_SLICE_ROWS_SETTING)
+
+
+@pytest.fixture(scope="session")
+def stump_registry(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A run register whose only model gives 0.75 to a team that leads and 0.25 to any other."""
+    registry = Registry(spark, str(tmp_path_factory.mktemp("registry")))
+    enter_run(registry, stump(), r2=0.3)
+    return registry.folder

@@ -42,6 +42,7 @@ SQL_OF = {
     feed.feed_preview: feed_sql.PREVIEW,
     feed.feed_training_rows: feed_sql.TRAINING_ROWS,
     feed.poll_progress: feed_sql.POLL_PROGRESS,
+    feed.feed_scoring_delays: feed_sql.SCORING_DELAYS,
     feed.feed_revisions: feed_sql.REVISIONS,
     feed.feed_outages: feed_sql.OUTAGES,
     feed.timeout_rule_backtest: feed_sql.TIMEOUT_BACKTEST,
@@ -59,6 +60,7 @@ SQL_OF = {
     live.accumulate_predictions: live_sql.CAUGHT_UP_PREDICTIONS,
     serving.best_run: serving_sql.TOP_RUNS,
     serving.evaluate_best_run: serving_sql.BEST_RUN_EVALUATION,
+    serving.serving_accuracy_by_time: serving_sql.SERVING_ACCURACY_BY_TIME,
     serving.stored_model_leaderboard: serving_sql.LEADERBOARD,
     serving.promote_model: serving_sql.PROMOTION,
     serving.score_history: serving_sql.SCORED_HISTORY,
@@ -86,7 +88,30 @@ SQL_OF = {
     enrichment.elo_ratings: enrichment_sql.ELO_RATINGS,
 }
 
+WALK_GROUPS_IN_ORDER = [
+    history.publish_plays,
+    feed.feed_revisions,
+    feed.feed_outages,
+    feed.timeout_rule_backtest,
+    evaluation.prediction_auc,
+    evaluation.team_games,
+    evaluation.game_trajectory,
+    evaluation.top_swings,
+    enrichment.rolling_play_mix,
+    enrichment.passer_completion_form,
+    enrichment.rolling_pressure_and_explosiveness,
+    enrichment.rolling_epa,
+    enrichment.red_zone_efficiency,
+    enrichment.possession_time,
+]
+
 
 @pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, dirty_data, query):
     assert_matches_sql(query(spark, dirty_data), SQL_OF[query], dirty_data)
+
+
+@pytest.mark.usefixtures("tiny_slices")
+@pytest.mark.parametrize("query", WALK_GROUPS_IN_ORDER, ids=lambda query: query.__name__)
+def test_query_matches_its_sql_when_large_groups_are_sliced(spark, dirty_data, query):
+    assert_matches_sql(query(spark, dirty_data), SQL_OF[query], dirty_data)
