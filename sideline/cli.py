@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from sideline.jobs import calibration, feature_store, feed, history, scoring, studies, training, workflow
 from sideline.plans import catalog
 from sideline.session import build_session
-from sideline.streaming import enriched, monitors, tendencies, topic
+from sideline.streaming import accuracy, enriched, monitors, tendencies, topic
 from sideline.streaming import feed as live_feed
 
 JOBS: list[Callable] = [
@@ -59,8 +59,8 @@ JOBS: list[Callable] = [
     topic.keep_game_board,
     topic.keep_swing_alerts,
     monitors.count_messages,
-    monitors.monitor_accuracy,
     monitors.estimate_tracked_plays,
+    accuracy.monitor_accuracy,
     live_feed.score_feed,
     live_feed.mirror_feed,
     live_feed.bridge_feed,

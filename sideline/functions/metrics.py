@@ -45,6 +45,12 @@ def measures(
     return [known[name].alias(name) for name in names]
 
 
+def pooled(*means: str) -> list[Column]:
+    """Aggregates that combine groups measured by :func:`measures`: their ``row_count`` and the named means."""
+    size = F.col("row_count")
+    return [F.sum(size).alias("row_count"), *[weighted_mean(F.col(name), size).alias(name) for name in means]]
+
+
 def time_bucket(seconds: Column, low: Column, high: Column, buckets: int = TIME_BUCKETS) -> Column:
     """Index of the equal-width, right-closed bin of ``low..high`` that holds a whole number.
 

@@ -14,7 +14,7 @@ WHITE_SPACE = (
 )
 
 # The wording of a team timeout, as in "Timeout #2 by NYJ at 01:50." Official timeouts are worded otherwise.
-TEAM_TIMEOUT_PATTERN = r"(?i)^Timeout(?U:\s+)#[0-9]+(?U:\s+)by(?U:\s+)([A-Z]{2,4})(?![\p{L}\p{N}_])"
+TEAM_TIMEOUT_PATTERN = r"(?i)^(?U:\s*)Timeout(?U:\s+)#[0-9]+(?U:\s+)by(?U:\s+)([A-Z]{2,4})(?![\p{L}\p{N}_])"
 
 
 def strip_white_space(text: Column) -> Column:
@@ -22,14 +22,15 @@ def strip_white_space(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def is_team_timeout(description: Column) -> Column:
-    """Whether the description announces a timeout that a team must pay for."""
-    return description.rlike(TEAM_TIMEOUT_PATTERN)
+def is_team_timeout(text: Column) -> Column:
+    """Whether a play's text announces a timeout that a team must pay for."""
+    # The search for "#" spares nearly all plays the pattern.
+    return text.contains("#") & text.rlike(TEAM_TIMEOUT_PATTERN)
 
 
-def timeout_team(description: Column) -> Column:
+def timeout_team(text: Column) -> Column:
     """The upper-cased team code that a team timeout names; null for any other play."""
-    return F.when(is_team_timeout(description), F.upper(F.regexp_extract(description, TEAM_TIMEOUT_PATTERN, 1)))
+    return F.when(is_team_timeout(text), F.upper(F.regexp_extract(text, TEAM_TIMEOUT_PATTERN, 1)))
 
 
 def side_of(team: Column, home: Column, away: Column) -> Column:

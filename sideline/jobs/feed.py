@@ -13,7 +13,8 @@ from sideline.sources.tables import replace_table, spread
 
 def store_rejected_polls(spark: SparkSession, snapshots: str, rejects: str) -> DataFrame:
     """Replace the side table of polls from which no plays can be read, each with its payload and the reason."""
-    return replace_table(rejected_polls(parse_polls(spread(spark.read.parquet(snapshots)))), rejects)
+    polls = parse_polls(spread(spark.read.parquet(snapshots)), outline=True)
+    return replace_table(rejected_polls(polls), rejects)
 
 
 def store_feed_plays(spark: SparkSession, snapshots: str, output: str, rejects: str) -> DataFrame:

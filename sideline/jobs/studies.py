@@ -16,13 +16,14 @@ from sideline.models.model import Model
 from sideline.models.network import NetworkSettings, train_network
 from sideline.models.pregame import LINE_AWARE_FEATURES, kickoff_probabilities, with_line
 from sideline.models.registry import Registry, Run
-from sideline.models.training import METRICS, register, side_by_side, store_rows, subset
+from sideline.models.training import METRICS, register, store_rows, subset
 from sideline.operators.context import PREGAME_FEATURES, ROLLING_FEATURES, enriched_features
 from sideline.operators.evaluation import accuracy_by_time
 from sideline.operators.predictions import with_verdict
 from sideline.operators.training_set import COPIES, expand_copies, training_rows
 from sideline.ratings.systems import elo_ratings
 from sideline.schemas import FEATURES, PLAY_KEY
+from sideline.session import side_by_side
 from sideline.sources.scratch import materialize
 from sideline.sources.seasons import read_seasons
 from sideline.sources.tables import replace_table, spread

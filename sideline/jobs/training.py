@@ -16,11 +16,12 @@ from sideline.models.network import NetworkSettings
 from sideline.models.pregame import PREGAME_INPUTS, fit_pregame, pregame_rows
 from sideline.models.registry import EXPERIMENT, Registry, Run
 from sideline.models.studies import subset_report
-from sideline.models.training import register, side_by_side, store_rows, subset
+from sideline.models.training import register, store_rows, subset
 from sideline.operators.labels import label_column
 from sideline.operators.training_set import expand_copies, join_labels, training_rows
 from sideline.ratings.systems import elo_ratings
 from sideline.schemas import FEATURE_TABLE, FEATURES, PLAY_KEY
+from sideline.session import side_by_side
 from sideline.sources.seasons import read_seasons
 from sideline.sources.tables import spread
 

@@ -1,6 +1,6 @@
 """Tree ensembles in the form in which they are stored and scored, whoever grew them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -80,6 +80,13 @@ class Forest(Model):
         )
         return replace(forest, clipped=clipped)
 
+    @classmethod
+    def interleave(cls, forests: Sequence["Forest"]) -> "Forest":
+        """One forest of all their trees, taken from each in turn, so that its first few are a fair selection."""
+        trees = pa.concat_arrays([forest.to_trees() for forest in forests])
+        turns = np.concatenate([np.arange(len(forest.roots)) for forest in forests])
+        return cls.from_trees(trees.take(turns.argsort(stable=True)), forests[0].encoding.fills)
+
     def to_trees(self) -> pa.ListArray:
         """The stored form, the inverse of :meth:`from_trees`."""
         bounds = np.append(self.roots, len(self.value))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sideline.functions.splits import SEED
 from sideline.models.model import Model, as_matrix
 from sideline.schemas import FEATURES
+from sideline.session import task_count
 
 MIN_ROWS_PER_TASK = 1_000
 MAX_ROWS_PER_TASK = 1_000_000
@@ -24,8 +25,7 @@ def permutation_importance(
     One shuffle puts the rows in random order. Each row then borrows the feature from its neighbour, who is equally
     likely to be any other row. That is a permutation of the whole column, and all features are measured in one pass.
     """
-    size, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, size // MIN_ROWS_PER_TASK), size // MAX_ROWS_PER_TASK)
+    tasks = task_count(rows.sparkSession, rows.count(), MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK)
     # The draw is taken in scan order, which a retried task repeats. A hash of the values would keep copies together.
     drawn = rows.select("win", *model.encoding.values(), F.rand(seed).alias("draw"))
     shuffled = drawn.repartition(tasks, "draw").sortWithinPartitions("draw").drop("draw")

@@ -24,6 +24,7 @@ from sideline.functions.splits import SEED
 from sideline.models.encoding import Encoding
 from sideline.models.model import Model, as_matrix
 from sideline.operators.training_set import COPIES
+from sideline.session import task_count
 from sideline.sources.scratch import cached
 
 # A shard must be large enough for several steps per epoch, and small enough to be shuffled in memory.
@@ -98,7 +99,7 @@ def train_network(train: DataFrame, encoding: Encoding, settings: NetworkSetting
     means, spreads = np.array(means), np.array(spreads)
     widths = [len(values), *settings.hidden, 1]
 
-    shards = _shard_count(size, train.sparkSession.sparkContext.defaultParallelism, settings.batch_size)
+    shards = task_count(train.sparkSession, size, MIN_BATCHES_PER_SHARD * settings.batch_size, MAX_ROWS_PER_SHARD)
     examples = train.select(*values, "win", F.col(COPIES).cast("double")).repartition(shards)
     steps_per_epoch = math.ceil(size / shards / settings.batch_size)
     state = _initial_state(widths, settings.seed)
@@ -116,11 +117,6 @@ def train_network(train: DataFrame, encoding: Encoding, settings: NetworkSetting
     return history
 
 
-def _shard_count(size: int, cores: int, batch_size: int) -> int:
-    worthwhile = math.ceil(size / (MIN_BATCHES_PER_SHARD * batch_size))
-    return max(1, min(cores, worthwhile), math.ceil(size / MAX_ROWS_PER_SHARD))
-
-
 def _sigmoid(logit: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logit))
 

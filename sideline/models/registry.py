@@ -21,7 +21,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from sideline.functions.missing import nan_to_null
 from sideline.models.encoding import Encoding
@@ -31,6 +30,7 @@ from sideline.models.model import Model
 from sideline.models.network import Network
 from sideline.operators.picking import first_per_key, last_per_key
 from sideline.schemas import FEATURES
+from sideline.sources.files import exists
 from sideline.sources.tables import read_tree, small_table, table_path
 
 EXPERIMENT = "win_prob"
@@ -165,14 +165,15 @@ class Registry:
         trees = stored.toArrow().sort_by("tree_id")
         return {run_id: _rebuild_model(run_id, cards.get(run_id), trees) for run_id in run_ids}
 
-    def held_out(self, run_id: str | None = None) -> DataFrame:
-        """The held-out rows saved with one run, or with any, each with its label ``win`` and its ``copies``."""
-        layout = TABLES["eval_rows"]
-        if card := run_id and self._of_runs("model_cards", run_id).first():
-            inputs = StructType.fromJson(json.loads(card.input_schema))
-            layout = layout | {column.name: column.dataType.simpleString() for column in inputs}
-        rows = read_tree(self.spark, table_path(self.folder, "eval_rows"), layout).fillna(1, ["copies"])
-        return rows.filter(F.col("run_id") == run_id) if run_id else rows
+    def held_out(self, run_id: str) -> DataFrame:
+        """The held-out rows saved with a run, each with its label ``win`` and its ``copies``."""
+        if exists(self.spark, self._part("eval_rows", run_id)):
+            return self.spark.read.parquet(self._part("eval_rows", run_id))
+        return self.all_held_out().filter(F.col("run_id") == run_id)
+
+    def all_held_out(self) -> DataFrame:
+        """The held-out plays of all runs together. The rows of pregame models are no plays and are left out."""
+        return self._read("eval_rows").dropna(subset=list(FEATURES)).fillna(1, ["copies"])
 
     def save_model(self, run_id: str, model: Model, inputs: DataFrame) -> None:
         """Store a model along with the schema and a few examples of the ``inputs`` that it was fitted on."""
@@ -195,7 +196,7 @@ class Registry:
 
     def save_held_out(self, run_id: str, rows: DataFrame) -> None:
         """Store the rows on which a run was measured, so that its metrics can be checked later."""
-        self._add("eval_rows", rows.withColumn("run_id", F.lit(run_id)))
+        rows.withColumn("run_id", F.lit(run_id)).write.parquet(self._part("eval_rows", run_id))
 
     def record(self, runs: Sequence[Run]) -> None:
         """Enter finished runs. Call this last: a run that is stopped earlier leaves nothing that could be chosen."""
@@ -226,8 +227,11 @@ class Registry:
     def _of_runs(self, table: str, *run_ids: str) -> DataFrame:
         return self._read(table).filter(F.col("run_id").isin(*run_ids))
 
+    def _part(self, table: str, name: str) -> str:
+        return f"{table_path(self.folder, table)}/{name}"
+
     def _add(self, table: str, rows: DataFrame) -> None:
-        rows.write.parquet(f"{table_path(self.folder, table)}/{uuid.uuid4().hex}")
+        rows.write.parquet(self._part(table, uuid.uuid4().hex))
 
     def _add_records(self, table: str, records: Sequence[Mapping[str, object]]) -> None:
         self._add(table, small_table(self.spark, records, TABLES[table]).coalesce(1))

@@ -52,7 +52,7 @@ def contest_for_production(registry: Registry, experiment: str) -> dict[str, flo
     """
     in_contest = (F.col("experiment") == experiment) & F.col("stage").isin(PRODUCTION, STAGING)
     candidates = registry.loadable(registry.runs().filter(in_contest))
-    ranked = measure_runs(registry, candidates, registry.held_out()).orderBy(
+    ranked = measure_runs(registry, candidates, registry.all_held_out()).orderBy(
         F.asc_nulls_last("mse"), F.col("stage") != PRODUCTION, *newest_first()
     )
     return dict(ranked.select("run_id", "mse").collect())

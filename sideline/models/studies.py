@@ -8,18 +8,19 @@ from itertools import accumulate, batched, product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sideline.functions.metrics import measures, weighted_mean
+from sideline.functions.metrics import measures, pooled, weighted_mean
 from sideline.functions.splits import fold_of
 from sideline.models.encoding import Encoding
 from sideline.models.forest import Forest
 from sideline.models.growing import BoostingSettings, ForestSettings, grow_boosted_trees, grow_forest
 from sideline.models.model import EVEN_CHANCE, Model
 from sideline.models.network import Network, NetworkSettings, train_network
-from sideline.models.training import METRICS, predictions_by, side_by_side, subset
+from sideline.models.training import METRICS, predictions_by, subset
 from sideline.operators.auc import auc_of_counts, exact_auc, outcome_counts
 from sideline.operators.ordering import Ordering
 from sideline.operators.training_set import COPIES
 from sideline.schemas import FEATURES
+from sideline.session import side_by_side
 from sideline.sources.scratch import materialize
 from sideline.sources.tables import small_table, spread
 
@@ -152,8 +153,7 @@ def epoch_history(networks: Sequence[Network], rows: DataFrame) -> DataFrame:
     grid = predictions.groupBy(*by, F.floor(F.col("prediction") * PROBABILITY_STEPS).alias("level")).agg(
         *measures("row_count", "log_loss", "accuracy", weight=COPIES), *outcome_counts(COPIES)
     )
-    means = [weighted_mean(F.col(name), F.col("row_count")).alias(name) for name in ("log_loss", "accuracy")]
-    figures = auc_of_counts(grid, Ordering(tuple(by), ("level",)), F.sum("row_count").alias("row_count"), *means)
+    figures = auc_of_counts(grid, Ordering(tuple(by), ("level",)), *pooled("log_loss", "accuracy"))
     expected = small_table(
         rows.sparkSession,
         [dict(zip(by, pair)) for pair in product(range(1, len(networks) + 1), ("train", "validation"))],

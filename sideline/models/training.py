@@ -1,12 +1,10 @@
-"""The steps that every training job shares: storing its rows, fitting side by side, measuring and registering."""
+"""The steps that every training job shares: storing its rows, measuring a model and registering it."""
 
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sideline.functions.metrics import measures
@@ -19,7 +17,6 @@ from sideline.sources.tables import spread
 log = logging.getLogger(__name__)
 
 METRICS = ("r2", "mse", "log_loss", "accuracy")
-CONCURRENT_FITS = 3
 
 
 def store_rows(rows: DataFrame) -> DataFrame:
@@ -32,14 +29,6 @@ def subset(rows: DataFrame, name: str) -> DataFrame:
     return rows.filter(F.col("subset") == name)
 
 
-def side_by_side[Item, Result](
-    spark: SparkSession, fit: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run independent fits a few at a time, so that one's short stages leave no cores idle."""
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-        return list(pool.map(inheritable_thread_target(spark)(fit), items))
-
-
 def predictions_by(label: str, models: Mapping[str, Model], rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Score stored rows with several models in one pass. The column ``label`` tells whose prediction a row holds."""
     rows = spread(rows).withColumnRenamed("win", "actual")

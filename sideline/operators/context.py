@@ -12,6 +12,7 @@ from sideline.functions.missing import nan_to_null, non_empty
 from sideline.operators.features import build_features
 from sideline.operators.tendencies import RollingForm, is_scrimmage_play
 from sideline.schemas import FEATURE_TABLE, PLAY_INPUTS
+from sideline.sources.scratch import materialize
 
 INDOOR_ROOFS = ["dome", "closed"]
 PRECIPITATION_PATTERN = "rain|snow|shower"
@@ -66,7 +67,8 @@ def enriched_features(plays: DataFrame, games: DataFrame, ratings: DataFrame, *k
     rows = form.with_completion_rate(form.runs_and_passes.select(*needed)).filter(is_scrimmage_play())
     for step in (form.with_play_mix, form.with_offense_epa, form.with_defense_epa):
         rows = step(rows)
-    pregame = game_context(games).join(ratings, "game_id", "left")
+    # Spark splits a hot game only in a join that shuffles both sides, so this one must not arrive partitioned.
+    pregame = materialize(game_context(games).join(ratings, "game_id", "left"), "pregame")
     own, other = by_possession(F.col("posteam_is_home"), F.col("home_rating"), F.col("away_rating"))
     return (
         build_features(rows, keep=[*ROLLING_FEATURES, *keep])

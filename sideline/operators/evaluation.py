@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sideline.functions.metrics import TIME_BUCKETS, measures, squared_error, time_bucket, weighted_mean
+from sideline.functions.metrics import TIME_BUCKETS, measures, pooled, squared_error, time_bucket, weighted_mean
 from sideline.functions.splits import SEED, uniform_draw
 
 SEGMENTS = ("season", "qtr", "down", "posteam_is_home", "location")
@@ -75,10 +75,7 @@ def error_by_segment(rows: DataFrame, dimensions: Sequence[str] = SEGMENTS) -> D
         cells.withColumns({name: F.col(name).cast("string") for name in dimensions} | {"all": F.lit("all")})
         .unpivot(["run_id", "row_count", "mse", "accuracy"], [*dimensions, "all"], "dimension", "segment")
         .groupBy("run_id", "dimension", "segment")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            *[weighted_mean(F.col(name), F.col("row_count")).alias(name) for name in ("mse", "accuracy")],
-        )
+        .agg(*pooled("mse", "accuracy"))
     )
 
 

@@ -33,23 +33,24 @@ PLAY = """struct<
     homeScore int, awayScore int, start struct<team struct<id string>, down int, distance int, yardLine int>,
     text string, description string, shortDescription string>"""
 COMPETITOR = "struct<homeAway string, team struct<id string, abbreviation string>>"
-DRIVES = f"array<struct<plays array<{PLAY}>>>"
-DOCUMENT = f"""gamepackageJSON struct<
-    header struct<competitions array<struct<competitors array<{COMPETITOR}>>>>,
-    drives struct<`all` {DRIVES}, previous {DRIVES}>>"""
+DOCUMENT = """gamepackageJSON struct<
+    header struct<competitions array<struct<competitors array<{competitor}>>>>,
+    drives struct<`all` array<struct<plays array<{play}>>>, previous array<struct<plays array<{play}>>>>>"""
+PLAY_OUTLINE = "struct<id string>"
 
 FIRST_HTTP_ERROR = 400
 DECIMAL_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 PLAY_ID_PATTERN = r"^[0-9]{1,18}\z"
 
 
-def parse_polls(snapshots: DataFrame) -> DataFrame:
+def parse_polls(snapshots: DataFrame, outline: bool = False) -> DataFrame:
     """Add each poll's ``competitors`` and ``plays`` in document order, and a ``reject_reason`` if it is unusable.
 
-    Only rejected polls keep their payload.
+    Only rejected polls keep their payload. An ``outline`` skips what the plays say, which takes much less time.
     """
     answered = F.coalesce(F.col("http_status") < FIRST_HTTP_ERROR, F.lit(False))
-    parsed = parse_object(snapshots, F.when(answered, F.col("payload")), DOCUMENT, "document")
+    layout = DOCUMENT.format(competitor=COMPETITOR, play=PLAY_OUTLINE if outline else PLAY)
+    parsed = parse_object(snapshots, F.when(answered, F.col("payload")), layout, "document")
     game = F.col("document.gamepackageJSON")
     entrants = F.get(game["header"]["competitions"], 0)["competitors"]
     competitors = F.filter(entrants, lambda entrant: entrant["team"]["id"].isNotNull())
@@ -133,9 +134,9 @@ def flatten_plays(usable: DataFrame, timeouts_per_half: int = TIMEOUTS_PER_HALF)
         play["id"].alias("source_play_id"),
         play["sequenceNumber"].alias("sequence_number"),
         play["text"].alias("text"),
-        _description(play).alias("description"),
+        strip_white_space(_chosen_text(play)).alias("description"),
         state["period"].alias("period"),
-        timeout_team(_description(play)).alias("timeout_team"),
+        timeout_team(_chosen_text(play)).alias("timeout_team"),
         _charged_side(play).alias("charged_side"),
         state["home"].alias("home_timeouts_remaining"),
         state["away"].alias("away_timeouts_remaining"),
@@ -179,20 +180,16 @@ def _code_of(team_id: Column) -> Column:
 
 
 def _chosen_text(play: Column) -> Column:
+    """The first text field that is not empty. A text of white space alone hides the others."""
     return F.coalesce(non_empty(play["text"]), non_empty(play["description"]), play["shortDescription"], F.lit(""))
 
 
-def _description(play: Column) -> Column:
-    """The first text field that is not empty. It is stripped after choosing, so a blank text hides the others."""
-    return strip_white_space(_chosen_text(play))
-
-
 def _charged_side(play: Column) -> Column:
     """The side that pays for a team timeout: the team it names, or the team with the ball if the name is unknown."""
-    named = _look_up(timeout_team(_description(play)), among="codes", giving="code_ids")
+    text = _chosen_text(play)
+    named = _look_up(timeout_team(text), among="codes", giving="code_ids")
     side = side_of(F.coalesce(named, play["start"]["team"]["id"]), F.col("home_id"), F.col("away_id"))
-    # The search for "#" spares nearly all plays the stripping and the pattern.
-    return F.when(_chosen_text(play).contains("#") & is_team_timeout(_description(play)), side)
+    return F.when(is_team_timeout(text), side)
 
 
 def _in_sequence(plays: Column) -> Column:

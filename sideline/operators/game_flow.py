@@ -13,7 +13,6 @@ from sideline.functions.timeouts import (
     TIMEOUTS_PER_HALF,
     refills_timeouts,
     side_of,
-    strip_white_space,
     timeout_team,
     timeouts_left,
 )
@@ -28,7 +27,7 @@ RECORDED_TIMEOUTS = ["posteam_timeouts_remaining", "defteam_timeouts_remaining"]
 def rebuild_timeouts(merged: DataFrame, order: Ordering, timeouts_per_half: int = TIMEOUTS_PER_HALF) -> DataFrame:
     """Replace ``play_text`` by what the feed's rules read from it: the period and each side's timeouts left."""
     home, away = F.col("home_team"), F.col("away_team")
-    word = timeout_team(strip_white_space(F.col("play_text")))
+    word = timeout_team(F.col("play_text"))
     charged = F.when(word.isNotNull(), F.coalesce(side_of(word, home, away), side_of(F.col("posteam"), home, away)))
     counted = order.running(
         merged.withColumn("charged_side", charged).drop("play_text"),

@@ -57,9 +57,11 @@ class Ordering:
         cuts = (
             sample.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
             .filter(F.col("place") % samples == 0)
+            .agg(F.sort_array(F.collect_set(F.struct(*keys, *order))).alias("points"))
+            .select(F.inline("points"))
             .select(*keys, F.to_json(F.struct(*keys, *order)).alias("point"))
         )
-        return cls(tuple(keys), tuple(order), tuple(set(cuts.collect())))
+        return cls(tuple(keys), tuple(order), tuple(cuts.collect()))
 
     def reordered(self, rows: DataFrame, order: Sequence[str]) -> "Ordering":
         """The same groups in another order. ``rows`` is measured only if some group is known to be large."""
@@ -75,11 +77,12 @@ class Ordering:
         if not self.cuts:
             return rows
         layout = ArrayType(rows.select(*self.keys, *self.order).schema.toNullable())
-        cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cut.point for cut in self.cuts)}]"), layout))
-        here, passed = F.struct(*self.keys, *self.order), F.col(SLICE)
+        here, branch = F.struct(*self.keys, *self.order), F.col(SLICE)
+        # Each step finds one more bit of the number, from the cut points on one level of the search tree.
         for stride in (2**power for power in reversed(range(len(self.cuts).bit_length()))):
-            advance = F.when(F.get(cuts, passed + stride - 1) <= here, stride).otherwise(0)
-            rows = rows.withColumn(SLICE, passed + advance)
+            points = ",".join(cut.point for cut in self.cuts[stride - 1 :: 2 * stride])
+            middle = F.get(F.from_json(F.lit(f"[{points}]"), layout), branch)
+            rows = rows.withColumn(SLICE, 2 * branch + F.when(middle <= here, 1).otherwise(0))
         return rows
 
     def previous(self, rows: DataFrame, /, **values: Column | str) -> DataFrame:

@@ -24,7 +24,7 @@ def snapshot_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The home team, away team and abbreviation lookup of every usable poll."""
-    return poll_teams(usable_polls(parse_polls(_snapshots(spark, data_dir))))
+    return poll_teams(usable_polls(parse_polls(_snapshots(spark, data_dir), outline=True)))
 
 
 def feed_play_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def feed_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a game's polls kept failing, so that its live predictions stood still."""
     order = polls.poll_order(read_table(spark, data_dir, SNAPSHOTS))
-    return polls.outages(parse_polls(_snapshots(spark, data_dir)), order)
+    return polls.outages(parse_polls(_snapshots(spark, data_dir), outline=True), order)
 
 
 def timeout_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

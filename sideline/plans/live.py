@@ -12,7 +12,7 @@ from sideline.schemas import PLAY_INPUTS, PLAY_KEY
 from sideline.sources.channels import MessageFolder
 from sideline.sources.scratch import scratch_path
 from sideline.sources.tables import read_table, replace_table, table_path
-from sideline.streaming import enriched, feed, monitors, tendencies, topic
+from sideline.streaming import accuracy, enriched, feed, monitors, tendencies, topic
 from sideline.streaming.runner import CATCH_UP
 
 
@@ -49,7 +49,7 @@ def message_scoring_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_accuracy_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving model's error on live plays, week by week."""
     games, output = table_path(data_dir, "games"), scratch_path(spark, "accuracy")
-    return monitors.monitor_accuracy(spark, _topic(data_dir), games, data_dir, output, pace=CATCH_UP)
+    return accuracy.monitor_accuracy(spark, _topic(data_dir), games, data_dir, output, pace=CATCH_UP)
 
 
 def approx_tracked_plays(spark: SparkSession, data_dir: str) -> DataFrame:

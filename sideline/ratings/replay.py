@@ -71,11 +71,12 @@ def replay(games: DataFrame, system: RatingSystem, max_games_per_task: int = MAX
     fixtures.write.partitionBy("span").parquet(fixtures_path)
 
     fixture_layout, layout = fixtures.drop("span").schema, _layout(system)
+    carried = {name: layout[name] for name in ["team", "season", *system.newcomer]}
     for number, span in enumerate(spans):
         due = spark.read.schema(fixture_layout).parquet(f"{fixtures_path}/span={number}")
-        last = read_tree(spark, ratings_path, layout).filter(F.col("next_span") == number)
+        last = read_tree(spark, f"{ratings_path}/next_span={number}", carried)
         rate = _rate_across_cluster if span.games > max_games_per_task else _rate_in_one_task
-        rate(system, due, last.select("team", "season", *system.newcomer)).write.mode("append").parquet(ratings_path)
+        rate(system, due, last).write.mode("append").partitionBy("next_span").parquet(ratings_path)
     return read_tree(spark, ratings_path, layout).drop("next_span")
 
 

@@ -1,7 +1,10 @@
-"""The Spark session used by the command line and the tests."""
+"""Starting a Spark session, and keeping its cores busy."""
 
-from collections.abc import Mapping
+import math
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -15,9 +18,26 @@ SETTINGS = {
     # Recording a Python call site for every column expression costs more than planning does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+CONCURRENT_JOBS = 3
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Results do not depend on these settings, so any other session works too."""
     builder = SparkSession.builder.appName("sideline").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def task_count(spark: SparkSession, rows: int, min_per_task: int, max_per_task: int) -> int:
+    """One task per core, but fewer if they would have too few rows to be worth it, and more if they had too many."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / min_per_task))
+    return max(1, worthwhile, math.ceil(rows / max_per_task))
+
+
+def side_by_side[Item, Result](
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Submit independent Spark jobs a few at a time, so that one's short stages leave no cores idle."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        # Each thread needs its own copy of the job properties, which hold the id of the running query.
+        submitted = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in submitted]

@@ -57,7 +57,11 @@ class KeyedTable:
             return stored
         low, high = wanted.agg(F.min(on[0]), F.max(on[0])).first()
         nearby = stored.filter(F.col(on[0]).between(F.lit(low), F.lit(high)))
-        return nearby.join(wanted.select(*on).distinct(), list(on), "left_semi")
+        values = wanted.select(*on).distinct()
+        if len(on) < len(self.keys):
+            # Spark splits a large group only in a join that shuffles both sides.
+            values = values.hint("rebalance")
+        return nearby.join(values, list(on), "left_semi")
 
     def commit(self, batch_id: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Insert or replace the rows of ``upserts`` and remove the keys of ``deletes``. No key may occur twice."""

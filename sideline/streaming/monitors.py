@@ -1,21 +1,18 @@
 """Running figures about the live topic, kept by Spark's streaming aggregation.
 
 A message counts where it belongs however late it is, so there is no watermark. The state stays small all the same:
-one row of fixed size per hour, week or day. Each batch stores only the rows that it changed.
+one row of fixed size per hour or day. Each batch stores only the rows that it changed.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sideline.functions.game_state import possession_outcome
-from sideline.functions.metrics import measures
 from sideline.functions.utc import utc_date
-from sideline.models.registry import Choice
 from sideline.operators.messages import scoring_counts
 from sideline.schemas import PLAY_KEY
 from sideline.sources.keyed_table import KeyedTable
 from sideline.streaming.runner import Pace, checkpoint_for, run_batches
-from sideline.streaming.topic import decoded_stream, scored_stream
+from sideline.streaming.topic import decoded_stream
 
 # 2**14 registers give a standard error of 0.8% in some 16 KB.
 SKETCH_BITS = 14
@@ -31,28 +28,6 @@ def count_messages(
     return _keep_current(hourly, ["hour_start"], output, checkpoint, pace)
 
 
-def monitor_accuracy(
-    spark: SparkSession,
-    source: str,
-    games: str,
-    registry: str,
-    output: str,
-    checkpoint: str | None = None,
-    choice: Choice = Choice(),
-    pace: Pace = Pace(),
-) -> DataFrame:
-    """Keep the serving model's weekly error on the messages of games whose result is known at start-up."""
-    finished = spark.read.parquet(games).select("game_id", "season", "week", "result").dropna(subset="result")
-    weekly = (
-        scored_stream(spark, source, registry, choice, pace)
-        .join(finished, "game_id")
-        .withColumn("actual", possession_outcome(F.col("result"), F.col("posteam_is_home")))
-        .groupBy("season", "week")
-        .agg(*measures("row_count", "mse", "accuracy", prediction="win_prob"))
-    )
-    return _keep_current(weekly, ["season", "week"], output, checkpoint, pace)
-
-
 def estimate_tracked_plays(
     spark: SparkSession, source: str, output: str, checkpoint: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:

@@ -27,9 +27,12 @@ def keep_team_tendencies(
     teams = KeyedTable(spark, output, TEAM_STATE, ["posteam"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        remembered = teams.matching(batch, ["posteam"], batch_id).select("posteam", F.inline("recent"))
-        teams.commit(batch_id, latest_tendencies(batch.unionByName(remembered)))
+        teams.merge(batch_id, latest_tendencies(batch), _pool_states)
 
     arriving = team_plays(stream_table(spark, plays, PLAYS, pace.files_per_batch))
     run_batches(arriving, update, checkpoint_for(output, checkpoint), pace)
     return teams.read().select(*TENDENCIES)
+
+
+def _pool_states(states: DataFrame) -> DataFrame:
+    return latest_tendencies(states.select("posteam", F.inline("recent")))

@@ -36,7 +36,8 @@ def test_a_document_gives_all_play_inputs(spark):
     ]
 
 
-def test_each_unusable_payload_gets_the_first_reason_that_applies(spark):
+@pytest.mark.parametrize("outline", [False, True])
+def test_each_unusable_payload_gets_the_first_reason_that_applies(spark, outline):
     good = document(feed_play(1))
     cases = {
         good: None,
@@ -51,6 +52,7 @@ def test_each_unusable_payload_gets_the_first_reason_that_applies(spark):
         good + "}": "bad_json",
         f"{good},{good}": "bad_json",
         good.replace('"', "'"): "bad_json",
+        good.replace("the middle", "the \\middle"): "bad_json",
         "{}": "no_teams",
         document(feed_play(1), competitors=[competitor("home", "1", "OWL")]): "no_teams",
         document(competitors=[competitor("home", "1", "OWL"), competitor("away", None, "ELK")]): "no_teams",
@@ -59,7 +61,8 @@ def test_each_unusable_payload_gets_the_first_reason_that_applies(spark):
         document(drives={"all": [], "previous": [{"plays": [feed_play(1)]}]}): "no_plays",
         document(drives={"previous": [{}, {"plays": []}, None]}): "no_plays",
     }
-    assert values_of(parse_polls(polls_of(spark, *cases)), "reject_reason", by="poll_id") == list(cases.values())
+    judged = parse_polls(polls_of(spark, *cases), outline)
+    assert values_of(judged, "reject_reason", by="poll_id") == list(cases.values())
 
 
 def test_a_poll_without_a_good_answer_is_rejected_whatever_it_holds(spark):

@@ -11,6 +11,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sideline.models import growing
 from sideline.models.encoding import Encoding
 from sideline.models.forest import Forest
 from sideline.models.growing import BoostingSettings, ForestSettings, from_mllib, grow_boosted_trees, grow_forest
@@ -22,9 +23,11 @@ from sideline.sources.tables import small_table
 from tests.builders import Record, forest_of, rows_of, stump
 
 INPUTS = Encoding(["x", "y", "noise"])
+SMALL_FOREST = ForestSettings(trees=10, features_per_split="all")
 QUICK_NETWORK = NetworkSettings(epochs=6, batch_size=32, learning_rate=0.02)
 FITS = {
-    "forest": lambda rows: grow_forest(rows, INPUTS, ForestSettings(trees=10, features_per_split="all")),
+    "forest": lambda rows: grow_forest(rows, INPUTS, SMALL_FOREST),
+    "groves": lambda rows: grow_forest(rows, INPUTS, replace(SMALL_FOREST, min_rows_per_tree=rows.count() // 4)),
     "boosted": lambda rows: grow_boosted_trees(rows, rows, INPUTS, BoostingSettings(trees=4)),
     "network": lambda rows: train_network(rows, INPUTS, QUICK_NETWORK)[-1],
 }
@@ -126,6 +129,20 @@ def test_copies_and_ties_weigh_in_a_fit(spark, fit):
     assert fit(rows).score(rows).first().win_prob == pytest.approx(0.9, abs=0.03)
 
 
+def test_groves_use_every_row_once_and_grow_all_trees(spark, monkeypatch):
+    seen = []
+
+    def grow_stumps(train: DataFrame, _size: int, _encoding: Encoding, settings: ForestSettings) -> Forest:
+        seen.extend(rows_of(train, "x"))
+        return Forest.interleave([stump(settings.seed, settings.seed, "x")] * settings.trees)
+
+    monkeypatch.setattr(growing, "_grow_grove", grow_stumps)
+    rows = corner_rows(spark, seed=1)
+    forest = grow_forest(rows, INPUTS, ForestSettings(trees=7, min_rows_per_tree=400, seed=0))
+    assert sorted(seen) == rows_of(rows, "x")
+    assert [tree[1]["leaf_value"] for tree in forest.to_trees().to_pylist()] == [0, 1, 2, 0, 1, 2, 0]
+
+
 def test_the_networks_gradient_equals_finite_differences():
     draw, widths = np.random.default_rng(0), [3, 4, 1]
     parameters, inputs = draw.normal(size=21), draw.normal(size=(6, 3))

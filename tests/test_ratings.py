@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from sideline.ratings.replay import MAX_GAMES_PER_TASK
-from sideline.ratings.strength import MAX_TEAMS_PER_TASK, adjusted_strength
+from sideline.ratings.strength import MAX_MATCHUPS_PER_TASK, adjusted_strength
 from sideline.ratings.systems import elo_ratings, glicko_ratings
 from sideline.sources.tables import small_table
 from tests.builders import GAMES, Record, game, rows_of
@@ -90,9 +90,9 @@ def test_glicko(games, games_per_task):
     assert rows_of(rated, *rated.columns) == [pytest.approx(row, abs=1e-9) for row in expected]
 
 
-@pytest.mark.parametrize("teams_per_task", [MAX_TEAMS_PER_TASK, 3])
-def test_adjusted_strengths_solve_their_equations(games, teams_per_task):
-    rows = {(row.season, row.team): row for row in adjusted_strength(games, teams_per_task).collect()}
+@pytest.mark.parametrize("matchups_per_task", [MAX_MATCHUPS_PER_TASK, 6])
+def test_adjusted_strengths_solve_their_equations(games, matchups_per_task):
+    rows = {(row.season, row.team): row for row in adjusted_strength(games, matchups_per_task).collect()}
     seasons = {due[0]["season"]: meetings for due, meetings in periods("season")}
     assert set(rows) == {(season, team) for season, meetings in seasons.items() for team in meetings}
     for (season, team), row in rows.items():

@@ -21,9 +21,9 @@ from sideline.plans import feed_sql, live_sql
 from sideline.schemas import MESSAGES, PLAY_INPUTS, PLAYS, PREDICTION_LOG, SNAPSHOTS
 from sideline.sources.channels import MessageFolder
 from sideline.sources.tables import table_path
-from sideline.streaming import feed, monitors, tendencies, topic
+from sideline.streaming import accuracy, feed, monitors, tendencies, topic
 from sideline.streaming.runner import CATCH_UP, Pace
-from tests.builders import KICKOFF, document, feed_play, land, land_table, message, play, poll, rows_of
+from tests.builders import GAMES, KICKOFF, document, feed_play, game, land, land_table, message, play, poll, rows_of
 from tests.comparison import assert_matches_sql, run_sql
 
 FILE_BY_FILE = Pace(max_cycles=1, files_per_batch=1)
@@ -36,7 +36,7 @@ JOBS = {
     topic.keep_game_board: ("play_messages", ["registry"], live_sql.GAME_BOARD),
     topic.keep_swing_alerts: ("play_messages", ["registry"], live_sql.SWING_ALERTS),
     monitors.count_messages: ("play_messages", [], live_sql.HOURLY_COUNTS),
-    monitors.monitor_accuracy: ("play_messages", ["games", "registry"], live_sql.WEEKLY_ACCURACY),
+    accuracy.monitor_accuracy: ("play_messages", ["games", "registry"], live_sql.WEEKLY_ACCURACY),
     feed.score_feed: ("feed_snapshots", ["registry"], live_sql.FEED_PREDICTIONS),
     feed.mirror_feed: ("feed_snapshots", [], feed_sql.CURRENT_PLAYS),
     tendencies.keep_team_tendencies: ("plays", [], live_sql.TEAM_TENDENCIES),
@@ -154,6 +154,18 @@ def test_a_late_play_cancels_an_alert_and_raises_another(spark, stump_registry,
     assert alerts_after(message(4, b"{")) == [(10, 20)]
 
 
+def test_plays_count_towards_accuracy_once_their_game_has_a_result(spark, stump_registry, tmp_path):
+    def figures_with(result: int | None, *messages: dict) -> list[tuple]:
+        games = land(spark, tmp_path / f"games-{result}", [game(play()["game_id"], "OWL", "ELK", result)], GAMES)
+        source = land(spark, tmp_path / "topic", messages, MESSAGES)
+        weeks = accuracy.monitor_accuracy(spark, source, games, stump_registry, str(tmp_path / "out"), pace=CATCH_UP)
+        return rows_of(weeks, "row_count", "mse", "accuracy")
+
+    assert figures_with(None, message(1, play(1))) == []
+    assert figures_with(3, message(2, play(2, posteam="ELK"))) == [(2, 0.0625, 1)]
+    assert figures_with(0, message(3, b"{")) == [(2, 0.0625, 0.5)]
+
+
 def test_catching_up_appends_once_and_leaves_the_stored_files_alone(spark, stump_registry, tmp_path):
     logged = {"game_id": play()["game_id"], "play_id": 1, "run_id": "old", "win_prob": None, "predicted_at": KICKOFF}
     store = land(spark, tmp_path / "log", [logged], PREDICTION_LOG)
