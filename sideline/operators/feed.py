@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sideline.functions.game_state import by_possession
 from sideline.functions.missing import non_empty
+from sideline.functions.strict_json import json_columns
 from sideline.functions.timeouts import (
     FIRST_PERIOD,
     TIMEOUTS_PER_HALF,
@@ -22,7 +23,6 @@ from sideline.functions.timeouts import (
     timeout_team,
     timeouts_left,
 )
-from sideline.operators.strict_json import evaluate_once, parse_object
 
 POLL = ["poll_id", "game_id", "fetched_at"]
 POLL_ORDER = ["fetched_at", "poll_id"]
@@ -49,23 +49,25 @@ def parse_polls(snapshots: DataFrame, outline: bool = False) -> DataFrame:
     Only rejected polls keep their payload. An ``outline`` skips what the plays say, which takes much less time.
     """
     answered = F.coalesce(F.col("http_status") < FIRST_HTTP_ERROR, F.lit(False))
+
+    def contents_of(document: Column) -> dict[str, Column]:
+        game = document["gamepackageJSON"]
+        entrants = F.get(game["header"]["competitions"], 0)["competitors"]
+        competitors = F.filter(entrants, lambda entrant: entrant["team"]["id"].isNotNull())
+        has_home, has_away = (F.array_contains(competitors["homeAway"], side) for side in ("home", "away"))
+        drives = F.coalesce(game["drives"]["all"], game["drives"]["previous"])
+        plays = F.array_compact(F.flatten(F.array_compact(drives["plays"])))
+        reason = (
+            F.when(~answered, "http_error")
+            .when(document.isNull(), "bad_json")
+            .when(~F.coalesce(has_home & has_away, F.lit(False)), "no_teams")
+            .when(drives.isNull(), "no_drives")
+            .when(F.size(plays) == 0, "no_plays")
+        )
+        return {"reject_reason": reason, "competitors": competitors, "plays": plays}
+
     layout = DOCUMENT.format(competitor=COMPETITOR, play=PLAY_OUTLINE if outline else PLAY)
-    parsed = parse_object(snapshots, F.when(answered, F.col("payload")), layout, "document")
-    game = F.col("document.gamepackageJSON")
-    entrants = F.get(game["header"]["competitions"], 0)["competitors"]
-    competitors = F.filter(entrants, lambda entrant: entrant["team"]["id"].isNotNull())
-    has_teams = F.array_contains(competitors["homeAway"], "home") & F.array_contains(competitors["homeAway"], "away")
-    drives = F.coalesce(game["drives"]["all"], game["drives"]["previous"])
-    plays = F.array_compact(F.flatten(F.array_compact(drives["plays"])))
-    reason = (
-        F.when(~answered, "http_error")
-        .when(F.col("document").isNull(), "bad_json")
-        .when(~F.coalesce(has_teams, F.lit(False)), "no_teams")
-        .when(drives.isNull(), "no_drives")
-        .when(F.size(plays) == 0, "no_plays")
-    )
-    verdict = F.struct(reason.alias("reject_reason"), competitors.alias("competitors"), plays.alias("plays"))
-    judged = evaluate_once(parsed, "verdict", verdict).select(*snapshots.columns, "verdict.*")
+    judged = snapshots.select("*", json_columns(F.when(answered, F.col("payload")), layout, contents_of))
     return judged.withColumn("payload", F.when(F.col("reject_reason").isNotNull(), F.col("payload")))
 
 

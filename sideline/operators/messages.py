@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sideline.functions.strict_json import json_columns
 from sideline.operators.features import build_features, has_game_clock, has_inputs
-from sideline.operators.strict_json import evaluate_once, parse_object
 from sideline.schemas import PLAY_INPUTS, ddl
 
 
@@ -24,24 +24,22 @@ def encode_messages(plays: DataFrame, keep: Sequence[Column | str] = ()) -> Data
 def decode_messages(messages: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
     """One typed row per message. A value that is no JSON object in UTF-8 is marked ``corrupt`` and has no inputs."""
     text = F.col("value").cast("string")
-    parsed = parse_object(messages, F.try_validate_utf8(text), ddl(PLAY_INPUTS), "parsed")
-    inputs = [
-        (_as_written(name, text) if kind == "string" else F.col("play")[name]).alias(name)
-        for name, kind in PLAY_INPUTS.items()
-    ]
-    return evaluate_once(parsed, "play", F.col("parsed")).select(
+
+    def inputs_of(play: Column) -> dict[str, Column]:
+        texts = {name: _as_written(play[name], name, text) for name, kind in PLAY_INPUTS.items() if kind == "string"}
+        return {"corrupt": play.isNull()} | {name: play[name] for name in PLAY_INPUTS} | texts
+
+    return messages.select(
         "message_id",
         F.make_valid_utf8(F.col("key").cast("string")).alias("message_key"),
         F.col("timestamp").alias("sent_at"),
-        F.col("play").isNull().alias("corrupt"),
-        *inputs,
+        json_columns(F.try_validate_utf8(text), ddl(PLAY_INPUTS), inputs_of),
         *keep,
     )
 
 
-def _as_written(name: str, message: Column) -> Column:
+def _as_written(parsed: Column, name: str, message: Column) -> Column:
     """A text input. Sent as a number, 1.50 may have been parsed into 1.5, so its digits are looked up."""
-    parsed = F.col("play")[name]
     digits = F.regexp_extract(message, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
     was_number = parsed.contains(".") & (digits.try_cast("double") == parsed.try_cast("double"))
     return F.when(was_number, digits).otherwise(parsed)

@@ -24,6 +24,7 @@ REGISTER = ["model_runs", "model_trees"]
 DAMAGE = 0.02
 REPEATS = 0.05
 PLAY_IDS_PER_GAME = 10_000
+DEBRIS = [b"", b" ", b"\n", b"\x00", *b'" , : { } [ ] {} [] 0 7 . - e null true NaN \\ \xff \xc3\xa9'.split()]
 
 
 def damaged_copy(source: str, target: Path) -> str:
@@ -47,6 +48,18 @@ def emptied_copy(source: str, target: Path) -> str:
     return str(target)
 
 
+def garbled(text: bytes, count: int) -> list[bytes]:
+    """Variants of a JSON text, each with a few bytes dropped, replaced or added."""
+    random, variants = np.random.default_rng(11), []
+    for _ in range(count):
+        variant = text
+        for _ in range(random.integers(1, 3)):
+            start = random.integers(len(variant))
+            variant = variant[:start] + DEBRIS[random.integers(len(DEBRIS))] + variant[start + random.integers(3) :]
+        variants.append(variant)
+    return variants
+
+
 def _replaced(table: pa.Table, name: str, where: object, value: object) -> pa.Table:
     values = pc.if_else(where, value, table[name]).cast(table[name].type)
     return table.set_column(table.column_names.index(name), name, values)

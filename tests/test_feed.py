@@ -1,5 +1,6 @@
 """Reading game documents. The broken payloads and odd play texts here are made up for the tests."""
 
+import json
 import random
 
 import pytest
@@ -11,6 +12,7 @@ from sideline.operators.feed import feed_plays, flatten_plays, parse_polls, poll
 from sideline.schemas import PLAY_INPUTS, SNAPSHOTS
 from sideline.sources.tables import small_table
 from tests.builders import AWAY_ID, Record, competitor, document, feed_play, land, poll, rows_of, values_of
+from tests.samples import garbled
 
 REMAINING = ["home_timeouts_remaining", "away_timeouts_remaining"]
 
@@ -65,6 +67,22 @@ def test_each_unusable_payload_gets_the_first_reason_that_applies(spark, outline
     assert values_of(judged, "reject_reason", by="poll_id") == list(cases.values())
 
 
+def is_json_object(payload: str) -> bool:
+    try:
+        return isinstance(json.loads(payload, parse_constant=int), dict)
+    except ValueError:
+        return False
+
+
+@pytest.mark.parametrize("outline", [False, True])
+def test_garbled_payloads_are_bad_json_exactly_if_python_refuses_them(spark, outline):
+    good = document(feed_play(1), feed_play(2)).encode()
+    payloads = [payload.decode(errors="replace") for payload in garbled(good, 10_000)]
+    payloads += [document(drives={"all": drives}) for drives in ([7], [{"plays": ["none", feed_play(1)]}], [[]], {})]
+    reasons = values_of(parse_polls(polls_of(spark, *payloads), outline), "reject_reason", by="poll_id")
+    assert [text for text, reason in zip(payloads, reasons) if (reason == "bad_json") == is_json_object(text)] == []
+
+
 def test_a_poll_without_a_good_answer_is_rejected_whatever_it_holds(spark):
     answers = [poll(n, document(feed_play(1)), http_status=status) for n, status in enumerate([None, 400, 399])]
     reasons = values_of(parse_polls(small_table(spark, answers, SNAPSHOTS)), "reject_reason", by="poll_id")

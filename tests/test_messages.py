@@ -13,6 +13,7 @@ from sideline.schemas import MESSAGES, PLAY_INPUTS
 from sideline.sources.channels import KafkaTopic, MessageFolder, as_messages, channel_at
 from sideline.sources.tables import small_table
 from tests.builders import message, play, plays_of, rows_of, values_of
+from tests.samples import garbled
 
 VALUES = {
     "string": st.text(),
@@ -20,6 +21,7 @@ VALUES = {
     "bigint": st.integers(-(2**63), 2**63 - 1),
     "double": st.floats(allow_nan=False, allow_infinity=False),
 }
+NUMERIC_INPUTS = [name for name, kind in PLAY_INPUTS.items() if kind != "string"]
 ANY_PLAY = st.fixed_dictionaries({name: VALUES[kind] for name, kind in PLAY_INPUTS.items()})
 
 
@@ -66,6 +68,25 @@ def test_a_number_given_for_text_keeps_its_digits(spark):
     assert values_of(rows, "game_id", by="message_id") == numbers
 
 
+def read_by_hand(body: bytes) -> tuple:
+    """The corrupt flag and the numeric inputs, as Python's own JSON parser sees them."""
+    try:
+        fields = json.loads(body.decode(), parse_constant=int)
+    except ValueError:
+        fields = None
+    if not isinstance(fields, dict):
+        return (True, *[None] * len(NUMERIC_INPUTS))
+    allowed = {"int": [int], "bigint": [int], "double": [int, float]}
+    values = {name: fields.get(name) for name in NUMERIC_INPUTS}
+    return (False, *[value if type(value) in allowed[PLAY_INPUTS[name]] else None for name, value in values.items()])
+
+
+def test_garbled_messages_are_read_as_python_reads_them(spark):
+    bodies = garbled(message(0, play())["value"], 20_000)
+    rows = rows_of(decoded(spark, *bodies), "message_id", "corrupt", *NUMERIC_INPUTS)
+    assert [body for body, row in zip(bodies, rows, strict=True) if row[1:] != read_by_hand(body)] == []
+
+
 def test_each_message_is_counted_under_its_first_flaw(spark):
     rows = decoded(spark, b"{", b"{}", play(down=None, time="--"), play(time="--"), play(), play())
     assert rows.agg(*scoring_counts(rows)).first().asDict() == {
