@@ -12,7 +12,9 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from sideline.jobs import calibration, feature_store, feed, history, scoring, studies, training, workflow
+from sideline.models.registry import RunNotFoundError
 from sideline.plans import catalog
+from sideline.schemas import MissingColumnsError
 from sideline.session import build_session
 from sideline.streaming import accuracy, enriched, monitors, tendencies, topic
 from sideline.streaming import feed as live_feed
@@ -77,7 +79,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sideline", description="Win probability jobs for American football.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
-        text = inspect.getdoc(job)
+        text = inspect.getdoc(job).replace("``", "'")
         command = commands.add_parser(_dashed(job.__name__), help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
         command.add_argument("--show", type=int, default=SHOWN_ROWS, help="rows of the result to print")
@@ -93,7 +95,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("sideline").setLevel(logging.INFO)
     job = options["job"]
     session = {"spark": build_session()} if "spark" in inspect.signature(job).parameters else {}
-    result = job(**session, **_arguments(job, options))
+    try:
+        result = job(**session, **_arguments(job, options))
+    except (MissingColumnsError, RunNotFoundError) as error:
+        sys.exit(f"sideline: {error}")
     if isinstance(result, DataFrame):
         result.show(options["show"], truncate=40)
     elif result is not None:

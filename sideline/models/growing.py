@@ -24,6 +24,7 @@ log = logging.getLogger(__name__)
 MAX_FOREST_NODES = 5_000_000
 # Each of MLlib's tasks sends statistics for every node, and caches far more per row than a Parquet split holds.
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 10_000, 500_000
+STATISTICS_MB_PER_TASK = 48
 # In deeper trees it is cheaper to remember each row's node than to walk down from the root at every level.
 MAX_WALKED_DEPTH = 6
 
@@ -116,6 +117,7 @@ def _grow_grove(train: DataFrame, size: int, encoding: Encoding, settings: Fores
         maxBins=settings.max_bins,
         featureSubsetStrategy=settings.features_per_split,
         cacheNodeIds=settings.max_depth > MAX_WALKED_DEPTH,
+        maxMemoryInMB=STATISTICS_MB_PER_TASK,
         seed=settings.seed,
     )
     with cached(_arranged_examples(train, size, encoding)) as examples:

@@ -13,6 +13,7 @@ from sideline.sources.scratch import materialize
 
 POINT = ["run_id", "prediction"]
 SLICES_PER_MERGE = 16
+BELOW_ANY_PROBABILITY = -1.0
 
 
 def outcomes_by_prediction(rows: DataFrame) -> DataFrame:
@@ -51,12 +52,14 @@ def apply_corrections(rows: DataFrame, corrections: DataFrame) -> DataFrame:
     The distinct predictions are merged with the steps in order, and each takes the value of the last step at or
     below it. Predictions under the first step take that step's value.
     """
-    merged = materialize(rows.select(*POINT).distinct().join(corrections, POINT, "full"), "steps")
+    floors = corrections.groupBy("run_id").agg(F.min("calibrated").alias("calibrated"))
+    steps = corrections.unionByName(floors.withColumn("prediction", F.lit(BELOW_ANY_PROBABILITY)))
+    asked = rows.filter(F.col("prediction").between(0, 1)).select(*POINT).distinct()
+    merged = materialize(asked.join(steps, POINT, "full"), "steps")
     order = Ordering.balanced_on(merged, ["run_id"], ["prediction"])
-    floors = corrections.groupBy("run_id").agg(F.min("calibrated").alias("lowest_step"))
     lookup = (
-        order.running(merged.filter(F.col("prediction").between(0, 1)), latest={"step_below": F.col("calibrated")})
-        .join(floors, "run_id")
-        .select(*POINT, F.coalesce("calibrated", "step_below", "lowest_step").alias("calibrated"))
+        order.running(merged, latest={"step_below": F.col("calibrated")})
+        .filter(F.col("prediction") > BELOW_ANY_PROBABILITY)
+        .select(*POINT, F.coalesce("calibrated", "step_below").alias("calibrated"))
     )
     return rows.join(lookup, POINT, "left").select(*rows.columns, "calibrated")

@@ -65,7 +65,7 @@ def enriched_features(plays: DataFrame, games: DataFrame, ratings: DataFrame, *k
     needed = [*PLAY_INPUTS, "defteam", "play_type", "passer_id", "complete_pass", "epa", *keep]
     # A pass counts for its passer even if the team is unknown.
     rows = form.with_completion_rate(form.runs_and_passes.select(*needed)).filter(is_scrimmage_play())
-    for step in (form.with_play_mix, form.with_offense_epa, form.with_defense_epa):
+    for step in (form.with_offense_epa, form.with_play_mix, form.with_defense_epa):
         rows = step(rows)
     # Spark splits a hot game only in a join that shuffles both sides, so this one must not arrive partitioned.
     pregame = materialize(game_context(games).join(ratings, "game_id", "left"), "pregame")

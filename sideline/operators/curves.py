@@ -26,7 +26,7 @@ def trajectories(analysis: DataFrame, order: Ordering) -> DataFrame:
     """
     shown = ["qtr", "time_seconds_total", "prediction", "prediction_home"]
     points = analysis.select(*CURVE, "play_id", *shown).withColumn("countdown", -F.col("time_seconds_total"))
-    by_play = order.row_number(points, "play_position")
+    by_play = order.row_number(order.cluster(points), "play_position")
     numbered = order.reordered(by_play, ["countdown", "play_id"]).row_number(by_play, "position")
     return numbered.select(*CURVE, "play_id", F.col("position").cast("int"), F.col("play_position").cast("int"), *shown)
 

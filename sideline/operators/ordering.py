@@ -68,7 +68,7 @@ class Ordering:
         return self.balanced_on(rows, self.keys, order) if self.cuts else Ordering(self.keys, tuple(order))
 
     def cluster(self, rows: DataFrame) -> DataFrame:
-        """Partition by group if no group is large, so that a finer aggregation and the window share one shuffle."""
+        """Partition by group if no group is large, so that all further steps within a group share one shuffle."""
         return rows if self.cuts else rows.repartition(*self.keys)
 
     def with_slice(self, rows: DataFrame) -> DataFrame:

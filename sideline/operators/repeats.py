@@ -26,7 +26,9 @@ def audit_play_keys(plays: DataFrame) -> DataFrame:
     """
     repeated = materialize(plays.groupBy(*PLAY_KEY).count().filter(F.col("count") > 1), "repeated-keys")
     suspects = without_nan(plays.join(repeated, PLAY_KEY, "left_semi"))
-    versions = suspects.groupBy(*plays.columns).agg(F.count("*").alias("copies"))
+    # Grouped by its separate columns, a version would rely on the join's partitioning, and no hot key could be split.
+    counted = suspects.groupBy(F.struct(*plays.columns).alias("version")).agg(F.count("*").alias("copies"))
+    versions = counted.select("version.*", "copies")
     feature_rows = F.sum(F.when(is_scorable(plays), F.col("copies")).otherwise(0))
     label_rows = F.sum(F.when(all_present(plays, LABEL_INPUTS), F.col("copies")).otherwise(0))
     return versions.groupBy(*PLAY_KEY).agg(

@@ -77,7 +77,8 @@ class RollingForm:
 
     def with_offense_epa(self, rows: DataFrame) -> DataFrame:
         """Add ``offense_epa``: the mean expected points added over the offense's last plays, across games."""
-        return self._ordering(["posteam"], PLAY_KEY).trailing(rows, FORM_PLAYS, offense_epa=F.avg("epa"))
+        order = self._ordering(["posteam"], PLAY_KEY)
+        return order.trailing(order.cluster(rows), FORM_PLAYS, offense_epa=F.avg("epa"))
 
     def with_defense_epa(self, rows: DataFrame) -> DataFrame:
         """Add ``defense_epa_allowed``: the same for the plays that the defense last faced."""

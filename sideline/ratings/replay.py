@@ -103,7 +103,7 @@ def _fixtures(games: DataFrame, system: RatingSystem, spans: Sequence[Span]) ->
         [period.asDict() | {"span": number} for number, span in enumerate(spans) for period in span.periods],
         dict.fromkeys([*system.period, "span"], "int"),
     )
-    meetings = matchups(games, system.period).drop("margin").join(F.broadcast(calendar), list(system.period))
+    meetings = matchups(games, system.period).drop("margin").join(calendar, list(system.period))
     appearance = ["team", *system.period]
     following = F.lead("span").over(Window.partitionBy("team").orderBy(*system.period))
     next_span = F.when(following > F.col("span"), following).otherwise(NO_SPAN)

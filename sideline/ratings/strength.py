@@ -79,7 +79,7 @@ def _solve_across_cluster(meetings: DataFrame) -> DataFrame:
             return teams.select("season", "team", "game_count", "rating")
         per_season = small_table(teams.sparkSession, moves, {"season": "int", "step": "double", "momentum": "double"})
         teams = (
-            teams.join(F.broadcast(per_season), "season", "left")
+            teams.join(per_season, "season", "left")
             .fillna(0.0, ["step", "momentum"])
             .withColumn("rating", F.col("rating") + F.col("step") * direction)
             .withColumn("residual", residual - F.col("step") * product)

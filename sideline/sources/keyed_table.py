@@ -19,6 +19,7 @@ from sideline.sources.scratch import cached
 from sideline.sources.tables import small_table
 
 COMPACTION_FACTOR = 8
+MAX_LISTED_VALUES = 200
 FOLDER_PREFIX = "batch="
 BOOKKEEPING = {"_batch": "bigint", "_deleted": "boolean"}
 
@@ -38,30 +39,15 @@ class KeyedTable:
 
     def before(self, batch_id: int) -> DataFrame:
         """The rows as they stood before the given batch."""
-        folders = _covering_folders(0, batch_id)
-        changes = self._scan(folders)
-        newest = last_per_key(changes, self.keys, ["_batch"]) if len(folders) > 1 else changes
-        return newest.filter(~F.col("_deleted")).select(*self.schema)
+        return self._newest(batch_id, lambda changes: changes)
 
     def written_by(self, batch_id: int) -> DataFrame:
         """The rows that a committed batch inserted or replaced."""
         return self._scan([batch_id]).filter((F.col("_batch") == batch_id) & ~F.col("_deleted")).select(*self.schema)
 
     def matching(self, wanted: DataFrame, on: Sequence[str], batch_id: int) -> DataFrame:
-        """The rows before the batch that match a row of ``wanted`` in the key columns ``on``.
-
-        The range of the first of them goes down to the scan, which skips the files of games long finished.
-        """
-        stored = self.before(batch_id)
-        if batch_id == 0:
-            return stored
-        low, high = wanted.agg(F.min(on[0]), F.max(on[0])).first()
-        nearby = stored.filter(F.col(on[0]).between(F.lit(low), F.lit(high)))
-        values = wanted.select(*on).distinct()
-        if len(on) < len(self.keys):
-            # Spark splits a large group only in a join that shuffles both sides.
-            values = values.hint("rebalance")
-        return nearby.join(values, list(on), "left_semi")
+        """The rows before the batch that match a row of ``wanted`` in the leading key columns ``on``."""
+        return self._newest(batch_id, lambda changes: _narrowed(changes, wanted, on) if batch_id else changes)
 
     def commit(self, batch_id: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Insert or replace the rows of ``upserts`` and remove the keys of ``deletes``. No key may occur twice."""
@@ -96,6 +82,12 @@ class KeyedTable:
         needed = {*_covering_folders(0, end), *_covering_folders(0, end - 1)}
         return [self._folder(batch_id) for batch_id in self._written() if batch_id < end and batch_id not in needed]
 
+    def _newest(self, batch_id: int, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        folders = _covering_folders(0, batch_id)
+        changes = narrow(self._scan(folders))
+        newest = last_per_key(changes, self.keys, ["_batch"]) if len(folders) > 1 else changes
+        return newest.filter(~F.col("_deleted")).select(*self.schema)
+
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/{FOLDER_PREFIX}{batch_id}"
 
@@ -114,6 +106,19 @@ class KeyedTable:
         return self.spark.read.schema(ddl(layout)).parquet(*map(self._folder, folders))
 
 
+def _narrowed(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows that match one of ``wanted``. The first column's values, or their range, go down to the scan."""
+    leading = F.col(on[0])
+    listed = [value for (value,) in wanted.select(leading).distinct().take(MAX_LISTED_VALUES + 1)]
+    if len(listed) <= MAX_LISTED_VALUES:
+        nearby = rows.filter(leading.isin(listed))
+    else:
+        nearby = rows.filter(leading.between(*wanted.agg(F.min(leading), F.max(leading)).first()))
+    # On a computed key, the join shares no partitioning with the steps around it, so Spark may split a large group.
+    keys = wanted.select(*on).distinct().select(F.struct(*on).alias("wanted"))
+    return nearby.join(keys, F.struct(*on) == F.col("wanted"), "left_semi")
+
+
 def _batches_in_folder(batch_id: int) -> int:
     """How many batches, ending with this one, its folder holds."""
     count = 1

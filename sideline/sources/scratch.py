@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sideline.sources.files import make_temporary_folder
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,11 +30,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this application's scratch folder."""
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        name = f"sideline-{uuid.uuid4().hex}"
-        _application_folders[application] = make_temporary_folder(spark, shared_folder(spark), name)
-    return f"{_application_folders[application]}/{label}-{uuid.uuid4().hex[:12]}"
+    parent = shared_folder(spark)
+    owner = spark.sparkContext.applicationId, parent
+    if owner not in _application_folders:
+        _application_folders[owner] = make_temporary_folder(spark, parent, f"sideline-{uuid.uuid4().hex}")
+    return f"{_application_folders[owner]}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:

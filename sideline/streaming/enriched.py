@@ -12,6 +12,7 @@ from sideline.models.registry import Choice, Registry
 from sideline.operators.context import with_blend
 from sideline.operators.feature_store import STORE_FEATURES, with_store_features
 from sideline.operators.picking import last_per_key
+from sideline.sources.scratch import materialize
 from sideline.streaming.feed import poll_stream, serve_feed
 from sideline.streaming.runner import Pace
 from sideline.streaming.topic import serve_messages
@@ -59,5 +60,5 @@ def score_feed_enriched(
     _, model = Registry(spark, registry).load_best(choice)
     covered = spark.read.parquet(store).filter(F.col("feed_id").isNotNull())
     by_feed_id = last_per_key(covered, ["feed_id"], ["game_id"]).withColumn("game_id", F.col("feed_id"))
-    score = partial(blended_scores, model, by_feed_id)
+    score = partial(blended_scores, model, materialize(by_feed_id, "store-by-feed-id"))
     return serve_feed(poll_stream(spark, snapshots, (), pace), score, output, checkpoint, pace)

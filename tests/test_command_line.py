@@ -49,3 +49,8 @@ def test_a_missing_path_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         cli.main(["store-features", "--plays", "somewhere"])
     assert "required: --output" in capsys.readouterr().err
+
+
+def test_an_unknown_experiment_ends_the_command_with_one_line(small_data):
+    with pytest.raises(SystemExit, match="sideline: there is no experiment 'other'"):
+        cli.main(["evaluate-best-run", "--registry", small_data, "--experiment", "other"])

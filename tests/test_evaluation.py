@@ -130,9 +130,9 @@ def test_corrections_pooled_slice_by_slice_are_the_isotonic_fit(spark, dirty_dat
 
 def test_a_correction_is_a_staircase_that_covers_unseen_predictions(spark):
     corrections = fit_corrections(outcomes_by_prediction(judged(spark, (0.2, 0.5), (0.4, 0.0), (0.8, 1.0))))
-    asked = judged(spark, *[(prediction, 0.0) for prediction in (None, 0.0, 0.79, 0.8, 1.0, 1.5)])
+    asked = judged(spark, *[(prediction, 0.0) for prediction in (None, -1.0, 0.0, 0.79, 0.8, 1.0, 1.5)])
     corrected = apply_corrections(asked, corrections)
-    assert values_of(corrected, "calibrated", by="prediction") == [None, 0.25, 0.25, 1, 1, None]
+    assert values_of(corrected, "calibrated", by="prediction") == [None, None, 0.25, 0.25, 1, 1, None]
     assert apply_corrections(judged(spark, (0.3, 0.0), run_id="other"), corrections).first().calibrated is None
 
 

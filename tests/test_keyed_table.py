@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sideline.sources import keyed_table
 from sideline.sources.keyed_table import COMPACTION_FACTOR, KeyedTable
 from sideline.sources.tables import small_table
 from tests.builders import land, rows_of
@@ -60,7 +61,9 @@ def test_a_half_written_batch_is_invisible(spark, table):
     assert rows_of(table.read(), *LAYOUT) == [("g", 1, 1)]
 
 
-def test_replacing_a_group_removes_its_other_rows(table):
+@pytest.mark.parametrize("listed_values", [1, keyed_table.MAX_LISTED_VALUES])
+def test_replacing_a_group_removes_its_other_rows(table, monkeypatch, listed_values):
+    monkeypatch.setattr(keyed_table, "MAX_LISTED_VALUES", listed_values)
     table.commit(0, rows(table, ("g", 1, 0), ("g", 2, 0), ("h", 1, 0), ("i", 1, 0)))
     table.replace_groups(1, rows(table, ("g",), ("i",)).select("game"), rows(table, ("g", 2, 1), ("g", 3, 1)))
     assert rows_of(table.read(), *LAYOUT) == [("g", 2, 1), ("g", 3, 1), ("h", 1, 0)]
