@@ -35,8 +35,8 @@ MAX_ROWS_PER_SHARD = 1_000_000
 MEAN_DECAY, SQUARE_DECAY, EPSILON = 0.9, 0.999, 1e-7
 
 INPUT_LIMIT = 1e12
-# Rows are scored in blocks whose working arrays stay in the processor's cache.
-ROWS_PER_BLOCK = 2_048
+# Rows are scored in blocks of one size, whose working arrays stay in the processor's cache.
+ROWS_PER_BLOCK = 1_024
 
 Layer = tuple[np.ndarray, np.ndarray]
 
@@ -71,17 +71,18 @@ class Network(Model):
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         """Absurd inputs are brought into a range in which the sums stay finite, so every row gets a probability."""
-        bounded = np.nan_to_num(inputs).clip(-INPUT_LIMIT, INPUT_LIMIT)
-        blocks = np.array_split(bounded, 1 + bounded.shape[1] // ROWS_PER_BLOCK, axis=1)
-        return _sigmoid(np.concatenate([self._logits(block) for block in blocks]))
+        rows = inputs.shape[1]
+        padded = np.pad(np.nan_to_num(inputs).clip(-INPUT_LIMIT, INPUT_LIMIT), [(0, 0), (0, -rows % ROWS_PER_BLOCK)])
+        logits = np.empty(padded.shape[1])
+        for start in range(0, rows, ROWS_PER_BLOCK):
+            block = slice(start, start + ROWS_PER_BLOCK)
+            logits[block] = self._logits(padded[:, block])
+        return _sigmoid(logits[:rows])
 
     def _logits(self, signal: np.ndarray) -> np.ndarray:
-        """Inputs are added one by one. A matrix product orders its sums by shape, so equal rows could differ."""
+        """Unlike a matrix product, ``einsum`` adds up every row of a block alike, so equal rows get equal values."""
         for index, (weights, biases) in enumerate(self.layers):
-            active = np.maximum(signal, 0) if index else signal
-            signal = np.repeat(biases[:, None], active.shape[1], axis=1)
-            for outgoing, values in zip(weights, active):
-                signal += outgoing[:, None] * values
+            signal = np.einsum("io,ir->or", weights, np.maximum(signal, 0) if index else signal) + biases[:, None]
         return signal[0]
 
 

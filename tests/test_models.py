@@ -161,7 +161,7 @@ def test_the_network_gives_equal_rows_equal_values_wherever_they_stand(spark):
     network = train_network(corner_rows(spark, seed=1), INPUTS, NetworkSettings(epochs=1))[-1]
     matrix = np.random.default_rng(0).random((3, 5_001))
     together = network.predict(matrix)
-    assert all(network.predict(matrix[:, [row]])[0] == together[row] for row in (0, 77, 5_000))
+    assert all(network.predict(matrix[:, [row]])[0] == together[row] for row in range(0, 5_001, 25))
 
 
 def test_boosted_sums_are_kept_within_zero_and_one():
