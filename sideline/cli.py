@@ -97,7 +97,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     session = {"spark": build_session()} if "spark" in inspect.signature(job).parameters else {}
     try:
         result = job(**session, **_arguments(job, options))
-    except (MissingColumnsError, RunNotFoundError) as error:
+    except (FileExistsError, MissingColumnsError, RunNotFoundError) as error:
         sys.exit(f"sideline: {error}")
     if isinstance(result, DataFrame):
         result.show(options["show"], truncate=40)

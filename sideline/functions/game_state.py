@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Regulation time: four quarters of fifteen minutes.
 QUARTERS = 4
 QUARTER_SECONDS = 900
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What log loss adds inside its logarithms, and the number of bins in which accuracy over a game is reported.
 LOG_LOSS_EPSILON = 1e-15
 TIME_BUCKETS = 20
 

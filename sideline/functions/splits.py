@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The default seed, the share held out for testing, and the share of the rest that is held out for validation.
 SEED = 42
 TEST_SHARE = 0.2
 VALIDATION_SHARE = 0.2

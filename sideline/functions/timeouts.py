@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Each side's allowance, and the periods with which the two halves begin.
 TIMEOUTS_PER_HALF = 3
 FIRST_PERIOD = 1
 SECOND_HALF_PERIOD = 3

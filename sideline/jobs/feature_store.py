@@ -7,11 +7,12 @@ from sideline.models.encoding import Encoding
 from sideline.models.growing import ForestSettings, grow_forest
 from sideline.models.registry import Registry, Run
 from sideline.models.training import register, subset
-from sideline.operators.feature_store import STORE_FEATURES, game_features, with_store_features
+from sideline.operators.feature_store import STORE_FEATURES, form_at_kickoff, game_features, with_store_features
 from sideline.operators.repeats import merge_repeated_plays
 from sideline.operators.training_set import training_rows
 from sideline.ratings.systems import elo_ratings
 from sideline.schemas import FEATURES
+from sideline.session import together
 from sideline.sources.tables import replace_table
 
 ENRICHED_EXPERIMENT = "live_enriched"
@@ -19,12 +20,11 @@ ENRICHED_EXPERIMENT = "live_enriched"
 
 def fill_feature_store(spark: SparkSession, plays: str, games: str, registry: str, store: str) -> DataFrame:
     """Replace the feature store. The pregame model behind its probabilities is fitted anew and recorded."""
-    schedule = spark.read.parquet(games)
-    ratings = elo_ratings(schedule)
+    schedule, merged = spark.read.parquet(games), merge_repeated_plays(spark.read.parquet(plays))
+    ratings, form = together(spark, lambda: elo_ratings(schedule), lambda: form_at_kickoff(merged, schedule))
     trained = register_pregame(schedule, ratings, Registry(spark, registry))
     pregame = trained.model.score(trained.rows, "pregame_prob").select("game_id", "pregame_prob")
-    merged = merge_repeated_plays(spark.read.parquet(plays))
-    return replace_table(game_features(merged, schedule, ratings, pregame), store)
+    return replace_table(game_features(schedule, form, ratings, pregame), store)
 
 
 def train_on_feature_store(

@@ -145,12 +145,16 @@ def backtest_forest(
     seasons_per_block: int = studies.SEASONS_PER_BLOCK,
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """Retrain every few seasons on the past only, store the predictions for what followed, and report each season."""
+    """Retrain every few seasons on the past only, and predict the seasons that followed.
+
+    Stores ``predictions`` and their metrics ``by_season`` under ``output`` and returns the former.
+    """
     rows = store_rows(training_rows(spark.read.parquet(plays), keep=["season"]))
     scored = expand_copies(studies.walk_forward(rows, seasons_per_block, settings))
-    stored = replace_table(scored.select(*PLAY_KEY, "season", "trained_through", "win", "win_prob"), output)
+    shown = [*PLAY_KEY, "season", "trained_through", "win", "win_prob"]
+    stored = replace_table(scored.select(*shown), f"{output}/predictions")
     by_season = stored.groupBy("season").agg(*measures("r2", "mse", prediction="win_prob", actual="win"))
-    for season in sorted(by_season.collect()):
+    for season in sorted(replace_table(by_season, f"{output}/by_season").collect()):
         log.info("season %d: r2 %s, mse %s", *season)
     return stored
 

@@ -1,8 +1,7 @@
 """Jobs that fit a model and enter it in the run register, from where the scoring jobs can load it."""
 
-import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +24,7 @@ from sideline.session import side_by_side
 from sideline.sources.seasons import read_seasons
 from sideline.sources.tables import spread
 
-log = logging.getLogger(__name__)
-
+NETWORK_METRICS = ("log_loss", "auc", "accuracy")
 PREGAME_EXPERIMENT = "pregame"
 PREGAME_TEST_SEASONS = 4
 
@@ -119,13 +117,14 @@ def train_network(
     experiment: str = EXPERIMENT,
     settings: NetworkSettings = NetworkSettings(),
 ) -> Trained:
-    """Fit the dense network on season tables of any layout, report its validation and test metrics, and record it."""
+    """Fit the dense network on season tables of any layout, and record it with its validation and test metrics."""
     run = Run(experiment, settings.params() | BY_PLAY)
     rows = split_by_play(training_rows(read_seasons(spark, seasons)), settings.seed)
     train = subset(rows, "train")
     model = network.train_network(train, Encoding.learn(train, FEATURES), settings)[-1]
-    for figures in subset_report(model, rows.filter(F.col("subset") != "train")).collect():
-        log.info("network on %s rows: %s", figures.subset, figures.asDict())
+    report = subset_report(model, rows.filter(F.col("subset") != "train")).collect()
+    prefixes = {"test": "", "validation": "validation_"}
+    run = replace(run, metrics={prefixes[row.subset] + name: row[name] for row in report for name in NETWORK_METRICS})
     return Trained(*register(Registry(spark, registry), run, model, FEATURES, train, subset(rows, "test")), rows)
 
 

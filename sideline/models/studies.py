@@ -20,7 +20,7 @@ from sideline.operators.auc import auc_of_counts, exact_auc, outcome_counts
 from sideline.operators.ordering import Ordering
 from sideline.operators.training_set import COPIES
 from sideline.schemas import FEATURES
-from sideline.session import side_by_side
+from sideline.session import side_by_side, together
 from sideline.sources.scratch import materialize
 from sideline.sources.tables import small_table, spread
 
@@ -84,7 +84,7 @@ def fit_architectures(rows: DataFrame) -> dict[str, Model]:
         "forest": lambda: grow_forest(train, encoding, ARCHITECTURES["forest"]),
         "constant": lambda: Forest.constant(mean),
     }
-    return dict(zip(fits, side_by_side(rows.sparkSession, lambda fit: fit(), fits.values())))
+    return dict(zip(fits, together(rows.sparkSession, *fits.values())))
 
 
 def scoreboard(models: Mapping[str, Model], test: DataFrame) -> DataFrame:

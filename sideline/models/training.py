@@ -54,7 +54,7 @@ def register(
     registry.save_model(run.run_id, model, train.select(*columns))
     registry.save_held_out(run.run_id, test)
     stored = registry.load_model(run.run_id)
-    run = replace(run, metrics=measure(stored, registry.held_out(run.run_id)).first().asDict())
+    run = replace(run, metrics={**run.metrics, **measure(stored, registry.held_out(run.run_id)).first().asDict()})
     registry.record([run])
     log.info("recorded run %s of %s: %s", run.run_id, run.experiment, run.metrics)
     return run, stored

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They are given no paths; jobs do the reading and writing."""
+"""Transformations from DataFrames to DataFrames. They take no paths, but some keep a step in scratch space."""

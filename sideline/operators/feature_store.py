@@ -33,7 +33,7 @@ def form_at_kickoff(merged: DataFrame, games: DataFrame) -> DataFrame:
     scheduled = games.select(F.explode(F.array_distinct(F.array("home_team", "away_team"))).alias("team"), "game_id")
     timeline = scheduled.join(after_game, TEAM_GAME, "full")
     order = Ordering.balanced_on(scheduled.unionByName(totals.select(*TEAM_GAME)), ["team"], ["game_id"])
-    return order.running(timeline, latest={"form": F.col("form_after")}).select(*TEAM_GAME, "form")
+    return materialize(order.running(timeline, latest={"form": F.col("form_after")}).select(*TEAM_GAME, "form"), "form")
 
 
 def _game_totals(merged: DataFrame) -> DataFrame:
@@ -56,9 +56,8 @@ def _game_totals(merged: DataFrame) -> DataFrame:
     )
 
 
-def game_features(merged: DataFrame, games: DataFrame, ratings: DataFrame, pregame: DataFrame) -> DataFrame:
+def game_features(games: DataFrame, form: DataFrame, ratings: DataFrame, pregame: DataFrame) -> DataFrame:
     """The store's rows: conditions, line, both teams' ratings and form, and the pregame model's ``pregame_prob``."""
-    form = materialize(form_at_kickoff(merged, games), "form")
     store = game_context(games, "feed_id", "home_team", "away_team").join(ratings, "game_id").join(pregame, "game_id")
     for side in ("home", "away"):
         names = {"team": f"{side}_team", "form": f"{side}_form"}

@@ -212,6 +212,25 @@ def _with_states(polls: DataFrame, timeouts_per_half: int) -> DataFrame:
     indexes and repeated for the plays in between.
     """
 
+    def stretch(start: Column, place: Column) -> Column:
+        end = F.coalesce(F.get("starts", place + 1), F.size("plays"))
+        return F.array_repeat(_state_at(start, timeouts_per_half), end - start)
+
+    after_calls = F.transform("calls", lambda call: call["index"] + 1)
+    return (
+        _with_events(polls)
+        .withColumn("starts", F.sort_array(F.concat(F.array(F.lit(0)), F.col("turns")["index"], after_calls)))
+        .select(*polls.columns, F.flatten(F.transform("starts", stretch)).alias("states"))
+    )
+
+
+def _with_events(polls: DataFrame) -> DataFrame:
+    """Add the plays that change the state, by their ``index``.
+
+    ``calls`` lists timeouts with the charged side as their ``value``, ``turns`` the first play of each period with
+    that period, and ``refills`` the indexes of the turns that restore the timeouts.
+    """
+
     def indexed(values: Column) -> Column:
         pairs = F.transform(values, lambda value, index: F.struct(index.alias("index"), value.alias("value")))
         return F.filter(pairs, lambda pair: pair["value"].isNotNull())
@@ -219,30 +238,24 @@ def _with_states(polls: DataFrame, timeouts_per_half: int) -> DataFrame:
     def period_before(periods: str, place: Column) -> Column:
         return F.coalesce(F.get(periods, place - 1)["value"], F.lit(FIRST_PERIOD))
 
-    def state_at(index: Column) -> Column:
-        half_start = F.coalesce(_last(F.filter("refills", lambda refill: refill <= index)), F.lit(0))
-        this_half = F.filter("calls", lambda call: call["index"].between(half_start, index - 1))
-        period = _last(F.filter("turns", lambda turn: turn["index"] <= index))["value"]
-
-        def remaining(side: str) -> Column:
-            used = F.filter(this_half, lambda call: call["value"] == side)
-            return timeouts_left(F.size(used), timeouts_per_half).alias(side)
-
-        return F.struct(F.coalesce(period, F.lit(FIRST_PERIOD)).alias("period"), remaining("home"), remaining("away"))
-
-    def stretch(start: Column, place: Column) -> Column:
-        return F.array_repeat(state_at(start), F.coalesce(F.get("starts", place + 1), F.size("plays")) - start)
-
     turns = F.filter("stated", lambda stated, place: stated["value"] != period_before("stated", place))
     refills = F.filter("turns", lambda turn, place: refills_timeouts(period_before("turns", place), turn["value"]))
-    after_calls = F.transform("calls", lambda call: call["index"] + 1)
-    starts = F.sort_array(F.concat(F.array(F.lit(0)), F.col("turns")["index"], after_calls))
     return (
-        polls.withColumns(
-            {"stated": indexed(F.col("plays.period.number")), "calls": indexed(F.transform("plays", _charged_side))}
-        )
+        polls.withColumn("calls", indexed(F.transform("plays", _charged_side)))
+        .withColumn("stated", indexed(F.col("plays.period.number")))
         .withColumn("turns", turns)
-        .withColumns({"refills": refills["index"], "starts": starts})
-        .withColumn("states", F.flatten(F.transform("starts", stretch)))
-        .select(*polls.columns, "states")
+        .withColumn("refills", refills["index"])
     )
+
+
+def _state_at(index: Column, timeouts_per_half: int) -> Column:
+    """The period of the play at ``index``, and what the calls since the last refill have left each side."""
+    period = F.coalesce(_last(F.filter("turns", lambda turn: turn["index"] <= index))["value"], F.lit(FIRST_PERIOD))
+    half_start = F.coalesce(_last(F.filter("refills", lambda refill: refill <= index)), F.lit(0))
+    this_half = F.filter("calls", lambda call: call["index"].between(half_start, index - 1))
+
+    def remaining(side: str) -> Column:
+        used = F.size(F.filter(this_half, lambda call: call["value"] == side))
+        return timeouts_left(used, timeouts_per_half).alias(side)
+
+    return F.struct(period.alias("period"), remaining("home"), remaining("away"))

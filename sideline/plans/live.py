@@ -9,6 +9,7 @@ from sideline.jobs.scoring import catch_up_predictions
 from sideline.models.registry import Choice
 from sideline.operators import messages
 from sideline.schemas import PLAY_INPUTS, PLAY_KEY
+from sideline.session import together
 from sideline.sources.channels import MessageFolder
 from sideline.sources.scratch import scratch_path
 from sideline.sources.tables import read_table, replace_table, table_path
@@ -109,8 +110,11 @@ def live_enriched_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     fill_feature_store(spark, plays, table_path(data_dir, "games"), registry, store)
     run = train_on_feature_store(spark, plays, store, registry).run
     how = {"choice": Choice(run.experiment, run_id=run.run_id), "pace": CATCH_UP}
-    from_topic = enriched.score_messages_enriched(spark, _topic(data_dir), store, registry, f"{workspace}/topic", **how)
-    from_feed = enriched.score_feed_enriched(spark, _polls(data_dir), store, registry, f"{workspace}/feed", **how)
+    from_topic, from_feed = together(
+        spark,
+        lambda: enriched.score_messages_enriched(spark, _topic(data_dir), store, registry, f"{workspace}/topic", **how),
+        lambda: enriched.score_feed_enriched(spark, _polls(data_dir), store, registry, f"{workspace}/feed", **how),
+    )
     both = from_topic.withColumn("source", F.lit("messages")).unionByName(
         from_feed.withColumn("source", F.lit("feed")), allowMissingColumns=True
     )

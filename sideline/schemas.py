@@ -26,8 +26,10 @@ PLAY_INPUTS = {
     "location": "string",
 }
 
+# What a play must have to be labelled.
 LABEL_INPUTS = ["game_id", "play_id", "posteam", "home_team", "result"]
 
+# The 13 features, in the order of the feature table and of a model's inputs.
 NUMERIC_FEATURES = {
     "qtr": "int",
     "posteam_score": "double",
@@ -45,6 +47,7 @@ CATEGORICAL_FEATURES = {"posteam_is_home": "boolean", "location": "string"}
 FEATURES = NUMERIC_FEATURES | CATEGORICAL_FEATURES
 FEATURE_TABLE = {"game_id": "string", "play_id": "bigint"} | FEATURES
 
+# Season files in the current layout. The older one has fewer of these columns, and the weather besides.
 PLAYS = {
     "game_id": "string",
     "play_id": "bigint",

@@ -41,3 +41,8 @@ def side_by_side[Item, Result](
         # Each thread needs its own copy of the job properties, which hold the id of the running query.
         submitted = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in submitted]
+
+
+def together[Result](spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps side by side and return their results in order."""
+    return side_by_side(spark, lambda step: step(), steps)

@@ -1,8 +1,13 @@
 """The little that the library needs from the cluster's file system, whichever scheme a path has."""
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+# The names that a write leaves in a table's folder: data files, partitions and Spark's own bookkeeping.
+TABLE_ENTRY = re.compile(r"part-|\w+=|_|\.spark-staging-")
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -39,8 +44,18 @@ def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     return path
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to go on if the path holds anything but a table that Spark wrote, so that a typo cannot wipe a folder."""
+    if is_complete(spark, path):
+        return
+    for name in child_names(spark, path):
+        if not TABLE_ENTRY.match(name):
+            raise FileExistsError(f"will not replace {path}: {name} is no part of a table written by Spark")
+
+
 def write_complete(rows: DataFrame, path: str) -> None:
     """Replace a Parquet folder and mark it as complete, even on a cluster that has such marks turned off."""
+    check_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
 
 

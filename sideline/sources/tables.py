@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sideline.schemas import Schema, ddl
-from sideline.sources.files import exists, is_file
+from sideline.sources.files import check_replaceable, exists, is_file
 
 # The splits of a small table hold a few megabytes at most, too little to keep more tasks than this busy.
 TASKS_PER_SPLIT = 8
@@ -36,6 +36,7 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
 
 
 def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], extent: str) -> DataFrame:
+    check_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").option("partitionOverwriteMode", extent).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 

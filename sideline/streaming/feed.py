@@ -97,18 +97,18 @@ def _first_listings(parsed: DataFrame) -> DataFrame:
 
 def _record_progress(progress: KeyedTable, batch_id: int, parsed: DataFrame, compared: DataFrame) -> None:
     usable = F.col("reject_reason").isNull()
-    listed, complete = F.when(usable, F.size("plays")), F.col("listings")
-    is_new = F.col("stored").isNull().cast("int")
-    contributions = [
-        parsed.select((~usable).cast("int").alias("rejected_polls"), listed.alias("skipped_plays")),
-        compared.select((-complete).alias("skipped_plays"), is_new.alias("new_plays"), is_new.alias("tracked_plays")),
-        progress.before(batch_id).filter(F.col("batch_id") == batch_id - 1).select("tracked_plays"),
-    ]
-    tally = small_table(parsed.sparkSession, [dict.fromkeys(PROGRESS, 0) | {"batch_id": batch_id}], PROGRESS)
-    for contribution in contributions:
-        tally = tally.unionByName(contribution, allowMissingColumns=True)
-    progress.commit(batch_id, tally.agg(*[F.sum(name).alias(name) for name in PROGRESS]))
-    log.info("feed progress: %s", progress.written_by(batch_id).first().asDict())
+    rejected, listed = parsed.agg(F.count_if(~usable), F.sum(F.when(usable, F.size("plays")))).first()
+    complete, new = compared.agg(F.sum("listings"), F.count_if(F.col("stored").isNull())).first()
+    previous = progress.before(batch_id).filter(F.col("batch_id") == batch_id - 1).first()
+    report = {
+        "batch_id": batch_id,
+        "rejected_polls": rejected,
+        "skipped_plays": (listed or 0) - (complete or 0),
+        "new_plays": new,
+        "tracked_plays": new + (previous.tracked_plays if previous else 0),
+    }
+    progress.commit(batch_id, small_table(progress.spark, [report], PROGRESS))
+    log.info("feed progress: %s", report)
 
 
 def mirror_feed(

@@ -18,7 +18,8 @@ def store(spark):
     games = small_table(spark, [game("g1", "OWL", "ELK", 3), game("g2", "OWL", "ELK", None, spread_line=4.0)], GAMES)
     ratings = games.select("game_id", F.lit(1600.0).alias("home_rating"), F.lit(1400.0).alias("away_rating"))
     pregame = games.select("game_id", F.lit(0.6).alias("pregame_prob"))
-    return game_features(plays_of(spark, play(game_id="g1", epa=2.0)), games, ratings, pregame)
+    form = form_at_kickoff(plays_of(spark, play(game_id="g1", epa=2.0)), games)
+    return game_features(games, form, ratings, pregame)
 
 
 @pytest.mark.usefixtures("tiny_slices")

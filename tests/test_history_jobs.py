@@ -58,6 +58,21 @@ def test_a_strict_failure_leaves_the_stored_features_in_place(spark, tmp_path):
     assert spark.read.parquet(output).count() == 1
 
 
+def test_a_folder_that_holds_other_things_is_never_replaced(spark, tmp_path):
+    plays = land(spark, tmp_path / "plays", [play()], PLAYS)
+    for job in (history.store_labels, history.publish_plays):
+        with pytest.raises(FileExistsError, match="plays is no part of a table"):
+            job(spark, plays, str(tmp_path))
+    assert spark.read.parquet(plays).count() == 1
+
+
+def test_a_retry_replaces_what_a_failed_write_left(spark, tmp_path):
+    output = land(spark, tmp_path / "labels", [play(9)], PLAYS)
+    (tmp_path / "labels" / "_temporary").mkdir()
+    stored = history.store_labels(spark, land(spark, tmp_path / "plays", [play(1)], PLAYS), output)
+    assert rows_of(stored, "play_id") == [(1,)]
+
+
 def test_the_label_job_follows_the_given_rule(spark, tmp_path):
     plays = land(spark, tmp_path / "plays", [play(posteam="ELK", result=-3)], PLAYS)
     for rule, win in [("possession", 1), ("as_written", 0)]:

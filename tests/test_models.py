@@ -2,10 +2,13 @@
 
 import math
 import random
+import subprocess
+import sys
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -101,6 +104,13 @@ def test_scoring_fails_if_the_rows_lack_an_input(spark):
         stump().score(spark.range(1))
 
 
+def test_a_model_works_in_a_process_that_lacks_the_package(tmp_path):
+    script = "import numpy, pickle, sys; sys.modules['sideline'] = None; model = pickle.load(sys.stdin.buffer);"
+    command = [sys.executable, "-c", script + "print(model.predict(numpy.ones((1, 1))))"]
+    printed = subprocess.check_output(command, input=cloudpickle.dumps(stump()), cwd=tmp_path)
+    assert printed.strip() == b"[0.75]"
+
+
 def test_trees_taken_from_mllib_predict_alike_also_when_cut(spark):
     rows = VectorAssembler(inputCols=INPUTS.inputs, outputCol="features").transform(corner_rows(spark, seed=1))
     rows = rows.withColumn("label", F.col("win") * F.col("noise"))

@@ -11,12 +11,13 @@ from sideline.jobs import history, scoring, training
 from sideline.models import growing
 from sideline.models.encoding import Encoding
 from sideline.models.growing import ForestSettings
-from sideline.models.network import Network
+from sideline.models.network import Network, NetworkSettings
 from sideline.models.registry import Choice, Registry, RunNotFoundError
 from sideline.models.selection import measure_runs
 from sideline.operators.training_set import training_rows
 from sideline.plans import serving
 from sideline.schemas import FEATURES
+from sideline.sources.seasons import season_paths
 from sideline.sources.tables import table_path
 from tests.builders import enter_run, play, plays_of, rows_of, stump
 
@@ -93,6 +94,13 @@ def test_a_trained_forest_is_recorded_with_all_that_is_needed_to_check_it(spark,
     assert check.row_count == trained.predictions().filter("is_test").count()
 
 
+def test_a_trained_network_is_recorded_with_test_and_validation_metrics(spark, small_data, registry):
+    training.train_network(spark, season_paths(small_data), registry.folder, settings=NetworkSettings(epochs=2))
+    run, model = registry.load_best(Choice(metric="validation_auc"))
+    assert isinstance(model, Network)
+    assert run.metrics.keys() >= {"log_loss", "auc", "accuracy", "validation_log_loss", "validation_accuracy"}
+
+
 def test_whole_games_can_be_held_out_under_the_original_label_rule(spark, tables, registry):
     holdout = training.Holdout(label_rule="as_written", test_share=0.5, hold_out_games=True)
     rows = training.train_forest(spark, *tables, registry.folder, holdout=holdout, settings=SMALL_FOREST).rows
