@@ -20,6 +20,7 @@ from sideline.operators.messages import decode_messages
 from sideline.plans import feed_sql, live_sql
 from sideline.schemas import MESSAGES, PLAY_INPUTS, PLAYS, PREDICTION_LOG, SNAPSHOTS
 from sideline.sources.channels import MessageFolder
+from sideline.sources.keyed_table import COMPACTION_FACTOR
 from sideline.sources.tables import table_path
 from sideline.streaming import accuracy, feed, monitors, tendencies, topic
 from sideline.streaming.runner import CATCH_UP, Pace
@@ -64,6 +65,14 @@ def test_shuffled_batches_and_a_replay_give_the_batch_result(spark, dirty_data,
     assert_matches_sql(run_interrupted(run, pq.read_table(table_path(dirty_data, table)), tmp_path), sql, dirty_data)
 
 
+@pytest.mark.parametrize("job", [monitors.count_messages, topic.upsert_plays], ids=lambda job: job.__name__)
+def test_a_stream_runs_on_past_a_compaction_of_its_table(spark, small_data, tmp_path, job):
+    messages, files = pq.read_table(table_path(small_data, "play_messages")), COMPACTION_FACTOR + 1
+    for number in range(files):
+        source = land_table(tmp_path / "topic", messages[number::files])
+    assert_matches_sql(job(spark, source, str(tmp_path / "output"), pace=FILE_BY_FILE), JOBS[job][2], small_data)
+
+
 def test_the_bridge_publishes_each_play_once_across_a_replay(spark, dirty_data, tmp_path):
     folder = MessageFolder(str(tmp_path / "topic"))
 
