@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 # A forest is sent to every task that scores with it; this many nodes take about 200 MB.
 MAX_FOREST_NODES = 5_000_000
 # Each of MLlib's tasks sends statistics for every node, and caches far more per row than a Parquet split holds.
-MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 10_000, 500_000
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 25_000, 500_000
 STATISTICS_MB_PER_TASK = 48
 # In deeper trees it is cheaper to remember each row's node than to walk down from the root at every level.
 MAX_WALKED_DEPTH = 6

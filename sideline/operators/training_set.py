@@ -20,7 +20,10 @@ COPIES_PER_ARRAY = 10_000
 
 
 def join_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each feature row beside each different label of its play, with the number of ``copies`` of that label."""
+    """Each feature row beside each different label of its play, with the number of ``copies`` of that label.
+
+    A hot key's labels shrink to at most four rows before the shuffle, and Spark splits its features adaptively.
+    """
     counted = labels.groupBy(*labels.columns).agg(F.count("*").alias(COPIES))
     return features.join(counted, PLAY_KEY)
 

@@ -8,6 +8,7 @@ from sideline.jobs.feature_store import fill_feature_store, train_on_feature_sto
 from sideline.jobs.scoring import catch_up_predictions
 from sideline.models.registry import Choice
 from sideline.operators import messages
+from sideline.operators.feature_store import STORE_FEATURES
 from sideline.schemas import PLAY_INPUTS, PLAY_KEY
 from sideline.session import together
 from sideline.sources.channels import MessageFolder
@@ -120,7 +121,7 @@ def live_enriched_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     state = ["qtr", "time_seconds", "score_diff", "posteam_is_home"]
     chances = ["win_prob", "ingame_prob", "pregame_prob", "pregame_weight", "blended_prob"]
-    return both.select("source", "message_id", *PLAY_KEY, *state, *chances)
+    return both.select("source", "message_id", *PLAY_KEY, *state, *STORE_FEATURES, *chances)
 
 
 def _topic(data_dir: str) -> str:

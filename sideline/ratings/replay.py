@@ -11,8 +11,10 @@ Every stored rating is marked with the span in which its team plays next, so a s
 and a lost executor costs no more than the current span.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any, Protocol
 
 import numpy as np
@@ -137,31 +139,33 @@ def _rate_across_cluster(system: RatingSystem, fixtures: DataFrame, last: DataFr
 
 def _rate_in_one_task(system: RatingSystem, fixtures: DataFrame, last: DataFrame) -> DataFrame:
     """Rate the periods of a span whose number of games is within the bound for one task."""
-    layout, names = _layout(system), list(system.newcomer)
-
-    def step_through(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(batches, ignore_index=True)
-        meetings, known = rows[rows["opponent"].notna()], rows[rows["opponent"].isna()]
-        season = meetings["season"].iloc[0]
-        teams = known.set_index("team")[["season", *names]].reindex(meetings["team"].unique())
-        teams = teams.fillna({"season": season, **system.newcomer})
-        state = {name: np.array(values) for name, values in system.enter(teams, season - teams["season"]).items()}
-
-        def state_of(numbers: np.ndarray) -> State:
-            return {name: values[numbers] for name, values in state.items()}
-
-        team, opponent = (teams.index.get_indexer(meetings[role]) for role in ("team", "opponent"))
-        games, wins = meetings["games"].to_numpy(), meetings["wins"].to_numpy()
-        results = {name: np.zeros(len(meetings)) for name in ["games", *names, *(f"entering_{name}" for name in names)]}
-        for _, due in sorted(meetings.groupby(list(system.period)).indices.items()):
-            before = state_of(team[due])
-            terms = {**system.evidence(before, state_of(opponent[due]), games[due], wins[due]), "games": games[due]}
-            totals = {name: np.bincount(team[due], term)[team[due]] for name, term in terms.items()}
-            results["games"][due] = totals["games"]
-            for name, after in system.leave(before, totals, totals["games"]).items():
-                results[f"entering_{name}"][due], results[name][due] = before[name], after
-                state[name][team[due]] = after
-        yield meetings.assign(**results).drop_duplicates(["team", *system.period])[list(layout)]
-
     together = fixtures.unionByName(last, allowMissingColumns=True)
-    return together.coalesce(1).mapInPandas(step_through, ddl(layout))
+    return together.coalesce(1).mapInPandas(partial(_step_through, system), ddl(_layout(system)))
+
+
+def _step_through(system: RatingSystem, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rate a span's fixtures period by period. The rows without an opponent are the teams' last ratings."""
+    rows = pd.concat(batches, ignore_index=True)
+    meetings, known = rows[rows["opponent"].notna()], rows[rows["opponent"].isna()]
+    teams = pd.Index(meetings["team"].unique())
+    state = _entering_state(system, teams, known, meetings["season"].iloc[0])
+
+    team, opponent = teams.get_indexer(meetings["team"]), teams.get_indexer(meetings["opponent"])
+    games, wins = meetings["games"].to_numpy(), meetings["wins"].to_numpy()
+    results = defaultdict(lambda: np.zeros(len(meetings)))
+    for _, due in sorted(meetings.groupby(list(system.period)).indices.items()):
+        own, other = ({name: values[side[due]] for name, values in state.items()} for side in (team, opponent))
+        terms = {**system.evidence(own, other, games[due], wins[due]), "games": games[due]}
+        # Each of a team's rows gets the sum over all of them, so they all come to the same new rating.
+        totals = {name: np.bincount(team[due], term)[team[due]] for name, term in terms.items()}
+        results["games"][due] = totals["games"]
+        for name, after in system.leave(own, totals, totals["games"]).items():
+            results[f"entering_{name}"][due] = own[name]
+            results[name][due] = state[name][team[due]] = after
+    yield meetings.assign(**results).drop_duplicates(["team", *system.period])[list(_layout(system))]
+
+
+def _entering_state(system: RatingSystem, teams: pd.Index, known: pd.DataFrame, season: int) -> dict[str, np.ndarray]:
+    last = known.set_index("team")[["season", *system.newcomer]].reindex(teams)
+    last = last.fillna({"season": season, **system.newcomer})
+    return {name: np.array(values) for name, values in system.enter(last, season - last["season"]).items()}

@@ -10,7 +10,7 @@ from sideline.jobs.feature_store import ENRICHED_EXPERIMENT
 from sideline.models.model import EVEN_CHANCE, Model
 from sideline.models.registry import Choice, Registry
 from sideline.operators.context import with_blend
-from sideline.operators.feature_store import STORE_FEATURES, with_store_features
+from sideline.operators.feature_store import with_store_features
 from sideline.operators.picking import last_per_key
 from sideline.sources.scratch import materialize
 from sideline.streaming.feed import poll_stream, serve_feed
@@ -21,8 +21,11 @@ BEST_ENRICHED = Choice(ENRICHED_EXPERIMENT)
 
 
 def blended_scores(model: Model, store: DataFrame, features: DataFrame) -> DataFrame:
-    """Add the home team's in-game, pregame and blended chance. A game that the store lacks is scored all the same."""
-    scored = model.score(with_store_features(features, store)).drop(*STORE_FEATURES)
+    """Add the home team's in-game, pregame and blended chance. A game that the store lacks is scored all the same.
+
+    The stored features stay with the prediction, so that it can still be explained after the store has been refilled.
+    """
+    scored = model.score(with_store_features(features, store))
     chances = {
         "pregame_prob": F.coalesce("pregame_prob", F.lit(EVEN_CHANCE)),
         "ingame_prob": home_view(F.col("posteam_is_home"), F.col("win_prob")),
