@@ -1,6 +1,5 @@
 """Missing values. Null and NaN are both missing; an empty string is a value."""
 
-import math
 import operator
 from collections.abc import Iterable
 from functools import reduce
@@ -16,11 +15,6 @@ def nan_to_null(value: Column | str) -> Column:
     return F.nanvl(value, F.lit(None).cast("double"))
 
 
-def finite(number: Column) -> Column:
-    """The number, or null in place of NaN and of either infinity."""
-    return F.when(F.abs(number) < math.inf, number)
-
-
 def without_nan(rows: DataFrame) -> DataFrame:
     """The same rows with NaN turned into null in every floating-point column."""
     return rows.withColumns({name: nan_to_null(name) for name, kind in rows.dtypes if kind in FLOATING})

@@ -1,16 +1,15 @@
 """Turning feature columns into the numbers that a model takes."""
 
-import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sideline.functions.missing import finite
-
 CATEGORICAL_TYPES = ("string", "boolean")
 MAX_INDICATORS = 10_000
+# No real measurement is this large, and squares and sums of smaller numbers stay finite.
+INPUT_LIMIT = 1e12
 
 
 @dataclass(frozen=True)
@@ -18,7 +17,7 @@ class Encoding:
     """A model's inputs, in order.
 
     An input is the name of a numeric column, or an indicator ``column=value``, which is 1 where the column has
-    exactly that value and otherwise 0. ``fills`` holds what stands in for a number that is missing or infinite.
+    exactly that value and otherwise 0. ``fills`` holds what stands in for a number that is missing or absurd.
     """
 
     inputs: Sequence[str]
@@ -34,7 +33,7 @@ class Encoding:
 
     def filling_from(self, rows: DataFrame) -> "Encoding":
         """The same inputs, with each numeric column's mean in ``rows`` standing in for its missing values."""
-        means = [F.coalesce(F.avg(finite(self._value(name))), F.lit(0.0)).alias(name) for name in self.numeric]
+        means = [F.coalesce(F.avg(_plausible(self._value(name))), F.lit(0.0)).alias(name) for name in self.numeric]
         return replace(self, fills=rows.agg(*means).first().asDict())
 
     @property
@@ -53,19 +52,23 @@ class Encoding:
         return list(dict.fromkeys(self.sources))
 
     def values(self) -> list[Column]:
-        """One double per input."""
-        return [self._value(name) for name in self.inputs]
+        """One double per input, named by its position, as a category's text need not be a legal column name."""
+        return [self._value(name).alias(f"input_{index}") for index, name in enumerate(self.inputs)]
 
     def learnable(self, rows: DataFrame) -> DataFrame:
-        """The rows whose inputs are all finite. The others can be scored, but no model can be fitted to them."""
-        return rows.filter(sum((F.abs(self._value(name)) for name in self.numeric), F.lit(0.0)) < math.inf)
+        """The rows without an infinite or absurd input. The others can be scored, but would wreck a fit."""
+        return rows.filter(sum((F.abs(self._value(name)) for name in self.numeric), F.lit(0.0)) < INPUT_LIMIT)
 
     def _value(self, name: str) -> Column:
         column, is_indicator, category = name.partition("=")
         if is_indicator:
             return F.col(column).cast("string").eqNullSafe(category).cast("double")
         number = F.col(column).cast("double")
-        return F.coalesce(finite(number), F.lit(self.fills[name])) if name in self.fills else number
+        return F.coalesce(_plausible(number), F.lit(self.fills[name])) if name in self.fills else number
+
+
+def _plausible(number: Column) -> Column:
+    return F.when(F.abs(number) < INPUT_LIMIT, number)
 
 
 def _indicators(rows: DataFrame, columns: Sequence[str]) -> list[str]:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sideline.functions.splits import SEED
-from sideline.models.encoding import Encoding
+from sideline.models.encoding import INPUT_LIMIT, Encoding
 from sideline.models.model import Model, as_matrix
 from sideline.operators.training_set import COPIES
 from sideline.session import task_count
@@ -34,7 +34,6 @@ MAX_ROWS_PER_SHARD = 1_000_000
 # Adam's usual decay rates and guard against division by zero.
 MEAN_DECAY, SQUARE_DECAY, EPSILON = 0.9, 0.999, 1e-7
 
-INPUT_LIMIT = 1e12
 # Rows are scored in blocks of one size, whose working arrays stay in the processor's cache.
 ROWS_PER_BLOCK = 1_024
 

@@ -1,5 +1,6 @@
 """The message format of the live topic: one UTF-8 JSON object of the 14 play inputs per play."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,12 +16,19 @@ def encode_messages(plays: DataFrame, keep: Sequence[Column | str] = ()) -> Data
 
     The key is the game, so that a topic keeps each game's messages in order.
     """
-    body = F.struct(*[F.col(name).cast(kind).alias(name) for name, kind in PLAY_INPUTS.items()])
     return plays.filter(has_inputs(plays)).select(
-        F.col("game_id").cast("binary").alias("key"), F.to_json(body).cast("binary").alias("value"), "play_id", *keep
+        F.col("game_id").cast("binary").alias("key"), _message_text().cast("binary").alias("value"), "play_id", *keep
     )
 
 
+def _message_text() -> Column:
+    """JSON has no infinity. Spark would write it as a string, so it becomes a number too large for any double."""
+    text = F.to_json(F.struct(*[F.col(name).cast(kind).alias(name) for name, kind in PLAY_INPUTS.items()]))
+    doubles = [name for name, kind in PLAY_INPUTS.items() if kind == "double"]
+    as_number = F.regexp_replace(text, f'"({"|".join(doubles)})":"(?<sign>-?)Infinity"', '"$1":${sign}1e999')
+    return F.when(F.greatest(*map(F.abs, doubles)) == math.inf, as_number).otherwise(text)
+
+
 def decode_messages(messages: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
     """One typed row per message. A value that is no JSON object in UTF-8 is marked ``corrupt`` and has no inputs."""
     text = F.col("value").cast("string")

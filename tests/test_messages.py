@@ -1,9 +1,10 @@
 """The message format and the channels that carry it. The corrupt bytes and broker names are made up for the tests."""
 
 import json
+import math
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ VALUES = {
     "string": st.text(),
     "int": st.integers(-(2**31), 2**31 - 1),
     "bigint": st.integers(-(2**63), 2**63 - 1),
-    "double": st.floats(allow_nan=False, allow_infinity=False),
+    "double": st.floats(allow_nan=False),
 }
 NUMERIC_INPUTS = [name for name, kind in PLAY_INPUTS.items() if kind != "string"]
 ANY_PLAY = st.fixed_dictionaries({name: VALUES[kind] for name, kind in PLAY_INPUTS.items()})
@@ -31,6 +32,7 @@ def decoded(spark: SparkSession, *bodies: dict | bytes | None) -> DataFrame:
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(plays=st.lists(ANY_PLAY, min_size=5, max_size=20))
+@example(plays=[{name: play(ydstogo=math.inf, yardline_100=-math.inf, time="Infinity")[name] for name in PLAY_INPUTS}])
 def test_any_complete_play_survives_encoding_and_decoding(spark, plays):
     source = small_table(spark, plays, PLAY_INPUTS)
     sent = encode_messages(source).withColumns({"message_id": F.lit(0), "timestamp": F.current_timestamp()})

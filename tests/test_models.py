@@ -73,10 +73,10 @@ def test_indicators_are_sorted_and_an_unseen_category_gives_zeros(spark):
 
 
 def test_missing_numbers_are_filled_with_the_training_mean(spark):
-    records = [{"a": value} for value in (1.0, 3.0, None, math.nan, math.inf)]
+    records = [{"a": value} for value in (1.0, 3.0, None, math.nan, math.inf, -1e308)]
     rows = small_table(spark, records, {"a": "double", "b": "int"})
     encoding = Encoding.learn(rows, "ab").filling_from(rows)
-    assert [tuple(row) for row in rows.select(*encoding.values()).collect()] == [(1, 0), (3, 0), *[(2, 0)] * 3]
+    assert [tuple(row) for row in rows.select(*encoding.values()).collect()] == [(1, 0), (3, 0), *[(2, 0)] * 4]
 
 
 @pytest.mark.parametrize(("count", "depth"), [(1, 1), (7, 6), (150, 3), (5, 11)])
@@ -174,6 +174,12 @@ def test_the_network_gives_equal_rows_equal_values_wherever_they_stand(spark):
     assert all(network.predict(matrix[:, [row]])[0] == together[row] for row in range(0, 5_001, 25))
 
 
+def test_any_text_can_be_a_category_of_the_network(spark):
+    rows = corner_rows(spark, seed=1, size=50).withColumn("site", F.when(F.col("x") > 0.5, "`a.b").otherwise(""))
+    network = train_network(rows, Encoding.learn(rows, ["site"]), NetworkSettings(epochs=1))[-1]
+    assert network.score(rows).select("win_prob").distinct().count() == 2
+
+
 def test_boosted_sums_are_kept_within_zero_and_one():
     assert list(replace(stump(-0.2, 1.3), clipped=True).predict(np.array([[-1.0, 1.0]]))) == [0, 1]
 
