@@ -126,9 +126,10 @@ def _rate_across_cluster(system: RatingSystem, fixtures: DataFrame, last: DataFr
 
     own = entering("team")
     terms = system.evidence(own, entering("opponent"), F.col("games"), F.col("wins"))
+    # With the opponent joined last, the sums do not rely on a join's partitioning, and Spark may split a busy team.
     totals = (
-        fixtures.join(known("opponent"), "opponent", "left")
-        .join(known("team"), "team", "left")
+        fixtures.join(known("team"), "team", "left")
+        .join(known("opponent"), "opponent", "left")
         .groupBy(*system.period, "team", "next_span", *[value.alias(f"entering_{name}") for name, value in own.items()])
         .agg(F.sum("games").alias("games"), *[F.sum(term).alias(name) for name, term in terms.items()])
     )
