@@ -14,7 +14,7 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# The wording of a team timeout, as in "Timeout #2 by NYJ at 01:50." Official timeouts are worded otherwise.
+# The wording of a team timeout, as in "Timeout #1 by OWL at 07:12." Official timeouts are worded otherwise.
 TEAM_TIMEOUT_PATTERN = r"(?i)^(?U:\s*)Timeout(?U:\s+)#[0-9]+(?U:\s+)by(?U:\s+)([A-Z]{2,4})(?![\p{L}\p{N}_])"
 
 

@@ -1,15 +1,18 @@
 """Turning feature columns into the numbers that a model takes."""
 
+import math
+import operator
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CATEGORICAL_TYPES = ("string", "boolean")
 MAX_INDICATORS = 10_000
-# No real measurement is this large, and squares and sums of smaller numbers stay finite.
-INPUT_LIMIT = 1e12
+# Dividing by a power of two is exact, and keeps a sum of the largest doubles finite.
+SUM_SCALE = 2.0**64
 
 
 @dataclass(frozen=True)
@@ -17,7 +20,7 @@ class Encoding:
     """A model's inputs, in order.
 
     An input is the name of a numeric column, or an indicator ``column=value``, which is 1 where the column has
-    exactly that value and otherwise 0. ``fills`` holds what stands in for a number that is missing or absurd.
+    exactly that value and otherwise 0. ``fills`` holds what stands in for a number that is missing or infinite.
     """
 
     inputs: Sequence[str]
@@ -33,8 +36,8 @@ class Encoding:
 
     def filling_from(self, rows: DataFrame) -> "Encoding":
         """The same inputs, with each numeric column's mean in ``rows`` standing in for its missing values."""
-        means = [F.coalesce(F.avg(_plausible(self._value(name))), F.lit(0.0)).alias(name) for name in self.numeric]
-        return replace(self, fills=rows.agg(*means).first().asDict())
+        means = [(F.avg(_finite(self._value(name)) / SUM_SCALE) * SUM_SCALE).alias(name) for name in self.numeric]
+        return replace(self, fills=rows.agg(*means).fillna(0.0).first().asDict())
 
     @property
     def numeric(self) -> list[str]:
@@ -55,20 +58,25 @@ class Encoding:
         """One double per input, named by its position, as a category's text need not be a legal column name."""
         return [self._value(name).alias(f"input_{index}") for index, name in enumerate(self.inputs)]
 
+    def is_finite(self) -> Column:
+        """Whether all of a row's inputs are finite numbers, however large."""
+        checks = [_finite(self._value(name)).isNotNull() for name in self.numeric]
+        return reduce(operator.and_, checks, F.lit(True))
+
     def learnable(self, rows: DataFrame) -> DataFrame:
-        """The rows without an infinite or absurd input. The others can be scored, but would wreck a fit."""
-        return rows.filter(sum((F.abs(self._value(name)) for name in self.numeric), F.lit(0.0)) < INPUT_LIMIT)
+        """The rows with finite inputs. Any other can be scored, but has no place on the scale that a fit works on."""
+        return rows.filter(self.is_finite())
 
     def _value(self, name: str) -> Column:
         column, is_indicator, category = name.partition("=")
         if is_indicator:
             return F.col(column).cast("string").eqNullSafe(category).cast("double")
         number = F.col(column).cast("double")
-        return F.coalesce(_plausible(number), F.lit(self.fills[name])) if name in self.fills else number
+        return F.coalesce(_finite(number), F.lit(self.fills[name])) if name in self.fills else number
 
 
-def _plausible(number: Column) -> Column:
-    return F.when(F.abs(number) < INPUT_LIMIT, number)
+def _finite(number: Column) -> Column:
+    return F.when(F.abs(number) < math.inf, number)
 
 
 def _indicators(rows: DataFrame, columns: Sequence[str]) -> list[str]:

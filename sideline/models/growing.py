@@ -1,7 +1,6 @@
 """Growing random forests and boosted trees with MLlib. Both regress on the label, so a tie simply counts one half."""
 
 import logging
-import math
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -15,8 +14,8 @@ from sideline.models.encoding import Encoding
 from sideline.models.forest import Forest
 from sideline.models.model import EVEN_CHANCE
 from sideline.operators.training_set import COPIES
-from sideline.session import side_by_side, task_count
-from sideline.sources.scratch import cached, materialize, scratch_path
+from sideline.session import task_count
+from sideline.sources.scratch import cached, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -31,16 +30,12 @@ MAX_WALKED_DEPTH = 6
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """A game's plays share one outcome, so deep trees memorise games: depth beyond 6 gains little on unseen ones.
-
-    Each tree draws its bootstrap sample from at least ``min_rows_per_tree`` rows, or from all if there are fewer.
-    """
+    """A game's plays share one outcome, so deep trees memorise games: depth beyond 6 gains little on unseen ones."""
 
     trees: int = 100
     max_depth: int = 6
     max_bins: int = 32
-    features_per_split: str = "onethird"
-    min_rows_per_tree: int = 100_000
+    features_per_split: str = "all"
     seed: int = SEED
 
     def params(self) -> dict[str, object]:
@@ -51,7 +46,6 @@ class ForestSettings:
             "max_depth": self.max_depth,
             "max_bins": self.max_bins,
             "features_per_split": self.features_per_split,
-            "min_rows_per_tree": self.min_rows_per_tree,
             "random_state": self.seed,
         }
 
@@ -83,33 +77,11 @@ def check_forest_size(nodes: int, what: str) -> None:
 
 
 def grow_forest(train: DataFrame, encoding: Encoding, settings: ForestSettings = ForestSettings()) -> Forest:
-    """Fit a random forest to ``win``, each row counting ``copies`` times.
-
-    MLlib spends time and memory on every pairing of a row with a tree, though a tree with some dozens of leaves
-    learns nothing from billions of rows that it would not learn from a part of them. A large table is therefore dealt
-    at random into groves, each of which grows its share of the trees across the cluster. Every row is in one grove.
-    """
+    """Fit a random forest to ``win`` on all rows with finite inputs, each counting ``copies`` times."""
     train = encoding.learnable(train).select(*encoding.columns, "win", COPIES)
     size = train.count()
     if not size:
         return _uninformed()
-    # Each grove has a fixed cost too, so their number grows only with the root of the size.
-    groves = min(settings.trees, math.isqrt(2 * size // settings.min_rows_per_tree))
-    if groves <= 1:
-        return _grow_grove(train, size, encoding, settings)
-
-    # The draw is taken in scan order and stored. A hash of the values would put all copies of a row in one grove.
-    dealt = train.withColumn("grove", F.floor(F.rand(settings.seed) * groves))
-    dealt = materialize(dealt, "groves", partition_by=["grove"])
-
-    def grow(number: int) -> Forest:
-        share = replace(settings, trees=len(range(number, settings.trees, groves)), seed=settings.seed + number)
-        return _grow_grove(dealt.filter(F.col("grove") == number), size // groves, encoding, share)
-
-    return Forest.interleave(side_by_side(train.sparkSession, grow, range(groves)))
-
-
-def _grow_grove(train: DataFrame, size: int, encoding: Encoding, settings: ForestSettings) -> Forest:
     estimator = RandomForestRegressor(
         weightCol=COPIES,
         numTrees=settings.trees,

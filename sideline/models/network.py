@@ -17,19 +17,19 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sideline.functions.splits import SEED
-from sideline.models.encoding import INPUT_LIMIT, Encoding
+from sideline.models.encoding import Encoding
 from sideline.models.model import Model, as_matrix
 from sideline.operators.training_set import COPIES
-from sideline.session import task_count
 from sideline.sources.scratch import cached
 
 # A shard must be large enough for several steps per epoch, and small enough to be shuffled in memory.
 MIN_BATCHES_PER_SHARD = 12
 MAX_ROWS_PER_SHARD = 1_000_000
+STATES_PER_AVERAGE = 256
 
 # Adam's usual decay rates and guard against division by zero.
 MEAN_DECAY, SQUARE_DECAY, EPSILON = 0.9, 0.999, 1e-7
@@ -42,12 +42,13 @@ Layer = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """``batch_size`` is per worker."""
+    """``batch_size`` is per shard. Rows are dealt into ``shards`` parts, unless those would be too small or large."""
 
     hidden: Sequence[int] = (32, 16)
     epochs: int = 30
     batch_size: int = 512
     learning_rate: float = 1e-3
+    shards: int = 8
     seed: int = SEED
 
     def params(self) -> dict[str, object]:
@@ -58,6 +59,7 @@ class NetworkSettings:
             "epochs": self.epochs,
             "batch_size": self.batch_size,
             "learning_rate": self.learning_rate,
+            "shards": self.shards,
             "random_state": self.seed,
         }
 
@@ -69,14 +71,15 @@ class Network(Model):
     layers: Sequence[Layer]
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
-        """Absurd inputs are brought into a range in which the sums stay finite, so every row gets a probability."""
+        """Infinity counts as the largest double. A row whose sums overflow both ways gets an even chance."""
         rows = inputs.shape[1]
-        padded = np.pad(np.nan_to_num(inputs).clip(-INPUT_LIMIT, INPUT_LIMIT), [(0, 0), (0, -rows % ROWS_PER_BLOCK)])
+        padded = np.pad(np.nan_to_num(inputs), [(0, 0), (0, -rows % ROWS_PER_BLOCK)])
         logits = np.empty(padded.shape[1])
-        for start in range(0, rows, ROWS_PER_BLOCK):
-            block = slice(start, start + ROWS_PER_BLOCK)
-            logits[block] = self._logits(padded[:, block])
-        return _sigmoid(logits[:rows])
+        with np.errstate(over="ignore", invalid="ignore"):
+            for start in range(0, rows, ROWS_PER_BLOCK):
+                block = slice(start, start + ROWS_PER_BLOCK)
+                logits[block] = self._logits(padded[:, block])
+        return _sigmoid(np.nan_to_num(logits[:rows]))
 
     def _logits(self, signal: np.ndarray) -> np.ndarray:
         """Unlike a matrix product, ``einsum`` adds up every row of a block alike, so equal rows get equal values."""
@@ -91,15 +94,11 @@ def train_network(train: DataFrame, encoding: Encoding, settings: NetworkSetting
     Inputs are standardised for training, and the scaling is then folded into the first layer.
     """
     train, values = encoding.learnable(train), encoding.values()
-    size, means, spreads = train.agg(
-        F.count("*"),
-        F.array(*[F.coalesce(F.avg(value), F.lit(0.0)) for value in values]),
-        F.array(*[F.coalesce(F.nullifzero(F.stddev_pop(value)), F.lit(1.0)) for value in values]),
-    ).first()
-    means, spreads = np.array(means), np.array(spreads)
+    size, means, spreads = _moments(train, values)
     widths = [len(values), *settings.hidden, 1]
 
-    shards = task_count(train.sparkSession, size, MIN_BATCHES_PER_SHARD * settings.batch_size, MAX_ROWS_PER_SHARD)
+    worthwhile = min(settings.shards, math.ceil(size / (MIN_BATCHES_PER_SHARD * settings.batch_size)))
+    shards = max(1, worthwhile, math.ceil(size / MAX_ROWS_PER_SHARD))
     examples = train.select(*values, "win", F.col(COPIES).cast("double")).repartition(shards)
     steps_per_epoch = math.ceil(size / shards / settings.batch_size)
     state = _initial_state(widths, settings.seed)
@@ -109,14 +108,35 @@ def train_network(train: DataFrame, encoding: Encoding, settings: NetworkSetting
             if size:
                 one_pass = partial(_train_shard, settings, widths, state, epoch * steps_per_epoch)
                 outcomes = blocks.mapInArrow(one_pass, "state array<double>, size double")
-                average = outcomes.agg(Summarizer.mean(array_to_vector("state"), F.col("size"))).first()[0]
-                state = average.toArray().reshape(state.shape)
+                state = _average_states(outcomes, shards).reshape(state.shape)
             (weights, biases), *deeper = _layers(state[0], widths)
             unscaled = weights / spreads[:, None]
             history.append(Network(encoding, [(unscaled, biases - means @ unscaled), *deeper]))
     return history
 
 
+def _moments(train: DataFrame, values: Sequence[Column]) -> tuple[int, np.ndarray, np.ndarray]:
+    """The row count, and each input's mean and spread. Dividing by its peak keeps its squares finite."""
+    size, peaks = train.agg(F.count("*"), F.array(*[F.greatest(F.max(F.abs(v)), F.lit(1.0)) for v in values])).first()
+    shares = [value / peak for value, peak in zip(values, peaks)]
+    means, spreads = train.agg(
+        F.array(*[F.coalesce(F.avg(share), F.lit(0.0)) for share in shares]),
+        F.array(*[F.coalesce(F.nullifzero(F.stddev_pop(share)), F.lit(1.0)) for share in shares]),
+    ).first()
+    return size, np.multiply(means, peaks), np.multiply(spreads, peaks)
+
+
+def _average_states(outcomes: DataFrame, shards: int) -> np.ndarray:
+    """Average the shards' states by their size, level by level, so that no task takes in more than a fixed number."""
+    states = outcomes.select(array_to_vector("state").alias("state"), "size", F.spark_partition_id().alias("branch"))
+    mean = Summarizer.mean(F.col("state"), F.col("size")).alias("state")
+    while shards > STATES_PER_AVERAGE:
+        shards = math.ceil(shards / STATES_PER_AVERAGE)
+        branches = states.groupBy(F.floor(F.col("branch") / STATES_PER_AVERAGE).alias("branch"))
+        states = branches.agg(mean, F.sum("size").alias("size"))
+    return states.agg(mean).first()[0].toArray()
+
+
 def _sigmoid(logit: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logit))
 

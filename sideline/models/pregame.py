@@ -1,5 +1,7 @@
 """The home team's chance before kickoff, from a model of its own or from an in-game model's opening state."""
 
+import logging
+
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -16,6 +18,8 @@ from sideline.operators.context import game_context, possession_spread
 from sideline.operators.training_set import COPIES
 from sideline.schemas import FEATURES
 
+log = logging.getLogger(__name__)
+
 PREGAME_INPUTS = [
     "rating_lead",
     "spread_line",
@@ -29,7 +33,7 @@ PREGAME_INPUTS = [
 ]
 # Most conditions say little about who wins, and a lasso penalty drops those that say nothing.
 LASSO_STRENGTH = 0.5
-MAX_ITERATIONS = 25
+MAX_ITERATIONS = 100
 
 LINE_AWARE_FEATURES = [*FEATURES, "posteam_spread"]
 
@@ -74,6 +78,8 @@ def fit_pregame(train: DataFrame) -> Model:
     fitted = LogisticRegression(
         weightCol="weight", elasticNetParam=1.0, regParam=LASSO_STRENGTH / size**0.5, maxIter=MAX_ITERATIONS, tol=1e-4
     ).fit(examples.filter(F.col("weight") > 0))
+    if fitted.summary.totalIterations >= MAX_ITERATIONS:
+        log.warning("the pregame model had not converged after %d iterations", MAX_ITERATIONS)
     return Network(encoding, [(fitted.coefficients.toArray()[:, None], np.array([fitted.intercept]))])
 
 

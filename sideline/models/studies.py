@@ -28,7 +28,6 @@ FOLDS = 3
 TREE_COUNTS = (20, 100)
 DEPTHS = (3, 6, 10)
 SEASONS_PER_BLOCK = 3
-PROBABILITY_STEPS = 4_096
 
 LADDER = [
     ["score_diff"],
@@ -48,20 +47,18 @@ def cross_validate_forests(
     folds: int = FOLDS,
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """Out-of-fold error of every combination of forest size and depth.
-
-    Only the largest forest is grown for each fold. Its trees are independent and grown greedily from the top, so its
-    first trees, cut at a lesser depth, are a forest of the smaller setting.
-    """
+    """Out-of-fold error of every combination of forest size and depth, each fitted on its own for every fold."""
     fold = fold_of("game_id", folds=folds, seed=settings.seed)
-    largest = replace(settings, trees=max(tree_counts), max_depth=max(depths))
     grid = {f"{trees}x{depth}": (trees, depth) for trees, depth in product(tree_counts, depths)}
 
     def predict_fold(number: int) -> DataFrame:
         train = rows.filter(fold != number)
-        forest = grow_forest(train, Encoding.learn(train, FEATURES), largest)
-        variants = {name: forest.first_trees(trees).cut_at(depth) for name, (trees, depth) in grid.items()}
-        return predictions_by("setting", variants, rows.filter(fold == number))
+        encoding = Encoding.learn(train, FEATURES)
+        forests = {
+            name: grow_forest(train, encoding, replace(settings, trees=trees, max_depth=depth))
+            for name, (trees, depth) in grid.items()
+        }
+        return predictions_by("setting", forests, rows.filter(fold == number))
 
     predictions = reduce(DataFrame.unionByName, side_by_side(rows.sparkSession, predict_fold, range(folds)))
     errors = predictions.groupBy("setting").agg(*measures("row_count", "mse", "r2", weight=COPIES))
@@ -143,17 +140,13 @@ def walk_forward(
 
 
 def epoch_history(networks: Sequence[Network], rows: DataFrame) -> DataFrame:
-    """Loss, accuracy and AUC of the network after each epoch, on the training and validation rows, in one pass.
-
-    Loss and accuracy are exact. For the AUC, predictions are put on a fine grid, which bounds the rows per epoch.
-    """
+    """Exact loss, accuracy and AUC of the network after each epoch, on the training and validation rows."""
     by = ["epoch", "subset"]
     seen = rows.filter(F.col("subset") != "test")
     predictions = predictions_by("epoch", dict(enumerate(networks, start=1)), seen, keep=["subset"])
-    grid = predictions.groupBy(*by, F.floor(F.col("prediction") * PROBABILITY_STEPS).alias("level")).agg(
-        *measures("row_count", "log_loss", "accuracy", weight=COPIES), *outcome_counts(COPIES)
-    )
-    figures = auc_of_counts(grid, Ordering(tuple(by), ("level",)), *pooled("log_loss", "accuracy"))
+    totals = *measures("row_count", "log_loss", "accuracy", weight=COPIES), *outcome_counts(COPIES)
+    scores = materialize(predictions.groupBy(*by, "prediction").agg(*totals), "epoch-scores")
+    figures = auc_of_counts(scores, Ordering.balanced_on(scores, by, ["prediction"]), *pooled("log_loss", "accuracy"))
     expected = small_table(
         rows.sparkSession,
         [dict(zip(by, pair)) for pair in product(range(1, len(networks) + 1), ("train", "validation"))],

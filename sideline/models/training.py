@@ -49,12 +49,15 @@ def register(
 ) -> tuple[Run, Model]:
     """Save a model and its held-out rows, measure what was saved, and only then record the run.
 
-    Returns the recorded run and the model as loaded back, which is what the scoring jobs will get.
+    Returns the recorded run and the model as loaded back, which is what the scoring jobs will get. The run's
+    ``non_finite_rows`` tells how many training rows were left out of the fit.
     """
     registry.save_model(run.run_id, model, train.select(*columns))
     registry.save_held_out(run.run_id, test)
     stored = registry.load_model(run.run_id)
-    run = replace(run, metrics={**run.metrics, **measure(stored, registry.held_out(run.run_id)).first().asDict()})
+    left_out = train.filter(~model.encoding.is_finite()).agg(F.sum(COPIES)).first()[0] or 0
+    measured = measure(stored, registry.held_out(run.run_id)).first().asDict()
+    run = replace(run, params={**run.params, "non_finite_rows": left_out}, metrics={**run.metrics, **measured})
     registry.record([run])
     log.info("recorded run %s of %s: %s", run.run_id, run.experiment, run.metrics)
     return run, stored

@@ -1,9 +1,10 @@
 """Isotonic calibration: a non-decreasing correction per run that makes stated chances come true as often as stated.
 
-Pooling adjacent violators gives the same fit in whatever order neighbours are pooled. So every slice of a run's
+Pooling adjacent violators gives the same fit in whatever order neighbours are pooled. So every bounded slice of a run's
 predictions is pooled in a task of its own, and the few steps that remain are pooled level by level.
 """
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from sideline.operators.ordering import SLICE, Ordering
 from sideline.sources.scratch import materialize
 
 POINT = ["run_id", "prediction"]
+MAX_SLICE_POINTS = 1_000_000
 SLICES_PER_MERGE = 16
 BELOW_ANY_PROBABILITY = -1.0
 
@@ -23,7 +25,7 @@ def outcomes_by_prediction(rows: DataFrame) -> DataFrame:
 
 def fit_corrections(points: DataFrame) -> DataFrame:
     """Each run's correction as a staircase: from ``prediction`` up to the next step, the chance is ``calibrated``."""
-    order = Ordering.balanced_on(points, ["run_id"], ["prediction"])
+    order = Ordering.balanced_on(points, ["run_id"], ["prediction"], MAX_SLICE_POINTS)
     steps = order.with_slice(points.select(*POINT, "row_count", "wins"))
     layout, highest_slice = steps.schema, len(order.cuts)
     steps = steps.groupBy("run_id", SLICE).applyInPandas(_pool_violators, layout)
@@ -35,15 +37,12 @@ def fit_corrections(points: DataFrame) -> DataFrame:
 
 
 def _pool_violators(points: pd.DataFrame) -> pd.DataFrame:
+    """Pool every stretch along which the win rate does not rise, all at once, until there is none."""
     points = points.sort_values("prediction", ignore_index=True)
-    steps: list[tuple[int, int, float]] = []
-    for start, (size, wins) in enumerate(zip(points["row_count"], points["wins"])):
-        while steps and steps[-1][2] / steps[-1][1] >= wins / size:
-            start, lower_size, lower_wins = steps.pop()
-            size, wins = size + lower_size, wins + lower_wins
-        steps.append((start, size, wins))
-    starts, sizes, totals = map(list, zip(*steps))
-    return points.iloc[starts].assign(row_count=sizes, wins=totals)
+    starts, sizes, wins = points.index.to_numpy(), points["row_count"].to_numpy(), points["wins"].to_numpy()
+    while len(rises := np.flatnonzero(np.diff(wins / sizes, prepend=BELOW_ANY_PROBABILITY) > 0)) < len(starts):
+        starts, sizes, wins = starts[rises], np.add.reduceat(sizes, rises), np.add.reduceat(wins, rises)
+    return points.iloc[starts].assign(row_count=sizes, wins=wins)
 
 
 def apply_corrections(rows: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -39,15 +39,20 @@ class Ordering:
     cuts: tuple[Row, ...] = ()
 
     @classmethod
-    def balanced_on(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordering":
+    def balanced_on(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], max_slice_rows: int | None = None
+    ) -> "Ordering":
         """Choose cut points by looking at the key and order columns of ``rows``.
 
         ``rows`` may be a cheap stand-in for the table that will be windowed, such as the scan that it derives from.
-        There are at most a few cut points per shuffle partition, however large the table is.
+        There are at most a few cut points per shuffle partition, however large the table is, unless a caller that holds
+        a slice in memory asks for slices of about ``max_slice_rows`` at most.
         """
         spark = rows.sparkSession
         largest, total = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
         tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        if total and max_slice_rows:
+            tasks = max(tasks, total // max_slice_rows + 1)
         smallest_slice = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
         if not total or largest <= max(smallest_slice, total // tasks):
             return cls(tuple(keys), tuple(order))

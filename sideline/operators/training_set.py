@@ -16,7 +16,7 @@ from sideline.operators.labels import build_labels
 from sideline.schemas import PLAY_KEY
 
 COPIES = "copies"
-COPIES_PER_ARRAY = 10_000
+COPIES_PER_CHUNK = 100
 
 
 def join_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
@@ -34,14 +34,17 @@ def training_rows(plays: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def expand_copies(rows: DataFrame) -> DataFrame:
-    """Repeat each row as often as ``copies`` says. Two steps keep every array short, whatever the count."""
-    start = F.explode(F.sequence(F.lit(0), F.col(COPIES) - 1, F.lit(COPIES_PER_ARRAY)))
-    length = F.least(F.col(COPIES) - F.col("_start"), F.lit(COPIES_PER_ARRAY))
-    return (
-        rows.withColumn("_start", start)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), length)))
-        .drop("_start", "_copy", COPIES)
-    )
+    """Repeat each row as often as ``copies`` says.
+
+    Adaptive execution sees only the compact rows, so those with many copies are cut into chunks and dealt out to all
+    tasks first. The others are repeated where they are.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_many = F.col(COPIES) > COPIES_PER_CHUNK
+    remaining = F.explode(F.sequence(COPIES, F.lit(1), F.lit(-COPIES_PER_CHUNK)))
+    chunks = rows.filter(is_many).repartition(tasks).withColumn(COPIES, remaining).repartition(tasks)
+    repeats = F.explode(F.sequence(F.lit(1), F.least(COPIES, F.lit(COPIES_PER_CHUNK))))
+    return rows.filter(~is_many).unionByName(chunks).withColumn(COPIES, repeats).drop(COPIES)
 
 
 def win_rate_by_situation(training: DataFrame) -> DataFrame:

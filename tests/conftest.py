@@ -16,6 +16,8 @@ from tests.samples import damaged_copy
 
 def sample_folder(name: str) -> str:
     """A folder of sample tables under ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

@@ -14,23 +14,22 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sideline.models import growing
 from sideline.models.encoding import Encoding
 from sideline.models.forest import Forest
 from sideline.models.growing import BoostingSettings, ForestSettings, from_mllib, grow_boosted_trees, grow_forest
 from sideline.models.importance import permutation_importance
-from sideline.models.network import NetworkSettings, loss_gradient, train_network
+from sideline.models.network import Network, NetworkSettings, loss_gradient, train_network
+from sideline.models.studies import epoch_history
 from sideline.models.training import measure
 from sideline.schemas import MissingColumnsError
 from sideline.sources.tables import small_table
 from tests.builders import Record, forest_of, rows_of, stump
 
 INPUTS = Encoding(["x", "y", "noise"])
-SMALL_FOREST = ForestSettings(trees=10, features_per_split="all")
+SMALL_FOREST = ForestSettings(trees=10)
 QUICK_NETWORK = NetworkSettings(epochs=6, batch_size=32, learning_rate=0.02)
 FITS = {
     "forest": lambda rows: grow_forest(rows, INPUTS, SMALL_FOREST),
-    "groves": lambda rows: grow_forest(rows, INPUTS, replace(SMALL_FOREST, min_rows_per_tree=rows.count() // 4)),
     "boosted": lambda rows: grow_boosted_trees(rows, rows, INPUTS, BoostingSettings(trees=4)),
     "network": lambda rows: train_network(rows, INPUTS, QUICK_NETWORK)[-1],
 }
@@ -73,12 +72,17 @@ def test_indicators_are_sorted_and_an_unseen_category_gives_zeros(spark):
 
 
 def test_missing_numbers_are_filled_with_the_training_mean(spark):
-    records = [{"a": value} for value in (1.0, 3.0, None, math.nan, math.inf, -1e308)]
+    records = [{"a": value} for value in (1.0, 3.0, None, math.nan, math.inf, -math.inf)]
     rows = small_table(spark, records, {"a": "double", "b": "int"})
     encoding = Encoding.learn(rows, "ab").filling_from(rows)
     assert [tuple(row) for row in rows.select(*encoding.values()).collect()] == [(1, 0), (3, 0), *[(2, 0)] * 4]
 
 
+def test_the_largest_finite_numbers_are_kept_and_have_a_finite_mean(spark):
+    rows = small_table(spark, [{"a": value} for value in (-1e308, -1e308, None)], {"a": "double"})
+    assert rows_of(rows.select(*Encoding(["a"]).filling_from(rows).values()), "*") == [(-1e308,)] * 3
+
+
 @pytest.mark.parametrize(("count", "depth"), [(1, 1), (7, 6), (150, 3), (5, 11)])
 def test_a_forest_predicts_the_mean_of_the_leaves_reached(count, depth):
     draw = random.Random(depth)
@@ -111,21 +115,19 @@ def test_a_model_works_in_a_process_that_lacks_the_package(tmp_path):
     assert printed.strip() == b"[0.75]"
 
 
-def test_trees_taken_from_mllib_predict_alike_also_when_cut(spark):
+def test_trees_taken_from_mllib_predict_alike(spark):
     rows = VectorAssembler(inputCols=INPUTS.inputs, outputCol="features").transform(corner_rows(spark, seed=1))
     rows = rows.withColumn("label", F.col("win") * F.col("noise"))
-    estimator = RandomForestRegressor(numTrees=3, featureSubsetStrategy="all", seed=1)
-    deep, shallow = (estimator.setMaxDepth(depth).fit(rows) for depth in (8, 2))
-    forest = from_mllib(spark, deep, INPUTS)
-    for ours, theirs in [(forest, deep), (forest.cut_at(2), shallow)]:
-        gap = F.abs(F.col("win_prob") - F.col("prediction"))
-        assert ours.score(theirs.transform(rows)).agg(F.max(gap)).first()[0] < 1e-12
+    theirs = RandomForestRegressor(numTrees=3, maxDepth=8, featureSubsetStrategy="all", seed=1).fit(rows)
+    gap = F.abs(F.col("win_prob") - F.col("prediction"))
+    assert from_mllib(spark, theirs, INPUTS).score(theirs.transform(rows)).agg(F.max(gap)).first()[0] < 1e-12
 
 
 @pytest.mark.parametrize("fit", FITS.values(), ids=FITS)
-def test_a_model_learns_a_corner_despite_infinite_inputs(spark, fit):
-    spoiled = {"noise": F.when(F.col("id") == 0, math.inf).when(F.col("id") == 1, math.nan).otherwise(F.col("noise"))}
-    train = corner_rows(spark, seed=1).withColumns(spoiled)
+def test_a_model_learns_a_corner_despite_infinite_and_huge_inputs(spark, fit):
+    spoiled = F.coalesce(F.get(F.lit([math.inf, math.nan, 2e12, -1e300]), F.col("id").cast("int")), "noise")
+    train = corner_rows(spark, seed=1).withColumn("noise", spoiled)
+    assert INPUTS.learnable(train).count() == train.count() - 2
     model = fit(train)
     assert measure(model, corner_rows(spark, seed=20), ["accuracy"]).first().accuracy > 0.95
     assert model.score(train).filter(F.col("win_prob").between(0, 1)).count() == train.count()
@@ -139,18 +141,25 @@ def test_copies_and_ties_weigh_in_a_fit(spark, fit):
     assert fit(rows).score(rows).first().win_prob == pytest.approx(0.9, abs=0.03)
 
 
-def test_groves_use_every_row_once_and_grow_all_trees(spark, monkeypatch):
-    seen = []
+def test_every_tree_of_a_large_table_sees_all_of_it(spark):
+    is_rare = F.col("id") % 20_000 == 0
+    columns = {"site": F.when(is_rare, "rare").otherwise("usual"), "win": is_rare.cast("double"), "copies": F.lit(1)}
+    rows = spark.range(300_000).withColumns(columns)
+    forest = grow_forest(rows, Encoding(["site=rare"]), ForestSettings(trees=4, max_depth=1, max_bins=600))
+    assert len(forest.roots) == 4 and list(forest.predict(np.array([[0.0, 1.0]]))) == [0, 1]
+
+
+def test_averaging_shards_in_a_tree_gives_the_same_network(spark, monkeypatch):
+    rows, settings = corner_rows(spark, seed=1), NetworkSettings(epochs=1, batch_size=8, shards=9)
+    flat = train_network(rows, INPUTS, settings)[-1]
+    monkeypatch.setattr("sideline.models.network.STATES_PER_AVERAGE", 2)
+    np.testing.assert_allclose(train_network(rows, INPUTS, settings)[-1].layers[0][0], flat.layers[0][0], atol=1e-12)
 
-    def grow_stumps(train: DataFrame, _size: int, _encoding: Encoding, settings: ForestSettings) -> Forest:
-        seen.extend(rows_of(train, "x"))
-        return Forest.interleave([stump(settings.seed, settings.seed, "x")] * settings.trees)
 
-    monkeypatch.setattr(growing, "_grow_grove", grow_stumps)
-    rows = corner_rows(spark, seed=1)
-    forest = grow_forest(rows, INPUTS, ForestSettings(trees=7, min_rows_per_tree=400, seed=0))
-    assert sorted(seen) == rows_of(rows, "x")
-    assert [tree[1]["leaf_value"] for tree in forest.to_trees().to_pylist()] == [0, 1, 2, 0, 1, 2, 0]
+def test_the_epoch_auc_tells_crowded_predictions_apart(spark):
+    rows = corner_rows(spark, seed=1).withColumns({"win": F.expr("double(x > 0.5)"), "subset": F.lit("train")})
+    crowded = Network(Encoding(["x"]), [(np.array([[1e-6]]), np.array([0.1]))])
+    assert epoch_history([crowded], rows).filter("subset = 'train'").first().auc == 1
 
 
 def test_the_networks_gradient_equals_finite_differences():
