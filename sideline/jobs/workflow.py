@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from sideline.jobs.history import store_features, store_labels
 from sideline.jobs.training import train_forests
 from sideline.models.growing import ForestSettings
-from sideline.models.registry import Registry, Run
+from sideline.models.registry import Choice, Registry, Run
 from sideline.models.training import measure
+from sideline.sources.files import is_complete, write_complete
+from sideline.sources.tables import small_table
 from sideline.streaming.runner import Pace
 from sideline.streaming.topic import serve_messages
 
@@ -35,19 +37,25 @@ def retrain_and_serve(
 ) -> Served:
     """Build features and labels, register a forest per depth, and score the live topic with the best run.
 
-    Everything is kept under ``workspace``. Called again, this retrains and resumes the stream where it stopped.
+    Everything is kept under ``workspace``. Called again, this resumes the stream with the run that it chose before, so
+    one output never mixes two models. Give a new workspace to retrain.
     """
-    features, labels, registry = (f"{workspace}/{name}" for name in ("features", "labels", "registry"))
+    book, chosen = Registry(spark, f"{workspace}/registry"), f"{workspace}/chosen"
+    if not is_complete(spark, chosen):
+        run_id = _train_and_choose(book, plays, workspace, depths).run_id
+        write_complete(small_table(spark, [{"run_id": run_id}], {"run_id": "string"}), chosen)
+    run, model = book.load_best(Choice(run_id=spark.read.parquet(chosen).first().run_id))
+    _confirm(run, measure(model, book.held_out(run.run_id), ["r2"]).first().r2)
+    return Served(run, serve_messages(spark, source, model.score, f"{workspace}/predictions", None, pace))
+
+
+def _train_and_choose(book: Registry, plays: str, workspace: str, depths: Sequence[int]) -> Run:
+    spark, features, labels = book.spark, f"{workspace}/features", f"{workspace}/labels"
     store_features(spark, plays, features)
     store_labels(spark, plays, labels)
-    trained = train_forests(spark, features, labels, registry, [ForestSettings(max_depth=depth) for depth in depths])
-
-    book, newest = Registry(spark, registry), trained[-1].run
+    trained = train_forests(spark, features, labels, book.folder, [ForestSettings(max_depth=depth) for depth in depths])
     # Held-out rows that all have one outcome give no R-squared to choose by.
-    run = newest if newest.metrics["r2"] is None else book.best_run()
-    model = book.load_model(run.run_id)
-    _confirm(run, measure(model, book.held_out(run.run_id), ["r2"]).first().r2)
-    return Served(run, serve_messages(spark, source, model.score, f"{workspace}/predictions", None, pace))
+    return trained[-1].run if trained[-1].run.metrics["r2"] is None else book.best_run()
 
 
 def _confirm(run: Run, measured: float | None) -> None:

@@ -70,6 +70,13 @@ def live_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.score_feed(spark, _polls(data_dir), data_dir, scratch_path(spark, "feed-scores"), pace=CATCH_UP)
 
 
+def live_feed_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each game of the feed stands: polls made, plays scored, and the latest play's clock and chance."""
+    output = scratch_path(spark, "feed-scores")
+    feed.score_feed(spark, _polls(data_dir), data_dir, output, pace=CATCH_UP)
+    return feed.status_table(spark, output).read()
+
+
 def feed_current_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plays of each game as the feed last showed them."""
     return feed.mirror_feed(spark, _polls(data_dir), scratch_path(spark, "mirror"), pace=CATCH_UP)

@@ -123,6 +123,18 @@ SELECT game_id, play_id, {FEATURE_LIST}, win_prob,
 FROM ({scored(FIRST_FEATURES)})
 """
 
+FEED_STATUS = f"""
+SELECT * REPLACE (coalesce(tracked_plays, 0) AS tracked_plays)
+FROM (SELECT game_id, count(*) AS poll_count FROM feed_snapshots GROUP BY game_id)
+LEFT JOIN (
+    SELECT game_id, count(*) OVER (PARTITION BY game_id) AS tracked_plays, poll_id AS latest_poll_id,
+           play_id AS latest_play_id, qtr AS latest_qtr, time_seconds AS latest_time_seconds,
+           win_prob AS latest_win_prob
+    FROM ({scored(FIRST_FEATURES)})
+    QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY fetched_at DESC, poll_id DESC, position DESC) = 1
+) USING (game_id)
+"""
+
 BRIDGED_MESSAGES = f"""
 SELECT game_id AS message_key, poll_id, {MESSAGE_TEXT} AS value, {INPUT_LIST}
 FROM ({LISTED_PLAYS})

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sideline.schemas import MESSAGES, PLAY_KEY
-from sideline.sources.files import is_complete, write_complete
+from sideline.sources.files import exists, write_at_once, write_complete
 from sideline.sources.tables import read_tree, stream_table
 
 KAFKA_SCHEME = "kafka://"
@@ -19,8 +19,8 @@ class MessageFolder:
 
     path: str
 
-    def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
-        """All messages from the first one on, and those that arrive later."""
+    def stream(self, spark: SparkSession, files_per_batch: int, messages_per_batch: int) -> DataFrame:
+        """All messages from the first one on, and those that arrive later. Batches are limited by files."""
         return stream_table(spark, self.path, MESSAGES, files_per_batch)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -36,10 +36,10 @@ class MessageFolder:
         write_complete(_stamped(messages.withColumn("message_id", F.monotonically_increasing_id())), self.path)
 
     def publish_batch(self, messages: DataFrame, batch_id: int) -> None:
-        """Add one batch of distinct messages. A finished batch is left alone, since readers may have seen it."""
-        folder = f"{self.path}/batch-{batch_id:010d}"
-        if not is_complete(messages.sparkSession, folder):
-            write_complete(_stamped(messages.withColumn("message_id", F.xxhash64("value"))), folder)
+        """Add one batch of distinct messages all at once. A batch that is there stays, as readers may have seen it."""
+        name = f"batch-{batch_id:010d}"
+        if not exists(messages.sparkSession, f"{self.path}/{name}"):
+            write_at_once(_stamped(messages.withColumn("message_id", F.xxhash64("value"))), self.path, name)
 
 
 def _stamped(messages: DataFrame) -> DataFrame:
@@ -53,9 +53,10 @@ class KafkaTopic:
     servers: str
     topic: str
 
-    def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
-        """All messages from the earliest retained one on. A topic has no files, so their number sets no limit."""
-        return as_messages(spark.readStream.format("kafka").options(**self.read_options()).load())
+    def stream(self, spark: SparkSession, files_per_batch: int, messages_per_batch: int) -> DataFrame:
+        """All messages from the earliest retained one on. Batches are limited by messages."""
+        reader = spark.readStream.format("kafka").option("maxOffsetsPerTrigger", messages_per_batch)
+        return as_messages(reader.options(**self.read_options()).load())
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages retained so far."""

@@ -1,6 +1,8 @@
 """The little that the library needs from the cluster's file system, whichever scheme a path has."""
 
 import re
+import uuid
+from collections.abc import Callable, Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +36,16 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def file_versions(spark: SparkSession, path: str) -> set[tuple[str, int, int]]:
+    """The name, time and length of every file at or below the path, to tell whether a table has changed."""
+    file_system, location = _locate(spark, path)
+    listing, versions = file_system.listFiles(location, True), set()
+    while listing.hasNext():
+        status = listing.next()
+        versions.add((status.getPath().toString(), status.getModificationTime(), status.getLen()))
+    return versions
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     """Create a new folder that is removed when the application ends. An existing folder is never adopted."""
     path = f"{parent.rstrip('/')}/{name}"
@@ -59,6 +71,22 @@ def write_complete(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
 
 
+def write_at_once(rows: DataFrame, parent: str, name: str) -> None:
+    """Add a new folder that a reader sees whole or not at all: it is written under a hidden name and then renamed."""
+    spark, hidden = rows.sparkSession, f"{parent}/_unpublished-{uuid.uuid4().hex}"
+    rows.write.parquet(hidden)
+    file_system, target = _locate(spark, f"{parent}/{name}")
+    if file_system.exists(target) or not file_system.rename(_locate(spark, hidden)[1], target):
+        raise OSError(f"could not publish {hidden} as {name}")
+
+
+def write_removable(rows: DataFrame, path: str, partition_by: Sequence[str]) -> Callable[[], object]:
+    """Write a table where nothing is yet, and return the means to remove that same table again."""
+    rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    file_system, location = _locate(rows.sparkSession, path)
+    return lambda: file_system.delete(location, True)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether :func:`write_complete` has finished with the folder."""
     return exists(spark, f"{path}/_SUCCESS")

@@ -35,19 +35,28 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self.before(self._next_batch())
+        return self.before(self.next_batch())
 
     def before(self, batch_id: int) -> DataFrame:
         """The rows as they stood before the given batch."""
         return self._newest(batch_id, lambda changes: changes)
 
+    def next_batch(self) -> int:
+        """The number of committed batches."""
+        complete = (number for number in reversed(self._written()) if is_complete(self.spark, self._folder(number)))
+        return next(complete, -1) + 1
+
+    def changed_since(self, batch_id: int) -> DataFrame:
+        """The current rows that the given batch or a later one wrote."""
+        return self._newest(self.next_batch(), lambda changes: changes.filter(F.col("_batch") >= batch_id))
+
     def written_by(self, batch_id: int) -> DataFrame:
         """The rows that a committed batch inserted or replaced."""
         return self._scan([batch_id]).filter((F.col("_batch") == batch_id) & ~F.col("_deleted")).select(*self.schema)
 
     def matching(self, wanted: DataFrame, on: Sequence[str], batch_id: int) -> DataFrame:
         """The rows before the batch that match a row of ``wanted`` in the leading key columns ``on``."""
-        return self._newest(batch_id, lambda changes: _narrowed(changes, wanted, on) if batch_id else changes)
+        return self._newest(batch_id, lambda changes: narrowed(changes, wanted, on) if batch_id else changes)
 
     def commit(self, batch_id: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Insert or replace the rows of ``upserts`` and remove the keys of ``deletes``. No key may occur twice."""
@@ -78,7 +87,7 @@ class KeyedTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither a new reader nor a replay of the last batch needs, for a retention job to remove."""
-        end = self._next_batch()
+        end = self.next_batch()
         needed = {*_covering_folders(0, end), *_covering_folders(0, end - 1)}
         return [self._folder(batch_id) for batch_id in self._written() if batch_id < end and batch_id not in needed]
 
@@ -95,10 +104,6 @@ class KeyedTable:
         names = child_names(self.spark, self.path)
         return sorted(int(name.removeprefix(FOLDER_PREFIX)) for name in names if name.startswith(FOLDER_PREFIX))
 
-    def _next_batch(self) -> int:
-        complete = (number for number in reversed(self._written()) if is_complete(self.spark, self._folder(number)))
-        return next(complete, -1) + 1
-
     def _scan(self, folders: Sequence[int]) -> DataFrame:
         layout = {**self.schema, **BOOKKEEPING}
         if not folders:
@@ -106,7 +111,7 @@ class KeyedTable:
         return self.spark.read.schema(ddl(layout)).parquet(*map(self._folder, folders))
 
 
-def _narrowed(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+def narrowed(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows that match one of ``wanted``. The first column's values, or their range, go down to the scan."""
     leading = F.col(on[0])
     listed = [value for (value,) in wanted.select(leading).distinct().take(MAX_LISTED_VALUES + 1)]

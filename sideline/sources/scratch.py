@@ -1,19 +1,23 @@
 """Scratch space in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
 Intermediate tables written here outlive any executor. Each application works in a folder of its own, which is
-removed when the application ends.
+removed when the application ends. Loops and streams release their tables sooner.
 """
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sideline.sources.files import make_temporary_folder
+from sideline.sources.files import make_temporary_folder, write_removable
 
 _application_folders: dict[tuple[str, str], str] = {}
+_removers: WeakKeyDictionary[DataFrame, Callable[[], object]] = WeakKeyDictionary()
+_tables_in_scope: ContextVar[list[DataFrame]] = ContextVar("tables_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,8 +48,29 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    remove = write_removable(rows, path, partition_by)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _removers[stored] = remove
+    _tables_in_scope.get([]).append(stored)
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Remove a table that :func:`materialize` returned and that nothing reads any more. Any other is left alone."""
+    if remove := _removers.pop(stored, None):
+        remove()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release, when the block ends, every table that this thread materialized in it."""
+    token = _tables_in_scope.set([])
+    try:
+        yield
+    finally:
+        for stored in _tables_in_scope.get():
+            release(stored)
+        _tables_in_scope.reset(token)
 
 
 @contextmanager

@@ -52,12 +52,8 @@ def spread(scan: DataFrame) -> DataFrame:
 
     Scans of large tables have enough splits and are returned as they are.
     """
-    return _spread_like(scan, scan)
-
-
-def _spread_like(scan: DataFrame, rows: DataFrame) -> DataFrame:
     splits, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(min(cores, splits * TASKS_PER_SPLIT)) if 0 < splits <= cores / 2 else rows
+    return scan.repartition(min(cores, splits * TASKS_PER_SPLIT)) if 0 < splits <= cores / 2 else scan
 
 
 def read_tree(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
@@ -67,12 +63,9 @@ def read_tree(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return spark.read.schema(ddl(schema)).parquet(path, recursiveFileLookup=True)
 
 
-def stream_table(spark: SparkSession, path: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
-    """Read a table from its start as a stream, taking in files as they arrive. Small tables are spread."""
-    reader = spark.readStream.schema(ddl(schema)).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_table(spark: SparkSession, path: str, schema: Schema, files_per_batch: int) -> DataFrame:
+    """Read a table from its start as a stream. Each batch is as wide as its own files; further files wait."""
+    reader = spark.readStream.schema(ddl(schema)).options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
     # The file source takes a folder or a pattern, so a single file is named by a pattern that matches only itself.
     folder, slash, name = path.rpartition("/")
-    stream = reader.parquet(f"{folder}{slash}{{{name}}}" if is_file(spark, path) else path)
-    return _spread_like(read_tree(spark, path, schema), stream)
+    return reader.parquet(f"{folder}{slash}{{{name}}}" if is_file(spark, path) else path)

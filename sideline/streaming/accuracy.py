@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from sideline.functions.game_state import home_outcome, home_view
 from sideline.functions.metrics import measures, pooled
 from sideline.models.registry import Choice
-from sideline.sources.keyed_table import KeyedTable
+from sideline.sources.files import file_versions
+from sideline.sources.keyed_table import KeyedTable, narrowed
 from sideline.sources.scratch import cached
 from sideline.streaming.runner import Pace, checkpoint_for, run_batches
 from sideline.streaming.topic import scored_stream
@@ -32,15 +33,27 @@ def monitor_accuracy(
     choice: Choice = Choice(),
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Keep the serving model's error by week in ``weeks``, against the results in ``games`` as of each batch."""
+    """Keep the serving model's error by week in ``weeks``, against the results in ``games`` as of each batch.
+
+    A batch works out only the weeks of its own games. All weeks are redone after a start and when ``games`` changes.
+    """
     scenarios = KeyedTable(spark, f"{output}/scenarios", SCENARIO | FIGURES, list(SCENARIO))
     weeks = KeyedTable(spark, f"{output}/weeks", WEEK | FIGURES, list(WEEK))
+    known_files = None
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        nonlocal known_files
         scenarios.merge(batch_id, _figures_by_scenario(batch), lambda rows: _pool(rows, *SCENARIO))
+        files = file_versions(spark, games)
         results = spark.read.parquet(games).withColumn("home_outcome", home_outcome(F.col("result")))
-        with cached(_pool(scenarios.before(batch_id + 1).join(results, list(SCENARIO)), *WEEK)) as weekly:
-            weeks.commit(batch_id, weekly, weeks.before(batch_id).join(weekly, list(WEEK), "left_anti"))
+        if files == known_files:
+            due = narrowed(results, narrowed(results, scenarios.written_by(batch_id), ["game_id"]), list(WEEK))
+            figures = scenarios.matching(due, ["game_id"], batch_id + 1)
+            weeks.commit(batch_id, _pool(figures.join(due, list(SCENARIO)), *WEEK))
+        else:
+            with cached(_pool(scenarios.before(batch_id + 1).join(results, list(SCENARIO)), *WEEK)) as weekly:
+                weeks.commit(batch_id, weekly, weeks.before(batch_id).join(weekly, list(WEEK), "left_anti"))
+        known_files = files
 
     scored = scored_stream(spark, source, registry, choice, pace).select("game_id", "posteam_is_home", "win_prob")
     run_batches(scored, update, checkpoint_for(output, checkpoint), pace)

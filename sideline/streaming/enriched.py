@@ -1,7 +1,5 @@
 """Live scoring that adds the feature store to the game state and leans on the pregame model early in a game."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +9,15 @@ from sideline.models.model import EVEN_CHANCE, Model
 from sideline.models.registry import Choice, Registry
 from sideline.operators.context import with_blend
 from sideline.operators.feature_store import with_store_features
+from sideline.operators.messages import message_features
 from sideline.operators.picking import last_per_key
-from sideline.sources.scratch import materialize
+from sideline.schemas import FEATURE_TABLE
+from sideline.sources.keyed_table import narrowed
+from sideline.sources.scratch import cached, materialize
+from sideline.sources.tables import read_tree, small_table
 from sideline.streaming.feed import poll_stream, serve_feed
-from sideline.streaming.runner import Pace
-from sideline.streaming.topic import serve_messages
+from sideline.streaming.runner import Pace, append_batch, checkpoint_for, run_batches
+from sideline.streaming.topic import Scorer, decoded_stream
 
 BEST_ENRICHED = Choice(ENRICHED_EXPERIMENT)
 
@@ -33,6 +35,12 @@ def blended_scores(model: Model, store: DataFrame, features: DataFrame) -> DataF
     return with_blend(scored.withColumns(chances))
 
 
+def _batch_scorer(model: Model, store: DataFrame) -> Scorer:
+    """Copy the store, so that it can be refilled meanwhile, in game order, so that a batch reads only its own games."""
+    copy = materialize(store.orderBy("game_id"), "feature-store")
+    return lambda features: blended_scores(model, narrowed(copy, features, ["game_id"]), features)
+
+
 def score_messages_enriched(
     spark: SparkSession,
     source: str,
@@ -45,8 +53,15 @@ def score_messages_enriched(
 ) -> DataFrame:
     """Score every usable message of the topic with the feature store as it is at start-up."""
     _, model = Registry(spark, registry).load_best(choice)
-    score = partial(blended_scores, model, spark.read.parquet(store))
-    return serve_messages(spark, source, score, output, checkpoint, pace)
+    score, inputs = _batch_scorer(model, spark.read.parquet(store)), {"message_id": "bigint"} | FEATURE_TABLE
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            append_batch(score(batch), output, batch_id)
+
+    features = message_features(decoded_stream(spark, source, pace)).select(*inputs)
+    run_batches(features, append, checkpoint_for(output, checkpoint), pace)
+    return read_tree(spark, output, dict(score(small_table(spark, [], inputs)).dtypes))
 
 
 def score_feed_enriched(
@@ -63,5 +78,5 @@ def score_feed_enriched(
     _, model = Registry(spark, registry).load_best(choice)
     covered = spark.read.parquet(store).filter(F.col("feed_id").isNotNull())
     by_feed_id = last_per_key(covered, ["feed_id"], ["game_id"]).withColumn("game_id", F.col("feed_id"))
-    score = partial(blended_scores, model, materialize(by_feed_id, "store-by-feed-id"))
+    score = _batch_scorer(model, by_feed_id)
     return serve_feed(poll_stream(spark, snapshots, (), pace), score, output, checkpoint, pace)

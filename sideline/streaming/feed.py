@@ -6,6 +6,7 @@ remember, such as which plays are done, is in their stored tables.
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +20,11 @@ from sideline.operators.picking import first_per_key
 from sideline.operators.polls import SIGHTING_ORDER, current_plays, first_sightings, latest_polls
 from sideline.operators.predictions import unseen_plays
 from sideline.schemas import FEATURE_TABLE, PLAY_INPUTS, PLAY_KEY, SNAPSHOTS
+from sideline.session import together
 from sideline.sources.channels import channel_at
 from sideline.sources.keyed_table import KeyedTable
 from sideline.sources.scratch import cached
-from sideline.sources.tables import small_table, stream_table
+from sideline.sources.tables import small_table, spread, stream_table
 from sideline.streaming.runner import Pace, append_batch, checkpoint_for, run_batches
 from sideline.streaming.topic import Scorer
 
@@ -33,6 +35,10 @@ SIGHTING = POLL_STAMP | {"position": "int"}
 CURRENT_PLAYS = PLAY_INPUTS | {"poll_id": "bigint", "position": "int"}
 PUBLISHED = PLAY_INPUTS | {"poll_id": "bigint"}
 PROGRESS = dict.fromkeys(["batch_id", "rejected_polls", "skipped_plays", "new_plays", "tracked_plays"], "bigint")
+LATEST = {"poll_id": "bigint", "play_id": "bigint", "qtr": "int", "time_seconds": "int", "win_prob": "double"}
+STATUS = {"game_id": "string", "poll_count": "bigint", "tracked_plays": "bigint"}
+STATUS |= {f"latest_{name}": kind for name, kind in LATEST.items()}
+RELEASES = {"release": "bigint", "batches_read": "bigint"}
 
 
 def poll_stream(spark: SparkSession, snapshots: str, games: Sequence[str], pace: Pace) -> DataFrame:
@@ -46,6 +52,11 @@ def progress_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/progress", PROGRESS, ["batch_id"])
 
 
+def status_table(spark: SparkSession, output: str) -> KeyedTable:
+    """Where each game of :func:`score_feed` stands: its polls, its scored plays and the latest of them."""
+    return KeyedTable(spark, f"{output}/status", STATUS, ["game_id"])
+
+
 def score_feed(
     spark: SparkSession,
     snapshots: str,
@@ -58,7 +69,8 @@ def score_feed(
 ) -> DataFrame:
     """Score every play once, as of the first poll in which it is complete, with the best model at start-up.
 
-    Under ``output`` it keeps ``predictions``, the unusable polls as ``rejects``, and each batch's ``progress``.
+    Under ``output`` it keeps ``predictions``, the unusable polls as ``rejects``, each batch's ``progress`` and each
+    game's ``status``.
     """
     run, model = Registry(spark, registry).load_best(choice)
     log.info("scoring %s with run %s", snapshots, run.run_id)
@@ -74,16 +86,20 @@ def serve_feed(polls: DataFrame, score: Scorer, output: str, checkpoint: str | N
 
     layout = dict(stamped_scores(small_table(spark, [], FEATURE_TABLE | SIGHTING)).dtypes)
     predictions = KeyedTable(spark, f"{output}/predictions", layout, PLAY_KEY)
-    progress = progress_table(spark, output)
+    progress, status = progress_table(spark, output), status_table(spark, output)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_polls(batch)) as parsed, cached(_first_listings(parsed)) as firsts:
-            append_batch(rejected_polls(parsed), f"{output}/rejects", batch_id)
+        with cached(parse_polls(spread(batch))) as parsed, cached(_first_listings(parsed)) as firsts:
             stored = predictions.matching(firsts, PLAY_KEY, batch_id)
             compared = firsts.join(stored.select(*PLAY_KEY, F.struct(*SIGHTING).alias("stored")), PLAY_KEY, "left")
             due = compared.filter(F.col("stored").isNull() | (F.struct(*SIGHTING) < F.col("stored")))
             predictions.commit(batch_id, stamped_scores(due.select(*FEATURE_TABLE, *SIGHTING)))
-            _record_progress(progress, batch_id, parsed, compared)
+            together(
+                spark,
+                lambda: append_batch(rejected_polls(parsed), f"{output}/rejects", batch_id),
+                lambda: _record_progress(progress, batch_id, parsed, compared),
+                lambda: _record_status(status, batch_id, parsed, predictions),
+            )
 
     run_batches(polls, update, checkpoint_for(output, checkpoint), pace)
     return predictions.read().drop(*SIGHTING)
@@ -111,6 +127,17 @@ def _record_progress(progress: KeyedTable, batch_id: int, parsed: DataFrame, com
     log.info("feed progress: %s", report)
 
 
+def _record_status(status: KeyedTable, batch_id: int, parsed: DataFrame, predictions: KeyedTable) -> None:
+    """A late poll can claim a play from a later one, so the latest play of every polled game is looked up anew."""
+    polled = parsed.select("game_id", F.lit(1).alias("poll_count"))
+    earlier = status.matching(polled, ["game_id"], batch_id).select(*polled.columns)
+    counts = polled.union(earlier).groupBy("game_id").agg(F.sum("poll_count").alias("poll_count"))
+    shown = F.struct(*[F.col(name).alias(f"latest_{name}") for name in LATEST])
+    plays = predictions.matching(polled, ["game_id"], batch_id + 1).groupBy("game_id")
+    plays = plays.agg(F.count("*").alias("tracked_plays"), F.max_by(shown, F.struct(*SIGHTING)).alias("latest"))
+    status.commit(batch_id, counts.join(plays, "game_id", "left").select("*", "latest.*").fillna(0, ["tracked_plays"]))
+
+
 def mirror_feed(
     spark: SparkSession,
     snapshots: str,
@@ -124,7 +151,7 @@ def mirror_feed(
     plays = KeyedTable(spark, f"{output}/plays", CURRENT_PLAYS, PLAY_KEY)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with cached(latest_polls(batch)) as latest:
+        with cached(latest_polls(spread(batch))) as latest:
             stamp = F.struct(*POLL_ORDER)
             before = shown.matching(latest, ["game_id"], batch_id).select("game_id", stamp.alias("shown"))
             is_newer = F.col("shown").isNull() | (stamp > F.col("shown"))
@@ -147,17 +174,38 @@ def bridge_feed(
 ) -> DataFrame:
     """Publish each play once, as soon as it has all inputs, to a folder or a ``kafka://servers/topic``.
 
-    A batch enters its plays in the ``ledger`` and then publishes what it entered, so a replay sends the same plays.
-    Returns the ledger.
+    Polls may lie in any order, and a message cannot be taken back. So each cycle first reads all waiting polls, in
+    batches of any size, and keeps every play's earliest complete listing. Only then are the new plays entered in the
+    ``ledger`` and sent, as one release. A release that a failure cut short is finished at the next start. Returns the
+    published plays.
     """
     channel = channel_at(destination)
-    published = KeyedTable(spark, ledger, PUBLISHED, PLAY_KEY)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        listed = feed_plays(batch).select(*PLAY_INPUTS, *SIGHTING_ORDER)
-        with cached(first_sightings(listed.filter(has_inputs(listed)))) as complete:
-            published.commit(batch_id, unseen_plays(complete, published.matching(complete, PLAY_KEY, batch_id)))
-        channel.publish_batch(encode_messages(channel.arrange(published.written_by(batch_id))), batch_id)
-
-    run_batches(poll_stream(spark, snapshots, games, pace), publish, checkpoint_for(ledger, checkpoint), pace)
+    sighted = KeyedTable(spark, f"{ledger}/sighted", PLAY_INPUTS | SIGHTING, PLAY_KEY)
+    published = KeyedTable(spark, f"{ledger}/published", PUBLISHED, PLAY_KEY)
+    releases = KeyedTable(spark, f"{ledger}/releases", RELEASES, ["release"])
+
+    def note_sightings(batch: DataFrame, batch_id: int) -> None:
+        listed = feed_plays(spread(batch)).select(*sighted.schema)
+        sighted.merge(batch_id, listed.filter(has_inputs(listed)), first_sightings)
+
+    def enter_release() -> None:
+        number = releases.next_batch()
+        batches_read = releases.written_by(number - 1).first().batches_read if number else 0
+        if sighted.next_batch() > batches_read:
+            fresh = sighted.changed_since(batches_read)
+            published.commit(number, unseen_plays(fresh, published.matching(fresh, PLAY_KEY, number)))
+
+    def send_entered_release() -> None:
+        number = releases.next_batch()
+        if published.next_batch() > number:
+            channel.publish_batch(encode_messages(channel.arrange(published.written_by(number))), number)
+            note = {"release": number, "batches_read": sighted.next_batch()}
+            releases.commit(number, small_table(spark, [note], RELEASES))
+
+    send_entered_release()
+    polls = poll_stream(spark, snapshots, games, pace)
+    for _ in pace.cycles():
+        run_batches(polls, note_sightings, checkpoint_for(ledger, checkpoint), replace(pace, max_cycles=1))
+        enter_release()
+        send_entered_release()
     return published.read()

@@ -1,14 +1,16 @@
 """Starting, pacing and stopping streams."""
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import count, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from sideline.sources.files import write_complete
+from sideline.sources.scratch import scratch_scope
 
 Reporter = Callable[[StreamingQueryProgress], None]
 
@@ -20,12 +22,21 @@ class Pace:
     """How often a stream looks for input, and for how long.
 
     Without ``max_cycles`` it runs until it is stopped. With it, the stream works off all waiting input that many
-    times, idle ones included, and ends. ``files_per_batch`` keeps the batches of a large backlog small.
+    times, idle ones included, and ends. A batch takes at most ``files_per_batch`` from a folder or
+    ``messages_per_batch`` from Kafka; the rest of a backlog waits for the next one.
     """
 
     interval_seconds: float = 10
     max_cycles: int | None = None
-    files_per_batch: int | None = None
+    files_per_batch: int = 1_000
+    messages_per_batch: int = 10_000_000
+
+    def cycles(self) -> Iterator[int]:
+        """Count the cycles, waiting out the interval between them."""
+        for cycle in islice(count(), self.max_cycles):
+            if cycle:
+                time.sleep(self.interval_seconds)
+            yield cycle
 
 
 CATCH_UP = Pace(max_cycles=1)
@@ -42,15 +53,18 @@ def run_stream(writer: DataStreamWriter, checkpoint: str, pace: Pace, report: Re
     if pace.max_cycles is None:
         _follow(writer.trigger(processingTime=f"{int(pace.interval_seconds * 1000)} milliseconds").start(), report)
         return
-    for cycle in range(pace.max_cycles):
-        if cycle:
-            time.sleep(pace.interval_seconds)
+    for _ in pace.cycles():
         _follow(writer.trigger(availableNow=True).start(), report)
 
 
 def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, pace: Pace) -> None:
     """Pass each batch, or an aggregation's changed rows, to ``handle``. After a failure it may get a batch again."""
-    run_stream(stream.writeStream.outputMode("update").foreachBatch(handle), checkpoint, pace)
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle(batch, batch_id)
+
+    run_stream(stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy), checkpoint, pace)
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:

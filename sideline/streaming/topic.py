@@ -41,7 +41,7 @@ ALERTS = KEY | {"previous_play_id": "bigint", "previous_home_win_prob": "double"
 
 def decoded_stream(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
     """The topic from its start, as typed plays."""
-    return decode_messages(channel_at(source).stream(spark, pace.files_per_batch))
+    return decode_messages(channel_at(source).stream(spark, pace.files_per_batch, pace.messages_per_batch))
 
 
 def scored_stream(spark: SparkSession, source: str, registry: str, choice: Choice, pace: Pace) -> DataFrame:
@@ -63,7 +63,7 @@ def land_messages(
             append_batch(decoded.select(*DECODED), f"{output}/decoded", batch_id)
             append_batch(decoded.filter("corrupt").select("original.*"), f"{output}/corrupt", batch_id)
 
-    messages = channel_at(source).stream(spark, pace.files_per_batch)
+    messages = channel_at(source).stream(spark, pace.files_per_batch, pace.messages_per_batch)
     run_batches(messages, land, checkpoint_for(output, checkpoint), pace)
     return read_tree(spark, f"{output}/decoded", DECODED)
 

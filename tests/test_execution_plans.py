@@ -5,14 +5,17 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sideline.operators.features import build_features
 from sideline.operators.feed import feed_plays
 from sideline.operators.labels import build_labels
 from sideline.operators.messages import decode_messages, message_features
+from sideline.operators.training_set import expand_copies
 from sideline.plans import enrichment, evaluation
 from sideline.schemas import LABEL_INPUTS, PLAY_INPUTS
-from sideline.sources.scratch import materialize, shared_folder
+from sideline.sources.files import exists
+from sideline.sources.scratch import materialize, release, scratch_scope, shared_folder
 from sideline.sources.tables import read_table, spread
 from tests.builders import stump
 
@@ -84,6 +87,21 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark) in file for file in materialize(spark.range(3), "numbers").inputFiles())
 
 
+def test_the_copies_of_one_play_are_shared_out_among_the_tasks(spark):
+    rows = spark.range(3_000, numPartitions=1).withColumn("copies", F.when(F.col("id") < 5, 100).otherwise(3_001))
+    made = [row["count"] for row in expand_copies(rows).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(made) == 5 * 100 + 2_995 * 3_001
+    assert max(made) < 2 * sum(made) / int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_only_scratch_tables_of_the_scope_are_released(spark):
+    outer = materialize(spark.range(3), "outer")
+    with scratch_scope():
+        inner_files = materialize(outer, "inner").inputFiles()
+    release(spark.read.parquet(*outer.inputFiles()))
+    assert outer.count() == 3 and not any(exists(spark, file) for file in inner_files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     settings = {"spark.checkpoint.dir": "hdfs:///shared"}

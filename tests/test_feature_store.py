@@ -5,12 +5,15 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from sideline.models.registry import Choice
 from sideline.operators.context import game_context
 from sideline.operators.feature_store import form_at_kickoff, game_features, with_store_features
 from sideline.operators.features import build_features
-from sideline.sources.tables import small_table
-from sideline.streaming.enriched import blended_scores
-from tests.builders import GAMES, game, play, plays_of, rows_of, stump, values_of
+from sideline.schemas import MESSAGES
+from sideline.sources.tables import replace_table, small_table
+from sideline.streaming.enriched import blended_scores, score_messages_enriched
+from sideline.streaming.runner import Pace, append_batch
+from tests.builders import GAMES, game, land, message, play, plays_of, rows_of, stump, values_of
 
 
 @pytest.fixture
@@ -58,3 +61,19 @@ def test_conditions_are_cleaned_and_never_imputed(spark):
         ("g1", True, True, "turf", True, None),
         ("g2", None, None, None, None, None),
     ]
+
+
+def test_the_store_can_be_refilled_under_a_running_scorer(spark, store, stump_registry, tmp_path, monkeypatch):
+    path = str(tmp_path / "store")
+    replace_table(store, path)
+    for number in range(2):
+        source = land(spark, tmp_path / "topic", [message(number, play(number, game_id="g2"))], MESSAGES)
+
+    def append_and_refill(*batch):
+        append_batch(*batch)
+        replace_table(store.withColumn("pregame_prob", F.lit(0.9)), path)
+
+    monkeypatch.setattr("sideline.streaming.enriched.append_batch", append_and_refill)
+    how = {"choice": Choice(), "pace": Pace(max_cycles=1, files_per_batch=1)}
+    scored = score_messages_enriched(spark, source, path, stump_registry, str(tmp_path / "output"), **how)
+    assert rows_of(scored, "play_id", "pregame_prob") == [(0, 0.6), (1, 0.6)]

@@ -12,7 +12,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from sideline.jobs.history import publish_plays
 from sideline.jobs.scoring import catch_up_predictions
@@ -21,9 +21,9 @@ from sideline.plans import feed_sql, live_sql
 from sideline.schemas import MESSAGES, PLAY_INPUTS, PLAYS, PREDICTION_LOG, SNAPSHOTS
 from sideline.sources.channels import MessageFolder
 from sideline.sources.keyed_table import COMPACTION_FACTOR
-from sideline.sources.tables import table_path
+from sideline.sources.tables import stream_table, table_path
 from sideline.streaming import accuracy, feed, monitors, tendencies, topic
-from sideline.streaming.runner import CATCH_UP, Pace
+from sideline.streaming.runner import CATCH_UP, Pace, run_batches
 from tests.builders import GAMES, KICKOFF, document, feed_play, game, land, land_table, message, play, poll, rows_of
 from tests.comparison import assert_matches_sql, run_sql
 
@@ -63,6 +63,8 @@ def test_shuffled_batches_and_a_replay_give_the_batch_result(spark, dirty_data,
         return job(spark, source, *paths, str(tmp_path / "output"), checkpoint=checkpoint, pace=FILE_BY_FILE)
 
     assert_matches_sql(run_interrupted(run, pq.read_table(table_path(dirty_data, table)), tmp_path), sql, dirty_data)
+    if job is feed.score_feed:
+        assert_matches_sql(feed.status_table(spark, str(tmp_path / "output")).read(), live_sql.FEED_STATUS, dirty_data)
 
 
 @pytest.mark.parametrize("job", [monitors.count_messages, topic.upsert_plays], ids=lambda job: job.__name__)
@@ -85,6 +87,42 @@ def test_the_bridge_publishes_each_play_once_across_a_replay(spark, dirty_data,
     assert_matches_sql(decode_messages(folder.read(spark)).select(*PLAY_INPUTS), expected, dirty_data)
 
 
+def test_the_bridge_orders_a_shuffled_backlog_and_survives_a_failed_send(spark, small_data, tmp_path, monkeypatch):
+    polls = pq.read_table(table_path(small_data, "feed_snapshots")).sort_by([("fetched_at", "descending")])
+    for number in range(3):
+        source = land_table(tmp_path / "polls", polls[number::3])
+    folder, write = str(tmp_path / "topic"), DataFrameWriter.parquet
+
+    def write_and_die(writer: DataFrameWriter, path: str) -> None:
+        write(writer, path)
+        if path.startswith(folder):
+            raise OSError("the job died after writing its messages")
+
+    def received() -> DataFrame:
+        return topic.land_messages(spark, folder, str(tmp_path / "reader"), pace=CATCH_UP).select(*PLAY_INPUTS)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="died"):
+        patch.setattr(DataFrameWriter, "parquet", write_and_die)
+        feed.bridge_feed(spark, source, folder, str(tmp_path / "ledger"), pace=FILE_BY_FILE)
+    assert received().isEmpty()
+    feed.bridge_feed(spark, source, folder, str(tmp_path / "ledger"), pace=FILE_BY_FILE)
+    assert_matches_sql(received(), f"SELECT {', '.join(PLAY_INPUTS)} FROM ({live_sql.BRIDGED_MESSAGES})", small_data)
+
+
+def test_a_stream_begun_on_one_file_widens_with_its_batches_and_defers_a_backlog(spark, tmp_path):
+    stream = stream_table(spark, land(spark, tmp_path / "topic", [message(0, play())], MESSAGES), MESSAGES, 4)
+    batches = []
+
+    def note(batch: DataFrame, _batch_id: int) -> None:
+        batches.append((batch.count(), batch.rdd.getNumPartitions()))
+
+    run_batches(stream, note, str(tmp_path / "checkpoint"), CATCH_UP)
+    for number in range(1, 7):
+        land(spark, tmp_path / "topic", [message(number, play())], MESSAGES)
+    run_batches(stream, note, str(tmp_path / "checkpoint"), CATCH_UP)
+    assert batches == [(1, 1), (4, 4), (2, 2)]
+
+
 def test_estimates_of_tracked_plays_stay_close_across_a_replay(spark, dirty_data, tmp_path):
     def run(source: str, checkpoint: str) -> DataFrame:
         return monitors.estimate_tracked_plays(spark, source, str(tmp_path / "output"), checkpoint, FILE_BY_FILE)
