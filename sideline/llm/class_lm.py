@@ -70,16 +70,17 @@ def fit_class_model(
     min_count: int = 10,
     carried_words: int = 1 << 18,
 ) -> ClassModel:
-    """Count all words and bigrams of all rows, and cluster. A null text is an end token alone; repeated rows count again.
+    """Count all words and bigrams of all rows, and cluster.
 
-    Up to ``clustered_words`` words that occur ``min_count`` times are units of their own. ``carried_words`` bounds the
-    counts that travel to every task; beyond ``clustered_words`` it saves join work and changes no score.
+    A null text is an end token alone, and repeated rows count again. Up to ``clustered_words`` words that occur
+    ``min_count`` times are units of their own. ``carried_words`` bounds the counts that travel to every task; beyond
+    ``clustered_words`` it saves join work and changes no score.
     """
     if n_classes < 2:
         raise ValueError("there must be a class for words besides the one for the end token")
     vocabulary = materialize_and_release(count_words(docs, pc.ascii_lower, F.lit("")).drop("label"), "vocabulary")
     carried = _most_frequent(vocabulary, carried_words)
-    clustered = pa.array(carried.filter(pc.field("count") >= min_count)["word"][:clustered_words].to_pylist(), pa.string())
+    clustered = carried["word"].take(np.flatnonzero(carried["count"].to_numpy() >= min_count)[:clustered_words])
     n_units = 1 + ENDINGS + len(clustered)
 
     def count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,8 +111,8 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     null or blank text is the end token alone. A model fitted on no rows knows no token and finds all classes equally
     likely.
     """
-    partial = docs.select("doc_id", _score_carried_words(model).alias("part"), F.monotonically_increasing_id().alias("row"))
-    partial = materialize(partial.select("doc_id", "row", "part.*"), "partial-scores")
+    partial = docs.select("doc_id", _score_carried_words(model).alias("part")).select("doc_id", "part.*")
+    partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
 
     count = F.col("count")
     unseen_weight = F.get(F.lit((DISCOUNT * model.class_words + 1).tolist()), "class")
@@ -126,11 +127,12 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     knows_end = int(model.n_texts > 0)
     unigram_total = model.n_tokens + UNIGRAM_PRIOR * (model.class_words.sum() + knows_end + 1)
     n_tokens, score = F.col("n_tokens"), F.col("score") + F.col("rare_score")
+    base_score = F.col("log_counts") + F.col("rare_log_counts") - n_tokens * float(np.log10(unigram_total))
     return rows.select(
         "doc_id",
         "n_tokens",
         (n_tokens - F.col("n_unseen") - (1 - knows_end)).alias("n_known"),
-        (F.col("log_counts") + F.col("rare_log_counts") - n_tokens * float(np.log10(unigram_total))).alias("base_score"),
+        base_score.alias("base_score"),
         score.alias("score"),
         F.pow(F.lit(10.0), -score / n_tokens).alias("perplexity"),
     )
@@ -142,7 +144,8 @@ def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.RecordBatch:
     spectrum = short.groupBy("count").agg(F.count("*").alias("words"))
     at_least = F.sum("words").over(Window.orderBy(F.desc("count")))
     least = spectrum.withColumn("at_least", at_least).filter(F.col("at_least") <= limit).agg(F.min("count")).first()[0]
-    table = short.filter(F.col("count") >= F.lit(least)).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    table = short.filter(F.col("count") >= F.lit(least)).toArrow()
+    table = table.sort_by([("count", "descending"), ("word", "ascending")])
     return pa.record_batch({name: table[name].combine_chunks() for name in table.column_names})
 
 

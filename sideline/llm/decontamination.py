@@ -40,7 +40,7 @@ class Containment:
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, rule: Containment = Containment()) -> DataFrame:
-    """Every item of ``benchmark`` (``item_id``, ``text``) inside a row: ``key`` of the row, ``item_id``, ``containment``.
+    """Each item of ``benchmark`` (``item_id``, ``text``) in a row: the row's ``key``, ``item_id``, ``containment``.
 
     ``key.doc_id`` is the row's id, which like ``item_id`` may be null or repeated. Repeated items count once. A text
     shorter than a shingle is one shingle, so such an item matches only a document of just those words. Null texts and

@@ -36,7 +36,7 @@ class Graph:
 
     @classmethod
     def build(cls, vectors: np.ndarray, links: int, beam: int) -> "Graph":
-        """Insert all vectors. Nodes of a batch cannot see each other, so a batch is a small part of the graph so far."""
+        """Insert all vectors. Nodes of a batch cannot see each other, so a batch is small next to the graph."""
         graph, done = cls._unlinked(vectors, links), 1
         while done < len(vectors):
             level_ends = [len(layer) for layer in graph.layers if len(layer) > done]

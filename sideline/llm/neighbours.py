@@ -28,7 +28,7 @@ Finder = Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """A stored index. ``nodes`` has each distinct vector with its flat neighbour array, ``members`` the ids behind it."""
+    """A stored index. ``nodes`` has each distinct vector with its flat neighbour array, ``members`` its ids."""
 
     nodes: DataFrame
     members: DataFrame

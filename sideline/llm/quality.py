@@ -67,7 +67,7 @@ def fit_quality(
         return unseen_margins
 
     margin = map_texts(make_kernel, "double", fold=F.col("fold"))
-    fold_of, margins, good = (column.to_numpy() for column in examples.select("fold", margin, "label").toArrow().columns)
+    fold_of, margins, good = map(np.asarray, examples.select("fold", margin, "label").toArrow().columns)
     return QualityModel(dictionaries, [_calibrate(margins[fold_of == f], good[fold_of == f]) for f in range(folds)])
 
 

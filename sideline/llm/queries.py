@@ -30,7 +30,7 @@ GOOD_FROM = 0.7
 
 
 def held_out(folds: int, fold: int) -> Column:
-    """Whether the CRC-32 of ``doc_id`` as text falls into the fold that a model does not learn from. Null ids do not."""
+    """Whether the CRC-32 of ``doc_id`` as text is in the fold that a model does not learn from. Null is not."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 

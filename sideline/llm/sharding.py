@@ -32,7 +32,7 @@ class ShardLoads:
         self.heap = [(0, shard) for shard in range(n_shards)]
 
     def place(self, size: int, count: int) -> Counter[int]:
-        """Put ``count`` groups of one size on the least loaded shard, one after another. Returns each shard's number."""
+        """Put ``count`` groups of one size on the least loaded shard, one by one. Returns how many each got."""
         if size == 0:
             return Counter({self.heap[0][1]: count})
         quotas = self._fill_to_level(size, count) if count > 8 * len(self.heap) else Counter()

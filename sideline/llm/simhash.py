@@ -86,7 +86,7 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
 def link_fingerprints(distinct: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Links ``a``, ``b`` among distinct values of ``fingerprint`` that connect just what all near pairs would."""
     trees = materialize(_shard_trees(distinct, settings), "trees")
-    # Each shard asks its own tree and the next half of the circle, so any two shards meet and all trees are equally busy.
+    # Each shard asks its own tree and the next half of the circle, so any two meet and all trees are equally busy.
     asked = F.explode(F.sequence("shard", F.col("shard") + F.floor(F.col("shards") / 2))).alias("asked")
     probes = trees.select("bucket", "shards", F.col("members").alias("queries"), asked)
     probes = probes.select("bucket", (F.col("asked") % F.col("shards")).alias("shard"), "queries").hint("rebalance")
@@ -124,7 +124,8 @@ def _shard_trees(distinct: DataFrame, settings: SimHash) -> DataFrame:
     buckets = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in _bucket_masks(settings)]
     routed = distinct.select("fingerprint", F.explode(F.array(*buckets)).alias("bucket"))
     shared = routed.groupBy("bucket").count().filter("count > 1")
-    shared = materialize(shared.select("bucket", F.ceil(F.col("count") / settings.tree_size).alias("shards")), "buckets")
+    shards = F.ceil(F.col("count") / settings.tree_size)
+    shared = materialize(shared.select("bucket", shards.alias("shards")), "buckets")
     return (
         routed.join(shared, "bucket")
         .withColumn("shard", F.pmod(F.xxhash64("fingerprint"), F.col("shards")))

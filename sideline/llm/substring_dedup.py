@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sideline.llm.joins import materialize_and_release, shuffle_partitions
-from sideline.llm.text import HASH_BASE, Words, lists_of, map_texts, offsets_of, text_chunks, whole_text
+from sideline.llm.text import HASH_BASE, IS_BLANK, Words, lists_of, map_texts, offsets_of, text_chunks, whole_text
 
-IS_BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 INTERVALS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 OUTCOME = pa.struct({"text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64(), "removed": INTERVALS})
 OUTCOME_DDL = "text string, n_words bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>"

@@ -78,7 +78,8 @@ def write_tokens(
             offsets = offsets_of(lengths + 1)
             tokens = lists_of(offsets, np.insert(ids.flatten().to_numpy(), np.cumsum(lengths), end_id))
             kept = {name: chunk[name] for name in chunk.column_names if name != "text"}
-            yield pa.record_batch(kept | {"offset": written + offsets[:-1], "n_tokens": np.diff(offsets), "tokens": tokens})
+            added = {"offset": written + offsets[:-1], "n_tokens": np.diff(offsets), "tokens": tokens}
+            yield pa.record_batch(kept | added)
             written += offsets[-1]
 
     schema = ordered.drop("text").schema.toNullable().toDDL() + ", offset bigint, n_tokens bigint, tokens array<int>"

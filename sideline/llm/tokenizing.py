@@ -1,6 +1,7 @@
 """Encoding texts with the tokenizers library, asking it only once for each distinct word where that is exact."""
 
 import os
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -8,11 +9,13 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from sideline.llm.text import WordCache, lists_of, offsets_of, slices
+from sideline.llm.text import IS_BLANK, WordCache, lists_of, offsets_of, slices
 
 MAX_TOKENIZER_BYTES = 64 << 20
 ENCODE_BYTES = 1 << 16
 TOKEN_LISTS = pa.list_(pa.int32())
+IS_ASCII_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+IS_STOP = np.isin(np.arange(256), list(b".,;:!?"))
 
 
 def read_tokenizer(path: str) -> str:
@@ -32,12 +35,12 @@ class Encoder:
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._cache = WordCache(lambda words: _encode(tokenizer, words)) if _splits_at_spaces(tokenizer) else None
+        self._cache = WordCache(lambda words: _encode(tokenizer, words)) if _splits_after_words(tokenizer) else None
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         if self._cache is None:
             return _encode(self._tokenizer, texts)
-        words, first_words = _cut_before_spaces(texts)
+        words, first_words = _cut_after_words(texts)
         words = words.dictionary_encode()
         ids = self._cache(words.dictionary).take(words.indices)
         return lists_of(ids.offsets.to_numpy()[first_words], ids.values)
@@ -51,27 +54,28 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     return pa.concat_arrays(parts)
 
 
-def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
-    """Whether a space after a visible character always starts a new token, whatever surrounds the two."""
+def _splits_after_words(tokenizer: Tokenizer) -> bool:
+    """Whether every cut of :func:`_cut_after_words` starts a new token, whatever surrounds it."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.rstrip or " " in token.content for token in added)
+        and not any(token.rstrip or token.single_word for token in added)
+        and len(_cut_after_words(pa.array([token.content for token in added], pa.string()))[0]) == len(added)
     )
 
 
-def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut at each space that follows a character known to be no white space. Also returns each text's first part."""
+def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut before white space after a visible character and stops after a letter. Also says where each text begins."""
     joined = b"".join(texts.cast(pa.binary()).to_pylist())
     data, text_starts = np.frombuffer(joined, np.uint8), offsets_of(pc.binary_length(texts).to_numpy())
     ends_visible = (data > 0x20) & (data < 0x7F)
     # These lead bytes begin the two-byte characters U+00C0 to U+07FF, none of which is white space.
     ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == 0x20) & ends_visible[:-1]
+    is_cut[1:-1] = ends_visible[:-1] & IS_BLANK[data[1:]] | IS_ASCII_LETTER[data[:-1]] & IS_STOP[data[1:]]
     is_cut[text_starts] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(joined))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 COLUMNS = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
 # Names that the operators use for their own results and intermediate columns.
-CLASHING = ["row", "key", "score", "size", "shard", "split", "salt", "count", "label", "tokens", "copies", "fingerprint"]
+CLASHING = ["row", "key", "score", "size", "shard", "split", "salt", "count", "label", "tokens", "copies", "root"]
 SYLLABLES = {"aa": ["the", "ing", "wh", "ly", "on", "st"], "bb": ["sch", "ung", "ö", "keit", "ß", "ein"]}
 
 
@@ -40,7 +40,7 @@ ODD_ROWS = [
     (4, "", "bb", "blank"),
     (5, " \t\n\v\f\r ", None, "blank"),
     (6, "12 345 --- !!!", "aa", "web"),
-    (7, "ÄB Cd   é \U0001f600\x1f\x00", "bb", "Äpfel"),
+    (7, "ÄB\u00a0Cd \u2003 é \U0001f600\x1f\x00", "bb", "Äpfel"),
     (-8, prose(4, 30_000), "aa", "books"),
     (9, "thewh" * 2_000, "aa", "web"),
     (10, "  " + prose(1, 60).replace(" ", "\n ") + "\t", "aa", None),

@@ -40,8 +40,9 @@ def test_a_unit_moves_to_the_class_that_a_full_recount_finds_best():
     for unit in range(1, 15):
         before, after = (side[(units == unit) & (side != unit)] for side in (np.roll(units, 1), np.roll(units, -1)))
         profile = [np.bincount(classes[side], minlength=5) for side in (before, after)]
-        chosen = best_class(class_bigrams(classes[units], 5), classes[unit], *profile, (units == unit).sum() - len(before))
-        recounts = {c: log_likelihood(class_bigrams(np.where(units == unit, c, classes[units]), 5)) for c in range(1, 5)}
+        path, loops = classes[units], (units == unit).sum() - len(before)
+        chosen = best_class(class_bigrams(path, 5), classes[unit], *profile, loops)
+        recounts = {c: log_likelihood(class_bigrams(np.where(units == unit, c, path), 5)) for c in range(1, 5)}
         assert recounts[chosen] == pytest.approx(max(recounts.values()), abs=1e-6)
 
 
@@ -52,7 +53,8 @@ def test_words_that_stand_in_the_same_places_share_a_class(spark):
     model = fit_class_model(documents(spark, list(enumerate(texts))), n_classes=4)
     found = [set(model.classes[_units(pa.array(role), model.clustered)]) for role in roles]
     assert sorted(map(sorted, found)) == [[1], [2], [3]]
-    fluent, jumbled = score_texts(documents(spark, [(1, "No owl naps"), (2, "naps owl no")]), model).sort("doc_id").collect()
+    fresh = documents(spark, [(1, "No owl naps"), (2, "naps owl no")])
+    fluent, jumbled = score_texts(fresh, model).sort("doc_id").collect()
     assert fluent.base_score == pytest.approx(jumbled.base_score) and fluent.perplexity < 5 < 100 < jumbled.perplexity
 
 
@@ -91,7 +93,8 @@ def test_the_query_has_exact_unigram_figures_and_beats_them_on_held_out_text(spa
     assert len(rows) == len(texts) and {row.doc_id for row in rows if row.held_out} == unseen
     assert {row.train_tokens for row in rows} == {counts.total()}
     for row in rows:
-        assert (row.n_tokens, row.n_known, row.base_score) == pytest.approx(unigram_figures(tokens_of(texts[row.doc_id]), counts))
+        expected = unigram_figures(tokens_of(texts[row.doc_id]), counts)
+        assert (row.n_tokens, row.n_known, row.base_score) == pytest.approx(expected)
     assert np.mean([row.score > row.base_score for row in rows if row.held_out]) > 0.95
 
 

@@ -14,7 +14,8 @@ from tests.llm.corpora import ODD_ROWS, bag, documents, prose
 
 @pytest.fixture
 def folder(spark, tmp_path):
-    spark.createDataFrame([(1, prose(4, 25))], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    benchmark = spark.createDataFrame([(1, prose(4, 25))], "item_id bigint, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
 
 

@@ -28,7 +28,8 @@ def test_the_excess_over_a_limit_is_shared_again_until_none_is_left(spark, tiny_
     draw = random.Random(0)
     sizes = {f"s{i}": draw.choice([0, 10, 10, 100, 300, 5000]) for i in range(25)} | {None: 40}
     weights = {source: draw.choice([5.0, 2.0, 1.0]) for source in sizes}
-    table = spark.createDataFrame([(s, sizes[s], weights[s]) for s in sizes], "source string, source_size long, weight double")
+    rows = [(source, sizes[source], weights[source]) for source in sizes]
+    table = spark.createDataFrame(rows, "source string, source_size long, weight double")
     targets = dict(repetition_rates(table, budget).select("source", "target").collect())
     assert targets == pytest.approx(plain_targets(sizes, weights, budget))
 
@@ -61,4 +62,5 @@ def test_a_hot_source_is_thinned_and_the_mix_does_not_depend_on_the_partitioning
 
 def test_no_weight_or_no_rows_give_no_rows(odd_docs, no_docs):
     unweighted = source_sizes(odd_docs, F.lit(1)).withColumn("weight", F.when(F.col("source") == "web", 0.0))
-    assert mix(odd_docs, repetition_rates(unweighted)).isEmpty() and mix(no_docs, queries.source_rates(no_docs)).isEmpty()
+    assert mix(odd_docs, repetition_rates(unweighted)).isEmpty()
+    assert mix(no_docs, queries.source_rates(no_docs)).isEmpty()

@@ -43,7 +43,8 @@ def test_the_query_has_high_recall_and_exact_scores(spark, large_data):
         scores = {i: score for i, score in zip(ids, matrix @ matrix[place]) if i != ids[place]}
         own = [row for row in found if row.query_id == ids[place]]
         assert [row.rank for row in own] == list(range(1, 21))
-        assert [row.score for row in own] == pytest.approx(sorted((scores[r.vec_id] for r in own), reverse=True), abs=1e-12)
+        exact = sorted((scores[row.vec_id] for row in own), reverse=True)
+        assert [row.score for row in own] == pytest.approx(exact, abs=1e-12)
         hits += [i in {row.vec_id for row in own} for i in sorted(scores, key=scores.get)[-20:]]
     assert np.mean(hits) >= 0.9
 

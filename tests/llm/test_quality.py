@@ -29,7 +29,8 @@ def test_held_out_labels_are_predicted_and_the_scores_are_calibrated(spark, larg
 
 def test_a_bounded_sample_with_odd_rows_and_labels_tells_prose_from_junk(spark):
     rows = [(i, junk(i) if i % 2 else prose(i, 150), None, None) for i in range(100, 200)] + ODD_ROWS
-    marks = [(i, 1 - i % 2) for i in range(100, 180)] + [(1, 1), (1, 1), (2, 0), (2, 1), (4, None), (None, 1), (-8, 1), (999, 0)]
+    marks = [(i, 1 - i % 2) for i in range(100, 180)]
+    marks += [(1, 1), (1, 1), (2, 0), (2, 1), (4, None), (None, 1), (-8, 1), (999, 0)]
     docs = documents(spark, rows)
     model = fit_quality(docs, labels_of(spark, marks), max_examples=60, sample_bytes=20_000)
     assert all(len(content) <= 20_000 for pair in model.dictionaries for content in pair)

@@ -47,9 +47,11 @@ def test_placing_many_equal_groups_at_once_equals_placing_them_one_by_one(histog
 
 
 def test_the_query_schedules_equal_texts_together(spark, medium_data):
-    rows = queries.balanced_shards(spark, medium_data).join(read_table(spark, medium_data, "documents"), "doc_id").collect()
-    assert len(rows) == read_table(spark, medium_data, "documents").count()
-    assert all((row.size, row.text_crc32) == (len(row.text.encode()) + 16, zlib.crc32(row.text.encode())) for row in rows)
+    docs = read_table(spark, medium_data, "documents")
+    rows = queries.balanced_shards(spark, medium_data).join(docs, "doc_id").collect()
+    assert len(rows) == docs.count()
+    for row in rows:
+        assert (row.size, row.text_crc32) == (len(row.text.encode()) + 16, zlib.crc32(row.text.encode()))
     assert_scheduled([(row.text, row.size, row.shard, row.slot) for row in rows], 40)
 
 

@@ -20,8 +20,9 @@ def test_the_query_matches_its_sql(spark, small_data):
 @pytest.mark.parametrize("empty", [False, True])
 def test_odd_rows_and_a_passage_in_most_documents_match_the_sql(spark, tmp_path, no_broadcasts, empty):
     draw = random.Random(0)
-    rows = [(i, f"{prose(i, 20)} {prose(0, draw.randint(10, 30))} {'la ' * draw.randint(0, 20)}") for i in range(20, 90)]
-    documents(spark, [] if empty else draw.sample(rows, len(rows)) + ODD_ROWS).write.parquet(f"{tmp_path}/documents.parquet")
+    texts = [f"{prose(i, 20)} {prose(0, draw.randint(10, 30))} {'la ' * draw.randint(0, 20)}" for i in range(20, 90)]
+    rows = draw.sample(list(enumerate(texts, 20)), len(texts)) + ODD_ROWS
+    documents(spark, [] if empty else rows).write.parquet(f"{tmp_path}/documents.parquet")
     assert_matches_sql(queries.substring_dedup(spark, str(tmp_path)), WORDS_KEPT_AFTER_DEDUP, str(tmp_path))
 
 

@@ -10,7 +10,7 @@ from sideline.llm import text
 from sideline.llm.text import WordCache, Words, slices
 from tests.llm.corpora import words_of
 
-TEXTS = st.lists(st.text("ab \t\n\v\x1c é", max_size=30), max_size=6)
+TEXTS = st.lists(st.text("ab \t\n\v\x1c\u00a0é", max_size=30), max_size=6)
 
 
 @given(TEXTS)

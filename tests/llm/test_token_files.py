@@ -19,7 +19,7 @@ from sideline.llm.tokenizing import Encoder, read_tokenizer
 from sideline.sources.tables import read_table
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose
 
-FRAGMENTS = [" ", "  ", "\n", "a", "é", "'s", "'", "7", ".", " ", "\u0085", " ", "語", "\x1c", "<|endoftext|>"]
+FRAGMENTS = [" ", "  ", "\n", "a", "é", "'s", "'", "7", ".", "\u00a0", "\u0085", "\u2029", "語", "\x1c", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +47,8 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name):
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=5))
     @settings(deadline=None, max_examples=300)
     def check(texts):
-        assert encoder(pa.array(texts)).to_pylist() == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert encoder(pa.array(texts)).to_pylist() == expected
 
     check()
 
@@ -69,13 +70,15 @@ def test_odd_rows_come_back_whole_in_id_order(spark, odd_docs, tmp_path, tokeniz
     assert bag((row.doc_id, tuple(row.metadata), *row.tokens) for row in rows) == bag(expected)
 
     stream = [token for row in rows for token in row.tokens]
-    for start, stop in [(3, 9), (rows[1].start - 2, rows[-2].start + 5), (len(stream) - 1, len(stream) + 9), (10**9, 10**10)]:
+    end = len(stream)
+    for start, stop in [(3, 9), (rows[1].start - 2, rows[-2].start + 5), (end - 1, end + 9), (10**9, 10**10)]:
         parts = read_token_range(spark, str(tmp_path), start, stop).orderBy("start").collect()
         assert [token for part in parts for token in part.tokens] == stream[start:stop]
 
 
-@pytest.mark.parametrize(("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
-def test_files_have_the_chosen_encoding_row_groups_and_page_indexes(spark, tmp_path, tokenizer_path, encoding, stored_as):
+@pytest.mark.parametrize("encoding", ["dictionary", "delta"])
+def test_files_have_the_chosen_encoding_row_groups_and_page_indexes(spark, tmp_path, tokenizer_path, encoding):
+    stored_as = {"dictionary": "RLE_DICTIONARY", "delta": "DELTA_BINARY_PACKED"}[encoding]
     docs = documents(spark, [(i, prose(i, 300)) for i in range(300)])
     write_tokens(docs, str(tmp_path), tokenizer_path, 2, layout=Layout(encoding, 32 << 10, 4 << 10, 16))
     footers = [pq.read_metadata(file) for file in sorted(tmp_path.glob("documents/*.parquet"))]
