@@ -43,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Store a token table with every row, copies too, and read back ``doc_id``, ``start``, ``n_tokens`` and ``tokens``."""
+    """Store the ids of every row, copies too, and read back ``doc_id``, ``start``, ``n_tokens`` and ``tokens``."""
     path = scratch_path(spark, "tokens")
     write_tokens(docs, path, vocabulary_file(TOKENIZER), END_ID)
     return read_tokens(spark, path)
