@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from sideline.jobs import calibration, feature_store, feed, history, scoring, studies, training, workflow
+from sideline.jobs import calibration, feature_store, feed, history, retraining, scoring, studies, training, workflow
 from sideline.models.registry import RunNotFoundError
 from sideline.plans import catalog
 from sideline.schemas import MissingColumnsError
@@ -37,6 +37,9 @@ JOBS: list[Callable] = [
     training.train_pregame,
     studies.study_forest,
     studies.study_network,
+    studies.store_game_curves,
+    studies.show_held_out_curve,
+    studies.list_held_out_games,
     studies.track_network_epochs,
     studies.search_forest_settings,
     studies.compare_architectures,
@@ -53,6 +56,7 @@ JOBS: list[Callable] = [
     feature_store.fill_feature_store,
     feature_store.train_on_feature_store,
     workflow.retrain_and_serve,
+    retraining.retrain_on_live_games,
     catalog.run_query,
     catalog.list_queries,
     topic.land_messages,

@@ -10,7 +10,7 @@ from sideline.models.training import register, subset
 from sideline.operators.feature_store import STORE_FEATURES, form_at_kickoff, game_features, with_store_features
 from sideline.operators.repeats import merge_repeated_plays
 from sideline.operators.training_set import training_rows
-from sideline.ratings.systems import elo_ratings
+from sideline.ratings.elo import elo_ratings
 from sideline.schemas import FEATURES
 from sideline.session import together
 from sideline.sources.tables import replace_table

@@ -13,7 +13,7 @@ from sideline.operators.features import build_features, has_game_clock, has_inpu
 from sideline.operators.labels import build_labels, label_column
 from sideline.operators.messages import encode_messages
 from sideline.operators.repeats import merge_repeated_plays
-from sideline.ratings.systems import elo_ratings
+from sideline.ratings.elo import elo_ratings
 from sideline.schemas import PLAY_INPUTS
 from sideline.sources.channels import channel_at
 from sideline.sources.seasons import read_seasons

@@ -18,12 +18,13 @@ from sideline.models.pregame import LINE_AWARE_FEATURES, kickoff_probabilities,
 from sideline.models.registry import Registry, Run
 from sideline.models.training import METRICS, register, store_rows, subset
 from sideline.operators.context import PREGAME_FEATURES, ROLLING_FEATURES, enriched_features
+from sideline.operators.curves import model_curves
 from sideline.operators.evaluation import accuracy_by_time
 from sideline.operators.predictions import with_verdict
 from sideline.operators.training_set import COPIES, expand_copies, training_rows
-from sideline.ratings.systems import elo_ratings
+from sideline.ratings.elo import elo_ratings
 from sideline.schemas import FEATURES, PLAY_KEY
-from sideline.session import side_by_side
+from sideline.session import side_by_side, together
 from sideline.sources.scratch import materialize
 from sideline.sources.seasons import read_seasons
 from sideline.sources.tables import replace_table, spread
@@ -53,6 +54,42 @@ def study_network(
     return _store_analysis(train_network(train, Encoding.learn(train, FEATURES), settings)[-1], rows, output)
 
 
+def store_game_curves(
+    spark: SparkSession,
+    seasons: Sequence[str],
+    output: str,
+    pattern: str,
+    settings: ForestSettings = ForestSettings(),
+) -> DataFrame:
+    """Fit the models of both studies and store every game's curves, to be looked at without training again.
+
+    ``team_match`` tells whether the regular expression ``pattern`` occurs in the game's id.
+    """
+    rows = _study_rows(spark, seasons, settings.seed).withColumn("is_test", F.col("subset") == "test")
+    seen, train = rows.filter(~F.col("is_test")), subset(rows, "train")
+    forest, network = together(
+        spark,
+        lambda: grow_forest(seen, Encoding.learn(seen, FEATURES), settings),
+        lambda: train_network(train, Encoding.learn(train, FEATURES), NetworkSettings(seed=settings.seed))[-1],
+    )
+    scored = network.score(forest.score(spread(rows), "forest_prob"), "network_prob")
+    curves = model_curves(scored, ["forest", "network"]).withColumn("team_match", F.col("game_id").rlike(pattern))
+    point = ["game_id", "position", "play_id", "time_seconds_total", "posteam_is_home", "team_match", "is_test"]
+    chances = ["forest_prob", "forest_home_prob", "network_prob", "network_home_prob"]
+    return replace_table(curves.select(*point, *chances).orderBy("game_id", "position"), output)
+
+
+def show_held_out_curve(spark: SparkSession, curves: str, game_id: str) -> DataFrame:
+    """One game's stored curves, at the plays that neither model has seen."""
+    return spark.read.parquet(curves).filter(F.col("is_test") & (F.col("game_id") == game_id)).orderBy("position")
+
+
+def list_held_out_games(spark: SparkSession, curves: str, pattern: str) -> DataFrame:
+    """The games with a stored held-out curve in whose id the regular expression occurs, in order."""
+    matching = spark.read.parquet(curves).filter(F.col("is_test") & F.col("game_id").rlike(pattern))
+    return matching.select("game_id").distinct().orderBy("game_id")
+
+
 def _study_rows(spark: SparkSession, seasons: Sequence[str], seed: int) -> DataFrame:
     plays = read_seasons(spark, seasons)
     for season in sorted(plays.groupBy("season").count().collect()):

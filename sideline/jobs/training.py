@@ -18,7 +18,7 @@ from sideline.models.studies import subset_report
 from sideline.models.training import register, store_rows, subset
 from sideline.operators.labels import label_column
 from sideline.operators.training_set import expand_copies, join_labels, training_rows
-from sideline.ratings.systems import elo_ratings
+from sideline.ratings.elo import elo_ratings
 from sideline.schemas import FEATURE_TABLE, FEATURES, PLAY_KEY
 from sideline.session import side_by_side
 from sideline.sources.seasons import read_seasons

@@ -1,9 +1,15 @@
 """Win probability curves: one run's predictions over the course of one game."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sideline.functions.game_state import home_view
+from sideline.functions.metrics import weighted_mean
 from sideline.operators.ordering import Ordering
+from sideline.operators.training_set import COPIES
+from sideline.sources.scratch import materialize
 
 CURVE = ["run_id", "game_id"]
 DECIMALS = 6
@@ -31,6 +37,18 @@ def trajectories(analysis: DataFrame, order: Ordering) -> DataFrame:
     return numbered.select(*CURVE, "play_id", F.col("position").cast("int"), F.col("play_position").cast("int"), *shown)
 
 
+def model_curves(scored: DataFrame, models: Sequence[str]) -> DataFrame:
+    """Each game's distinct points by falling time left, with the mean ``<model>_prob`` of their rows in both views."""
+    point = ["game_id", "play_id", "time_seconds_total", "posteam_is_home", "is_test"]
+    means = [weighted_mean(F.col(f"{name}_prob"), F.col(COPIES)).alias(f"{name}_prob") for name in models]
+    points = scored.groupBy(*point).agg(*means).withColumn("countdown", -F.col("time_seconds_total"))
+    points = materialize(points, "curve-points")
+    order = Ordering.balanced_on(points, ["game_id"], ["countdown", "play_id", "posteam_is_home"])
+    at_home = {f"{name}_home_prob": home_view(F.col("posteam_is_home"), F.col(f"{name}_prob")) for name in models}
+    numbered = order.row_number(points, "position").drop("countdown")
+    return numbered.withColumns(at_home | {"position": F.col("position").cast("int")})
+
+
 def top_swings(analysis: DataFrame, order: Ordering, count: int = TOP_SWINGS) -> DataFrame:
     """For each run and season, the plays after which the home team's chance moved most."""
     points = analysis.select(*CURVE, "play_id", "season", "prediction_home")

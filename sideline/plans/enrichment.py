@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from sideline.jobs.history import store_enriched_features
 from sideline.operators import context, game_flow, tendencies
 from sideline.operators.features import build_features
+from sideline.operators.live_form import known_plays, live_plays, with_known_form
 from sideline.operators.ordering import play_order
 from sideline.operators.repeats import merge_repeated_plays
 from sideline.operators.tendencies import RollingForm
-from sideline.ratings import strength, systems
+from sideline.ratings import elo, glicko, strength
 from sideline.schemas import FEATURES, PLAY_KEY
 from sideline.sources.scratch import scratch_path
-from sideline.sources.tables import read_table, table_path
+from sideline.sources.tables import read_table, spread, table_path
 
 
 def rolling_play_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,14 +75,21 @@ def enriched_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_enriched_features(spark, plays, games, scratch_path(spark, "enriched"))
 
 
+def point_in_time_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every live play of both sources, the teams' form as it was known when the play was seen."""
+    plays, games, reports = (read_table(spark, data_dir, name) for name in ("plays", "games", "play_reports"))
+    messages, snapshots = (spread(read_table(spark, data_dir, name)) for name in ("play_messages", "feed_snapshots"))
+    return with_known_form(live_plays(messages, snapshots, games), known_plays(plays, reports))
+
+
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both teams' Elo ratings before each game, and the home team's expected outcome."""
-    return systems.elo_ratings(read_table(spark, data_dir, "games"))
+    return elo.elo_ratings(read_table(spark, data_dir, "games"))
 
 
 def glicko_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's rating and its uncertainty after every season."""
-    return systems.glicko_ratings(read_table(spark, data_dir, "games"))
+    return glicko.glicko_ratings(read_table(spark, data_dir, "games"))
 
 
 def adjusted_team_strength(spark: SparkSession, data_dir: str) -> DataFrame:

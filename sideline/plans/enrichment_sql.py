@@ -1,6 +1,8 @@
 """The results of :mod:`sideline.plans.enrichment` in DuckDB's SQL, over views named like the tables."""
 
+from sideline.plans.feed_sql import FIRST_FEATURES
 from sideline.plans.history_sql import FEATURE_LIST, FEATURE_ROWS, MERGED_PLAYS, features_of, number
+from sideline.plans.live_sql import MESSAGE_FEATURES
 
 _SCRIMMAGE = f"SELECT * FROM ({MERGED_PLAYS}) WHERE play_type IN ('run', 'pass') AND posteam <> ''"
 
@@ -142,3 +144,42 @@ JOIN ({ROLLING_EPA}) USING (game_id, play_id)
 LEFT JOIN ({COMPLETION_FORM}) USING (game_id, play_id)
 LEFT JOIN ({ELO_RATINGS}) USING (game_id)
 """
+
+
+def _known_mean(value: str, count: int, condition: str) -> str:
+    return f"""(
+        SELECT avg({value}) FROM (
+            SELECT * FROM known WHERE {condition} AND (is_history OR reported_at < live.seen_at)
+            ORDER BY is_history, reported_at DESC, report_id DESC, known.game_id DESC, known.play_id DESC LIMIT {count}
+        )
+    )"""
+
+
+FORM_WHEN_SEEN = f"""
+WITH known AS MATERIALIZED (
+    SELECT is_history, game_id, play_id, posteam, defteam, play_type, nullif(epa, 'NaN') AS epa, reported_at, report_id
+    FROM (
+        SELECT *, true AS is_history FROM ({MERGED_PLAYS})
+        UNION ALL BY NAME
+        SELECT *, false AS is_history FROM play_reports
+        QUALIFY row_number() OVER (PARTITION BY game_id, play_id ORDER BY reported_at, report_id) = 1
+    )
+    WHERE play_type IN ('run', 'pass') AND posteam <> ''
+),
+live AS MATERIALIZED (
+    SELECT source, source_id, seen.game_id, play_id, seen_at, games.game_id AS schedule_id,
+           if(posteam_is_home, home_team, away_team) AS offense, if(posteam_is_home, away_team, home_team) AS defense
+    FROM (
+        SELECT 'messages' AS source, message_id AS source_id, sent_at AS seen_at, game_id, play_id, posteam_is_home
+        FROM ({MESSAGE_FEATURES})
+        UNION ALL SELECT 'feed', poll_id, fetched_at, game_id, play_id, posteam_is_home FROM ({FIRST_FEATURES})
+    ) AS seen
+    LEFT JOIN games ON seen.game_id = if(source = 'feed', feed_id, games.game_id)
+    QUALIFY row_number() OVER (PARTITION BY source, source_id, play_id ORDER BY games.game_id) = 1
+)
+SELECT * EXCLUDE (offense, defense),
+       {_known_mean("(play_type = 'pass')::INT", 10, "posteam = offense AND known.game_id = schedule_id")} AS pass_rate,
+       {_known_mean("epa", 50, "posteam = offense")} AS offense_epa,
+       {_known_mean("epa", 50, "defteam = defense")} AS defense_epa_allowed
+FROM live
+"""

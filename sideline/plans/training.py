@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sideline.jobs import studies, training
+from sideline.jobs import retraining, studies, training
 from sideline.jobs.history import store_features, store_labels
 from sideline.schemas import PLAY_KEY
+from sideline.session import together
 from sideline.sources.scratch import scratch_path
 from sideline.sources.seasons import season_paths
 from sideline.sources.tables import table_path
@@ -14,8 +15,8 @@ from sideline.sources.tables import table_path
 def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training row with the prediction of a forest that saw four fifths of them, and its recorded R-squared."""
     features, labels = scratch_path(spark, "features"), scratch_path(spark, "labels")
-    store_features(spark, _plays(data_dir), features)
-    store_labels(spark, _plays(data_dir), labels)
+    plays = _plays(data_dir)
+    together(spark, lambda: store_features(spark, plays, features), lambda: store_labels(spark, plays, labels))
     trained = training.train_forest(spark, features, labels, _new_registry(spark))
     test_r2 = F.lit(trained.run.metrics["r2"]).cast("double")
     return trained.predictions().select(*PLAY_KEY, "win", "is_test", "win_prob", test_r2.alias("test_r2"))
@@ -31,6 +32,17 @@ def network_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.study_network(spark, season_paths(data_dir), scratch_path(spark, "study"))
 
 
+def study_game_curves(spark: SparkSession, data_dir: str, pattern: str = "_(VOR|KEL)_") -> DataFrame:
+    """Every game's curve from a fresh forest and a fresh network, with the games of some teams marked."""
+    return studies.store_game_curves(spark, season_paths(data_dir), scratch_path(spark, "curves"), pattern)
+
+
+def retrain_on_live_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest live season as predicted by the serving forest and by one that also saw earlier live games."""
+    tables = (table_path(data_dir, name) for name in ("plays", "games", "play_messages", "feed_snapshots"))
+    return retraining.retrain_on_live_games(spark, *tables, data_dir, scratch_path(spark, "retraining"))
+
+
 def train_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dense network's predictions for the training, validation and test plays of all seasons."""
     trained = training.train_network(spark, season_paths(data_dir), _new_registry(spark))

@@ -1,58 +1,32 @@
 """Team strength in points, adjusted for the strength of the opponents.
 
 Within a season, ``(games + 1) * rating = margin + sum of the opponents' ratings`` for every team. The added 1 pulls
-thinly observed teams towards zero and makes the system positive definite, so conjugate gradients solve it. Seasons
-with a bounded number of matchups are solved side by side, one per task, and larger ones together across the cluster.
+thinly observed teams towards zero and makes the system positive definite, so conjugate gradients solve it. All seasons
+take their steps together.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sideline.ratings.matchups import is_rated, matchups
-from sideline.sources.scratch import materialize
+from sideline.sources.scratch import materialize, release
 from sideline.sources.tables import small_table
 
 AVERAGE_STRENGTH = 100.0
-MAX_MATCHUPS_PER_TASK = 500_000
 
 # No rating is further from the exact one than the greatest residual, because the system is diagonally dominant by 1.
 TOLERANCE = 1e-5
 MAX_ITERATIONS = 2_000
-NOT_CONVERGED = f"team strengths did not converge in {MAX_ITERATIONS} iterations"
 
 
-def adjusted_strength(games: DataFrame, max_matchups_per_task: int = MAX_MATCHUPS_PER_TASK) -> DataFrame:
+def adjusted_strength(games: DataFrame) -> DataFrame:
     """Each team's ``strength`` in every season in which it played a rated game; the average team has 100."""
     meetings = materialize(matchups(games.filter(is_rated()), ["season"]).drop("wins"), "matchups")
-    sizes = meetings.groupBy("season").count()
-    large = [row.season for row in sizes.filter(F.col("count") > max_matchups_per_task).collect()]
-    is_large = F.col("season").isin(large)
-    layout = "season int, team string, game_count bigint, rating double"
-    ratings = meetings.filter(~is_large).groupBy("season").applyInPandas(_solve_in_one_task, layout)
-    if large:
-        ratings = ratings.unionByName(_solve_across_cluster(meetings.filter(is_large)))
+    ratings = _solve(meetings)
     return ratings.select("season", "team", "game_count", (F.col("rating") + AVERAGE_STRENGTH).alias("strength"))
 
 
-def _solve_in_one_task(meetings: pd.DataFrame) -> pd.DataFrame:
-    teams = meetings.groupby("team").agg(game_count=("games", "sum"), margin=("margin", "sum"))
-    own, opponent = (teams.index.get_indexer(meetings[role]) for role in ("team", "opponent"))
-    diagonal, residual = teams["game_count"].to_numpy() + 1, teams.pop("margin").to_numpy(float)
-    rating, direction = np.zeros(len(teams)), residual / diagonal
-    for _ in range(MAX_ITERATIONS):
-        if np.abs(residual).max() <= TOLERANCE:
-            return teams.assign(season=meetings["season"].iloc[0], rating=rating).reset_index()
-        product = diagonal * direction - np.bincount(own, meetings["games"] * direction[opponent])
-        size = np.sum(residual**2 / diagonal)
-        step = size / (direction @ product)
-        rating, residual = rating + step * direction, residual - step * product
-        direction = residual / diagonal + np.sum(residual**2 / diagonal) / size * direction
-    raise ArithmeticError(NOT_CONVERGED)
-
-
-def _solve_across_cluster(meetings: DataFrame) -> DataFrame:
+def _solve(meetings: DataFrame) -> DataFrame:
     """Each step is a join and an aggregation, from which only a few sums per season are collected."""
     diagonal, residual = F.col("game_count") + 1, F.col("residual")
     direction, product = F.col("direction"), F.col("product")
@@ -61,8 +35,8 @@ def _solve_across_cluster(meetings: DataFrame) -> DataFrame:
         .agg(F.sum("games").alias("game_count"), F.sum("margin").cast("double").alias("residual"))
         .withColumns({"rating": F.lit(0.0), "direction": residual / diagonal})
     )
+    teams = materialize(_with_product(teams, meetings), "strength")
     for _ in range(MAX_ITERATIONS):
-        teams = materialize(_with_product(teams, meetings), "strength")
         seasons = teams.groupBy("season").agg(
             F.max(F.abs(residual)).alias("worst"),
             F.sum(residual * residual / diagonal).alias("size"),
@@ -78,7 +52,7 @@ def _solve_across_cluster(meetings: DataFrame) -> DataFrame:
         if not moves:
             return teams.select("season", "team", "game_count", "rating")
         per_season = small_table(teams.sparkSession, moves, {"season": "int", "step": "double", "momentum": "double"})
-        teams = (
+        moved = (
             teams.join(per_season, "season", "left")
             .fillna(0.0, ["step", "momentum"])
             .withColumn("rating", F.col("rating") + F.col("step") * direction)
@@ -86,7 +60,9 @@ def _solve_across_cluster(meetings: DataFrame) -> DataFrame:
             .withColumn("direction", residual / diagonal + F.col("momentum") * direction)
             .drop("product", "step", "momentum")
         )
-    raise ArithmeticError(NOT_CONVERGED)
+        previous, teams = teams, materialize(_with_product(moved, meetings), "strength")
+        release(previous)
+    raise ArithmeticError(f"team strengths did not converge in {MAX_ITERATIONS} iterations")
 
 
 def _with_product(teams: DataFrame, meetings: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ FILLED = {
     "play_messages": ["message_id", "timestamp"],
     "feed_snapshots": ["poll_id", "game_id", "fetched_at"],
     "prediction_log": ["game_id", "play_id", "run_id", "predicted_at"],
+    "play_reports": ["game_id", "play_id", "report_id", "reported_at"],
     "model_runs": ["run_id", "experiment", "started_at", "status"],
 }
 UNDAMAGED = ["eval_rows", "model_trees"]

@@ -19,6 +19,7 @@ def no_data(small_data: str, tmp_path_factory: pytest.TempPathFactory) -> str:
         evaluation.recalibrate_predictions,
         serving.feature_importance,
         training.forest_study,
+        training.retrain_on_live_games,
         live.retrain_and_serve,
         live.live_enriched_scoring,
         live.stream_swing_alerts,

@@ -55,6 +55,7 @@ SQL_OF = {
     live.stream_accuracy_monitor: live_sql.WEEKLY_ACCURACY,
     live.stream_team_tendencies: live_sql.TEAM_TENDENCIES,
     live.live_from_feed: live_sql.FEED_PREDICTIONS,
+    live.live_feed_status: live_sql.FEED_STATUS,
     live.feed_current_plays: feed_sql.CURRENT_PLAYS,
     live.feed_to_messages: live_sql.BRIDGED_MESSAGES,
     live.accumulate_predictions: live_sql.CAUGHT_UP_PREDICTIONS,
@@ -85,6 +86,7 @@ SQL_OF = {
     enrichment.possession_time: enrichment_sql.POSSESSION_TIME,
     enrichment.game_context_features: enrichment_sql.GAME_CONTEXT,
     enrichment.enriched_features: enrichment_sql.ENRICHED_FEATURES,
+    enrichment.point_in_time_form: enrichment_sql.FORM_WHEN_SEEN,
     enrichment.elo_ratings: enrichment_sql.ELO_RATINGS,
 }
 
@@ -103,6 +105,7 @@ WALK_GROUPS_IN_ORDER = [
     enrichment.rolling_epa,
     enrichment.red_zone_efficiency,
     enrichment.possession_time,
+    enrichment.point_in_time_form,
 ]
 
 

@@ -1,4 +1,4 @@
-"""Team ratings against their definitions, both where one task rates a span and where the whole cluster does."""
+"""Team ratings against their definitions."""
 
 import math
 import random
@@ -9,9 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from sideline.ratings.replay import MAX_GAMES_PER_TASK
-from sideline.ratings.strength import MAX_MATCHUPS_PER_TASK, adjusted_strength
-from sideline.ratings.systems import elo_ratings, glicko_ratings
+from sideline.ratings.elo import elo_ratings
+from sideline.ratings.glicko import glicko_ratings
+from sideline.ratings.strength import adjusted_strength
 from sideline.sources.tables import small_table
 from tests.builders import GAMES, Record, game, rows_of
 
@@ -51,8 +51,7 @@ def outcome(margin: int) -> float:
     return (np.sign(margin) + 1) / 2
 
 
-@pytest.mark.parametrize("games_per_task", [MAX_GAMES_PER_TASK, 10, 0])
-def test_elo(games, games_per_task):
+def test_elo(games):
     ratings, expected = defaultdict(lambda: 1500.0), []
 
     def chance(team: str, opponent: str) -> float:
@@ -66,12 +65,11 @@ def test_elo(games, games_per_task):
             team: ratings[team] + 20 * np.mean([outcome(margin) - chance(team, other) for other, margin in met])
             for team, met in meetings.items()
         }
-    rated = elo_ratings(games, games_per_task)
+    rated = elo_ratings(games)
     assert rows_of(rated, *rated.columns) == [pytest.approx(row, abs=1e-9) for row in expected]
 
 
-@pytest.mark.parametrize("games_per_task", [MAX_GAMES_PER_TASK, 5])
-def test_glicko(games, games_per_task):
+def test_glicko(games):
     q, last, expected = math.log(10) / 400, {}, []
     for due, meetings in periods("season"):
         season = due[0]["season"]
@@ -86,13 +84,12 @@ def test_glicko(games, games_per_task):
             gain = q * np.sum(g * ([outcome(margin) for _, margin in met] - chances)) / v
             last[team] = (season, rating + gain, 1 / math.sqrt(v))
             expected.append((season, team, len(met), *last[team][1:]))
-    rated = glicko_ratings(games, games_per_task)
+    rated = glicko_ratings(games)
     assert rows_of(rated, *rated.columns) == [pytest.approx(row, abs=1e-9) for row in expected]
 
 
-@pytest.mark.parametrize("matchups_per_task", [MAX_MATCHUPS_PER_TASK, 6])
-def test_adjusted_strengths_solve_their_equations(games, matchups_per_task):
-    rows = {(row.season, row.team): row for row in adjusted_strength(games, matchups_per_task).collect()}
+def test_adjusted_strengths_solve_their_equations(games):
+    rows = {(row.season, row.team): row for row in adjusted_strength(games).collect()}
     seasons = {due[0]["season"]: meetings for due, meetings in periods("season")}
     assert set(rows) == {(season, team) for season, meetings in seasons.items() for team in meetings}
     for (season, team), row in rows.items():

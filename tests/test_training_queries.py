@@ -6,15 +6,19 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from sideline.functions.splits import fold_of
+from sideline.jobs import retraining, workflow
 from sideline.jobs import studies as study_jobs
 from sideline.models import studies
-from sideline.models.growing import ForestSettings
+from sideline.models.encoding import Encoding
+from sideline.models.growing import ForestSettings, grow_forest
 from sideline.models.registry import Choice, Registry
 from sideline.operators.training_set import training_rows
-from sideline.plans import enrichment_sql, history_sql, live, live_sql, training
-from sideline.schemas import PLAY_KEY
+from sideline.plans import enrichment_sql, feed_sql, history_sql, live, live_sql, training
+from sideline.schemas import FEATURES, MESSAGES, PLAY_KEY
 from sideline.sources.tables import table_path
-from tests.builders import play, plays_of, rows_of
+from sideline.streaming.runner import CATCH_UP
+from tests.builders import land, message, play, plays_of, rows_of
 from tests.comparison import assert_matches_sql, run_sql
 
 LABELLED_KEYS = f"SELECT game_id, play_id, win FROM ({history_sql.TRAINING_SET})"
@@ -73,13 +77,27 @@ def test_the_network_and_its_history(spark, medium_data):
         assert last["auc"] == pytest.approx(auc(part), abs=0.005)
 
 
-def test_boosted_trees_on_unseen_games(spark, medium_data):
-    result = training.train_boosted_trees(spark, medium_data)
-    assert_matches_sql(result.select(*PLAY_KEY, "win"), LABELLED_KEYS, medium_data)
+def test_boosted_trees_on_unseen_games(spark, large_data):
+    result = training.train_boosted_trees(spark, large_data)
+    assert_matches_sql(result.select(*PLAY_KEY, "win"), LABELLED_KEYS, large_data)
     rows = result.toPandas()
     assert (rows.groupby("game_id")["subset"].nunique() == 1).all()
     assert rows["win_prob"].between(0, 1).all()
-    assert r2(rows[rows["subset"] == "test"]) > 0.1
+    assert r2(rows[rows["subset"] == "test"]) >= 0.15
+
+
+def test_a_searched_settings_error_is_that_of_a_separate_fit(spark, small_data):
+    errors = {row[:2]: row.mse for row in training.forest_parameter_search(spark, small_data).collect()}
+    assert set(errors) == {(trees, depth) for trees in (20, 100) for depth in (3, 6, 10)}
+    rows, fold = training_rows(spark.read.parquet(table_path(small_data, "plays"))), fold_of("game_id", folds=3)
+    predicted = []
+    for number in range(3):
+        train = rows.filter(fold != number)
+        forest = grow_forest(train, Encoding.learn(train, FEATURES), ForestSettings(trees=20, max_depth=3))
+        predicted.append(forest.score(rows.filter(fold == number)).toPandas())
+    predicted = pd.concat(predicted)
+    squared = (predicted["win"] - predicted["win_prob"]) ** 2
+    assert errors[20, 3] == pytest.approx(np.average(squared, weights=predicted["copies"]))
 
 
 def test_the_search_records_every_setting_and_saves_the_best(spark, medium_data, tmp_path):
@@ -120,12 +138,12 @@ def test_the_backtest_never_sees_the_block_that_it_predicts(spark):
     assert predicted == [(2005, 2002, 1), (2006, 2002, 1), pytest.approx((2009, 2006, 0.5), abs=0.05)]
 
 
-def test_the_backtest_covers_all_later_seasons(spark, medium_data):
-    result = training.walk_forward_backtest(spark, medium_data)
-    assert_matches_sql(result.select(*PLAY_KEY, "win"), f"{LABELLED_KEYS} WHERE game_id >= '2009'", medium_data)
+def test_the_backtest_covers_all_later_seasons(spark, large_data):
+    result = training.walk_forward_backtest(spark, large_data)
+    assert_matches_sql(result.select(*PLAY_KEY, "win"), f"{LABELLED_KEYS} WHERE game_id >= '2009'", large_data)
     rows = result.toPandas()
     assert (rows["season"] - rows["trained_through"]).between(1, 3).all()
-    assert r2(rows) > 0.1
+    assert 0.15 <= r2(rows) <= 0.6
 
 
 def test_the_enriched_model_keeps_rows_with_missing_values(spark, dirty_data):
@@ -134,6 +152,8 @@ def test_the_enriched_model_keeps_rows_with_missing_values(spark, dirty_data):
     enriched = f"SELECT game_id, play_id FROM ({enrichment_sql.ENRICHED_FEATURES})"
     assert_matches_sql(result.select(*PLAY_KEY), f"{decided} INTERSECT {enriched}", dirty_data)
     rows = result.toPandas()
+    seen = rows[rows["subset"] == "train"]
+    assert r2(seen, "enriched_prob") > r2(seen, "base_prob") + 0.05
     for name in ("base_prob", "enriched_prob"):
         assert rows[name].between(0, 1).all()
         assert auc(rows[rows["subset"] != "train"].rename(columns={name: "win_prob"})) > 0.7
@@ -147,13 +167,60 @@ def test_the_pregame_model_beats_the_mean_on_the_latest_seasons(spark, large_dat
     assert np.mean((test["home_win"] - test["home_win_prob"]) ** 2) < 0.97 * np.mean((test["home_win"] - mean) ** 2)
 
 
-def test_kickoff_chances_follow_the_betting_line(spark, medium_data):
-    chances = training.pregame_from_kickoff_state(spark, medium_data).toPandas()
-    games = chances.merge(pd.read_parquet(table_path(medium_data, "games")), how="outer")
+def test_kickoff_chances_follow_the_betting_line(spark, large_data):
+    chances = training.pregame_from_kickoff_state(spark, large_data).toPandas()
+    games = chances.merge(pd.read_parquet(table_path(large_data, "games")), how="outer")
     np.testing.assert_allclose(games["home_win_prob"], (games["home_ball_prob"] + 1 - games["away_ball_prob"]) / 2)
     assert games["home_win_prob"].between(0, 1).all()
     assert (games.groupby(["spread_line", "location"])["home_win_prob"].nunique() == 1).all()
     assert games["home_win_prob"].corr(games["spread_line"]) > 0.5
+    favoured, unfavoured = (games.query(side)["home_win_prob"] for side in ("spread_line >= 7", "spread_line <= -7"))
+    assert favoured.mean() - unfavoured.mean() >= 0.15
+
+
+def test_stored_curves_are_numbered_by_time_left_and_can_be_looked_up(spark, small_data, tmp_path):
+    curves = str(tmp_path / "curves")
+    points = study_jobs.store_game_curves(spark, [table_path(small_data, "plays")], curves, "^20[01][0-4]").toPandas()
+    points = points.sort_values(["game_id", "time_seconds_total", "play_id"], ascending=[True, False, True])
+    assert (points["position"] == points.groupby("game_id").cumcount() + 1).all()
+    for model in ("forest", "network"):
+        own = points[f"{model}_prob"]
+        assert (points[f"{model}_home_prob"] == own.where(points["posteam_is_home"], 1 - own)).all()
+        assert own.between(0, 1).all()
+    games = sorted(set(points.query("is_test and team_match")["game_id"]))
+    assert 0 < len(games) < points["game_id"].nunique()
+    assert [row.game_id for row in study_jobs.list_held_out_games(spark, curves, "^20[01][0-4]").collect()] == games
+    shown = [row.position for row in study_jobs.show_held_out_curve(spark, curves, games[0]).collect()]
+    assert shown == list(points.loc[points["is_test"] & (points["game_id"] == games[0]), "position"])
+
+
+def test_a_forest_retrained_on_live_games_is_staged_only_if_it_is_better(spark, medium_data, tmp_path):
+    tables = [table_path(medium_data, name) for name in ("plays", "games", "play_messages", "feed_snapshots")]
+    result = retraining.retrain_on_live_games(spark, *tables, medium_data, str(tmp_path))
+    live_rows = f"""(
+        SELECT 'feed' AS source, game_id, play_id FROM ({feed_sql.TRAINING_ROWS})
+        UNION ALL SELECT 'messages', game_id, play_id FROM ({live_sql.UPSERTED_PLAYS})
+    ) JOIN games USING (game_id) WHERE result IS NOT NULL"""
+    latest = f"SELECT source, game_id, play_id FROM {live_rows} QUALIFY season = max(season) OVER ()"
+    assert_matches_sql(result.select("source", *PLAY_KEY), latest, medium_data)
+    rows = result.toPandas()
+    labelled = sum(run_sql(sql, medium_data).num_rows for sql in (LABELLED_KEYS, f"SELECT 1 FROM {live_rows}"))
+    assert set(rows["train_rows"]) == {labelled - len(rows)}
+    is_better = r2(rows, "new_prob") > r2(rows, "serving_prob")
+    copy = Registry(spark, str(tmp_path / "registry"))
+    [run] = copy.loadable(copy.runs()).collect()
+    assert set(rows["staged"]) == {is_better} and run.stage == ("staging" if is_better else None)
+    assert run.metrics["serving_mse"] == pytest.approx(np.mean((rows["win"] - rows["serving_prob"]) ** 2))
+
+
+def test_a_restarted_workflow_serves_the_run_that_it_chose_before(spark, small_data, tmp_path):
+    plays, workspace, runs = table_path(small_data, "plays"), str(tmp_path / "workspace"), set()
+    for number in range(2):
+        source = land(spark, tmp_path / "topic", [message(number, play(number))], MESSAGES)
+        served = workflow.retrain_and_serve(spark, plays, source, workspace, [2], CATCH_UP)
+        runs.add(served.run.run_id)
+    assert len(runs) == Registry(spark, f"{workspace}/registry").runs().count() == 1
+    assert rows_of(served.predictions, "play_id") == [(0,), (1,)] and served.run.params["non_finite_rows"] == "0"
 
 
 def test_retraining_serves_every_usable_message(spark, medium_data):
