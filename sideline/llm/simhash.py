@@ -76,11 +76,13 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     Null and blank texts form one group. Among rows with the same id, a hash of their content decides.
     """
     _, leaders = _groups(_fingerprints(docs, settings), settings)
-    keyed = docs.select(F.struct("*").alias("row"), row_key().alias("leader"))
+    # An inner join on a plain key reuses the window's shuffle of the texts. A semi-join would be moved below it.
+    keyed = docs.select(F.struct("*").alias("row"), F.to_json(row_key()).alias("key"))
+    wanted = leaders.select(F.to_json("leader").alias("key"))
     # Spark applies this limit before the shuffle as well, so a row repeated very often does not flood a task.
-    place = F.row_number().over(Window.partitionBy("leader").orderBy("content_hash"))
+    place = F.row_number().over(Window.partitionBy("key").orderBy("content_hash"))
     single = keyed.withColumn("content_hash", F.xxhash64(F.to_json(F.col("row").dropFields("text"))))
-    return single.withColumn("place", place).filter("place = 1").join(leaders, "leader", "left_semi").select("row.*")
+    return single.withColumn("place", place).filter("place = 1").join(wanted, "key").select("row.*")
 
 
 def link_fingerprints(distinct: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
