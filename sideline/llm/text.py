@@ -72,6 +72,8 @@ def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(pc.binary_length(batch["text"]).to_numpy(), CHUNK_BYTES):
             yield batch[part]
+        # A worker outlives its task, and would otherwise sit idle on the most memory that it ever used.
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(make_kernel: Callable[[], Kernel], result_type: str, **others: Column) -> Column:
