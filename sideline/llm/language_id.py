@@ -129,7 +129,7 @@ def _verdict(model: LanguageModel) -> Column:
             words = Words.of(_letter_runs(texts))
             owners, scores = words.owners, cache(words.distinct).flatten().to_numpy().reshape(-1, len(rivals))
             totals = np.stack([np.bincount(owners, rival[words.ids], len(texts)) for rival in scores.T])
-            posterior = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
+            posterior = np.exp(totals[:-1].max(axis=0) - np.logaddexp.reduce(totals, axis=0))
             has_letter = pc.match_substring_regex(texts, r"\pL")
             best = pc.if_else(has_letter, pa.array(model.languages).take(totals[:-1].argmax(axis=0)), UNDETERMINED)
             return pa.StructArray.from_arrays([best, pc.if_else(has_letter, posterior, 0.0)], ["lang_pred", "score"])
