@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sideline.jobs.training import BY_GAME, Trained, register_pregame, split_by_game
 from sideline.models.encoding import Encoding
-from sideline.models.growing import ForestSettings, grow_forest
+from sideline.models.growing import WITH_GAME_INPUTS, ForestSettings, grow_forest
 from sideline.models.registry import Registry, Run
 from sideline.models.training import register, subset
 from sideline.operators.feature_store import STORE_FEATURES, form_at_kickoff, game_features, with_store_features
@@ -33,7 +33,7 @@ def train_on_feature_store(
     store: str,
     registry: str,
     experiment: str = ENRICHED_EXPERIMENT,
-    settings: ForestSettings = ForestSettings(),
+    settings: ForestSettings = WITH_GAME_INPUTS,
 ) -> Trained:
     """Fit a forest on the game state and the stored features, measure it on unseen games, and record the run."""
     run = Run(experiment, settings.params() | BY_GAME)

@@ -11,7 +11,7 @@ from sideline.functions.metrics import measures, time_bucket
 from sideline.jobs.training import BY_GAME, split_by_game, split_by_play
 from sideline.models import studies
 from sideline.models.encoding import Encoding
-from sideline.models.growing import ForestSettings, grow_forest
+from sideline.models.growing import WITH_GAME_INPUTS, ForestSettings, grow_forest
 from sideline.models.model import Model
 from sideline.models.network import NetworkSettings, train_network
 from sideline.models.pregame import LINE_AWARE_FEATURES, kickoff_probabilities, with_line
@@ -202,7 +202,7 @@ def compare_enrichment(
     games: str,
     registry: str,
     experiment: str = "enrichment",
-    settings: ForestSettings = ForestSettings(),
+    settings: ForestSettings = WITH_GAME_INPUTS,
 ) -> DataFrame:
     """Fit and record one forest on the game state and one on the wide feature table, and return both predictions."""
     schedule = spark.read.parquet(games)

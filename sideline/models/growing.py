@@ -50,6 +50,10 @@ class ForestSettings:
         }
 
 
+# Inputs that are constant within a game identify it. Trees that may try all of them at every split memorise outcomes.
+WITH_GAME_INPUTS = ForestSettings(features_per_split="onethird")
+
+
 @dataclass(frozen=True)
 class BoostingSettings:
     """``trees`` is the most that are grown; validation rows decide how many are kept."""
