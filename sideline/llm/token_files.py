@@ -63,7 +63,7 @@ def write_tokens(
     of their text, and null ids come last. Columns not named in ``metadata`` are ignored. No rows give an empty table.
     """
     spark = docs.sparkSession
-    definition = read_tokenizer(tokenizer_path)
+    per_worker = spark.sparkContext.broadcast({"definition": read_tokenizer(tokenizer_path)})
     extra = [F.struct(*metadata).alias("metadata")] if metadata else []
     rows = docs.select("doc_id", whole_text().alias("text"), *extra, F.spark_partition_id().alias("split"))
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
@@ -71,7 +71,10 @@ def write_tokens(
     ordered = rows.repartitionByRange(*order, "split").sortWithinPartitions(*order).drop("split")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, written = Encoder(definition), 0
+        # A worker keeps its copy of a broadcast between tasks, and so the encoder with the words that it has learned.
+        if "encoder" not in per_worker.value:
+            per_worker.value["encoder"] = Encoder(per_worker.value["definition"])
+        encoder, written = per_worker.value["encoder"], 0
         for chunk in text_chunks(batches):
             ids = encoder(chunk["text"])
             lengths = ids.value_lengths().to_numpy()

@@ -9,10 +9,13 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from sideline.llm.text import IS_BLANK, WordCache, lists_of, offsets_of, slices
+from sideline.llm.text import IS_BLANK, Kernel, WordCache, lists_of, offsets_of, slices
 
 MAX_TOKENIZER_BYTES = 64 << 20
 ENCODE_BYTES = 1 << 16
+WORD_BYTES_PER_CALL = 1 << 11
+# Words that begin with white space and end in a visible character keep their ids when they are strung together.
+JOINABLE = r"(?s)^[ \t-\r].*[!-~\x{C0}-\x{7FF}]$"
 TOKEN_LISTS = pa.list_(pa.int32())
 IS_ASCII_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 IS_STOP = np.isin(np.arange(256), list(b".,;:!?"))
@@ -35,7 +38,7 @@ class Encoder:
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._cache = WordCache(lambda words: _encode(tokenizer, words)) if _splits_after_words(tokenizer) else None
+        self._cache = WordCache(_word_encoder(tokenizer)) if _splits_after_words(tokenizer) else None
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         if self._cache is None:
@@ -54,6 +57,31 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     return pa.concat_arrays(parts)
 
 
+def _word_encoder(tokenizer: Tokenizer) -> Kernel:
+    """Encodes many words as one text, which is twice as fast, and divides the ids by the bytes that they stand for."""
+    vocabulary = tokenizer.get_vocab()
+    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+
+    def encode_joined(words: pa.Array) -> pa.ListArray:
+        sizes, found = pc.binary_length(words).to_numpy(), []
+        for part in slices(sizes, WORD_BYTES_PER_CALL):
+            joined = pc.binary_join(lists_of([0, len(sizes[part])], words[part]), "").to_pylist()
+            found += tokenizer.encode_batch_fast(joined, add_special_tokens=False)[0].ids
+        ids = np.array(found, np.int32)
+        token_starts, word_starts = offsets_of(token_bytes[ids]), offsets_of(sizes)
+        if token_starts[-1] != word_starts[-1]:
+            return _encode(tokenizer, words)
+        return lists_of(np.searchsorted(token_starts, word_starts), ids)
+
+    def encode_words(words: pa.Array) -> pa.ListArray:
+        joinable = pc.match_substring_regex(words, JOINABLE).to_numpy(zero_copy_only=False)
+        ids = pa.concat_arrays([_encode(tokenizer, words.filter(~joinable)), encode_joined(words.filter(joinable))])
+        return ids.take(np.argsort(np.argsort(joinable, kind="stable")))
+
+    return encode_words
+
+
 def _splits_after_words(tokenizer: Tokenizer) -> bool:
     """Whether every cut of :func:`_cut_after_words` starts a new token, whatever surrounds it."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
