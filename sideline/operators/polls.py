@@ -11,6 +11,7 @@ from sideline.operators.feed import POLL, POLL_ORDER, flatten_plays, parse_polls
 from sideline.operators.ordering import Ordering
 from sideline.operators.picking import first_per_key, last_per_key
 from sideline.schemas import FEATURES, PLAY_INPUTS, PLAY_KEY
+from sideline.sources.scratch import materialize
 
 SIGHTING_ORDER = [*POLL_ORDER, "position"]
 MICROS_PER_SECOND = 1e6
@@ -37,8 +38,14 @@ def poll_order(polls: DataFrame) -> Ordering:
 
 
 def latest_polls(snapshots: DataFrame) -> DataFrame:
-    """Each game's latest usable poll, parsed."""
-    return last_per_key(usable_polls(parse_polls(snapshots)), ["game_id"], POLL_ORDER)
+    """Each game's latest usable poll, parsed. One that was delivered twice counts once.
+
+    The polls are chosen by their outlines, so only the winners are parsed in full and sorted.
+    """
+    usable = usable_polls(parse_polls(snapshots, outline=True)).select(*POLL)
+    # Stored, the winners have a known size, by which Spark decides whether to broadcast them.
+    winners = materialize(last_per_key(usable, ["game_id"], POLL_ORDER), "latest-polls")
+    return last_per_key(usable_polls(parse_polls(snapshots.join(winners, POLL, "left_semi"))), ["game_id"], POLL_ORDER)
 
 
 def preview(latest: DataFrame, columns: Sequence[str] = PREVIEW_COLUMNS, plays: int = PREVIEW_PLAYS) -> DataFrame:

@@ -29,6 +29,12 @@ def call(number: int, period: int | None, code: str | None) -> Record:
     return feed_play(number, period, text=f"Timeout #1 by {code} at 02:00.") if code else feed_play(number, period)
 
 
+def test_the_latest_usable_poll_is_taken_once_however_often_it_was_delivered(spark):
+    landed = polls_of(spark, document(feed_play(1)), document(feed_play(1), feed_play(2)), "<html>")
+    latest = flatten_plays(polls.latest_polls(landed.union(landed)))
+    assert rows_of(latest, "poll_id", "play_id") == [(1, 1), (1, 2)]
+
+
 def test_a_document_gives_all_play_inputs(spark):
     plays = flat(spark, call(7001234567890, 2, "ELK"), feed_play(7001234567891, 2, team=AWAY_ID)).select(*PLAY_INPUTS)
     assert plays.dtypes == list(PLAY_INPUTS.items())
