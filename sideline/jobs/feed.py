@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sideline.operators.feed import flatten_plays, parse_polls, rejected_polls, usable_polls
+from sideline.operators.feed import feed_plays, parse_polls, rejected_polls
 from sideline.operators.polls import PREVIEW_COLUMNS, PREVIEW_PLAYS, latest_polls, preview
 from sideline.schemas import PLAY_INPUTS
-from sideline.sources.scratch import cached
+from sideline.session import together
 from sideline.sources.tables import replace_table, spread
 
 
@@ -18,11 +18,17 @@ def store_rejected_polls(spark: SparkSession, snapshots: str, rejects: str) -> D
 
 
 def store_feed_plays(spark: SparkSession, snapshots: str, output: str, rejects: str) -> DataFrame:
-    """Replace the table of flat plays and the side table of unusable polls, parsing every payload once."""
-    with cached(parse_polls(spread(spark.read.parquet(snapshots)))) as polls:
-        replace_table(rejected_polls(polls), rejects)
-        plays = flatten_plays(usable_polls(polls)).select("poll_id", "position", "source_play_id", *PLAY_INPUTS)
-        return replace_table(plays, output)
+    """Replace the table of flat plays and the side table of unusable polls.
+
+    Each is written straight from a scan, so nothing is held in between. The side table needs only the outlines.
+    """
+    plays = feed_plays(spread(spark.read.parquet(snapshots)))
+    stored, _ = together(
+        spark,
+        lambda: replace_table(plays.select("poll_id", "position", "source_play_id", *PLAY_INPUTS), output),
+        lambda: store_rejected_polls(spark, snapshots, rejects),
+    )
+    return stored
 
 
 def preview_feed(
