@@ -34,7 +34,9 @@ class FeatureReport:
 
 def store_seasons(spark: SparkSession, seasons: Sequence[str], output: str) -> DataFrame:
     """Combine season tables of any layout into one typed table, stored so that a season can be read alone."""
-    return replace_table(read_seasons(spark, seasons), output, partition_by=["season"])
+    # Otherwise each task writes a tiny file for every season of which it holds a stray row. Large seasons are split.
+    by_season = read_seasons(spark, seasons).hint("rebalance", "season")
+    return replace_table(by_season, output, partition_by=["season"])
 
 
 def store_features(spark: SparkSession, plays: str, output: str, strict: bool = False) -> FeatureReport:

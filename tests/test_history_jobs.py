@@ -36,6 +36,13 @@ def test_seasons_of_two_layouts_are_matched_by_name_and_typed(spark, tmp_path):
     assert history.store_seasons(spark, seasons[1:], str(tmp_path / "all")).count() == 1
 
 
+def test_seasons_strewn_over_many_files_are_stored_in_one_file_each(spark, tmp_path):
+    for number in range(4):
+        strewn = land(spark, tmp_path / "plays", [play(number, season=season) for season in (2006, 2007)], PLAYS)
+    assert history.store_seasons(spark, [strewn], str(tmp_path / "all")).count() == 8
+    assert [len(files_in(tmp_path / "all" / f"season={season}")) for season in (2006, 2007)] == [1, 1]
+
+
 def test_loading_fails_if_no_season_exists(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         history.store_seasons(spark, [str(tmp_path / "unpublished")], str(tmp_path / "all"))
