@@ -2,7 +2,8 @@
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -71,15 +72,22 @@ def write_complete(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
 
 
-def write_at_once(rows: DataFrame, parent: str, name: str) -> None:
-    """Add a new folder that a reader sees whole or not at all: it is written under a hidden name and then renamed."""
-    spark, hidden = rows.sparkSession, f"{parent}/_unpublished-{uuid.uuid4().hex}"
-    rows.write.parquet(hidden)
+@contextmanager
+def published_at_once(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
+    """Give a hidden path to write to, which gets the unused ``name`` only if the block ends without an error."""
+    hidden = f"{parent}/_unpublished-{uuid.uuid4().hex}"
+    yield hidden
     file_system, target = _locate(spark, f"{parent}/{name}")
     if file_system.exists(target) or not file_system.rename(_locate(spark, hidden)[1], target):
         raise OSError(f"could not publish {hidden} as {name}")
 
 
+def write_at_once(rows: DataFrame, parent: str, name: str) -> None:
+    """Add a new table that a reader sees whole or not at all."""
+    with published_at_once(rows.sparkSession, parent, name) as hidden:
+        rows.write.parquet(hidden)
+
+
 def write_removable(rows: DataFrame, path: str, partition_by: Sequence[str]) -> Callable[[], object]:
     """Write a table where nothing is yet, and return the means to remove that same table again."""
     rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
