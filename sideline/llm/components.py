@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sideline.sources.scratch import materialize
+from sideline.sources.scratch import materialize, release
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -12,20 +12,21 @@ def component_roots(links: DataFrame) -> DataFrame:
     Roots themselves get no row. In each step a node takes its smallest neighbour as parent, the link to the parent
     moves on to the grandparent, and every other link moves to the parents of its ends (Liu and Tarjan, 2019). Links
     never multiply, and a chain needs a logarithmic number of steps. Both sides of every join are stored tables, which
-    cuts the lineage and lets adaptive execution split the links of a huge component.
+    cuts the lineage and lets adaptive execution split the links of a huge component. Only the last of them is kept.
     """
     edges = _store_edges(links.withColumn("moved", F.lit(True)))
     while not edges.filter("moved").isEmpty():
         parents = materialize(edges.groupBy("high").agg(F.min("low").alias("parent")), "parents")
         joined = edges.join(parents, "high").join(parents.toDF("low", "low_parent"), "low", "left")
         to_parent = F.col("low") == F.col("parent")
-        edges = _store_edges(
-            joined.select(
-                F.when(to_parent, F.col("high")).otherwise(F.col("parent")).alias("a"),
-                F.coalesce("low_parent", "low").alias("b"),
-                (~to_parent | F.col("low_parent").isNotNull()).alias("moved"),
-            )
+        shortened = joined.select(
+            F.when(to_parent, F.col("high")).otherwise(F.col("parent")).alias("a"),
+            F.coalesce("low_parent", "low").alias("b"),
+            (~to_parent | F.col("low_parent").isNotNull()).alias("moved"),
         )
+        spent, edges = edges, _store_edges(shortened)
+        release(spent)
+        release(parents)
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from posixpath import dirname
 
 import numpy as np
 import xxhash
@@ -10,6 +11,8 @@ from sideline.llm import queries
 from sideline.llm.bk_tree import grow_trees, search_trees
 from sideline.llm.components import component_roots
 from sideline.llm.simhash import SimHash, drop_near_duplicates, link_fingerprints, near_duplicate_groups
+from sideline.sources.files import child_names
+from sideline.sources.scratch import scratch_path
 from sideline.sources.tables import read_table
 from tests.llm.corpora import ODD_ROWS, bag, lower_ascii, words_of
 
@@ -70,6 +73,14 @@ def test_a_long_chain_in_random_order_is_one_component(spark):
     assert bag(component_roots(links)) == bag([*((node, 0) for node in range(1, 200)), (502, 501)])
 
 
+def test_the_steps_of_a_component_search_leave_one_table_behind(spark):
+    scratch = dirname(scratch_path(spark, "any"))
+    before = child_names(spark, scratch)
+    roots = component_roots(spark.range(6).selectExpr("id AS a", "id + 1 AS b"))
+    assert len(child_names(spark, scratch)) == len(before) + 1
+    assert bag(roots) == bag((node, 0) for node in range(1, 7))
+
+
 def test_the_query_equals_brute_force(spark, small_data):
     expected = plain_components(read_table(spark, small_data, "documents").select("doc_id", "text").collect())
     assert bag(queries.simhash_groups(spark, small_data)) == bag((i, f"{f:016x}", c) for i, f, c in expected)
