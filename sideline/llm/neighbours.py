@@ -7,8 +7,9 @@ flood of copies neither fills a shard nor traps a search.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +22,12 @@ from sideline.llm.text import lists_of
 from sideline.sources.scratch import materialize
 from sideline.sources.tables import small_table
 
-QUERIES_PER_BLOCK = 4096
+# Each block of queries costs a copy of every shard, so blocks are as large as a task can hold along with their hits.
+BLOCK_BYTES = 64 << 20
+HIT_BYTES = 48
+QUERIES_AT_ONCE = 1024
 
-Finder = Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]
+Finder = Callable[[pa.Table, np.ndarray, np.ndarray], Iterator[np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -67,28 +71,37 @@ def build_index(
     return VectorIndex.load(spark, path)
 
 
-def nearest(index: VectorIndex, queries: DataFrame, k: int, beam: int = 128, exclude_own: bool = True) -> DataFrame:
+def nearest(
+    index: VectorIndex,
+    queries: DataFrame,
+    k: int,
+    beam: int = 128,
+    exclude_own: bool = True,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
     """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Queries go to every shard in blocks, and the shards' results are merged. A wider ``beam`` finds more. Scores are
-    exact, in double precision, and ties go to the smaller id. An empty index gives no rows.
+    exact, in double precision, and ties go to the smaller id. An empty index gives no rows. ``block_bytes`` bounds the
+    queries and hits of a block, however long the vectors are, and never changes the result.
     """
     links = index.links
 
-    def walk_graph(nodes: pa.Table, vectors: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    def walk_graph(nodes: pa.Table, vectors: np.ndarray, asked: np.ndarray) -> Iterator[np.ndarray]:
         graph = Graph.from_flat(vectors, links, nodes["neighbours"].combine_chunks().flatten().to_numpy())
-        return graph.search(asked, max(beam, k + 1))
+        for start in range(0, len(asked), QUERIES_AT_ONCE):
+            yield from graph.search(asked[start : start + QUERIES_AT_ONCE], max(beam, k + 1))
 
-    return _search(index, queries, k, exclude_own, walk_graph)
+    return _search(index, queries, k, exclude_own, walk_graph, block_bytes)
 
 
 def exact_nearest(index: VectorIndex, queries: DataFrame, k: int, exclude_own: bool = True) -> DataFrame:
     """What :func:`nearest` would return if it missed nothing, by brute force. Meant for measuring recall."""
 
-    def every_node(nodes: pa.Table, vectors: np.ndarray, asked: np.ndarray) -> np.ndarray:
-        return np.broadcast_to(np.arange(len(vectors)), (len(asked), len(vectors)))
+    def every_node(nodes: pa.Table, vectors: np.ndarray, asked: np.ndarray) -> Iterator[np.ndarray]:
+        return repeat(np.arange(len(vectors)), len(asked))
 
-    return _search(index, queries, k, exclude_own, every_node)
+    return _search(index, queries, k, exclude_own, every_node, BLOCK_BYTES)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -109,10 +122,13 @@ def _matrix(rows: pa.Table) -> np.ndarray:
     return rows["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
 
 
-def _search(index: VectorIndex, queries: DataFrame, k: int, exclude_own: bool, find: Finder) -> DataFrame:
+def _search(
+    index: VectorIndex, queries: DataFrame, k: int, exclude_own: bool, find: Finder, block_bytes: int
+) -> DataFrame:
     """Merge the best of every shard. One more than ``k`` is kept throughout, as one may be the query's own row."""
     queries = _usable(queries)
-    blocks = max(1, math.ceil(queries.count() / QUERIES_PER_BLOCK))
+    query_bytes = queries.agg(F.sum(8 * F.size("embedding") + HIT_BYTES * (k + 1))).first()[0] or 1
+    blocks = math.ceil(query_bytes / block_bytes)
     shards = index.nodes.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     asking = queries.select(
         "*",
@@ -129,19 +145,19 @@ def _search(index: VectorIndex, queries: DataFrame, k: int, exclude_own: bool, f
 
     def search_shard(nodes: pa.Table, block: pa.Table) -> pa.Table:
         nodes = nodes.sort_by("digest")
-        rows, found, scores = [], [], []
+        shape = len(block), min(k + 1, len(nodes))
+        found, scores = np.full(shape, NO_NODE), np.zeros(shape)
         if len(nodes) and len(block):
             vectors, asked, first_ids = _matrix(nodes), _matrix(block), nodes["first_id"].to_numpy()
             for row, candidates in enumerate(find(nodes, vectors, asked)):
                 candidates = candidates[candidates != NO_NODE]
                 exact = (vectors[candidates] * asked[row]).sum(axis=1)
                 best = np.lexsort((first_ids[candidates], -exact))[: k + 1]
-                rows += [row] * len(best)
-                found += candidates[best].tolist()
-                scores += exact[best].tolist()
-        hits = nodes.select(["digest", "first_id"]).take(np.array(found, int))
-        hits = hits.append_column("query_id", block["vec_id"].take(np.array(rows, int)))
-        return hits.append_column("score", pa.array(scores, pa.float64()))
+                found[row, : len(best)], scores[row, : len(best)] = candidates[best], exact[best]
+        rows, places = np.nonzero(found != NO_NODE)
+        hits = nodes.select(["digest", "first_id"]).take(found[rows, places])
+        hits = hits.append_column("query_id", block["vec_id"].take(rows))
+        return hits.append_column("score", pa.array(scores[rows, places]))
 
     schema = "digest binary, first_id bigint, query_id bigint, score double"
     hits = shards.cogroup(asking).applyInArrow(search_shard, schema)

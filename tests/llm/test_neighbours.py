@@ -63,6 +63,13 @@ def test_copies_tie_to_the_smaller_id_and_unusable_rows_take_no_part(spark, tmp_
     assert index.members.count() == 54
 
 
+def test_the_size_of_the_query_blocks_does_not_change_the_result(spark, tmp_path):
+    vectors = vectors_of(spark, enumerate(np.random.default_rng(1).normal(size=(1100, 8)).tolist()))
+    index = build_index(vectors, str(tmp_path))
+    in_one_block = bag(nearest(index, vectors, 3))
+    assert len(in_one_block) == 3300 and bag(nearest(index, vectors, 3, block_bytes=40_000)) == in_one_block
+
+
 def test_an_empty_index_finds_nothing(spark, tmp_path):
     index = build_index(vectors_of(spark, []), str(tmp_path))
     assert nearest(index, vectors_of(spark, [(1, [1.0])]), 3).isEmpty()
