@@ -2,8 +2,13 @@
 
 Every stage takes the rows that the one before it kept. All but the last return them with their columns unchanged,
 whatever those are named, and every stage turns no rows into no rows.
+
+    spark-submit corpus_pipeline.py --data-dir data --output out/corpus
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sideline.llm.decontamination import drop_contaminated
@@ -14,7 +19,9 @@ from sideline.llm.queries import END_ID, LANGUAGE_PIECES, TOKENIZER, source_rate
 from sideline.llm.simhash import drop_near_duplicates
 from sideline.llm.text import vocabulary_file
 from sideline.llm.token_files import read_tokens, write_tokens
-from sideline.sources.scratch import materialize, scratch_path
+from sideline.session import build_session
+from sideline.sources.files import exists, published_at_once, write_at_once
+from sideline.sources.scratch import scratch_path, scratch_scope
 from sideline.sources.tables import read_table, spread
 
 
@@ -45,7 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Store the ids of every row, copies too, and read back ``doc_id``, ``start``, ``n_tokens`` and ``tokens``."""
     path = scratch_path(spark, "tokens")
-    write_tokens(docs, path, vocabulary_file(TOKENIZER), END_ID)
+    _store_tokens(docs, path)
     return read_tokens(spark, path)
 
 
@@ -60,7 +67,48 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is stored in the shared folder for the next stage."""
-    docs = read_table(spark, sf_dir, "documents")
+    return encode_tokens(spark, _store_text_stages(spark, sf_dir, scratch_path(spark, "corpus")), sf_dir)
+
+
+def prepare_corpus(spark: SparkSession, data_dir: str, output: str) -> dict[str, int]:
+    """Keep each stage's result in a folder of its name under ``output``, and return how many rows each one has.
+
+    The last folder is a token table. A folder appears whole or not at all, and a stage that has one is not run again,
+    so a job that failed resumes where it stopped. Changed documents therefore need a new ``output``.
+    """
+    docs = _store_text_stages(spark, data_dir, output)
+    *text_stages, token_stage = dict(STAGES)
+    if not exists(spark, f"{output}/{token_stage}"):
+        with published_at_once(spark, output, token_stage) as hidden:
+            _store_tokens(docs, hidden)
+    kept = {name: spark.read.parquet(f"{output}/{name}").count() for name in text_stages}
+    return kept | {token_stage: read_tokens(spark, f"{output}/{token_stage}").count()}
+
+
+def _store_text_stages(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Run the stages before the encoding that ``folder`` lacks. A stage's working tables go once it is stored."""
+    docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return STAGES[-1][1](spark, docs, sf_dir)
+        if not exists(spark, f"{folder}/{name}"):
+            with scratch_scope():
+                write_at_once(stage(spark, docs, data_dir), folder, name)
+        docs = spark.read.schema(docs.schema).parquet(f"{folder}/{name}")
+    return docs
+
+
+def _store_tokens(docs: DataFrame, path: str) -> None:
+    write_tokens(docs, path, vocabulary_file(TOKENIZER), END_ID)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run :func:`prepare_corpus` from the command line, and print the rows after each stage."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids, resuming after a failure.")
+    parser.add_argument("--data-dir", required=True, help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="the folder that gets one table per stage")
+    options = parser.parse_args(arguments)
+    for name, rows in prepare_corpus(build_session(), options.data_dir, options.output).items():
+        print(f"{name}: {rows} rows")
+
+
+if __name__ == "__main__":
+    main()

@@ -1,6 +1,7 @@
 """The stages together, on the samples and on odd and empty tables."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from tokenizers import Tokenizer
@@ -8,6 +9,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from sideline.llm.queries import END_ID, TOKENIZER
 from sideline.llm.text import vocabulary_file
+from sideline.llm.token_files import read_tokens, write_tokens
 from sideline.sources.scratch import materialize
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose
 
@@ -41,6 +43,30 @@ def test_every_stages_decisions_take_effect(spark, folder):
     assert stored == bag((row.doc_id, row.text, END_ID) for row in kept["source_mixing"])
 
 
+def test_a_job_that_died_while_encoding_resumes_without_repeating_a_stage(spark, folder, monkeypatch):
+    clean = [(i, prose(i, 40, lang), lang, "web") for i, lang in enumerate(["aa", "bb"] * 10, 100)]
+    unwanted = [(200, "12 345", "aa", "web"), (201, *clean[0][1:]), (202, prose(4, 60), "aa", "web")]
+    documents(spark, clean + unwanted).write.parquet(f"{folder}/documents.parquet")
+    output = Path(folder) / "corpus"
+
+    def write_and_die(*arguments):
+        write_tokens(*arguments)
+        raise OSError("the job died before publishing its tokens")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="died"):
+        patch.setattr(corpus_pipeline, "write_tokens", write_and_die)
+        corpus_pipeline.prepare_corpus(spark, folder, str(output))
+    assert not (output / "token_ids").exists()
+
+    names = list(dict(corpus_pipeline.STAGES))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, lambda *_: pytest.fail("run twice")) for name in names])
+    for _ in range(2):
+        assert corpus_pipeline.prepare_corpus(spark, folder, str(output)) == dict(zip(names, [22, 21, 20, 20, 20]))
+    decode = Tokenizer.from_file(vocabulary_file(TOKENIZER)).decode
+    stored = read_tokens(spark, str(output / "token_ids")).collect()
+    assert bag((row.doc_id, decode(row.tokens[:-1])) for row in stored) == bag(row[:2] for row in clean)
+
+
 def test_no_documents_give_no_tokens(spark, no_docs, folder):
     no_docs.write.parquet(f"{folder}/documents.parquet")
     result = corpus_pipeline.run(spark, folder)
