@@ -15,7 +15,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -127,14 +127,15 @@ def _moments(train: DataFrame, values: Sequence[Column]) -> tuple[int, np.ndarra
 
 
 def _average_states(outcomes: DataFrame, shards: int) -> np.ndarray:
-    """Average the shards' states by their size, level by level, so that no task takes in more than a fixed number."""
-    states = outcomes.select(array_to_vector("state").alias("state"), "size", F.spark_partition_id().alias("branch"))
-    mean = Summarizer.mean(F.col("state"), F.col("size")).alias("state")
+    """Average the shards' states by their size, in a tree whose nodes and root take ``STATES_PER_AVERAGE`` at most."""
+    states = outcomes.withColumn("branch", F.spark_partition_id())
     while shards > STATES_PER_AVERAGE:
         shards = math.ceil(shards / STATES_PER_AVERAGE)
         branches = states.groupBy(F.floor(F.col("branch") / STATES_PER_AVERAGE).alias("branch"))
-        states = branches.agg(mean, F.sum("size").alias("size"))
-    return states.agg(mean).first()[0].toArray()
+        mean = vector_to_array(Summarizer.mean(array_to_vector("state"), F.col("size")))
+        states = branches.agg(mean.alias("state"), F.sum("size").alias("size"))
+    top = states.collect()
+    return np.average([row.state for row in top], axis=0, weights=[row.size for row in top])
 
 
 def _sigmoid(logit: np.ndarray) -> np.ndarray:
