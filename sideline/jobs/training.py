@@ -1,7 +1,7 @@
 """Jobs that fit a model and enter it in the run register, from where the scoring jobs can load it."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from sideline.models.network import NetworkSettings
 from sideline.models.pregame import PREGAME_INPUTS, fit_pregame, pregame_rows
 from sideline.models.registry import EXPERIMENT, Registry, Run
 from sideline.models.studies import subset_report
-from sideline.models.training import register, store_rows, subset
+from sideline.models.training import METRICS, register, store_rows, subset
 from sideline.operators.labels import label_column
 from sideline.operators.training_set import expand_copies, join_labels, training_rows
 from sideline.ratings.elo import elo_ratings
@@ -24,7 +24,7 @@ from sideline.session import side_by_side
 from sideline.sources.seasons import read_seasons
 from sideline.sources.tables import spread
 
-NETWORK_METRICS = ("log_loss", "auc", "accuracy")
+NETWORK_METRICS = (*METRICS, "auc")
 PREGAME_EXPERIMENT = "pregame"
 PREGAME_TEST_SEASONS = 4
 
@@ -122,10 +122,15 @@ def train_network(
     rows = split_by_play(training_rows(read_seasons(spark, seasons)), settings.seed)
     train = subset(rows, "train")
     model = network.train_network(train, Encoding.learn(train, FEATURES), settings)[-1]
-    report = subset_report(model, rows.filter(F.col("subset") != "train")).collect()
-    prefixes = {"test": "", "validation": "validation_"}
-    run = replace(run, metrics={prefixes[row.subset] + name: row[name] for row in report for name in NETWORK_METRICS})
-    return Trained(*register(Registry(spark, registry), run, model, FEATURES, train, subset(rows, "test")), rows)
+
+    def assess(stored: Model, held_out: DataFrame) -> dict[str, float | None]:
+        report = subset_report(stored, subset(rows, "validation").union(held_out.select(*rows.columns))).collect()
+        prefixes = {"test": "", "validation": "validation_"}
+        measured = {prefixes[row.subset] + name: row[name] for row in report for name in NETWORK_METRICS}
+        return dict.fromkeys(METRICS) | measured
+
+    recorded = register(Registry(spark, registry), run, model, FEATURES, train, subset(rows, "test"), assess)
+    return Trained(*recorded, rows)
 
 
 def train_boosted_trees(

@@ -156,7 +156,7 @@ def epoch_history(networks: Sequence[Network], rows: DataFrame) -> DataFrame:
 
 
 def subset_report(model: Model, rows: DataFrame) -> DataFrame:
-    """A model's log loss, accuracy and exact AUC on each ``subset`` of the rows."""
+    """A model's usual metrics and exact AUC on each ``subset`` of the rows."""
     predictions = materialize(predictions_by("model", {"model": model}, rows, keep=["subset"]), "predictions")
-    figures = predictions.groupBy("subset").agg(*measures("row_count", "log_loss", "accuracy", weight=COPIES))
+    figures = predictions.groupBy("subset").agg(*measures("row_count", *METRICS, weight=COPIES))
     return figures.join(exact_auc(predictions, ["subset"], weight=COPIES).select("subset", "auc"), "subset")

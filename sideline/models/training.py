@@ -1,7 +1,7 @@
 """The steps that every training job shares: storing its rows, measuring a model and registering it."""
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,7 @@ from sideline.functions.metrics import measures
 from sideline.models.model import Model
 from sideline.models.registry import Registry, Run
 from sideline.operators.training_set import COPIES
+from sideline.session import together
 from sideline.sources.scratch import materialize
 from sideline.sources.tables import spread
 
@@ -18,6 +19,8 @@ log = logging.getLogger(__name__)
 
 METRICS = ("r2", "mse", "log_loss", "accuracy")
 
+Assessment = Callable[[Model, DataFrame], Mapping[str, float | None]]
+
 
 def store_rows(rows: DataFrame) -> DataFrame:
     """Compute training rows once; fitting, measuring and scoring each read them again."""
@@ -44,19 +47,37 @@ def measure(model: Model, rows: DataFrame, names: Sequence[str] = METRICS) -> Da
     return model.score(spread(rows), "prediction").agg(*measures(*names, actual="win", weight=COPIES))
 
 
+def held_out_metrics(model: Model, held_out: DataFrame) -> dict[str, float | None]:
+    """The metrics that every run records."""
+    return measure(model, held_out).first().asDict()
+
+
 def register(
-    registry: Registry, run: Run, model: Model, columns: Iterable[str], train: DataFrame, test: DataFrame
+    registry: Registry,
+    run: Run,
+    model: Model,
+    columns: Iterable[str],
+    train: DataFrame,
+    test: DataFrame,
+    assess: Assessment = held_out_metrics,
 ) -> tuple[Run, Model]:
-    """Save a model and its held-out rows, measure what was saved, and only then record the run.
+    """Save a model and its held-out rows, ``assess`` what was saved, and only then record the run.
 
     Returns the recorded run and the model as loaded back, which is what the scoring jobs will get. The run's
     ``non_finite_rows`` tells how many training rows were left out of the fit.
     """
-    registry.save_model(run.run_id, model, train.select(*columns))
-    registry.save_held_out(run.run_id, test)
-    stored = registry.load_model(run.run_id)
-    left_out = train.filter(~model.encoding.is_finite()).agg(F.sum(COPIES)).first()[0] or 0
-    measured = measure(stored, registry.held_out(run.run_id)).first().asDict()
+
+    def save_and_load() -> Model:
+        registry.save_model(run.run_id, model, train.select(*columns))
+        return registry.load_model(run.run_id)
+
+    stored, left_out, _ = together(
+        registry.spark,
+        save_and_load,
+        lambda: train.filter(~model.encoding.is_finite()).agg(F.sum(COPIES)).first()[0] or 0,
+        lambda: registry.save_held_out(run.run_id, test),
+    )
+    measured = assess(stored, registry.held_out(run.run_id))
     run = replace(run, params={**run.params, "non_finite_rows": left_out}, metrics={**run.metrics, **measured})
     registry.record([run])
     log.info("recorded run %s of %s: %s", run.run_id, run.experiment, run.metrics)
