@@ -112,17 +112,16 @@ def _first_listings(parsed: DataFrame) -> DataFrame:
 
 
 def _record_progress(progress: KeyedTable, batch_id: int, parsed: DataFrame, compared: DataFrame) -> None:
-    usable = F.col("reject_reason").isNull()
-    rejected, listed = parsed.agg(F.count_if(~usable), F.sum(F.when(usable, F.size("plays")))).first()
-    complete, new = compared.agg(F.sum("listings"), F.count_if(F.col("stored").isNull())).first()
-    previous = progress.before(batch_id).filter(F.col("batch_id") == batch_id - 1).first()
-    report = {
-        "batch_id": batch_id,
-        "rejected_polls": rejected,
-        "skipped_plays": (listed or 0) - (complete or 0),
-        "new_plays": new,
-        "tracked_plays": new + (previous.tracked_plays if previous else 0),
-    }
+    """One sum over polls, plays and the last report. Unlike observed metrics, it stays exact if a stage is rerun."""
+    usable, is_new = F.col("reject_reason").isNull(), F.col("stored").isNull().cast("int")
+    # Every listing counts as skipped, and the complete ones are taken off again.
+    listed, complete = F.when(usable, F.size("plays")), -F.col("listings")
+    polls = parsed.select((~usable).cast("int").alias("rejected_polls"), listed.alias("skipped_plays"))
+    plays = compared.select(complete.alias("skipped_plays"), is_new.alias("new_plays"), is_new.alias("tracked_plays"))
+    previous = progress.before(batch_id).filter(F.col("batch_id") == batch_id - 1).select("tracked_plays")
+    parts = polls.unionByName(plays, allowMissingColumns=True).unionByName(previous, allowMissingColumns=True)
+    totals = parts.agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in parts.columns]).first()
+    report = {"batch_id": batch_id} | totals.asDict()
     progress.commit(batch_id, small_table(progress.spark, [report], PROGRESS))
     log.info("feed progress: %s", report)
 
