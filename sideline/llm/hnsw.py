@@ -90,34 +90,38 @@ class Graph:
         return offsets, [offsets[: len(layer), None] + np.arange(first, end) for layer, first, end in spans]
 
     def _scores(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        rows, columns = np.nonzero(nodes != NO_NODE)
-        scores = np.full(nodes.shape, -np.inf, np.float32)
-        scores[rows, columns] = np.einsum("ij,ij->i", self.vectors.take(nodes[rows, columns], 0), queries.take(rows, 0))
-        return scores
+        return np.where(nodes == NO_NODE, -np.inf, (self.vectors.take(nodes, 0) @ queries[:, :, None])[:, :, 0])
 
     def _search_layer(self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int) -> np.ndarray:
         """Best-first search: keep the best nodes seen and expand the best of them, until all have been expanded."""
-        rows = np.arange(len(queries))[:, None]
         nodes = np.pad(entries, ((0, 0), (0, beam - entries.shape[1])), constant_values=NO_NODE)
         scores, is_open = self._scores(queries, nodes), nodes != NO_NODE
-        stamps = np.zeros((len(queries), len(layer) + 1), np.int16)
-        stamps[rows, nodes] = -1
+        # Each query has a run of stamps, one per node, and one before them for NO_NODE.
+        stamps = np.zeros(len(queries) * (len(layer) + 1), np.int16)
+        first_stamps = np.arange(1, len(stamps), len(layer) + 1)[:, None]
+        stamps[first_stamps + nodes] = -1
         fan = min(EXPANDED_PER_STEP, beam)
         columns = np.arange(1, fan * layer.shape[1] + 1, dtype=np.int16)
-        while is_open.any():
-            best = np.argpartition(np.where(is_open, -scores, np.inf), fan - 1, axis=1)[:, :fan]
-            reached = np.where(is_open[rows, best, None], layer[nodes[rows, best]], NO_NODE).reshape(len(queries), -1)
-            is_open[rows, best] = False
+        found, walking = nodes.copy(), np.arange(len(queries))
+        while len(walking):
+            best = _top_places(np.where(is_open, scores, -np.inf), fan)
+            reached = np.where(is_open.take(best)[:, :, None], layer.take(nodes.take(best), 0), NO_NODE)
+            reached = reached.reshape(len(walking), -1)
+            is_open.put(best, False)
             # A node reached twice in this step keeps the stamp of one column only, and so is taken once.
-            unseen = stamps[rows, reached] == 0
-            stamps[rows, reached] = columns
-            reached = np.where(unseen & (stamps[rows, reached] == columns), reached, NO_NODE)
-
-            scores = np.hstack([scores, self._scores(queries, reached)])
-            kept = rows, np.argpartition(-scores, beam - 1, axis=1)[:, :beam]
-            nodes, is_open = np.hstack([nodes, reached])[kept], np.hstack([is_open, reached != NO_NODE])[kept]
-            scores = scores[kept]
-        return nodes
+            places = first_stamps[walking] + reached
+            unseen = stamps.take(places) == 0
+            stamps.put(places, columns)
+            reached = np.where(unseen & (stamps.take(places) == columns), reached, NO_NODE)
+
+            scores = np.hstack([scores, self._scores(queries[walking], reached)])
+            kept = _top_places(scores, beam)
+            is_open = np.hstack([is_open, reached != NO_NODE]).take(kept)
+            found[walking] = np.hstack([nodes, reached]).take(kept)
+            goes_on = is_open.any(axis=1)
+            walking = walking[goes_on]
+            nodes, scores, is_open = found[walking], scores.take(kept[goes_on]), is_open[goes_on]
+        return found
 
     def _choose_neighbours(self, nodes: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
         """Prefer candidates that are nearer to the node than to any chosen before, so that links leave a cluster."""
@@ -148,3 +152,8 @@ class Graph:
         for start in range(0, len(overfull), self._batch):
             part = overfull[start : start + self._batch]
             layer[chosen[part]] = self._choose_neighbours(chosen[part], merged[part], width)
+
+
+def _top_places(scores: np.ndarray, count: int) -> np.ndarray:
+    """Where the ``count`` highest scores of each row lie in the flattened matrix."""
+    return np.argpartition(-scores, count - 1, axis=1)[:, :count] + np.arange(0, scores.size, scores.shape[1])[:, None]
