@@ -3,7 +3,7 @@
 Nodes are inserted and queries answered a batch at a time, all members of a batch walking the graph in step.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -12,6 +12,9 @@ from sideline.llm.text import offsets_of
 NO_NODE = -1
 BATCH_COMPONENTS = 1 << 14
 EXPANDED_PER_STEP = 4
+SEARCH_BEAMS = (128, 192, 256, 384, 512, 768, 1024)
+TARGET_RECALL = 0.95
+PROBES, NEIGHBOURS_PER_PROBE = 128, 20
 
 
 @dataclass(frozen=True)
@@ -20,10 +23,13 @@ class Graph:
 
     The vectors must come in random order. Each layer then holds the first ``1 / links`` of the nodes of the layer
     below, which gives the usual geometric levels, and node 0 is the entry point. The bottom layer has twice the links.
+    ``recall`` is what a search with ``search_beam`` reached against brute force, if that was measured.
     """
 
     vectors: np.ndarray
     layers: list[np.ndarray]
+    search_beam: int = SEARCH_BEAMS[0]
+    recall: float | None = None
 
     @classmethod
     def _unlinked(cls, vectors: np.ndarray, links: int) -> "Graph":
@@ -35,20 +41,16 @@ class Graph:
         return cls((vectors / np.abs(vectors).max()).astype(np.float32), layers)
 
     @classmethod
-    def build(cls, vectors: np.ndarray, links: int, beam: int) -> "Graph":
-        """Insert all vectors. Nodes of a batch cannot see each other, so a batch is small next to the graph."""
-        graph, done = cls._unlinked(vectors, links), 1
-        while done < len(vectors):
-            level_ends = [len(layer) for layer in graph.layers if len(layer) > done]
-            new = np.arange(done, min(done + min(graph._batch, done // 4 + 1), *level_ends))
-            found = np.zeros((len(new), 1), np.int32)
-            for layer in reversed(graph.layers):
-                belongs = done < len(layer)
-                found = graph._search_layer(layer, graph.vectors[new], found, max(beam, links) if belongs else links)
-                if belongs:
-                    layer[new, :links] = graph._choose_neighbours(new, found, links)
-                    graph._link_back(layer, new, links)
-            done += len(new)
+    def build(cls, vectors: np.ndarray, links: int, beam: int, target_recall: float = TARGET_RECALL) -> "Graph":
+        """Insert all vectors, and find the narrowest of ``SEARCH_BEAMS`` that reaches the target, or else the widest.
+
+        The last vectors serve as queries for that before they go in, since a node finds its own links too easily.
+        """
+        graph, known = cls._unlinked(vectors, links), len(vectors) - min(PROBES, len(vectors) // 4)
+        graph._insert(1, known, links, beam)
+        if known < len(vectors):
+            graph = graph._tuned(vectors[:known], vectors[known:], target_recall)
+            graph._insert(known, len(vectors), links, beam)
         return graph
 
     @classmethod
@@ -82,6 +84,31 @@ class Graph:
     def _batch(self) -> int:
         return int(np.clip(BATCH_COMPONENTS // self.vectors.shape[1], 16, 256))
 
+    def _insert(self, done: int, stop: int, links: int, beam: int) -> None:
+        """Link the nodes up to ``stop``. Nodes of a batch cannot see each other, so it is small next to the graph."""
+        while done < stop:
+            level_ends = [len(layer) for layer in self.layers if len(layer) > done]
+            new = np.arange(done, min(done + min(self._batch, done // 4 + 1), stop, *level_ends))
+            found = np.zeros((len(new), 1), np.int32)
+            for layer in reversed(self.layers):
+                belongs = done < len(layer)
+                found = self._search_layer(layer, self.vectors[new], found, max(beam, links) if belongs else links)
+                if belongs:
+                    layer[new, :links] = self._choose_neighbours(new, found, links)
+                    self._link_back(layer, new, links)
+            done += len(new)
+
+    def _tuned(self, known: np.ndarray, probes: np.ndarray, target_recall: float) -> "Graph":
+        exact, count = probes @ known.T, min(NEIGHBOURS_PER_PROBE, len(known))
+        is_near = exact >= np.partition(exact, -count, axis=1)[:, [-count]]
+        for beam in SEARCH_BEAMS:
+            found = self.search(probes, beam)
+            hits = (np.take_along_axis(is_near, found, axis=1) & (found != NO_NODE)).sum(axis=1)
+            recall = float(np.minimum(hits, count).mean() / count)
+            if recall >= target_recall:
+                break
+        return replace(self, search_beam=beam, recall=recall)
+
     def _flat_places(self) -> tuple[np.ndarray, list[np.ndarray]]:
         nodes = np.arange(len(self.vectors))
         offsets = offsets_of(sum((nodes < len(layer)) * layer.shape[1] for layer in self.layers))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sideline.llm.hnsw import NO_NODE, Graph
+from sideline.llm.hnsw import NO_NODE, TARGET_RECALL, Graph
 from sideline.llm.joins import shuffle_partitions
 from sideline.llm.text import lists_of
 from sideline.sources.scratch import materialize
@@ -45,11 +45,25 @@ class VectorIndex:
         nodes, members, settings = (spark.read.parquet(f"{path}/{name}") for name in ("nodes", "members", "settings"))
         return cls(nodes, members, *settings.first())
 
+    def shard_report(self) -> DataFrame:
+        """Each graph's ``nodes``, ``search_beam`` and the ``recall`` measured with it, null if under four nodes."""
+        return self.nodes.groupBy("shard", "dimension", "search_beam", "recall").agg(F.count("*").alias("nodes"))
+
 
 def build_index(
-    vectors: DataFrame, path: str, shard_rows: int = 16_384, min_shards: int = 4, links: int = 16, beam: int = 64
+    vectors: DataFrame,
+    path: str,
+    shard_rows: int = 16_384,
+    min_shards: int = 4,
+    links: int = 16,
+    beam: int = 64,
+    target_recall: float = TARGET_RECALL,
 ) -> VectorIndex:
-    """Index every usable row in shards of about ``shard_rows`` at most, and store them at the unused ``path``."""
+    """Index every usable row in shards of about ``shard_rows`` at most, and store them at the unused ``path``.
+
+    How wide a search must be depends on the vectors. Each shard therefore measures its recall against brute force and
+    stores the beam that it needs for ``target_recall``; :meth:`VectorIndex.shard_report` shows any that fell short.
+    """
     spark = vectors.sparkSession
     keyed = _usable(vectors).withColumn("digest", F.unhex(F.md5(F.to_json("embedding"))))
     keyed.select("digest", "vec_id").distinct().write.parquet(f"{path}/members")
@@ -61,9 +75,12 @@ def build_index(
 
     def build_shard(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("digest")
-        return rows.append_column("neighbours", lists_of(*Graph.build(_matrix(rows), links, beam).to_flat()))
+        graph = Graph.build(_matrix(rows), links, beam, target_recall)
+        rows = rows.append_column("neighbours", lists_of(*graph.to_flat()))
+        rows = rows.append_column("search_beam", pa.repeat(pa.scalar(graph.search_beam, pa.int32()), len(rows)))
+        return rows.append_column("recall", pa.repeat(pa.scalar(graph.recall, pa.float64()), len(rows)))
 
-    schema = placed.schema.toNullable().toDDL() + ", neighbours array<int>"
+    schema = placed.schema.toNullable().toDDL() + ", neighbours array<int>, search_beam int, recall double"
     by_shard = placed.repartitionById(shards, "shard").groupBy("shard", "dimension")
     by_shard.applyInArrow(build_shard, schema).write.parquet(f"{path}/nodes")
     settings = small_table(spark, [{"shards": shards, "links": links}], {"shards": "int", "links": "int"})
@@ -75,22 +92,24 @@ def nearest(
     index: VectorIndex,
     queries: DataFrame,
     k: int,
-    beam: int = 128,
+    beam: int | None = None,
     exclude_own: bool = True,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Queries go to every shard in blocks, and the shards' results are merged. A wider ``beam`` finds more. Scores are
-    exact, in double precision, and ties go to the smaller id. An empty index gives no rows. ``block_bytes`` bounds the
-    queries and hits of a block, however long the vectors are, and never changes the result.
+    Queries go to every shard in blocks, and the shards' results are merged. Each shard is searched with its own beam
+    unless a ``beam`` is given; a wider one finds more. Scores are exact, in double precision, and ties go to the
+    smaller id. An empty index gives no rows. ``block_bytes`` bounds the queries and hits of a block, however long the
+    vectors are, and never changes the result.
     """
     links = index.links
 
     def walk_graph(nodes: pa.Table, vectors: np.ndarray, asked: np.ndarray) -> Iterator[np.ndarray]:
         graph = Graph.from_flat(vectors, links, nodes["neighbours"].combine_chunks().flatten().to_numpy())
+        width = max(beam or nodes["search_beam"][0].as_py(), k + 1)
         for start in range(0, len(asked), QUERIES_AT_ONCE):
-            yield from graph.search(asked[start : start + QUERIES_AT_ONCE], max(beam, k + 1))
+            yield from graph.search(asked[start : start + QUERIES_AT_ONCE], width)
 
     return _search(index, queries, k, exclude_own, walk_graph, block_bytes)
 

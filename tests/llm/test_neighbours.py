@@ -34,6 +34,17 @@ def test_a_graph_much_larger_than_the_beam_finds_nine_in_ten_also_after_a_round_
     assert np.mean([np.isin(best, found) for best, found in zip(exact, graph.search(vectors[-200:], 128))]) >= 0.9
 
 
+def test_a_shard_of_hard_vectors_widens_its_search_until_it_reaches_the_target(spark, tmp_path):
+    draw = np.random.default_rng(2)
+    vectors, asked = (vectors_of(spark, enumerate(draw.normal(size=(count, 64)).tolist())) for count in (4000, 100))
+    index = build_index(vectors, str(tmp_path), min_shards=1, links=6)
+    (shard,) = index.shard_report().collect()
+    assert shard.nodes == 4000 and shard.search_beam > 128 and shard.recall >= 0.95
+    exact = exact_nearest(index, asked, 20, exclude_own=False)
+    assert recall(nearest(index, asked, 20, beam=128, exclude_own=False), exact) < 0.9
+    assert recall(nearest(index, asked, 20, exclude_own=False), exact) == pytest.approx(shard.recall, abs=0.025)
+
+
 def test_the_query_has_high_recall_and_exact_scores(spark, large_data):
     rows = sorted(read_table(spark, large_data, "embeddings").select("vec_id", "embedding").collect())
     ids, matrix = [row.vec_id for row in rows], np.array([row.embedding for row in rows])
