@@ -9,9 +9,11 @@ import pytest
 from sideline.functions.splits import fold_of
 from sideline.jobs import retraining, workflow
 from sideline.jobs import studies as study_jobs
+from sideline.jobs import training as training_jobs
 from sideline.models import studies
 from sideline.models.encoding import Encoding
 from sideline.models.growing import ForestSettings, grow_forest
+from sideline.models.network import NetworkSettings
 from sideline.models.registry import Choice, Registry
 from sideline.operators.training_set import training_rows
 from sideline.plans import enrichment_sql, feed_sql, history_sql, live, live_sql, training
@@ -77,6 +79,15 @@ def test_the_network_and_its_history(spark, medium_data):
         assert last["auc"] == pytest.approx(auc(part), abs=0.005)
 
 
+def test_a_networks_run_records_the_metrics_of_its_stored_model_on_both_subsets(spark, small_data, tmp_path):
+    seasons = [table_path(small_data, "plays")]
+    trained = training_jobs.train_network(spark, seasons, str(tmp_path), settings=NetworkSettings(epochs=2))
+    rows, recorded = trained.predictions().toPandas(), Registry(spark, str(tmp_path)).best_run().metrics
+    for name, prefix in {"test": "", "validation": "validation_"}.items():
+        for metric in (r2, log_loss, auc):
+            assert recorded[prefix + metric.__name__] == pytest.approx(metric(rows[rows["subset"] == name]))
+
+
 def test_boosted_trees_on_unseen_games(spark, large_data):
     result = training.train_boosted_trees(spark, large_data)
     assert_matches_sql(result.select(*PLAY_KEY, "win"), LABELLED_KEYS, large_data)
