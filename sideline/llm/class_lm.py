@@ -1,9 +1,9 @@
 """A Brown class bigram model: P(word | previous) = P(class | class of previous) * P(word | class).
 
 Tokens are the words of a text with A-Z lower-cased, then one end token, which is also the context of a text's first
-word. Frequent words are clustered one by one. Rarer words have too few neighbours for that and are clustered in
-bundles, by their last two bytes, which gives unseen words a class as well. Every word keeps its own exact count: the
-most frequent travel with the model, and all others are looked up by a join.
+word. Every word that reaches a minimum count is clustered by itself. Rarer words have too few neighbours for that and
+are clustered in bundles, by their last two bytes, which gives unseen words a class as well. The counts and classes of
+the most frequent words travel with the model, and those of all others are looked up by a join.
 
 Transitions are interpolated with class frequencies (Witten-Bell). Emissions are discounted by a constant, and what
 that frees is the probability of an unseen word of the class.
@@ -20,22 +20,26 @@ from pyspark.sql import functions as F
 
 from sideline.llm.joins import materialize_and_release
 from sideline.llm.text import Words, count_words, lists_of, map_texts, offsets_of, text_chunks, whole_text
-from sideline.llm.word_classes import cluster_units
-from sideline.sources.scratch import materialize
+from sideline.llm.word_classes import cluster_units, pack, unpack
+from sideline.sources.scratch import materialize, release
 
 ENDINGS = 1021
 DISCOUNT = 0.5
 UNIGRAM_PRIOR = 0.5
 MAX_CARRIED_WORD_BYTES = 64
-PARTIAL_SCORE = "n_tokens bigint, log_counts double, score double, rare array<struct<word: string, class: int>>"
+PARTIAL_SCORE = (
+    "n_tokens bigint, log_counts double, score double, "
+    "rare array<struct<word: string, bundle_class: int, before: int, after: int>>"
+)
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A fitted model. ``vocabulary`` is a stored table of every ``word`` and its ``count``; the rest has a fixed size.
+    """A fitted model. ``vocabulary`` stores every ``word`` with its ``count`` and ``class``; the rest has a fixed size.
 
-    ``carried`` repeats the most frequent of those rows, and ``clustered`` lists the words that are units of their own.
-    ``classes`` is by unit; ``transitions`` and ``class_words``, the numbers of distinct words, are by class.
+    ``carried`` repeats the counts of the most frequent words, and ``clustered`` lists those of them that are units of
+    their own. ``classes`` is by unit, up to the last of these; ``transitions`` and ``class_words``, the numbers of
+    distinct words, are by class.
     """
 
     vocabulary: DataFrame
@@ -66,41 +70,45 @@ def fit_class_model(
     docs: DataFrame,
     n_classes: int = 64,
     steps: int = 8,
-    clustered_words: int = 10_000,
+    clustered_words: int | None = None,
     min_count: int = 10,
     carried_words: int = 1 << 18,
 ) -> ClassModel:
     """Count all words and bigrams of all rows, and cluster.
 
-    A null text is an end token alone, and repeated rows count again. Up to ``clustered_words`` words that occur
-    ``min_count`` times are units of their own. ``carried_words`` bounds the counts that travel to every task; beyond
-    ``clustered_words`` it saves join work and changes no score.
+    A null text is an end token alone, and repeated rows count again. All words that occur ``min_count`` times are units
+    of their own, unless the caller asks for only ``clustered_words`` of them. ``carried_words`` bounds the words that
+    travel to every task; it saves join work and changes no score.
     """
     if n_classes < 2:
         raise ValueError("there must be a class for words besides the one for the end token")
-    vocabulary = materialize_and_release(count_words(docs, pc.ascii_lower, F.lit("")).drop("label"), "vocabulary")
-    carried = _most_frequent(vocabulary, carried_words)
+    counted = materialize_and_release(count_words(docs, pc.ascii_lower, F.lit("")).drop("label"), "word-counts")
+    carried = _most_frequent(counted, carried_words)
     clustered = carried["word"].take(np.flatnonzero(carried["count"].to_numpy() >= min_count)[:clustered_words])
-    n_units = 1 + ENDINGS + len(clustered)
-
-    def count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            words = Words.of(pc.ascii_lower(chunk["text"]))
-            units = np.insert(_units(words.distinct, clustered)[words.ids], words.offsets[1:], 0)
-            pairs, counts = np.unique(np.roll(units, 1) * n_units + units, return_counts=True)
-            yield pa.record_batch({"pair": pairs, "count": counts})
-
-    pairs = docs.select(whole_text().alias("text")).mapInArrow(count_bigrams, "pair bigint, count bigint")
-    bigrams = pairs.groupBy("pair").agg(F.sum("count").alias("count"))
-    bigrams = bigrams.selectExpr(f"int(pair div {n_units}) AS left", f"int(pair % {n_units}) AS right", "count")
-    classes, transitions = cluster_units(bigrams, n_units, n_classes, steps)
-
-    def classify(words: pa.Array) -> pa.Array:
-        return pa.array(classes[_units(words, clustered)])
-
-    sizes = dict(vocabulary.groupBy(F.arrow_udf(classify, "bigint")("word")).count().collect())
+    n_carried_units = 1 + ENDINGS + len(clustered)
+
+    is_carried = _is_short() & (F.col("count") >= carried["count"][-1].as_py()) if len(carried) else F.lit(False)
+    is_joined = (F.col("count") >= min_count) & ~is_carried
+    joined = _number_words(counted.filter(is_joined), n_carried_units)
+    if clustered_words is not None:
+        joined = joined.withColumn("unit", F.when(F.col("unit") <= ENDINGS + clustered_words, F.col("unit")))
+    joined_units = joined.select("word", "unit").dropna()
+
+    paths = _unit_paths(docs, clustered, joined_units)
+    classes, transitions = cluster_units(paths, n_carried_units + joined_units.count(), n_classes, steps)
+    release(paths)
+
+    def classify(words: pa.Array, units: pa.Array) -> pa.Array:
+        return pa.array(classes[pc.coalesce(units, pa.array(_units(words, clustered))).to_numpy()], pa.int32())
+
+    words = joined.unionByName(counted.filter(~is_joined), allowMissingColumns=True)
+    word_class = F.arrow_udf(classify, "int")("word", "unit")
+    vocabulary = materialize(words.select("word", "count", word_class.alias("class")), "vocabulary")
+    release(counted)
+    sizes = dict(vocabulary.groupBy("class").count().collect())
     class_words = np.array([sizes.get(number, 0) for number in range(n_classes)])
-    return ClassModel(vocabulary, carried, clustered, classes, transitions, class_words)
+    carried_classes = classes[:n_carried_units].astype(np.int64)
+    return ClassModel(vocabulary, carried, clustered, carried_classes, transitions, class_words)
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -114,13 +122,22 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     partial = docs.select("doc_id", _score_carried_words(model).alias("part")).select("doc_id", "part.*")
     partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
 
-    count = F.col("count")
-    unseen_weight = F.get(F.lit((DISCOUNT * model.class_words + 1).tolist()), "class")
-    looked_up = partial.select("row", F.inline("rare")).join(model.vocabulary, "word", "left")
+    # One literal for the whole matrix is much quicker to build than one per cell.
+    step_scores = F.split(F.lit(",".join(map(str, _step_scores(model).flat))), ",").cast("array<double>")
+
+    def step(source: Column, target: Column) -> Column:
+        return F.coalesce(F.get(step_scores, source * len(model.transitions) + target), F.lit(0.0))
+
+    count, own = F.col("count"), F.coalesce("class", "bundle_class")
+    previous = F.coalesce("before", F.lag("own").over(Window.partitionBy("row").orderBy("pos")))
+    steps = step(F.col("previous"), F.col("own")) + step(F.col("own"), F.col("after"))
+    unseen_weight = F.get(F.lit((DISCOUNT * model.class_words + 1).tolist()), "own")
+    listed = partial.select("row", F.posexplode("rare")).select("row", "pos", "col.*")
+    looked_up = listed.join(model.vocabulary, "word", "left").withColumn("own", own).withColumn("previous", previous)
     rest = looked_up.groupBy("row").agg(
         F.count_if(count.isNull()).alias("n_unseen"),
         F.sum(F.log10(F.coalesce(count, F.lit(0)) + UNIGRAM_PRIOR)).alias("rare_log_counts"),
-        F.sum(F.log10(F.coalesce(count - DISCOUNT, unseen_weight))).alias("rare_score"),
+        F.sum(F.log10(F.coalesce(count - DISCOUNT, unseen_weight)) + steps).alias("rare_score"),
     )
     rows = partial.drop("rare").join(rest, "row", "left").fillna(0, rest.drop("row").columns)
 
@@ -138,9 +155,13 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     )
 
 
+def _is_short() -> Column:
+    return F.octet_length("word") <= MAX_CARRIED_WORD_BYTES
+
+
 def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.RecordBatch:
     """At most ``limit`` short words, most frequent first. The cut is found on the small table of counts of counts."""
-    short = vocabulary.filter(F.octet_length("word") <= MAX_CARRIED_WORD_BYTES)
+    short = vocabulary.filter(_is_short())
     spectrum = short.groupBy("count").agg(F.count("*").alias("words"))
     at_least = F.sum("words").over(Window.orderBy(F.desc("count")))
     least = spectrum.withColumn("at_least", at_least).filter(F.col("at_least") <= limit).agg(F.min("count")).first()[0]
@@ -149,35 +170,92 @@ def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.RecordBatch:
     return pa.record_batch({name: table[name].combine_chunks() for name in table.column_names})
 
 
+def _number_words(words: DataFrame, first: int) -> DataFrame:
+    """Give the words a ``unit`` each, from ``first`` on, in the order that continues that of the carried words."""
+    ordered = words.sort(~_is_short(), F.desc("count"), "word")
+    marks = {"part": F.spark_partition_id(), "id": F.monotonically_increasing_id()}
+    ordered = materialize_and_release(ordered.withColumns(marks), "joined-words")
+    parts = ordered.groupBy("part").agg(F.count("*").alias("size"), F.min("id").alias("least"))
+    shift = first + F.sum("size").over(Window.orderBy("part")) - F.col("size") - F.col("least")
+    shifted = ordered.join(F.broadcast(parts.select("part", shift.alias("shift"))), "part")
+    return shifted.select("word", "count", (F.col("id") + F.col("shift")).cast("int").alias("unit"))
+
+
+def _unit_paths(docs: DataFrame, clustered: pa.Array, joined_units: DataFrame) -> DataFrame:
+    """Store each chunk of texts as a packed ``path`` of ``n_tokens`` units. A chunk looks a word up only once."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            words = Words.of(pc.ascii_lower(chunk["text"]))
+            units = _units(words.distinct, clustered).astype(np.int32)
+            pending = np.flatnonzero(units <= ENDINGS)
+            lists = [lists_of([0, len(pending)], values.take(pending)) for values in (words.distinct, units)]
+            # Until the join, such a word stands in the path as its place in the lists, with the bits inverted.
+            units[pending] = ~np.arange(len(pending))
+            path = pack(np.insert(units[words.ids], words.offsets[1:], 0))
+            yield pa.record_batch([pa.array([path]), *lists], names=["path", "words", "bundles"])
+
+    def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for packed, bundles, found in zip(*batch.columns):
+                path, units = unpack(packed).copy(), bundles.values.to_numpy().copy()
+                if found.is_valid:
+                    places, own = (column.to_numpy() for column in found.values.flatten())
+                    units[places] = own
+                path[path < 0] = units[~path[path < 0]]
+                yield pa.record_batch({"path": [pack(path)], "n_tokens": [len(path)]})
+
+    texts = docs.select(whole_text().alias("text"))
+    chunks = texts.mapInArrow(encode, "path binary, words array<string>, bundles array<int>")
+    chunks = materialize(chunks.withColumn("chunk", F.monotonically_increasing_id()), "chunks")
+    hits = chunks.select("chunk", F.posexplode("words").alias("place", "word")).join(joined_units, "word")
+    hits = hits.groupBy("chunk").agg(F.collect_list(F.struct("place", "unit")).alias("found"))
+    answered = chunks.join(hits, "chunk", "left").select("path", "bundles", "found")
+    paths = materialize_and_release(answered.mapInArrow(resolve, "path binary, n_tokens bigint"), "paths")
+    release(chunks)
+    return paths
+
+
 def _units(words: pa.Array, clustered: pa.Array) -> np.ndarray:
-    """The unit of each word. The end token is unit 0; the endings follow it, and then the clustered words."""
+    """Each word's unit if it is in ``clustered``, or else its bundle. Unit 0 is the end; the endings come next."""
     places = pc.index_in(words, clustered).fill_null(-1).to_numpy().astype(np.int64)
     endings = pc.binary_slice(words.cast(pa.binary()), -2).dictionary_encode()
     bundles = np.array([int.from_bytes(ending) % ENDINGS for ending in endings.dictionary.to_pylist()], np.int64)
     return 1 + np.where(places < 0, bundles[endings.indices.to_numpy()], ENDINGS + places)
 
 
+def _step_scores(model: ClassModel) -> np.ndarray:
+    """A step into a class also pays the denominator of the emission from it. The end token is all of its class."""
+    emission_totals = np.concatenate([[1], model.transitions.sum(axis=0)[1:] + 1])
+    return np.log10(model.transition_probabilities() / emission_totals)
+
+
 def _score_carried_words(model: ClassModel) -> Column:
-    """All of a text's score but the counts of the words that the model does not carry, which are listed as ``rare``."""
+    """All of a text's score but the counts of the words that the model does not carry, and the steps to and from them.
+
+    These words are listed as ``rare``, with the classes ``before`` and ``after`` them, null next to another such word.
+    """
     carried, clustered, classes = model.carried, model.clustered, model.classes
     end_log_count = np.log10(model.n_texts + UNIGRAM_PRIOR)
-    # A step into a class also pays the denominator of the emission from it. The end token is all of its class.
-    emission_totals = np.concatenate([[1], model.transitions.sum(axis=0)[1:] + 1])
-    step_scores = np.log10(model.transition_probabilities() / emission_totals)
+    step_scores = _step_scores(model)
 
     def kernel(texts: pa.Array) -> pa.Array:
         words = Words.of(pc.ascii_lower(texts))
         word_classes = classes[_units(words.distinct, clustered)].astype(np.int32)
         counts = carried["count"].take(pc.index_in(words.distinct, carried["word"])).fill_null(0).to_numpy()
         path = np.insert(word_classes[words.ids], words.offsets[1:], 0)
-        steps = np.add.reduceat(step_scores[np.roll(path, 1), path], offsets_of(words.lengths + 1)[:-1])
+        is_rare = counts[words.ids] == 0
+        is_open = np.insert(is_rare, words.offsets[1:], False)
+        settled = np.where(is_open | np.roll(is_open, 1), 0, step_scores[np.roll(path, 1), path])
+        steps = np.add.reduceat(settled, offsets_of(words.lengths + 1)[:-1])
 
         def sum_of_logs(shift: float) -> np.ndarray:
             return np.bincount(words.owners, np.log10(np.where(counts, counts + shift, 1))[words.ids], len(texts))
 
-        is_rare = counts[words.ids] == 0
-        rare = words.ids[is_rare]
-        listed = pa.StructArray.from_arrays([words.distinct.take(rare), word_classes[rare]], ["word", "class"])
+        rare, places = words.ids[is_rare], np.flatnonzero(is_open)
+        sides = [pa.array(path[side], mask=is_open[side]) for side in (places - 1, places + 1)]
+        columns = [words.distinct.take(rare), word_classes[rare], *sides]
+        listed = pa.StructArray.from_arrays(columns, ["word", "bundle_class", "before", "after"])
         fields = {
             "n_tokens": words.lengths + 1,
             "log_counts": sum_of_logs(UNIGRAM_PRIOR) + end_log_count,

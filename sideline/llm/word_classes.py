@@ -4,121 +4,209 @@ A unit is taken out of its class and put into the one that raises the likelihood
 weigh the moves of a share of the units at the same time, against the class counts of the step before (as in Uszkoreit
 and Brants, 2008). If such a step lowers the likelihood, it is undone and the share is halved.
 
-Unit 0 is the end of a text. It is alone in class 0.
+Unit 0 is the end of a text. It is alone in class 0. Bigram counts stay in stored blocks; all that travels to every task
+is the class of each unit, a byte for up to 256 classes.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sideline.llm.joins import materialize_and_release
-from sideline.llm.text import slices
-from sideline.sources.scratch import cached
+from sideline.llm.text import lists_of, offsets_of, slices
+from sideline.sources.scratch import release
 
 NEIGHBOURS_AT_ONCE = 1 << 20
+DEALT_PAIRS = "shard bigint, first array<int>, second array<int>, counts array<bigint>"
 
 
-def cluster_units(bigrams: DataFrame, n_units: int, n_classes: int, steps: int) -> tuple[np.ndarray, np.ndarray]:
-    """From ``count`` by ``left`` and ``right`` unit, find each unit's class and the matrix of class bigram counts."""
-    neighbours = materialize_and_release(_neighbours(bigrams), "neighbours")
-    trial = np.concatenate([[0], 1 + np.arange(n_units - 1) % (n_classes - 1)])
+def cluster_units(paths: DataFrame, n_units: int, n_classes: int, steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """Find each unit's class and the matrix of class bigram counts.
+
+    A row's ``path`` is the ``n_tokens`` packed units of some whole texts, each followed by its end.
+    """
+    neighbours = materialize_and_release(_neighbours(paths, n_classes), "neighbours")
+    trial = np.insert(np.resize(np.arange(1, n_classes).astype(np.min_scalar_type(n_classes - 1)), n_units - 1), 0, 0)
     classes, transitions, share = trial, None, 0.5
     for step in range(steps + 1):
-        with cached(_profiles(neighbours, trial, n_classes)) as profiles:
-            counted = _class_bigrams(profiles, n_classes)
-            if transitions is not None and log_likelihood(counted) < log_likelihood(transitions):
-                trial, share = classes, share / 2
-                continue
-            classes, transitions = trial, counted
-            if step < steps:
-                is_due = F.pmod(F.xxhash64("unit", F.lit(step)), F.lit(1 << 20)) < share * (1 << 20)
-                trial = _exchange(profiles.filter(is_due & (F.col("unit") > 0)), classes, transitions)
+        counted = _class_bigrams(neighbours, trial, n_classes)
+        if transitions is not None and log_likelihood(counted) < log_likelihood(transitions):
+            trial, share = classes, share / 2
+            continue
+        classes, transitions = trial, counted
+        if step < steps:
+            trial = _exchange(neighbours, classes, transitions, step, share)
+    release(neighbours)
     return classes, transitions
 
 
+def pack(values: np.ndarray, dtype: type = np.int32) -> bytes:
+    """Numbers as one compressed value, which Spark moves far faster than an array."""
+    return zstandard.compress(values.astype(dtype).tobytes(), 1)
+
+
+def unpack(packed: pa.Scalar, dtype: type = np.int32) -> np.ndarray:
+    """The numbers that :func:`pack` was given."""
+    return np.frombuffer(zstandard.decompress(packed.as_py()), dtype)
+
+
 def log_likelihood(transitions: np.ndarray) -> float:
     """The part of the training text's log likelihood that depends on the classes."""
     return _x_log_x(transitions).sum() - 2 * _x_log_x(transitions.sum(axis=0)).sum()
 
 
-def best_class(transitions: np.ndarray, own: int, before: np.ndarray, after: np.ndarray, loops: float) -> int:
+def best_class(
+    transitions: np.ndarray, own: np.ndarray, before: np.ndarray, after: np.ndarray, loops: np.ndarray
+) -> np.ndarray:
     """The class in which a unit makes the text likeliest; its own class unless another is better.
 
     ``before`` and ``after`` count its neighbours by class, leaving out the ``loops`` times that it follows itself.
+    Given a row for each of several units, it weighs each move as if no other were made.
     """
-    rest = transitions.copy()
-    rest[:, own] -= before
-    rest[own] -= after
-    rest[own, own] -= loops
-    sources, targets = before > 0, after > 0
-    gains = (_x_log_x(rest[sources] + before[sources, None]) - _x_log_x(rest[sources])).sum(axis=0)
-    gains += (_x_log_x(rest[:, targets] + after[targets]) - _x_log_x(rest[:, targets])).sum(axis=1)
+    shape, own, loops = np.shape(own), np.atleast_1d(own), np.reshape(loops, (-1, 1))
+    before, after = np.atleast_2d(before, after)
+    is_own = own[:, None] == np.arange(len(transitions))
+    # Taking a unit out changes only the row and the column of its class.
+    row = transitions[own] - after - is_own * (before + loops)
+    column = transitions.T[own] - before - is_own * (after + loops)
+    gains = _side_gains(transitions, is_own, before, row, column)
+    gains += _side_gains(transitions.T, is_own, after, column, row)
     # Both sums have touched the class's transitions to itself, which take all three counts at once.
-    inner, sizes = rest.diagonal(), rest.sum(axis=0) + after
-    gains += _x_log_x(inner + before + after + loops) + _x_log_x(inner)
-    gains -= _x_log_x(inner + before) + _x_log_x(inner + after)
-    gains -= 2 * (_x_log_x(sizes + before.sum() + loops) - _x_log_x(sizes))
-    best = 1 + int(gains[1:].argmax())
-    return best if gains[best] > gains[own] + 1e-6 else own
+    inner, size = np.where(is_own, row, transitions.diagonal()), before.sum(axis=1, keepdims=True) + loops
+    gains += _growth(inner + before, after + loops) - _growth(inner, after)
+    gains -= 2 * _growth(transitions.sum(axis=0) - is_own * size, size)
+    is_better = gains[:, 1:].max(axis=1) > gains[is_own] + 1e-6
+    return np.where(is_better, 1 + gains[:, 1:].argmax(axis=1), own).reshape(shape)[()]
+
+
+def _side_gains(
+    transitions: np.ndarray, is_own: np.ndarray, counts: np.ndarray, row: np.ndarray, column: np.ndarray
+) -> np.ndarray:
+    """What each column of the transitions gains from a unit's ``counts``. Units with equal counts share the work."""
+    gains = _growth(row, counts[is_own][:, None])
+    for source, cells in enumerate(transitions):
+        units = np.flatnonzero((counts[:, source] > 0) & ~is_own[:, source])
+        amounts, places = np.unique(counts[units, source], return_inverse=True)
+        gains[units] += _growth(cells, amounts[:, None])[places]
+    gains[is_own] = _growth(column, counts).sum(axis=1)
+    return gains
+
+
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _x_log_x(counts + added) - _x_log_x(counts)
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _neighbours(bigrams: DataFrame) -> DataFrame:
-    """A row per ``unit`` that lists each neighbour as twice its number, plus 1 if it comes after, with ``counts``."""
-    sides = F.array(
-        F.struct(F.col("right").alias("unit"), (2 * F.col("left")).alias("other")),
-        F.struct(F.col("left").alias("unit"), (2 * F.col("right") + 1).alias("other")),
-    )
-    by_unit = bigrams.select(F.inline(sides), "count").repartition("unit").groupBy("unit")
-    listed = by_unit.agg(F.collect_list(F.struct("other", "count")).alias("all"))
-    return listed.select("unit", F.col("all.other").alias("others"), F.col("all.count").alias("counts"))
+def _deal(shards: np.ndarray, first: np.ndarray, second: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Counted pairs as a row of lists per shard."""
+    order = pc.sort_indices(shards).to_numpy()
+    present, sizes = np.unique(shards, return_counts=True)
+    columns = [first.astype(np.int32), second.astype(np.int32), counts]
+    lists = [lists_of(offsets_of(sizes), column[order]) for column in columns]
+    return pa.record_batch([present.astype(np.int64), *lists], names=["shard", "first", "second", "counts"])
 
 
-def _profiles(neighbours: DataFrame, classes: np.ndarray, n_classes: int) -> DataFrame:
-    """Each unit's neighbours summed by their class."""
+def _gather(dealt: pa.Table) -> list[np.ndarray]:
+    return [pc.list_flatten(dealt[name]).to_numpy() for name in ("first", "second", "counts")]
 
+
+def _neighbours(paths: DataFrame, n_classes: int) -> DataFrame:
+    """Blocks of ``units`` with all their bigrams, as the neighbours that come ``before`` and ``after`` them.
+
+    Bigrams are summed by pair before they are dealt by unit, so a common unit brings each neighbour only once.
+    """
+    n_tokens = paths.agg(F.sum("n_tokens")).first()[0] or 0
+    n_shards = 1 + 2 * n_tokens // NEIGHBOURS_AT_ONCE
+
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path in map(unpack, batch["path"]):
+                pairs, counts = np.unique(np.roll(path, 1).astype(np.int64) << 32 | path, return_counts=True)
+                left, right = pairs >> 32, pairs.astype(np.int32)
+                yield _deal((left + right) % n_shards, left, right, counts)
+
+    def sum_pairs(dealt: pa.Table) -> pa.Table:
+        left, right, counts = _gather(dealt)
+        pairs, places = np.unique(left.astype(np.int64) << 32 | right, return_inverse=True)
+        left, right, counts = pairs >> 32, pairs.astype(np.int32), np.bincount(places, counts).astype(np.int64)
+        # A neighbour that comes before its unit is marked by inverting its bits.
+        units, others = np.concatenate([left, right]), np.concatenate([right, ~left])
+        return pa.table(_deal(units % n_shards, units, others, np.tile(counts, 2)))
+
+    def make_blocks(dealt: pa.Table) -> pa.Table:
+        owners, others, counts = _gather(dealt)
+        units, rows, lengths = np.unique(owners, return_inverse=True, return_counts=True)
+
+        def side(part: slice, others: np.ndarray) -> dict[str, bytes]:
+            kept = np.flatnonzero((others >= 0) & (rows >= part.start) & (rows < part.stop))
+            places = rows[kept] - part.start
+            return {"counts": pack(counts[kept], np.int64), "others": pack(others[kept]), "rows": pack(places)}
+
+        parts = slices(lengths + 2 * n_classes, NEIGHBOURS_AT_ONCE)
+        return pa.Table.from_pylist(
+            [{"units": units[part], "before": side(part, ~others), "after": side(part, others)} for part in parts]
+        )
+
+    packed = "struct<counts: binary, others: binary, rows: binary>"
+    by_pair = paths.select("path").mapInArrow(count_pairs, DEALT_PAIRS).groupBy("shard")
+    by_unit = by_pair.applyInArrow(sum_pairs, DEALT_PAIRS).groupBy("shard")
+    return by_unit.applyInArrow(make_blocks, f"units array<int>, before {packed}, after {packed}")
+
+
+def _unpack_side(side: pa.StructScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each bigram on one side of a block: its unit's place in the block, the neighbour and the count."""
+    return unpack(side["rows"]), unpack(side["others"]), unpack(side["counts"], np.int64)
+
+
+def _class_bigrams(neighbours: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
     def sum_by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(n_classes**2)
         for batch in batches:
-            lengths = batch["others"].value_lengths().to_numpy()
-            for part in slices(lengths + 2 * n_classes, NEIGHBOURS_AT_ONCE):
-                units = batch["unit"][part].to_numpy()
-                others, counts = (batch[name][part].flatten().to_numpy() for name in ("others", "counts"))
-                rows = np.repeat(np.arange(len(units)), lengths[part])
-                is_loop = others // 2 == units[rows]
-                cells = (2 * rows + others % 2) * n_classes + classes[others // 2]
-                sums = np.bincount(cells, counts * ~is_loop, 2 * n_classes * len(units)).reshape(-1, 2, n_classes)
-                loops = np.bincount(rows, counts * is_loop, len(units)) / 2
-                columns = [units, classes[units], list(sums[:, 0]), list(sums[:, 1]), loops]
-                yield pa.record_batch(columns, names=["unit", "own", "before", "after", "loops"])
-
-    schema = "unit int, own bigint, before array<double>, after array<double>, loops double"
-    return neighbours.mapInArrow(sum_by_class, schema)
-
-
-def _class_bigrams(profiles: DataFrame, n_classes: int) -> np.ndarray:
-    cells = profiles.select("own", "loops", F.posexplode("after").alias("next", "count"))
-    count = F.col("count") + F.when(F.col("own") == F.col("next"), F.col("loops")).otherwise(0)
-    own, following, counts = cells.groupBy("own", "next").agg(F.sum(count)).toArrow().columns
+            for units, after in zip(*batch.columns):
+                rows, others, counts = _unpack_side(after)
+                starts = classes[units.values.to_numpy()].astype(np.int64) * n_classes
+                sums += np.bincount(starts[rows] + classes[others], counts, len(sums))
+        yield pa.record_batch({"cell": np.flatnonzero(sums), "count": sums[sums > 0]})
+
+    partial = neighbours.select("units", "after").mapInArrow(sum_by_class, "cell bigint, count double")
+    cells, counts = partial.groupBy("cell").agg(F.sum("count")).toArrow().columns
     transitions = np.zeros((n_classes, n_classes))
-    transitions[own.to_numpy(), following.to_numpy()] = counts.to_numpy()
+    transitions.flat[cells.to_numpy()] = counts.to_numpy()
     return transitions
 
 
-def _exchange(profiles: DataFrame, classes: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """The classes after each of the given units has made its best move."""
+def _exchange(
+    neighbours: DataFrame, classes: np.ndarray, transitions: np.ndarray, step: int, share: float
+) -> np.ndarray:
+    """The classes after a share of the units, drawn anew for each step, have made their best moves."""
+    n_classes = len(transitions)
 
-    def choose(*profile: pa.Array) -> pa.Array:
-        units = zip(*(column.to_numpy(zero_copy_only=False) for column in profile))
-        return pa.array([best_class(transitions, *unit) for unit in units], pa.int64())
+    def profile(units: np.ndarray, side: pa.StructScalar) -> list[np.ndarray]:
+        rows, others, counts = _unpack_side(side)
+        # The times that a unit is its own neighbour go to an extra, last column.
+        columns = np.where(others == units[rows], np.int64(n_classes), classes[others])
+        sums = np.bincount(rows * (n_classes + 1) + columns, counts, len(units) * (n_classes + 1))
+        return np.split(sums.reshape(len(units), -1), [n_classes], axis=1)
 
-    choice = F.arrow_udf(choose, "bigint")("own", "before", "after", "loops")
-    units, choices = profiles.select("unit", choice).toArrow().columns
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in batch.to_struct_array():
+                units, due = (block[name].values.to_numpy(zero_copy_only=False) for name in ("units", "due"))
+                (before, loops), (after, _) = profile(units, block["before"]), profile(units, block["after"])
+                own = classes[units[due]]
+                best = best_class(transitions, own, before[due], after[due], loops[due]).astype(np.int32)
+                yield pa.record_batch({"unit": units[due][best != own], "class": best[best != own]})
+
+    due = F.transform("units", lambda unit: F.pmod(F.xxhash64(unit, F.lit(step)), F.lit(1 << 20)) < share * (1 << 20))
+    units, choices = neighbours.withColumn("due", due).mapInArrow(choose, "unit int, class int").toArrow().columns
     moved = classes.copy()
     moved[units.to_numpy()] = choices.to_numpy()
     return moved

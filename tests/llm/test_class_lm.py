@@ -85,6 +85,28 @@ def test_odd_rows_score_as_a_plain_count_says_whether_a_word_is_carried_or_joine
     assert np.array(sorted(row[1:5] for row in scored)) == pytest.approx(np.array(expected))
 
 
+def test_every_frequent_word_is_clustered_by_its_own_contexts_however_many_there_are(spark):
+    # Made-up words that all end alike, so that a bundle could not tell the two kinds apart.
+    texts = [f"{'the' if i % 2 else 'we'} w{i:05}xx {'is' if i % 2 else 'it'} " * 10 for i in range(10_400)]
+    model = fit_class_model(documents(spark, list(enumerate(texts))), n_classes=9)
+    fresh = [(1, "we w10398xx it the w10399xx is"), (2, "we w10399xx it the w10398xx is")]
+    fluent, swapped = score_texts(documents(spark, fresh), model).sort("doc_id").collect()
+    assert fluent.base_score == pytest.approx(swapped.base_score) and fluent.score > swapped.score + 1
+
+
+def test_classes_and_scores_do_not_depend_on_which_words_are_carried(spark, no_broadcasts):
+    # The added text is made up: a frequent word that is too long to be carried.
+    rows = [*ODD_ROWS, (11, f"the {'long' * 20} " * 12, "aa", "web")]
+    training = [row for row in rows if row[2] != "bb"]
+    stream, scores = [token for row in training for token in tokens_of(row[1])], []
+    for carried_words in (0, 30, 100_000):
+        model = fit_class_model(documents(spark, training), n_classes=6, steps=2, carried_words=carried_words)
+        class_of = dict(model.vocabulary.select("word", "class").collect()) | {END: 0}
+        assert np.array_equal(model.transitions, class_bigrams([class_of[token] for token in stream], 6))
+        scores.append(np.array(sorted(row[1:5] for row in score_texts(documents(spark, rows), model).collect())))
+    assert scores[0] == pytest.approx(scores[2]) and scores[1] == pytest.approx(scores[2])
+
+
 def test_the_query_has_exact_unigram_figures_and_beats_them_on_held_out_text(spark, medium_data):
     texts = dict(read_table(spark, medium_data, "documents").select("doc_id", "text").collect())
     unseen = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 5 == 1}
