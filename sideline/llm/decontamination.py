@@ -7,14 +7,17 @@ looked for among all hashes of a document that are small enough to be one of the
 Items are partitioned by size, in powers of two. A partition's upper size tells how many shingles a matching document
 can lack at most, and its signatures are made longer than that. A match therefore always shows in the signature, and the
 search misses none. Case and punctuation are ignored.
+
+An item with fewer words than a shingle is one shingle of its own width. Documents are searched with windows of every
+width that some item has.
 """
 
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +25,6 @@ from sideline.llm.joins import broadcast_if_small, row_key
 from sideline.llm.text import Words, lists_of, map_texts, offsets_of
 from sideline.sources.scratch import materialize
 
-LARGEST_HASH = 2**63 - 1
 SPARE_HASHES = 3
 TEMPLATE_ITEMS = 8
 
@@ -42,17 +44,17 @@ class Containment:
 def find_items(docs: DataFrame, benchmark: DataFrame, rule: Containment = Containment()) -> DataFrame:
     """Each item of ``benchmark`` (``item_id``, ``text``) in a row: the row's ``key``, ``item_id``, ``containment``.
 
-    ``key.doc_id`` is the row's id, which like ``item_id`` may be null or repeated. Repeated items count once. A text
-    shorter than a shingle is one shingle, so such an item matches only a document of just those words. Null texts and
-    texts without words match nothing.
+    ``key.doc_id`` is the row's id, which like ``item_id`` may be null or repeated. Repeated items count once. An item
+    shorter than a shingle matches every document that has all its words in a row, however common they are. Null texts
+    and texts without words match nothing.
     """
     items = benchmark.select("item_id", "text").distinct()
-    items = items.select("item_id", _shingles(rule).alias("shingles"), _sketch(rule, LARGEST_HASH).alias("hashes"))
+    items = items.select("item_id", _describe_item(rule).alias("parts")).select("item_id", "parts.*")
     items = materialize(items.withColumn("item", F.monotonically_increasing_id()), "benchmark-items")
     signatures = materialize(_signatures(items, rule.threshold), "signatures")
 
-    ceiling = signatures.agg(F.max("hash")).first()[0] or 0
-    sketches = docs.select(row_key().alias("key"), _sketch(rule, ceiling).alias("hashes"))
+    ceilings = dict(signatures.groupBy("width").agg(F.max("hash")).collect()) or {rule.shingle_words: 0}
+    sketches = docs.select(row_key().alias("key"), _sketch(ceilings).alias("hashes"))
     # An outer explode keeps Spark from computing the sketch a second time just to filter out empty ones.
     hits = sketches.select("key", F.explode_outer("hashes").alias("hash"))
     hits = hits.join(broadcast_if_small(signatures, F.lit(48)), "hash")
@@ -61,7 +63,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, rule: Containment = Contai
     candidates = broadcast_if_small(materialize(candidates, "candidates"), 96 + 8 * F.size("items"))
 
     suspects = docs.select(row_key().alias("key"), "text").join(candidates, "key")
-    suspects = suspects.select("key", _shingles(rule).alias("present"), "items")
+    suspects = suspects.select("key", _shingles(list(ceilings)).alias("present"), "items")
     item_bytes = 64 + 16 * F.size("shingles") + F.octet_length(F.concat_ws("", "shingles"))
     pairs = suspects.withColumn("item", F.explode("items")).join(broadcast_if_small(items, item_bytes), "item")
     containment = F.try_divide(F.size(F.array_intersect("present", "shingles")), F.size("shingles"))
@@ -101,44 +103,77 @@ def _signatures(items: DataFrame, threshold: float) -> DataFrame:
     def allowed_misses(size: Column) -> Column:
         return size - F.ceil(size * threshold - 1e-9)
 
-    hashes = items.select("item", F.size("shingles").alias("size"), F.explode(F.array_distinct("hashes")).alias("hash"))
+    sized = items.withColumn("size", F.size("shingles"))
+    hashes = sized.select("item", "width", "size", F.explode(F.array_distinct("hashes")).alias("hash"))
     templates = hashes.groupBy("hash").count().filter(F.col("count") > TEMPLATE_ITEMS)
     place = F.row_number().over(Window.partitionBy("item").orderBy(F.asc_nulls_first("count"), "hash"))
     partition_size = F.pow(F.lit(2), F.ceil(F.log2("size"))).cast("bigint")
     length = F.least(allowed_misses(partition_size) + SPARE_HASHES, F.col("size"))
     ranked = hashes.join(templates, "hash", "left").withColumn("place", place).filter(F.col("place") <= length)
-    return ranked.select("item", "hash", (length - allowed_misses(F.col("size"))).alias("needed"))
+    return ranked.select("item", "width", "hash", (length - allowed_misses(F.col("size"))).alias("needed"))
 
 
 def _plain_words(texts: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " ")
 
 
-def _sketch(rule: Containment, ceiling: int) -> Column:
-    """The hashes of a text's shingles that do not exceed ``ceiling``."""
+def _lists_by_text(owners: list[np.ndarray], hashes: list[np.ndarray], n_texts: int) -> pa.Array:
+    """Gather hashes, which come width by width along with the number of their text, into one list per text."""
+    texts = np.concatenate(owners)
+    offsets = offsets_of(np.bincount(texts, minlength=n_texts))
+    return lists_of(offsets, np.concatenate(hashes)[np.argsort(texts, kind="stable")])
+
+
+def _windows(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the hash of every window of ``width`` words."""
+    hashes, counts = words.window_hashes(width)
+    return np.repeat(np.arange(len(counts)), counts), hashes.view(np.int64)
+
+
+def _spell(text: str, widths: list[int]) -> list[str]:
+    words = text.split()
+    windows = (zip(*(words[shift:] for shift in range(width))) for width in widths)
+    return list(dict.fromkeys(map(" ".join, chain.from_iterable(windows))))
+
+
+def _describe_item(rule: Containment) -> Column:
+    """The ``width`` of an item's shingles, the distinct ``shingles`` spelled out, and all their ``hashes``."""
 
     def kernel(texts: pa.Array) -> pa.Array:
         plain = _plain_words(texts)
-        words = Words.of(plain)
-        hashes, counts = words.window_hashes(rule.shingle_words)
-        is_short = (counts == 0) & (words.lengths > 0)
-        short = [xxhash.xxh64_intdigest(" ".join(text.split())) for text in plain.filter(is_short).to_pylist()]
-        hashes = np.insert(hashes, offsets_of(counts)[:-1][is_short], np.array(short, np.uint64)).view(np.int64)
-        is_small = hashes <= ceiling
-        return lists_of(offsets_of(is_small)[offsets_of(counts + is_short)], hashes[is_small])
+        words, owners, hashes = Words.of(plain), [], []
+        widths = np.minimum(words.lengths, rule.shingle_words)
+        for width in range(1, rule.shingle_words + 1):
+            owner, hashed = _windows(words, width)
+            fits = widths[owner] == width
+            owners.append(owner[fits])
+            hashes.append(hashed[fits])
+        shingles = [_spell(text, [width]) for text, width in zip(plain.to_pylist(), widths)]
+        columns = [widths, pa.array(shingles, pa.list_(pa.string())), _lists_by_text(owners, hashes, len(texts))]
+        return pa.StructArray.from_arrays(columns, ["width", "shingles", "hashes"])
 
-    return map_texts(lambda: kernel, "array<bigint>")
+    return map_texts(lambda: kernel, "width bigint, shingles array<string>, hashes array<bigint>")
+
+
+def _sketch(ceilings: dict[int, int]) -> Column:
+    """The hashes of a text's shingles of each width that do not exceed that width's ceiling."""
 
+    def kernel(texts: pa.Array) -> pa.Array:
+        words, owners, hashes = Words.of(_plain_words(texts)), [], []
+        for width, ceiling in ceilings.items():
+            owner, hashed = _windows(words, width)
+            is_small = hashed <= ceiling
+            owners.append(owner[is_small])
+            hashes.append(hashed[is_small])
+        return _lists_by_text(owners, hashes, len(texts))
+
+    return map_texts(lambda: kernel, "array<bigint>")
 
-def _shingles(rule: Containment) -> Column:
-    """A text's distinct shingles, spelled out."""
 
-    def of_text(text: str) -> list[str]:
-        words = text.split()
-        shifted = (words[shift:] for shift in range(min(rule.shingle_words, len(words))))
-        return list(dict.fromkeys(map(" ".join, zip(*shifted))))
+def _shingles(widths: list[int]) -> Column:
+    """A text's distinct shingles of these widths, spelled out."""
 
     def kernel(texts: pa.Array) -> pa.Array:
-        return pa.array(map(of_text, _plain_words(texts).to_pylist()), pa.list_(pa.string()))
+        return pa.array((_spell(text, widths) for text in _plain_words(texts).to_pylist()), pa.list_(pa.string()))
 
     return map_texts(lambda: kernel, "array<string>")

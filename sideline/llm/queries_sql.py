@@ -30,11 +30,18 @@ WITH texts AS MATERIALIZED (
         UNION ALL SELECT DISTINCT true, item_id, text FROM benchmark
     )
 ),
-placed AS (SELECT row_id, is_item, id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts),
-shingles AS MATERIALIZED (
-    SELECT DISTINCT row_id, is_item, id, string_agg(word, ' ') OVER ahead AS shingle
+widths AS (SELECT DISTINCT least(len(words), 5) AS width FROM texts WHERE is_item AND len(words) > 0),
+placed AS (
+    SELECT row_id, is_item, id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place
+    FROM texts
+),
+windows AS (
+    SELECT row_id, is_item, id, n_words, list(word) OVER ahead AS run
     FROM placed WINDOW ahead AS (PARTITION BY row_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
-    QUALIFY count(*) OVER ahead = 5 OR place = 0
+),
+shingles AS MATERIALIZED (
+    SELECT DISTINCT row_id, is_item, id, array_to_string(run[:width], ' ') AS shingle
+    FROM windows, widths WHERE len(run) >= width AND (NOT is_item OR width = least(n_words, 5))
 ),
 sought AS (
     SELECT row_id AS item, id AS item_id, shingle, count(*) OVER (PARTITION BY row_id) AS size

@@ -29,9 +29,27 @@ def test_partial_copies_on_both_sides_of_the_threshold_match_the_sql(spark, tmp_
     spark.createDataFrame(items, ITEMS).write.parquet(f"{tmp_path}/benchmark.parquet")
     report = queries.benchmark_contamination(spark, str(tmp_path))
     assert_matches_sql(report, ITEMS_CONTAINED, str(tmp_path))
+    assert report.filter("contaminated AND doc_id >= 100").count() == len(rows)
+
+    # The last item is a word of the template and so in every copy. Without it, the threshold decides.
+    spark.createDataFrame(items[:-1], ITEMS).write.parquet(f"{tmp_path}/benchmark.parquet", mode="overwrite")
+    report = queries.benchmark_contamination(spark, str(tmp_path))
+    assert_matches_sql(report, ITEMS_CONTAINED, str(tmp_path))
     assert 50 < report.filter("contaminated").count() < 270
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_longer_documents(spark):
+    # The items and documents are made up for this test.
+    texts = ["Quokka", "blue moon", "to be continued", "one two three four", "a b c d e f"]
+    items = spark.createDataFrame(list(enumerate(texts)), ITEMS)
+    rows = [(i, f"{prose(i, 20)} {text.upper()}, {prose(i + 9, 20)}") for i, text in enumerate(texts)]
+    rows += [(5, "quokka: blue moon"), (6, "quokkas see a moon blue"), (7, "moon one two three and four"), (8, None)]
+    docs = documents(spark, rows, partitions=1)
+    found = {row.doc_id: (row.n_items, row.containment) for row in contamination_report(docs, items).collect()}
+    assert found == dict.fromkeys(range(5), (1, 1)) | {5: (2, 1)} | dict.fromkeys((6, 7, 8), (0, 0))
+    assert sorted(row.doc_id for row in drop_contaminated(docs, items).collect()) == [6, 7, 8]
+
+
 def test_only_rows_whose_own_text_holds_an_item_are_dropped(spark, odd_docs):
     kept = drop_contaminated(odd_docs, spark.createDataFrame([(1, prose(2, 20, "bb")), (2, prose(4, 9))], ITEMS))
     assert kept.columns == odd_docs.columns
