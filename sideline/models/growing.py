@@ -1,7 +1,10 @@
-"""Growing random forests and boosted trees with MLlib. Both regress on the label, so a tie simply counts one half."""
+"""Growing random forests and boosted trees. Both regress on the label, so a tie simply counts one half."""
 
 import logging
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import groupby
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
@@ -10,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sideline.functions.splits import SEED
+from sideline.models.binned import binned_rows
 from sideline.models.encoding import Encoding
 from sideline.models.forest import Forest
 from sideline.models.model import EVEN_CHANCE
@@ -49,6 +53,18 @@ class ForestSettings:
             "random_state": self.seed,
         }
 
+    def inputs_per_split(self, inputs: int) -> int:
+        """How many of the inputs a split may try. ``features_per_split`` is read as MLlib reads it."""
+        named = {"all": inputs, "onethird": inputs / 3, "sqrt": math.sqrt(inputs), "log2": max(1, math.log2(inputs))}
+        named["auto"] = named["all" if self.trees == 1 else "onethird"]
+        rule = self.features_per_split.lower()
+        if rule in named:
+            return math.ceil(named[rule])
+        count = min(int(rule), inputs) if rule.isdigit() else math.ceil(float(rule) * inputs)
+        if not 0 < count <= inputs:
+            raise ValueError(f"features_per_split {rule!r} is neither a positive count nor a share")
+        return count
+
 
 # Inputs that are constant within a game identify it. Trees that may try all of them at every split memorise outcomes.
 WITH_GAME_INPUTS = ForestSettings(features_per_split="onethird")
@@ -82,10 +98,30 @@ def check_forest_size(nodes: int, what: str) -> None:
 
 def grow_forest(train: DataFrame, encoding: Encoding, settings: ForestSettings = ForestSettings()) -> Forest:
     """Fit a random forest to ``win`` on all rows with finite inputs, each counting ``copies`` times."""
+    return grow_forests(train, encoding, [settings])[0]
+
+
+def grow_forests(train: DataFrame, encoding: Encoding, candidates: Sequence[ForestSettings]) -> list[Forest]:
+    """One fit of :func:`grow_forest` per candidate, on rows that are prepared once.
+
+    Rows that fit one task go to MLlib. Its time and cache per row and tree are too much for larger tables, whose
+    trees are grown by the same method in :mod:`sideline.models.binned`.
+    """
     train = encoding.learnable(train).select(*encoding.columns, "win", COPIES)
     size = train.count()
-    if not size:
-        return _uninformed()
+    if size <= MIN_ROWS_PER_TASK:
+        return [_grow_with_mllib(train, size, encoding, settings) if size else _uninformed() for settings in candidates]
+    forests = []
+    for (max_bins, seed), alike in groupby(candidates, lambda settings: (settings.max_bins, settings.seed)):
+        with binned_rows(train, size, encoding, max_bins, seed) as rows:
+            for settings in alike:
+                tried = settings.inputs_per_split(len(encoding.inputs))
+                forests.append(rows.grow(settings.trees, settings.max_depth, tried, seed))
+                check_forest_size(len(forests[-1].value), "the fitted model")
+    return forests
+
+
+def _grow_with_mllib(train: DataFrame, size: int, encoding: Encoding, settings: ForestSettings) -> Forest:
     estimator = RandomForestRegressor(
         weightCol=COPIES,
         numTrees=settings.trees,

@@ -8,16 +8,16 @@ from itertools import accumulate, batched, product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sideline.functions.metrics import measures, pooled, weighted_mean
+from sideline.functions.metrics import measures, weighted_mean
 from sideline.functions.splits import fold_of
 from sideline.models.encoding import Encoding
 from sideline.models.forest import Forest
-from sideline.models.growing import BoostingSettings, ForestSettings, grow_boosted_trees, grow_forest
+from sideline.models.growing import BoostingSettings, ForestSettings, grow_boosted_trees, grow_forest, grow_forests
 from sideline.models.model import EVEN_CHANCE, Model
 from sideline.models.network import Network, NetworkSettings, train_network
+from sideline.models.ranked import ranked_metrics
 from sideline.models.training import METRICS, predictions_by, subset
-from sideline.operators.auc import auc_of_counts, exact_auc, outcome_counts
-from sideline.operators.ordering import Ordering
+from sideline.operators.auc import exact_auc
 from sideline.operators.training_set import COPIES
 from sideline.schemas import FEATURES
 from sideline.session import side_by_side, together
@@ -53,11 +53,8 @@ def cross_validate_forests(
 
     def predict_fold(number: int) -> DataFrame:
         train = rows.filter(fold != number)
-        encoding = Encoding.learn(train, FEATURES)
-        forests = {
-            name: grow_forest(train, encoding, replace(settings, trees=trees, max_depth=depth))
-            for name, (trees, depth) in grid.items()
-        }
+        tried = [replace(settings, trees=trees, max_depth=depth) for trees, depth in grid.values()]
+        forests = dict(zip(grid, grow_forests(train, Encoding.learn(train, FEATURES), tried)))
         return predictions_by("setting", forests, rows.filter(fold == number))
 
     predictions = reduce(DataFrame.unionByName, side_by_side(rows.sparkSession, predict_fold, range(folds)))
@@ -143,10 +140,8 @@ def epoch_history(networks: Sequence[Network], rows: DataFrame) -> DataFrame:
     """Exact loss, accuracy and AUC of the network after each epoch, on the training and validation rows."""
     by = ["epoch", "subset"]
     seen = rows.filter(F.col("subset") != "test")
-    predictions = predictions_by("epoch", dict(enumerate(networks, start=1)), seen, keep=["subset"])
-    totals = *measures("row_count", "log_loss", "accuracy", weight=COPIES), *outcome_counts(COPIES)
-    scores = materialize(predictions.groupBy(*by, "prediction").agg(*totals), "epoch-scores")
-    figures = auc_of_counts(scores, Ordering.balanced_on(scores, by, ["prediction"]), *pooled("log_loss", "accuracy"))
+    figures = ranked_metrics(networks, seen, ["log_loss", "accuracy"])
+    figures = figures.withColumn("epoch", (F.col("model") + 1).cast("int")).drop("model")
     expected = small_table(
         rows.sparkSession,
         [dict(zip(by, pair)) for pair in product(range(1, len(networks) + 1), ("train", "validation"))],

@@ -33,11 +33,16 @@ def elo_ratings(games: DataFrame) -> DataFrame:
     rated = games.select("game_id", *WEEK, "home_team", "away_team")
     for side in ("home", "away"):
         names = {"team": f"{side}_team", "rating": f"{side}_rating"}
-        rated = rated.join(weekly.withColumnsRenamed(names), [*WEEK, f"{side}_team"])
+        rated = rated.join(_by_shuffle(weekly.withColumnsRenamed(names)), [*WEEK, f"{side}_team"])
     home_expectation = expectation(F.col("home_rating") - F.col("away_rating"))
     return rated.select("game_id", "home_rating", "away_rating", home_expectation.alias("home_expectation"))
 
 
+def _by_shuffle(ratings: DataFrame) -> DataFrame:
+    """Ratings grow with the schedule but look small on disk. A broadcast would take them through the driver."""
+    return ratings.hint("merge")
+
+
 def _weekly_ratings(fixtures: DataFrame) -> DataFrame:
     """Each team's ``rating`` at the start of every week in which it is scheduled."""
     ratings = fixtures.select(*WEEK, "team", F.lit(START_RATING).alias("rating")).distinct()
@@ -58,8 +63,8 @@ def _sweep(fixtures: DataFrame, guesses: DataFrame) -> DataFrame:
     rating, games = F.col("rating"), F.col("games")
     expected, step = expectation(rating - F.col("opponent_rating")), STEP / F.greatest(F.sum(games), F.lit(1))
     weeks = (
-        fixtures.join(guesses, [*WEEK, "team"])
-        .join(opponents, [*WEEK, "opponent"])
+        fixtures.join(_by_shuffle(guesses), [*WEEK, "team"])
+        .join(_by_shuffle(opponents), [*WEEK, "opponent"])
         .groupBy("team", *WEEK, "rating")
         .agg(
             (step * F.sum(F.col("wins") - games * expected)).alias("move"),

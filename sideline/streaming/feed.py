@@ -89,34 +89,44 @@ def serve_feed(polls: DataFrame, score: Scorer, output: str, checkpoint: str | N
     progress, status = progress_table(spark, output), status_table(spark, output)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_polls(spread(batch))) as parsed, cached(_first_listings(parsed)) as firsts:
+        batch = spread(batch)
+        with cached(_verdicts(batch)) as verdicts, cached(_first_listings(parse_polls(batch))) as firsts:
             stored = predictions.matching(firsts, PLAY_KEY, batch_id)
             compared = firsts.join(stored.select(*PLAY_KEY, F.struct(*SIGHTING).alias("stored")), PLAY_KEY, "left")
             due = compared.filter(F.col("stored").isNull() | (F.struct(*SIGHTING) < F.col("stored")))
             predictions.commit(batch_id, stamped_scores(due.select(*FEATURE_TABLE, *SIGHTING)))
             together(
                 spark,
-                lambda: append_batch(rejected_polls(parsed), f"{output}/rejects", batch_id),
-                lambda: _record_progress(progress, batch_id, parsed, compared),
-                lambda: _record_status(status, batch_id, parsed, predictions),
+                lambda: append_batch(rejected_polls(verdicts).drop("listed"), f"{output}/rejects", batch_id),
+                lambda: _record_progress(progress, batch_id, verdicts, compared),
+                lambda: _record_status(status, batch_id, verdicts, predictions),
             )
 
     run_batches(polls, update, checkpoint_for(output, checkpoint), pace)
     return predictions.read().drop(*SIGHTING)
 
 
+def _verdicts(polls: DataFrame) -> DataFrame:
+    """Each poll with its ``reject_reason`` and the number of plays ``listed``.
+
+    Every poll repeats its game so far, so parsed plays take many times the room of the landed files. Reading the
+    outline as well spares caching them.
+    """
+    return parse_polls(polls, outline=True).withColumn("listed", F.size("plays")).drop("competitors", "plays")
+
+
 def _first_listings(parsed: DataFrame) -> DataFrame:
     """Each play's first complete listing in the batch, and its number of complete ``listings``."""
     features = build_features(flatten_plays(usable_polls(parsed)), keep=SIGHTING_ORDER)
     return first_per_key(features.withColumn("listings", F.lit(1)), PLAY_KEY, SIGHTING_ORDER, summing=["listings"])
 
 
-def _record_progress(progress: KeyedTable, batch_id: int, parsed: DataFrame, compared: DataFrame) -> None:
+def _record_progress(progress: KeyedTable, batch_id: int, verdicts: DataFrame, compared: DataFrame) -> None:
     """One sum over polls, plays and the last report. Unlike observed metrics, it stays exact if a stage is rerun."""
     usable, is_new = F.col("reject_reason").isNull(), F.col("stored").isNull().cast("int")
     # Every listing counts as skipped, and the complete ones are taken off again.
-    listed, complete = F.when(usable, F.size("plays")), -F.col("listings")
-    polls = parsed.select((~usable).cast("int").alias("rejected_polls"), listed.alias("skipped_plays"))
+    listed, complete = F.when(usable, F.col("listed")), -F.col("listings")
+    polls = verdicts.select((~usable).cast("int").alias("rejected_polls"), listed.alias("skipped_plays"))
     plays = compared.select(complete.alias("skipped_plays"), is_new.alias("new_plays"), is_new.alias("tracked_plays"))
     previous = progress.before(batch_id).filter(F.col("batch_id") == batch_id - 1).select("tracked_plays")
     parts = polls.unionByName(plays, allowMissingColumns=True).unionByName(previous, allowMissingColumns=True)
@@ -126,9 +136,9 @@ def _record_progress(progress: KeyedTable, batch_id: int, parsed: DataFrame, com
     log.info("feed progress: %s", report)
 
 
-def _record_status(status: KeyedTable, batch_id: int, parsed: DataFrame, predictions: KeyedTable) -> None:
+def _record_status(status: KeyedTable, batch_id: int, verdicts: DataFrame, predictions: KeyedTable) -> None:
     """A late poll can claim a play from a later one, so the latest play of every polled game is looked up anew."""
-    polled = parsed.select("game_id", F.lit(1).alias("poll_count"))
+    polled = verdicts.select("game_id", F.lit(1).alias("poll_count"))
     earlier = status.matching(polled, ["game_id"], batch_id).select(*polled.columns)
     counts = polled.union(earlier).groupBy("game_id").agg(F.sum("poll_count").alias("poll_count"))
     shown = F.struct(*[F.col(name).alias(f"latest_{name}") for name in LATEST])

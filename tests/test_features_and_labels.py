@@ -8,7 +8,7 @@ from pyspark.errors import SparkRuntimeException
 from sideline.operators.features import build_features
 from sideline.operators.labels import build_labels, label_column
 from sideline.operators.repeats import audit_play_keys, merge_repeated_plays
-from sideline.operators.training_set import COPIES, COPIES_PER_ARRAY, expand_copies, training_rows
+from sideline.operators.training_set import COPIES, COPIES_PER_CHUNK, expand_copies, training_rows
 from sideline.schemas import FEATURE_TABLE, PLAY_INPUTS, MissingColumnsError
 from sideline.sources.tables import small_table
 from tests.builders import play, plays_of, rows_of, values_of
@@ -88,7 +88,7 @@ def test_the_compact_training_set_stays_linear_in_the_copies_of_a_play(spark):
 
 
 def test_copies_expand_exactly_across_array_boundaries(spark):
-    counts = [1, COPIES_PER_ARRAY, COPIES_PER_ARRAY + 1, 2 * COPIES_PER_ARRAY + 7]
+    counts = [1, COPIES_PER_CHUNK, COPIES_PER_CHUNK + 1, 2 * COPIES_PER_CHUNK + 7]
     compact = small_table(spark, [{"id": count, COPIES: count} for count in counts], {"id": "int", COPIES: "bigint"})
     assert values_of(expand_copies(compact).groupBy("id").count(), "count", by="id") == counts
 
