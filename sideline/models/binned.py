@@ -8,8 +8,9 @@ parent less that child. Sums stay on the cluster; the driver gets the chosen spl
 A sum is a complex number, so that one pass adds up both the weights (real) and the weighted labels (imaginary).
 """
 
+import itertools
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -47,6 +48,19 @@ TREE_ROW = "tree int, sums binary, splits binary"
 Tree = list[np.ndarray]
 
 
+@dataclass(frozen=True)
+class TreePlan:
+    """How one tree is grown. Its ``number`` within its own forest decides its random draws."""
+
+    number: int
+    max_depth: int
+    inputs_per_split: int
+
+    def has_level(self, depth: int) -> bool:
+        """Whether nodes at this depth are summed. Even a tree without splits needs the mean of its root."""
+        return depth < max(1, self.max_depth)
+
+
 @dataclass(frozen=True, eq=False)
 class Bins:
     """Each input's ascending ``thresholds``. Laid end to end, they number the candidates for a split."""
@@ -57,7 +71,8 @@ class Bins:
     def learn(cls, rows: DataFrame, size: int, encoding: Encoding, max_bins: int, seed: int) -> "Bins":
         """At most ``max_bins`` bins of about equal weight for each input."""
         share = min(1.0, max(THRESHOLD_ROWS, max_bins**2) / size)
-        drawn = rows.sample(share, seed=seed).select(*encoding.values(), COPIES).toArrow()
+        # PySpark ignores a named seed unless the fraction is named too.
+        drawn = rows.sample(fraction=share, seed=seed).select(*encoding.values(), COPIES).toArrow()
         *inputs, copies = (column.to_numpy() for column in drawn.columns)
         return cls([_thresholds(values, copies, max_bins) for values in inputs])
 
@@ -88,21 +103,27 @@ class BinnedRows:
 
     def grow(self, tree_count: int, max_depth: int, inputs_per_split: int, seed: int) -> Forest:
         """Fit every tree to its own bootstrap sample of all the rows."""
-        trees: list[Tree] = [[] for _ in range(tree_count)]
+        return self.grow_together([(tree_count, max_depth, inputs_per_split)], seed)[0]
+
+    def grow_together(self, shapes: Sequence[tuple[int, int, int]], seed: int) -> list[Forest]:
+        """One fit of :meth:`grow` per tree count, depth and inputs per split. All fits share each level's Spark job."""
+        plans = [TreePlan(number, *limits) for tree_count, *limits in shapes for number in range(tree_count)]
+        trees: list[Tree] = [[] for _ in plans]
         parents = None
         with scratch_scope():
-            for depth in range(max(1, max_depth)):
-                growing = {number: tree[:] for number, tree in enumerate(trees) if _summed_nodes(tree)}
+            for depth in itertools.count():
+                due = (place for place, plan in enumerate(plans) if plan.has_level(depth))
+                growing = {place: trees[place][:] for place in due if _summed_nodes(trees[place])}
                 if not growing:
                     break
-                sums = self.shards.mapInArrow(partial(_sum_shard, self.bins, growing, seed), TREE_ROW)
+                sums = self.shards.mapInArrow(partial(_sum_shard, self.bins, plans, growing, seed), TREE_ROW)
                 parts = (sums.union(parents) if depth else sums).repartition(self._reducers(growing), "tree")
-                chosen = _choose_splits(parts, self.bins, inputs_per_split, seed, depth, depth + 1 < max_depth)
-                level = materialize(chosen, "forest-level")
-                for number, splits in level.select("tree", "splits").collect():
-                    trees[number].append(np.frombuffer(splits, SPLIT))
+                level = materialize(_choose_splits(parts, self.bins, plans, seed, depth), "forest-level")
+                for place, splits in level.select("tree", "splits").collect():
+                    trees[place].append(np.frombuffer(splits, SPLIT))
                 parents = level.filter(F.length("sums") > 0)
-        return _assemble(trees, self.encoding, self.bins, max_depth)
+        grown = iter(trees)
+        return [_assemble(itertools.islice(grown, size), self.encoding, self.bins, depth) for size, depth, _ in shapes]
 
     def _reducers(self, trees: dict[int, Tree]) -> int:
         sums = self.shard_count * sum(map(_summed_nodes, trees.values())) * (1 + len(self.bins.inputs))
@@ -159,7 +180,7 @@ def _summed_nodes(tree: Tree) -> int:
 
 
 def _sum_shard(
-    bins: Bins, trees: dict[int, Tree], seed: int, batches: Iterator[pa.RecordBatch]
+    bins: Bins, plans: Sequence[TreePlan], trees: dict[int, Tree], seed: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """For each tree a matrix with a line per summed node: its total, then what lies left of each candidate."""
     blocks, sizes = [block for batch in batches for block in batch.to_pylist()], bins.sizes
@@ -171,8 +192,8 @@ def _sum_shard(
     width = max(map(_summed_nodes, trees.values()))
     tables = list(_joint_tables(codes, sizes, width))
 
-    for number, tree in trees.items():
-        draws = bootstrap_draws(seed, number, blocks[0]["shard"], len(row_sums))
+    for place, tree in trees.items():
+        draws = bootstrap_draws(seed, plans[place].number, blocks[0]["shard"], len(row_sums))
         rows, nodes = _rows_to_sum(tree, draws >= LEAST_DRAW_IN_BAG, goes_right)
         weighted, lefts = row_sums.take(rows), []
         weighted *= TIMES_DRAWN.take(draws.take(rows))
@@ -184,7 +205,7 @@ def _sum_shard(
                 lefts.append(table[:-1].sum(axis=1).cumsum(axis=0))
                 table = table.sum(axis=0)
         sums = np.vstack([table, *lefts]).T[: _summed_nodes(tree)]
-        yield _tree_row(number, sums.tobytes(), None)
+        yield _tree_row(place, sums.tobytes(), None)
 
 
 def _joint_tables(codes: np.ndarray, sizes: Sequence[int], width: int) -> Iterator[tuple[np.ndarray, list[int]]]:
@@ -232,14 +253,12 @@ def _rows_to_sum(tree: Tree, in_bag: np.ndarray, goes_right: Sequence[np.ndarray
     return rows, nodes.take(rows).astype(np.intp)
 
 
-def _choose_splits(
-    parts: DataFrame, bins: Bins, inputs_per_split: int, seed: int, depth: int, keep_sums: bool
-) -> DataFrame:
+def _choose_splits(parts: DataFrame, bins: Bins, plans: Sequence[TreePlan], seed: int, depth: int) -> DataFrame:
     """Each tree's new ``splits``, and the ``sums`` of the split nodes. A part with splits is the level before."""
     tested = bins.inputs
 
     def choose(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, sums, parents = key[0].as_py(), 0, None
+        place, sums, parents = key[0].as_py(), 0, None
         for part in (part for batch in batches for part in batch.to_pylist()):
             matrix = np.frombuffer(part["sums"], complex).reshape(-1, 1 + len(tested))
             if part["splits"] is None:
@@ -249,10 +268,12 @@ def _choose_splits(
         if parents is not None:
             left = np.where(before["lighter"][before["candidate"] != LEAF, None], parents - sums, sums)
             sums = np.stack([left, parents - left], axis=1).reshape(2 * len(left), -1)
-        allowed = np.tile(np.arange(len(bins.thresholds)) < inputs_per_split, (len(sums), 1))
-        allowed = np.random.default_rng([seed % 2**64, number, depth]).permuted(allowed, axis=1)
+        plan = plans[place]
+        allowed = np.tile(np.arange(len(bins.thresholds)) < plan.inputs_per_split, (len(sums), 1))
+        allowed = np.random.default_rng([seed % 2**64, plan.number, depth]).permuted(allowed, axis=1)
         splits = _best_splits(sums, allowed[:, tested])
-        yield _tree_row(number, sums[splits["candidate"] != LEAF].tobytes() if keep_sums else None, splits.tobytes())
+        kept = sums[splits["candidate"] != LEAF].tobytes() if plan.has_level(depth + 1) else None
+        yield _tree_row(place, kept, splits.tobytes())
 
     return parts.groupBy("tree").applyInArrow(choose, parts.schema)
 
@@ -271,12 +292,12 @@ def _best_splits(sums: np.ndarray, allowed: np.ndarray) -> np.ndarray:
     return splits
 
 
-def _tree_row(number: int, sums: bytes | None, splits: bytes | None) -> pa.RecordBatch:
+def _tree_row(place: int, sums: bytes | None, splits: bytes | None) -> pa.RecordBatch:
     layout = pa.schema({"tree": pa.int32(), "sums": pa.binary(), "splits": pa.binary()})
-    return pa.record_batch([[number], [sums], [splits]], schema=layout)
+    return pa.record_batch([[place], [sums], [splits]], schema=layout)
 
 
-def _assemble(trees: Sequence[Tree], encoding: Encoding, bins: Bins, max_depth: int) -> Forest:
+def _assemble(trees: Iterable[Tree], encoding: Encoding, bins: Bins, max_depth: int) -> Forest:
     """In level order, the children of a tree's k-th inner node are its nodes 2k - 1 and 2k."""
     candidates, children, values = [], [], []
     for tree in trees:

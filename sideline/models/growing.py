@@ -113,11 +113,11 @@ def grow_forests(train: DataFrame, encoding: Encoding, candidates: Sequence[Fore
         return [_grow_with_mllib(train, size, encoding, settings) if size else _uninformed() for settings in candidates]
     forests = []
     for (max_bins, seed), alike in groupby(candidates, lambda settings: (settings.max_bins, settings.seed)):
+        shapes = [(each.trees, each.max_depth, each.inputs_per_split(len(encoding.inputs))) for each in alike]
         with binned_rows(train, size, encoding, max_bins, seed) as rows:
-            for settings in alike:
-                tried = settings.inputs_per_split(len(encoding.inputs))
-                forests.append(rows.grow(settings.trees, settings.max_depth, tried, seed))
-                check_forest_size(len(forests[-1].value), "the fitted model")
+            forests += rows.grow_together(shapes, seed)
+    for forest in forests:
+        check_forest_size(len(forest.value), "the fitted model")
     return forests
 
 

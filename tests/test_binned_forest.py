@@ -1,6 +1,7 @@
 """Forests on tables that need more than one task, on made-up rows."""
 
 import math
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 
 from sideline.models.binned import TIMES_DRAWN, binned_rows, bootstrap_draws
 from sideline.models.encoding import Encoding
-from sideline.models.growing import ForestSettings, from_mllib, grow_forest
+from sideline.models.growing import ForestSettings, from_mllib, grow_forest, grow_forests
 from sideline.models.training import measure
+from sideline.sources.scratch import materialize
 from tests.test_models import INPUTS, corner_rows
 
 
@@ -66,3 +68,13 @@ def test_constant_inputs_give_the_weighted_mean(spark):
 )
 def test_inputs_per_split(rule, count):
     assert ForestSettings(features_per_split=rule).inputs_per_split(16) == count
+
+
+def test_candidates_share_each_levels_job_and_still_equal_separate_fits(spark):
+    train = corner_rows(spark, seed=1, size=30_000)
+    candidates = [ForestSettings(2, 1), ForestSettings(3, 2, features_per_split="2"), ForestSettings(1, 0)]
+    with patch("sideline.models.binned.materialize", wraps=materialize) as store_level:
+        forests = grow_forests(train, INPUTS, candidates)
+    assert store_level.call_count == 2
+    for settings, forest in zip(candidates, forests, strict=True):
+        assert forest.to_trees() == grow_forest(train, INPUTS, settings).to_trees()
