@@ -67,7 +67,7 @@ def packed_predictions(models: Sequence[Model], rows: DataFrame, size: int) -> D
     examples = rows.select(*values, F.col("win").cast("double"), F.col(COPIES).cast("bigint"), "subset")
     ranges, bounds = math.ceil(size / ROWS_PER_RANGE), [np.empty(0)] * len(models)
     if ranges > 1:
-        sample = examples.sample(min(1.0, ranges * SAMPLES_PER_RANGE / size), seed=0).toArrow()
+        sample = examples.sample(fraction=min(1.0, ranges * SAMPLES_PER_RANGE / size), seed=0).toArrow()
         bounds = [np.quantile(predicted, np.arange(1, ranges) / ranges) for predicted in predict(sample)]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
