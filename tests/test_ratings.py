@@ -4,6 +4,7 @@ import math
 import random
 from collections import defaultdict
 from collections.abc import Iterator
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sideline.ratings.elo import elo_ratings
 from sideline.ratings.glicko import glicko_ratings
 from sideline.ratings.strength import adjusted_strength
+from sideline.sources.scratch import materialize
 from sideline.sources.tables import small_table
 from tests.builders import GAMES, Record, game, rows_of
 
@@ -104,3 +106,14 @@ def test_a_schedule_without_results_leaves_everyone_unrated(spark):
     assert tuple(elo_ratings(unplayed).first()) == ("g", 1500, 1500, 0.5)
     assert glicko_ratings(unplayed).isEmpty()
     assert adjusted_strength(unplayed).isEmpty()
+
+
+def test_no_elo_sweep_takes_the_ratings_through_a_broadcast(games, capsys):
+    def explain_and_store(rows: DataFrame, label: str) -> DataFrame:
+        rows.explain()
+        return materialize(rows, label)
+
+    with patch("sideline.ratings.elo.materialize", explain_and_store):
+        elo_ratings(games).explain()
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
