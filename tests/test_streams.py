@@ -7,7 +7,9 @@ import logging
 import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -21,6 +23,7 @@ from sideline.plans import feed_sql, live_sql
 from sideline.schemas import MESSAGES, PLAY_INPUTS, PLAYS, PREDICTION_LOG, SNAPSHOTS
 from sideline.sources.channels import MessageFolder
 from sideline.sources.keyed_table import COMPACTION_FACTOR
+from sideline.sources.scratch import cached
 from sideline.sources.tables import stream_table, table_path
 from sideline.streaming import accuracy, feed, monitors, tendencies, topic
 from sideline.streaming.runner import CATCH_UP, Pace, run_batches
@@ -223,3 +226,16 @@ def test_catching_up_appends_once_and_leaves_the_stored_files_alone(spark, stump
         log = catch_up_predictions(spark, source, stump_registry, store)
         assert rows_of(log, "play_id", "win_prob", "is_new") == [(1, None, False), (1, 0.75, True), (2, 0.25, True)]
     assert pq.read_table(stored_file).num_rows == 1
+
+
+def test_the_feed_job_does_not_cache_the_plays_that_every_poll_repeats(spark, stump_registry, tmp_path):
+    payload, kept = document(*map(feed_play, range(1, 41))), []
+    source = land(spark, tmp_path / "polls", [poll(number, payload) for number in range(50)], SNAPSHOTS)
+
+    def weigh_and_cache(rows: DataFrame) -> AbstractContextManager[DataFrame]:
+        kept.append(rows.toArrow().nbytes)
+        return cached(rows)
+
+    with patch("sideline.streaming.feed.cached", weigh_and_cache):
+        assert feed.score_feed(spark, source, stump_registry, str(tmp_path / "output"), pace=CATCH_UP).count() == 40
+    assert 0 < sum(kept) < 3 * len(payload)
