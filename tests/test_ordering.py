@@ -100,3 +100,11 @@ def test_one_row_per_key_keeps_its_nulls_and_can_total_a_column(spark):
     rows = small_table(spark, records, LAYOUT)
     assert rows_of(first_per_key(rows, ["team"], ["step"]), *LAYOUT) == [("a", 1, None)]
     assert rows_of(last_per_key(rows, ["team"], ["step"], summing=["value"]), *LAYOUT) == [("a", 3, 6)]
+
+
+def test_a_large_table_is_clustered_by_its_rows_however_well_it_compresses(spark):
+    rows = spark.range(2_000_000).select(F.floor(F.col("id") / 100).alias("team"), (F.col("id") % 100).alias("step"))
+    clustered = Ordering.balanced_on(rows, ["team"], ["step"]).cluster(rows).withColumn("task", F.spark_partition_id())
+    tasks = clustered.groupBy("task").agg(F.count("*").alias("size"), F.count_distinct("team").alias("teams")).collect()
+    assert max(task.size for task in tasks) < 300_000
+    assert (sum(task.size for task in tasks), sum(task.teams for task in tasks)) == (2_000_000, 20_000)
