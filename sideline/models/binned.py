@@ -11,7 +11,7 @@ A sum is a complex number, so that one pass adds up both the weights (real) and
 import itertools
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -70,9 +70,13 @@ class Bins:
     @classmethod
     def learn(cls, rows: DataFrame, size: int, encoding: Encoding, max_bins: int, seed: int) -> "Bins":
         """At most ``max_bins`` bins of about equal weight for each input."""
-        share = min(1.0, max(THRESHOLD_ROWS, max_bins**2) / size)
         # PySpark ignores a named seed unless the fraction is named too.
-        drawn = rows.sample(fraction=share, seed=seed).select(*encoding.values(), COPIES).toArrow()
+        drawn = rows.sample(fraction=threshold_share(size, max_bins), seed=seed)
+        return cls.from_sample(drawn.select(*encoding.values(), COPIES).toArrow(), max_bins)
+
+    @classmethod
+    def from_sample(cls, drawn: pa.Table, max_bins: int) -> "Bins":
+        """The bins for a table of inputs whose last column holds each row's copies."""
         *inputs, copies = (column.to_numpy() for column in drawn.columns)
         return cls([_thresholds(values, copies, max_bins) for values in inputs])
 
@@ -125,15 +129,36 @@ class BinnedRows:
         grown = iter(trees)
         return [_assemble(itertools.islice(grown, size), self.encoding, self.bins, depth) for size, depth, _ in shapes]
 
+    @contextmanager
+    def part(self, indicator: str, encoding: Encoding, bins: Bins) -> Iterator["BinnedRows"]:
+        """The rows whose ``indicator`` is set, with some of the inputs and thresholds, without another shuffle."""
+        places = encoding.places_in(self.encoding)
+        upper_edges = [np.append(self.bins.thresholds[place], math.inf) for place in places]
+        coarser = [cuts.searchsorted(edges).astype(bins.code_type) for cuts, edges in zip(bins.thresholds, upper_edges)]
+        take = partial(_take_part, self.bins, self.encoding.inputs.index(indicator), dict(zip(places, coarser)))
+        with cached(self.shards.mapInArrow(take, self.shards.schema)) as shards:
+            yield BinnedRows(encoding, bins, shards, self.shard_count)
+
     def _reducers(self, trees: dict[int, Tree]) -> int:
         sums = self.shard_count * sum(map(_summed_nodes, trees.values())) * (1 + len(self.bins.inputs))
         return min(len(trees), task_count(self.shards.sparkSession, sums, MIN_SUMS_PER_TASK, MAX_SUMS_PER_TASK))
 
 
-@contextmanager
-def binned_rows(rows: DataFrame, size: int, encoding: Encoding, max_bins: int, seed: int) -> Iterator[BinnedRows]:
+def threshold_share(size: int, max_bins: int) -> float:
+    """The share of ``size`` rows from which candidate thresholds are taken."""
+    return min(1.0, max(THRESHOLD_ROWS, max_bins**2) / size)
+
+
+def binned_rows(
+    rows: DataFrame, size: int, encoding: Encoding, max_bins: int, seed: int
+) -> AbstractContextManager[BinnedRows]:
     """Keep all ``size`` rows, whose inputs must be finite, binned on the executors for the length of a block."""
-    bins = Bins.learn(rows, size, encoding, max_bins, seed)
+    return rows_in_bins(rows, size, encoding, Bins.learn(rows, size, encoding, max_bins, seed))
+
+
+@contextmanager
+def rows_in_bins(rows: DataFrame, size: int, encoding: Encoding, bins: Bins) -> Iterator[BinnedRows]:
+    """Like :func:`binned_rows`, for bins that are already known."""
     count = task_count(rows.sparkSession, size, MIN_ROWS_PER_SHARD, MAX_ROWS_PER_SHARD)
     # Every level waits for its last task, so the last wave of tasks should be full.
     count += -count % min(count, rows.sparkSession.sparkContext.defaultParallelism)
@@ -174,6 +199,20 @@ def _shards(rows: DataFrame, count: int, encoding: Encoding, bins: Bins) -> Data
     return numbers.mapInArrow(pack, "shard int, codes binary, sums binary")
 
 
+def _take_part(
+    bins: Bins, indicator: int, coarser: dict[int, np.ndarray], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """``coarser`` holds, for each input that is kept, the new bin of each of its present ``bins``."""
+    for block in (block for batch in batches for block in batch.to_pylist()):
+        fine = np.frombuffer(block["codes"], bins.code_type).reshape(len(bins.thresholds), -1)
+        rows = np.flatnonzero(fine[indicator])
+        if rows.size:
+            codes = np.array([table.take(fine[place].take(rows)) for place, table in coarser.items()])
+            sums = np.frombuffer(block["sums"], complex).take(rows)
+            shard = pa.array([block["shard"]], pa.int32())
+            yield pa.record_batch({"shard": shard, "codes": [codes.tobytes()], "sums": [sums.tobytes()]})
+
+
 def _summed_nodes(tree: Tree) -> int:
     """How many nodes of the next level are summed from rows: the root, or one child of each new split."""
     return int((tree[-1]["candidate"] != LEAF).sum()) if tree else 1

@@ -34,6 +34,15 @@ class Encoding:
         numeric = [name for name in kinds if name not in categorical]
         return cls([*numeric, *_indicators(rows, categorical)])
 
+    @classmethod
+    def joint(cls, encodings: Iterable["Encoding"]) -> "Encoding":
+        """Every input that any of the encodings has, once and without fills."""
+        return cls(list(dict.fromkeys(name for encoding in encodings for name in encoding.inputs)))
+
+    def places_in(self, wider: "Encoding") -> list[int]:
+        """Where each input stands among those of a wider encoding."""
+        return [wider.inputs.index(name) for name in self.inputs]
+
     def filling_from(self, rows: DataFrame) -> "Encoding":
         """The same inputs, with each numeric column's mean in ``rows`` standing in for its missing values."""
         means = [(F.avg(_finite(self._value(name)) / SUM_SCALE) * SUM_SCALE).alias(name) for name in self.numeric]
@@ -60,8 +69,10 @@ class Encoding:
 
     def is_finite(self) -> Column:
         """Whether all of a row's inputs are finite numbers, however large."""
-        checks = [_finite(self._value(name)).isNotNull() for name in self.numeric]
-        return reduce(operator.and_, checks, F.lit(True))
+        # Zero times anything but a finite number is NaN or null. Unlike a test per input, the sum generates little
+        # code, which matters because the JVM does not compile long methods.
+        zeros = [self._value(name) * 0.0 for name in self.numeric]
+        return reduce(operator.add, zeros, F.lit(0.0)).eqNullSafe(0.0)
 
     def learnable(self, rows: DataFrame) -> DataFrame:
         """The rows with finite inputs. Any other can be scored, but has no place on the scale that a fit works on."""

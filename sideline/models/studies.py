@@ -1,10 +1,11 @@
 """Experiments that fit or measure several models to answer a question. Each takes stored training rows."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import accumulate, batched, product
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from sideline.models.forest import Forest
 from sideline.models.growing import BoostingSettings, ForestSettings, grow_boosted_trees, grow_forest, grow_forests
 from sideline.models.model import EVEN_CHANCE, Model
 from sideline.models.network import Network, NetworkSettings, train_network
+from sideline.models.overlapping import Fit, grow_overlapping
 from sideline.models.ranked import ranked_metrics
 from sideline.models.training import METRICS, predictions_by, subset
 from sideline.operators.auc import exact_auc
@@ -121,19 +123,29 @@ def walk_forward(
     """The rows of every block of seasons but the first, scored by a forest that saw only earlier blocks."""
     season = F.col("season")
     seasons = sorted(row.season for row in rows.select(season).distinct().collect())
-    blocks = list(batched(seasons, seasons_per_block))
-
-    def predict_block(number: int) -> DataFrame:
-        trained_through = blocks[number - 1][-1]
-        train = rows.filter(season <= trained_through)
-        forest = grow_forest(train, Encoding.learn(train, FEATURES), settings)
-        due = spread(rows.filter(season.isin(*blocks[number])))
-        return forest.score(due).withColumn("trained_through", F.lit(trained_through))
-
-    # The longest fits start first.
-    scored = side_by_side(rows.sparkSession, predict_block, reversed(range(1, len(blocks))))
-    nothing = rows.limit(0).withColumns({"win_prob": F.lit(EVEN_CHANCE), "trained_through": season})
-    return reduce(DataFrame.unionByName, scored, nothing)
+    ends = [block[-1] for block in batched(seasons, seasons_per_block)][:-1]
+    if not ends:
+        return rows.limit(0).withColumns({"win_prob": F.lit(EVEN_CHANCE), "trained_through": season})
+    forests = grow_overlapping(rows, [Fit(season <= end, list(FEATURES)) for end in ends], settings)
+    inputs = Encoding.joint([Encoding(["season"]), *(forest.encoding for forest in forests)])
+    scored = _Succession(inputs, ends, forests).score(spread(rows.filter(season > ends[0])))
+    return scored.withColumn("trained_through", F.coalesce(*[F.when(season > end, end) for end in reversed(ends)]))
+
+
+@dataclass(frozen=True, eq=False)
+class _Succession(Model):
+    """Scores a row with the last forest whose training ended before its season, which is the first input."""
+
+    ends: Sequence[int]
+    forests: Sequence[Forest]
+
+    def predict(self, inputs: np.ndarray) -> np.ndarray:
+        turns, chances = np.searchsorted(self.ends, inputs[0]) - 1, np.full(inputs.shape[1], EVEN_CHANCE)
+        for turn, forest in enumerate(self.forests):
+            due = np.flatnonzero(turns == turn)
+            if due.size:
+                chances[due] = forest.predict(inputs[np.ix_(forest.encoding.places_in(self.encoding), due)])
+        return chances
 
 
 def epoch_history(networks: Sequence[Network], rows: DataFrame) -> DataFrame:
