@@ -102,8 +102,7 @@ def feature_ladder(
     """The test error of a forest after each addition of features, and what that addition gained."""
     spark, train = rows.sparkSession, subset(rows, "train")
     steps = dict(enumerate(accumulate(map(list, additions)), start=1))
-    encodings = [Encoding.learn(train, names) for names in steps.values()]
-    forests = side_by_side(spark, lambda encoding: grow_forest(train, encoding, settings), encodings)
+    forests = grow_overlapping(train, [Fit(F.lit(True), names) for names in steps.values()], settings)
     predictions = predictions_by("step", dict(zip(steps, forests)), subset(rows, "test"), keep=["game_id"])
     errors = predictions.groupBy("step").agg(
         F.count_distinct("game_id").alias("test_games"), *measures("mse", "r2", weight=COPIES)

@@ -61,3 +61,12 @@ def test_a_row_is_left_out_only_of_fits_that_use_its_infinite_input(spark):
     narrow, wide = grow_overlapping(rows, [Fit(F.lit(True), names) for names in (["x", "y"], ["noise", "x"])], SHALLOW)
     assert narrow.predict(np.array([[0.9], [900.0]]))[0] > 0.9
     assert not wide.value.any()
+
+
+def test_a_ladder_deals_its_rows_out_once_and_gives_each_step_its_own_features(spark):
+    rows = season_rows(spark).withColumn("subset", F.when(F.col("season") < 2003, "train").otherwise("test"))
+    with patch.object(binned, "_shards", wraps=binned._shards) as deal:
+        steps = studies.feature_ladder(rows, [["down", "location"], ["score_diff"]], SHALLOW)
+    assert deal.call_count == 1
+    found = sorted(steps.select("step", "feature_count", "test_games", "r2").collect())
+    np.testing.assert_allclose(found, [(1, 2, 25, 0), (2, 3, 25, 1)], rtol=0, atol=0.01)
