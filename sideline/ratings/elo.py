@@ -2,7 +2,7 @@
 
 Stepping through the calendar would take a job for each of hundreds of weeks, with only that week's games to share out.
 Instead all weeks are solved together, by waveform relaxation. A sweep takes the opponents' ratings from the sweep
-before and works out every team's whole history against them. Each sweep makes at least one more week exact, and as an
+before and works out every team's whole history against them. Two sweeps make at least one more week exact, and as an
 opponent moves a rating but little, a few dozen sweeps leave nothing but rounding error.
 """
 
@@ -20,6 +20,7 @@ RATING_SCALE = 400.0
 LOG_ODDS_PER_POINT = math.log(10) / RATING_SCALE
 STEP = 20.0
 TOLERANCE = 1e-10
+SWEEPS_PER_CHECK = 4
 
 
 def expectation(rating_lead: Column) -> Column:
@@ -45,30 +46,47 @@ def _by_shuffle(ratings: DataFrame) -> DataFrame:
 
 def _weekly_ratings(fixtures: DataFrame) -> DataFrame:
     """Each team's ``rating`` at the start of every week in which it is scheduled."""
-    ratings = fixtures.select(*WEEK, "team", F.lit(START_RATING).alias("rating")).distinct()
-    for _ in range(fixtures.select(*WEEK).distinct().count()):
-        previous, ratings = ratings, materialize(_sweep(fixtures, ratings.drop("change")), "elo")
+    guesses = fixtures.dropna().withColumns(dict.fromkeys(["rating", "opponent_rating"], F.lit(START_RATING)))
+    weeks = _sweep(guesses)
+    for _ in range(0, 2 * fixtures.select(*WEEK).distinct().count(), SWEEPS_PER_CHECK):
+        previous = weeks
+        for _ in range(SWEEPS_PER_CHECK):
+            weeks = _sweep(_handed_over(weeks))
+        weeks = materialize(weeks, "elo")
         release(previous)
-        if ratings.filter(F.abs("change") > TOLERANCE).isEmpty():
+        if weeks.filter(F.abs("change") > TOLERANCE).isEmpty():
             break
-    return ratings.drop("change")
+    return weeks.select(*WEEK, "team", "rating")
+
+
+def _handed_over(weeks: DataFrame) -> DataFrame:
+    """Every fixture as the opponent sees it. It takes the new rating along, so no rating has to be looked up."""
+    return weeks.select(*WEEK, "team", "rating", F.inline_outer("fixtures")).select(
+        *WEEK,
+        F.col("opponent").alias("team"),
+        F.col("team").alias("opponent"),
+        "games",
+        (F.col("games") - F.col("wins")).alias("wins"),
+        F.col("opponent_rating").alias("rating"),
+        F.col("rating").alias("opponent_rating"),
+    )
 
 
-def _sweep(fixtures: DataFrame, guesses: DataFrame) -> DataFrame:
-    """Better ratings, and the ``change`` from the guessed ones.
+def _sweep(guesses: DataFrame) -> DataFrame:
+    """For each team and week a better rating, its ``change`` from the guessed one, and the week's ``fixtures``.
 
-    A team's games combine to one row per week before the shuffle, so its window is short however often it plays.
+    One shuffle brings a team its fixtures. However often it plays, it has at most one per week and opponent.
     """
-    opponents = guesses.withColumnsRenamed({"team": "opponent", "rating": "opponent_rating"})
     rating, games = F.col("rating"), F.col("games")
     expected, step = expectation(rating - F.col("opponent_rating")), STEP / F.greatest(F.sum(games), F.lit(1))
     weeks = (
-        fixtures.join(_by_shuffle(guesses), [*WEEK, "team"])
-        .join(_by_shuffle(opponents), [*WEEK, "opponent"])
-        .groupBy("team", *WEEK, "rating")
+        guesses.repartition("team")
+        .groupBy("team", *WEEK)
         .agg(
+            F.max(rating).alias("rating"),
             (step * F.sum(F.col("wins") - games * expected)).alias("move"),
             F.log1p(-step * LOG_ODDS_PER_POINT * F.sum(games * expected * (1 - expected))).alias("fading"),
+            F.collect_list(F.struct("opponent", "games", "wins", "opponent_rating")).alias("fixtures"),
         )
     )
     # Where a week's guess and move miss the next week's guess, the gap is carried into all later weeks. It fades on the
@@ -78,4 +96,4 @@ def _sweep(fixtures: DataFrame, guesses: DataFrame) -> DataFrame:
     gap = rating + F.col("move") - F.lead(rating).over(history)
     weeks = weeks.withColumn("unfaded_gap", gap * F.exp(-F.sum("fading").over(so_far)))
     change = F.coalesce(F.sum("unfaded_gap").over(earlier) * F.exp(F.sum("fading").over(earlier)), F.lit(0.0))
-    return weeks.select(*WEEK, "team", (rating + change).alias("rating"), change.alias("change"))
+    return weeks.select(*WEEK, "team", (rating + change).alias("rating"), change.alias("change"), "fixtures")

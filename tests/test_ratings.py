@@ -117,3 +117,12 @@ def test_no_elo_sweep_takes_the_ratings_through_a_broadcast(games, capsys):
         elo_ratings(games).explain()
     plans = capsys.readouterr().out
     assert "Join" in plans and "Broadcast" not in plans
+
+
+def test_elo_sweeps_join_nothing_and_shuffle_once_each(games, capsys):
+    with patch("sideline.ratings.elo.materialize", wraps=materialize) as store:
+        elo_ratings(games)
+    store.call_args.args[0].explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan
+    assert plan.count("Exchange") == plan.count("Generate") > 1
