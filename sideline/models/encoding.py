@@ -68,10 +68,10 @@ class Encoding:
         return [self._value(name).alias(f"input_{index}") for index, name in enumerate(self.inputs)]
 
     def is_finite(self) -> Column:
-        """Whether all of a row's inputs are finite numbers, however large."""
+        """Whether all of a row's inputs are finite numbers, however large. Filled inputs need not be read for that."""
         # Zero times anything but a finite number is NaN or null. Unlike a test per input, the sum generates little
         # code, which matters because the JVM does not compile long methods.
-        zeros = [self._value(name) * 0.0 for name in self.numeric]
+        zeros = [self._value(name) * 0.0 for name in self.numeric if not math.isfinite(self.fills.get(name, math.nan))]
         return reduce(operator.add, zeros, F.lit(0.0)).eqNullSafe(0.0)
 
     def learnable(self, rows: DataFrame) -> DataFrame:
