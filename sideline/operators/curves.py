@@ -45,7 +45,9 @@ def model_curves(scored: DataFrame, models: Sequence[str]) -> DataFrame:
     points = materialize(points, "curve-points")
     order = Ordering.balanced_on(points, ["game_id"], ["countdown", "play_id", "posteam_is_home"])
     at_home = {f"{name}_home_prob": home_view(F.col("posteam_is_home"), F.col(f"{name}_prob")) for name in models}
-    numbered = order.row_number(points, "position").drop("countdown")
+    # Games that are numbered within ranges of their ids can be put in order without another shuffle.
+    arranged = points if order.cuts else points.repartitionByRange("game_id")
+    numbered = order.row_number(arranged, "position").drop("countdown")
     return numbered.withColumns(at_home | {"position": F.col("position").cast("int")})
 
 

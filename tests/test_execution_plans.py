@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sideline.operators.curves import model_curves
 from sideline.operators.features import build_features
 from sideline.operators.feed import feed_plays
 from sideline.operators.labels import build_labels
@@ -72,6 +73,15 @@ def test_one_games_curve_is_filtered_in_both_scans(spark, small_data, plan_of):
     assert {row.game_id for row in curve.collect()} == {game_id}
 
 
+def test_numbering_and_sorting_curves_share_one_shuffle(spark, plan_of):
+    point = {"game_id": (F.col("id") % 5).cast("string"), "play_id": F.col("id"), "time_seconds_total": -F.col("id")}
+    alike = {"posteam_is_home": True, "is_test": False, "copies": 1, "forest_prob": 0.5}
+    scored = spark.range(50).withColumns(point | {name: F.lit(value) for name, value in alike.items()})
+    curves = model_curves(scored, ["forest"]).orderBy("game_id", "position").select("game_id", "position", "play_id")
+    assert steps(plan_of(curves), "Exchange") == 1
+    assert curves.collect() == [(str(game), place + 1, game + 5 * place) for game in range(5) for place in range(10)]
+
+
 def test_top_swings_are_limited_before_they_are_shuffled(spark, small_data, plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(evaluation.top_swings(spark, small_data)))
 
