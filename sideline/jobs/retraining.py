@@ -15,6 +15,7 @@ from sideline.operators.polls import current_plays, labelled_feed_plays, latest_
 from sideline.operators.training_set import COPIES, training_rows
 from sideline.schemas import FEATURE_TABLE, FEATURES, PLAY_KEY
 from sideline.sources.channels import channel_at
+from sideline.sources.scratch import materialize
 from sideline.sources.tables import replace_table, spread
 
 EXAMPLE = [*FEATURE_TABLE, "win", COPIES]
@@ -33,6 +34,14 @@ def labelled_live_plays(messages: DataFrame, snapshots: DataFrame, games: DataFr
     return from_topic.unionByName(from_feed).join(games.select("game_id", "season"), "game_id")
 
 
+def outside_games_of(examples: DataFrame, test: DataFrame) -> DataFrame:
+    """The examples whose game has no test row.
+
+    The games are stored first, so that Spark knows their size and need not shuffle all of history if they are few.
+    """
+    return examples.join(materialize(test.select("game_id").distinct(), "test-games"), "game_id", "left_anti")
+
+
 def retrain_on_live_games(
     spark: SparkSession,
     plays: str,
@@ -53,7 +62,7 @@ def retrain_on_live_games(
     live = replace_table(labelled_live_plays(messages, polls, spark.read.parquet(games)), f"{output}/live_plays")
     test = live.filter(F.col("season") == F.lit(live.agg(F.max("season")).first()[0]))
     examples = training_rows(spark.read.parquet(plays)).select(*EXAMPLE).union(live.select(*EXAMPLE))
-    train = store_rows(examples.join(test.select("game_id").distinct(), "game_id", "left_anti"))
+    train = store_rows(outside_games_of(examples, test))
     train_rows = train.agg(F.sum(COPIES)).first()[0] or 0
 
     book = Registry(spark, registry)

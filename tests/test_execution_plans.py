@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sideline.jobs.retraining import outside_games_of
 from sideline.operators.curves import model_curves
 from sideline.operators.features import build_features
 from sideline.operators.feed import feed_plays
@@ -82,6 +83,14 @@ def test_numbering_and_sorting_curves_share_one_shuffle(spark, plan_of):
     assert curves.collect() == [(str(game), place + 1, game + 5 * place) for game in range(5) for place in range(10)]
 
 
+def test_history_is_not_shuffled_to_leave_out_a_few_games_with_many_plays(spark, plan_of):
+    test = spark.range(2_000_000).select((F.col("id") % 3).cast("string").alias("game_id"))
+    history = spark.range(2_000_000).select((F.col("id") % 10).cast("string").alias("game_id"))
+    kept = outside_games_of(history, test)
+    assert steps(plan_of(kept), "Exchange") == 0
+    assert kept.count() == 1_400_000
+
+
 def test_top_swings_are_limited_before_they_are_shuffled(spark, small_data, plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(evaluation.top_swings(spark, small_data)))
 
