@@ -1,7 +1,7 @@
 """What is known before kickoff (betting lines, venue, weather, team strength) brought to the plays of a game.
 
-The schedule grows with the data, so these are plain joins: Spark broadcasts it while it is small, and otherwise
-shuffles and splits hot games adaptively.
+The schedule grows with the data. Beside its ratings it is always joined by shuffle, so that none of it passes through
+the driver. On its own, Spark broadcasts it while it is small. In a shuffle, Spark splits hot games adaptively.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -44,6 +44,11 @@ def game_context(games: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def rated_context(games: DataFrame, ratings: DataFrame, *keep: str, how: str = "inner") -> DataFrame:
+    """Each game's context beside its ratings. Both have a row per game, so neither is broadcast."""
+    return game_context(games, *keep).join(ratings.hint("merge"), "game_id", how)
+
+
 def possession_spread() -> Column:
     """The expected margin of the team with the ball, from the home team's ``spread_line``."""
     return F.when(F.col("posteam_is_home"), F.col("spread_line")).otherwise(0 - F.col("spread_line"))
@@ -58,21 +63,21 @@ def with_context(features: DataFrame, games: DataFrame) -> DataFrame:
 def enriched_features(plays: DataFrame, games: DataFrame, ratings: DataFrame, *keep: str) -> DataFrame:
     """The wide feature table of runs and passes: game state, team strength, line, conditions and rolling form.
 
-    The rolling measures are added to the same rows one after another, so that they need no join. They come first
-    because their windows also count plays that lack features.
+    The rolling measures are added to the same rows one after another, so that they need no join. They come before
+    the game state because their windows also count plays that lack features.
     """
     form = RollingForm(plays)
     needed = [*PLAY_INPUTS, "defteam", "play_type", "passer_id", "complete_pass", "epa", *keep]
     # A pass counts for its passer even if the team is unknown.
     rows = form.with_completion_rate(form.runs_and_passes.select(*needed)).filter(is_scrimmage_play())
-    for step in (form.with_offense_epa, form.with_play_mix, form.with_defense_epa):
-        rows = step(rows)
+    rows = form.with_defense_epa(form.with_offense_epa(rows))
     # Spark splits a hot game only in a join that shuffles both sides, so this one must not arrive partitioned.
-    pregame = materialize(game_context(games).join(ratings, "game_id", "left"), "pregame")
+    pregame = materialize(rated_context(games, ratings, how="left"), "pregame")
+    # The play mix stays within a game, so its window shares the shuffle of this join.
+    rows = form.with_play_mix(rows.join(pregame.hint("shuffle_hash"), "game_id", "left"))
     own, other = by_possession(F.col("posteam_is_home"), F.col("home_rating"), F.col("away_rating"))
     return (
-        build_features(rows, keep=[*ROLLING_FEATURES, *keep])
-        .join(pregame, "game_id", "left")
+        build_features(rows, keep=[*pregame.drop("game_id").columns, *ROLLING_FEATURES, *keep])
         .withColumns({"posteam_rating": own, "defteam_rating": other, "posteam_spread": possession_spread()})
         .select(*FEATURE_TABLE, *PREGAME_FEATURES, *ROLLING_FEATURES, *keep)
     )
