@@ -14,7 +14,7 @@ from sideline.models.encoding import Encoding
 from sideline.models.forest import Forest
 from sideline.models.model import EVEN_CHANCE, Model
 from sideline.models.network import Network
-from sideline.operators.context import game_context, possession_spread
+from sideline.operators.context import game_context, possession_spread, rated_context
 from sideline.operators.training_set import COPIES
 from sideline.schemas import FEATURES
 
@@ -57,8 +57,7 @@ def pregame_rows(games: DataFrame, ratings: DataFrame) -> DataFrame:
     """Each game's pregame inputs and ``season``, with the home team's outcome as ``win`` if it has been played."""
     rating_lead = F.col("home_rating") - F.col("away_rating")
     return (
-        game_context(games, "season", "result")
-        .join(ratings, "game_id")
+        rated_context(games, ratings, "season", "result")
         .withColumns({"rating_lead": rating_lead, "win": home_outcome(F.col("result"))})
         .withColumn(COPIES, F.lit(1).cast("bigint"))
         .select("game_id", "season", *PREGAME_INPUTS, "win", COPIES)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sideline.functions.game_state import by_possession
-from sideline.operators.context import PREGAME_FEATURES, game_context, possession_spread
+from sideline.operators.context import PREGAME_FEATURES, possession_spread, rated_context
 from sideline.operators.ordering import Ordering
 from sideline.operators.tendencies import EXPLOSIVE_YARDS, FORM_GAMES, is_scrimmage_play
 from sideline.sources.scratch import materialize
@@ -58,10 +58,10 @@ def _game_totals(merged: DataFrame) -> DataFrame:
 
 def game_features(games: DataFrame, form: DataFrame, ratings: DataFrame, pregame: DataFrame) -> DataFrame:
     """The store's rows: conditions, line, both teams' ratings and form, and the pregame model's ``pregame_prob``."""
-    store = game_context(games, "feed_id", "home_team", "away_team").join(ratings, "game_id").join(pregame, "game_id")
+    store = rated_context(games, ratings, "feed_id", "home_team", "away_team").join(pregame.hint("merge"), "game_id")
     for side in ("home", "away"):
         names = {"team": f"{side}_team", "form": f"{side}_form"}
-        store = store.join(form.withColumnsRenamed(names), ["game_id", f"{side}_team"])
+        store = store.join(form.withColumnsRenamed(names).hint("merge"), ["game_id", f"{side}_team"])
     return store
 
 

@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from sideline.models.pregame import pregame_rows
 from sideline.operators.context import enriched_features
+from sideline.operators.feature_store import game_features
 from sideline.sources.tables import small_table
 from tests.builders import GAMES, game, play, plays_of, rows_of
 
@@ -37,3 +39,15 @@ def test_enriched_features_broadcast_neither_games_nor_ratings(plays, games, rat
         ("b", None, None, None),
         ("c", None, None, None),
     ]
+
+
+def test_pregame_rows_and_the_feature_store_broadcast_nothing(games, ratings, capsys):
+    form = games.selectExpr("game_id", "explode(array(home_team, away_team)) as team", "0.1d as form")
+    store = game_features(games, form, ratings, games.selectExpr("game_id", "0.6d as pregame_prob"))
+    rows = pregame_rows(games, ratings)
+    for joined in (rows, store):
+        joined.explain()
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
+    assert rows_of(rows, "game_id", "rating_lead", "win") == [("a", 20.0, 1.0)]
+    assert rows_of(store, "game_id", "home_rating", "away_form", "pregame_prob") == [("a", 1510.0, 0.1, 0.6)]
