@@ -1,8 +1,13 @@
 """Tables with a row per game are joined on the cluster, however small they look. All games here are made up."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from sideline.jobs.studies import compare_enrichment
+from sideline.jobs.training import split_by_game
+from sideline.models.growing import ForestSettings
 from sideline.models.pregame import pregame_rows
 from sideline.operators.context import enriched_features
 from sideline.operators.feature_store import game_features
@@ -51,3 +56,15 @@ def test_pregame_rows_and_the_feature_store_broadcast_nothing(games, ratings, ca
     assert "Join" in plans and "Broadcast" not in plans
     assert rows_of(rows, "game_id", "rating_lead", "win") == [("a", 20.0, 1.0)]
     assert rows_of(store, "game_id", "home_rating", "away_form", "pregame_prob") == [("a", 1510.0, 0.1, 0.6)]
+
+
+def test_the_enriched_model_is_trained_on_rows_that_needed_no_broadcast(spark, plays, games, tmp_path, capsys):
+    paths = [str(tmp_path / name) for name in ("plays", "games", "registry")]
+    for table, path in zip((plays, games), paths):
+        table.write.parquet(path)
+    with patch("sideline.jobs.studies.split_by_game", wraps=split_by_game) as split:
+        predictions = compare_enrichment(spark, *paths, settings=ForestSettings(trees=1, max_depth=1))
+    split.call_args.args[0].explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan
+    assert rows_of(predictions.dropna(), "game_id", "win") == [(name, 1.0) for name in "abc"]
