@@ -10,8 +10,9 @@ A sum is a complex number, so that one pass adds up both the weights (real) and
 
 import itertools
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+import threading
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, ExitStack, contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -34,6 +35,8 @@ MIN_SUMS_PER_TASK, MAX_SUMS_PER_TASK = 1_000_000, 16_000_000
 THRESHOLD_ROWS = 10_000
 # Several inputs are summed in one joint table, as long as it is well filled and stays in the processor's cache.
 MAX_JOINT_CELLS, MIN_ROWS_PER_CELL = 32_768, 16
+# Rows are added to those tables in blocks, whose working arrays stay in that cache too.
+ROWS_PER_BLOCK = 16_384
 
 # How often a bootstrap sample holds a row, for each value of a 16-bit draw: a Poisson distribution with mean 1.
 POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(16)])
@@ -95,6 +98,91 @@ class Bins:
         """The smallest type that holds a bin's number."""
         return np.min_scalar_type(max(self.sizes))
 
+    def codes(self, inputs: Sequence[np.ndarray]) -> np.ndarray:
+        """Each value's bin, in a matrix with one line per input."""
+        return np.array([cuts.searchsorted(line) for cuts, line in zip(self.thresholds, inputs)], self.code_type)
+
+
+class Shard:
+    """The bins of the rows that one task holds. Sets of these rows go down a tree as bit masks."""
+
+    def __init__(self, bins: Bins, codes: np.ndarray):
+        self._codes, self._sizes, self._count = codes, bins.sizes, codes.shape[1]
+        self._tests = [(line, code) for line, size in zip(codes, self._sizes) for code in range(size - 1)]
+        self._all = np.packbits(np.ones(self._count, bool))
+        self._right_sides, self._tables = {}, {}
+
+    @classmethod
+    def unpack(cls, bins: Bins, batches: Iterator[pa.RecordBatch]) -> tuple[int, "Shard", np.ndarray] | None:
+        """A cached shard's number, its rows and each row's sum, unless it is empty."""
+        blocks = [block for batch in batches for block in zip(batch["shard"], batch["codes"], batch["sums"])]
+        if not blocks:
+            return None
+        (number, *_), codes, sums = zip(*blocks)
+        lines = [np.frombuffer(block.as_buffer(), bins.code_type).reshape(len(bins.thresholds), -1) for block in codes]
+        row_sums = np.concatenate([np.frombuffer(block.as_buffer(), complex) for block in sums])
+        return number.as_py(), cls(bins, np.hstack(lines)), row_sums
+
+    def leaves(self, tree: Tree, among: np.ndarray | None = None) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Each leaf's depth, its place in that level and the mask of its rows. Children not yet summed are leaves."""
+        candidates = [level["candidate"].tolist() for level in tree]
+        ranks = [((level["candidate"] != LEAF).cumsum() - 1).tolist() for level in tree]
+        waiting = [(0, 0, self._all if among is None else np.packbits(among))]
+        while waiting:
+            depth, node, members = waiting.pop()
+            if depth == len(tree) or candidates[depth][node] == LEAF:
+                yield depth, node, members
+            else:
+                right, rank = members & self._goes_right(candidates[depth][node]), ranks[depth][node]
+                waiting += [(depth + 1, 2 * rank, members ^ right), (depth + 1, 2 * rank + 1, right)]
+
+    def numbers(self, sets: Iterable[tuple[int, np.ndarray]], count: int) -> tuple[np.ndarray, np.ndarray]:
+        """For disjoint masks with numbers below ``count``: whether each row is in one, and that mask's number."""
+        covered, *digits = np.zeros((1 + (count - 1).bit_length(), len(self._all)), np.uint8)
+        for number, members in sets:
+            for mask in (covered, *(digit for place, digit in enumerate(digits) if number >> place & 1)):
+                mask |= members
+        numbers = np.zeros(self._count, np.min_scalar_type(count - 1))
+        for digit in reversed(digits):
+            numbers += numbers
+            numbers |= np.unpackbits(digit, count=self._count)
+        return np.unpackbits(covered, count=self._count).view(bool), numbers
+
+    def level_sums(
+        self, tree: Tree, width: int, sums_of: Callable[[np.ndarray], np.ndarray], among: np.ndarray | None = None
+    ) -> np.ndarray:
+        """A line for each of at most ``width`` summed nodes: its total, then what lies left of each candidate.
+
+        ``sums_of`` gives what the rows at some places add to their node.
+        """
+        if width not in self._tables:
+            self._tables[width] = list(_joint_tables(self._codes, self._sizes, width))
+        lighter = tree[-1]["lighter"][tree[-1]["candidate"] != LEAF].tolist() if tree else [0]
+        newest = ((node, members) for depth, node, members in self.leaves(tree, among) if depth == len(tree))
+        summed = ((node // 2, members) for node, members in newest if node % 2 == lighter[node // 2])
+        is_summed, nodes = self.numbers(summed, len(lighter))
+        rows, layouts = np.flatnonzero(is_summed), self._tables[width]
+
+        tables = [np.zeros(math.prod(shape) * width, sums_of(rows[:0]).dtype) for _, shape in layouts]
+        for start in range(0, len(rows), ROWS_PER_BLOCK):
+            block = rows[start : start + ROWS_PER_BLOCK]
+            added, own_nodes = sums_of(block), nodes.take(block)
+            for table, (cells, _) in zip(tables, layouts):
+                np.add.at(table, (cells.take(block) + own_nodes).astype(np.intp), added)
+        lefts = []
+        for table, (_, shape) in zip(tables, layouts):
+            for size in shape:
+                table = table.reshape(size, -1, width)
+                lefts.append(np.einsum("brn->bn", table[:-1]).cumsum(axis=0))
+                table = table.sum(axis=0)
+        return np.vstack([table, *lefts]).T[: len(lighter)]
+
+    def _goes_right(self, candidate: int) -> np.ndarray:
+        if candidate not in self._right_sides:
+            line, code = self._tests[candidate]
+            self._right_sides[candidate] = np.packbits(line > code)
+        return self._right_sides[candidate]
+
 
 @dataclass(frozen=True, eq=False)
 class BinnedRows:
@@ -117,7 +205,7 @@ class BinnedRows:
         with scratch_scope():
             for depth in itertools.count():
                 due = (place for place, plan in enumerate(plans) if plan.has_level(depth))
-                growing = {place: trees[place][:] for place in due if _summed_nodes(trees[place])}
+                growing = {place: trees[place][:] for place in due if summed_nodes(trees[place])}
                 if not growing:
                     break
                 sums = self.shards.mapInArrow(partial(_sum_shard, self.bins, plans, growing, seed), TREE_ROW)
@@ -127,7 +215,7 @@ class BinnedRows:
                     trees[place].append(np.frombuffer(splits, SPLIT))
                 parents = level.filter(F.length("sums") > 0)
         grown = iter(trees)
-        return [_assemble(itertools.islice(grown, size), self.encoding, self.bins, depth) for size, depth, _ in shapes]
+        return [assemble(itertools.islice(grown, size), self.encoding, self.bins, depth) for size, depth, _ in shapes]
 
     @contextmanager
     def part(self, indicator: str, encoding: Encoding, bins: Bins) -> Iterator["BinnedRows"]:
@@ -140,10 +228,13 @@ class BinnedRows:
             yield BinnedRows(encoding, bins, shards, self.shard_count)
 
     def _reducers(self, trees: dict[int, Tree]) -> int:
-        sums = self.shard_count * sum(map(_summed_nodes, trees.values())) * (1 + len(self.bins.inputs))
+        sums = self.shard_count * sum(map(summed_nodes, trees.values())) * (1 + len(self.bins.inputs))
         return min(len(trees), task_count(self.shards.sparkSession, sums, MIN_SUMS_PER_TASK, MAX_SUMS_PER_TASK))
 
 
+Binning = Callable[[DataFrame, int, Encoding, int, int], AbstractContextManager[BinnedRows]]
+
+
 def threshold_share(size: int, max_bins: int) -> float:
     """The share of ``size`` rows from which candidate thresholds are taken."""
     return min(1.0, max(THRESHOLD_ROWS, max_bins**2) / size)
@@ -166,6 +257,28 @@ def rows_in_bins(rows: DataFrame, size: int, encoding: Encoding, bins: Bins) ->
         yield BinnedRows(encoding, bins, shards, count)
 
 
+@contextmanager
+def shared_binning() -> Iterator[Binning]:
+    """A stand-in for :func:`binned_rows` that bins equal rows once for all fits of a block, in whichever thread."""
+    lock, kept = threading.Lock(), []
+
+    def binning(
+        rows: DataFrame, size: int, encoding: Encoding, max_bins: int, seed: int
+    ) -> AbstractContextManager[BinnedRows]:
+        with lock:
+            for source, settings, binned in kept:
+                if settings == (encoding, max_bins, seed) and source.sameSemantics(rows):
+                    return nullcontext(binned)
+            binned = caches.enter_context(binned_rows(rows, size, encoding, max_bins, seed))
+            # The cache is filled before the fits compete for it.
+            binned.shards.count()
+            kept.append((rows, (encoding, max_bins, seed), binned))
+            return nullcontext(binned)
+
+    with ExitStack() as caches:
+        yield binning
+
+
 def bootstrap_draws(seed: int, tree: int, shard: int, rows: int) -> np.ndarray:
     """For each row of a shard, the index into ``TIMES_DRAWN`` that tells how often the tree's sample holds it."""
     return np.random.SFC64([seed % 2**64, tree, shard]).random_raw(math.ceil(rows / 4)).view(np.uint16)[:rows]
@@ -190,8 +303,7 @@ def _shards(rows: DataFrame, count: int, encoding: Encoding, bins: Bins) -> Data
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             *inputs, win, copies = as_matrix(batch.columns[1:])
-            codes = np.array([cuts.searchsorted(line) for cuts, line in zip(bins.thresholds, inputs)], bins.code_type)
-            sums = copies * (1 + 1j * win)
+            codes, sums = bins.codes(inputs), copies * (1 + 1j * win)
             yield pa.record_batch({"shard": batch["shard"][:1], "codes": [codes.tobytes()], "sums": [sums.tobytes()]})
 
     arranged = rows.repartition(count).sortWithinPartitions(F.xxhash64(*rows.columns))
@@ -213,7 +325,7 @@ def _take_part(
             yield pa.record_batch({"shard": shard, "codes": [codes.tobytes()], "sums": [sums.tobytes()]})
 
 
-def _summed_nodes(tree: Tree) -> int:
+def summed_nodes(tree: Tree) -> int:
     """How many nodes of the next level are summed from rows: the root, or one child of each new split."""
     return int((tree[-1]["candidate"] != LEAF).sum()) if tree else 1
 
@@ -222,31 +334,22 @@ def _sum_shard(
     bins: Bins, plans: Sequence[TreePlan], trees: dict[int, Tree], seed: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """For each tree a matrix with a line per summed node: its total, then what lies left of each candidate."""
-    blocks, sizes = [block for batch in batches for block in batch.to_pylist()], bins.sizes
-    if not blocks:
+    if not (unpacked := Shard.unpack(bins, batches)):
         return
-    codes = np.hstack([np.frombuffer(block["codes"], bins.code_type).reshape(len(sizes), -1) for block in blocks])
-    row_sums = np.concatenate([np.frombuffer(block["sums"], complex) for block in blocks])
-    goes_right = [np.packbits(line > code) for line, size in zip(codes, sizes) for code in range(size - 1)]
-    width = max(map(_summed_nodes, trees.values()))
-    tables = list(_joint_tables(codes, sizes, width))
-
+    number, shard, row_sums = unpacked
+    width = max(map(summed_nodes, trees.values()))
     for place, tree in trees.items():
-        draws = bootstrap_draws(seed, plans[place].number, blocks[0]["shard"], len(row_sums))
-        rows, nodes = _rows_to_sum(tree, draws >= LEAST_DRAW_IN_BAG, goes_right)
-        weighted, lefts = row_sums.take(rows), []
-        weighted *= TIMES_DRAWN.take(draws.take(rows))
-        for cells, shape in tables:
-            table = np.zeros(math.prod(shape) * width, complex)
-            np.add.at(table, cells.take(rows) + nodes, weighted)
-            for size in shape:
-                table = table.reshape(size, -1, width)
-                lefts.append(table[:-1].sum(axis=1).cumsum(axis=0))
-                table = table.sum(axis=0)
-        sums = np.vstack([table, *lefts]).T[: _summed_nodes(tree)]
+        draws = bootstrap_draws(seed, plans[place].number, number, len(row_sums))
+        sums = shard.level_sums(tree, width, partial(_sampled_sums, row_sums, draws), draws >= LEAST_DRAW_IN_BAG)
         yield _tree_row(place, sums.tobytes(), None)
 
 
+def _sampled_sums(row_sums: np.ndarray, draws: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    sums = row_sums.take(rows)
+    sums *= TIMES_DRAWN.take(draws.take(rows))
+    return sums
+
+
 def _joint_tables(codes: np.ndarray, sizes: Sequence[int], width: int) -> Iterator[tuple[np.ndarray, list[int]]]:
     """Runs of inputs that share a table, each with its rows' cells there. The last axis is left to ``width`` nodes."""
     room, runs = min(MAX_JOINT_CELLS, codes.shape[1] // MIN_ROWS_PER_CELL) // width, []
@@ -263,35 +366,6 @@ def _joint_tables(codes: np.ndarray, sizes: Sequence[int], width: int) -> Iterat
         yield cells, shape
 
 
-def _rows_to_sum(tree: Tree, in_bag: np.ndarray, goes_right: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The sampled rows that reach a summed node, and its number. Sets of rows go down the tree as bit masks."""
-    if not tree:
-        return np.flatnonzero(in_bag), np.zeros(1, np.intp)
-    candidates = [level["candidate"].tolist() for level in tree]
-    ranks = [((level["candidate"] != LEAF).cumsum() - 1).tolist() for level in tree]
-    sampled, last = np.packbits(in_bag), _summed_nodes(tree) - 1
-    summed, *digits = np.zeros((1 + last.bit_length(), len(sampled)), np.uint8)
-    waiting = [(0, 0, sampled)]
-    while waiting:
-        depth, node, members = waiting.pop()
-        if candidates[depth][node] == LEAF:
-            continue
-        right, rank = members & goes_right[candidates[depth][node]], ranks[depth][node]
-        if depth + 1 < len(tree):
-            waiting += [(depth + 1, 2 * rank, members ^ right), (depth + 1, 2 * rank + 1, right)]
-            continue
-        lighter = right if tree[-1]["lighter"][node] else members ^ right
-        for mask in (summed, *(digit for place, digit in enumerate(digits) if rank >> place & 1)):
-            mask |= lighter
-
-    nodes = np.zeros(8 * len(sampled), np.min_scalar_type(last))
-    for digit in reversed(digits):
-        nodes += nodes
-        nodes |= np.unpackbits(digit)
-    rows = np.flatnonzero(np.unpackbits(summed).view(bool))
-    return rows, nodes.take(rows).astype(np.intp)
-
-
 def _choose_splits(parts: DataFrame, bins: Bins, plans: Sequence[TreePlan], seed: int, depth: int) -> DataFrame:
     """Each tree's new ``splits``, and the ``sums`` of the split nodes. A part with splits is the level before."""
     tested = bins.inputs
@@ -305,19 +379,24 @@ def _choose_splits(parts: DataFrame, bins: Bins, plans: Sequence[TreePlan], seed
             else:
                 parents, before = matrix, np.frombuffer(part["splits"], SPLIT)
         if parents is not None:
-            left = np.where(before["lighter"][before["candidate"] != LEAF, None], parents - sums, sums)
-            sums = np.stack([left, parents - left], axis=1).reshape(2 * len(left), -1)
+            sums = with_siblings(sums, parents, before)
         plan = plans[place]
         allowed = np.tile(np.arange(len(bins.thresholds)) < plan.inputs_per_split, (len(sums), 1))
         allowed = np.random.default_rng([seed % 2**64, plan.number, depth]).permuted(allowed, axis=1)
-        splits = _best_splits(sums, allowed[:, tested])
+        splits = best_splits(sums, allowed[:, tested])
         kept = sums[splits["candidate"] != LEAF].tobytes() if plan.has_level(depth + 1) else None
         yield _tree_row(place, kept, splits.tobytes())
 
     return parts.groupBy("tree").applyInArrow(choose, parts.schema)
 
 
-def _best_splits(sums: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+def with_siblings(lighter: np.ndarray, parents: np.ndarray, splits: np.ndarray) -> np.ndarray:
+    """The sums of a whole level, from those of the ``lighter`` children and the ``parents`` that ``splits`` divide."""
+    left = np.where(splits["lighter"][splits["candidate"] != LEAF, None], parents - lighter, lighter)
+    return np.stack([left, parents - left], axis=1).reshape(2 * len(left), -1)
+
+
+def best_splits(sums: np.ndarray, allowed: np.ndarray | bool) -> np.ndarray:
     """A node's total counts as a split that sends all rows left. It is chosen if no candidate gains anything."""
     sides = np.stack([sums, sums[:, :1] - sums], axis=-1)
     weights = sides.real
@@ -336,7 +415,7 @@ def _tree_row(place: int, sums: bytes | None, splits: bytes | None) -> pa.Record
     return pa.record_batch([[place], [sums], [splits]], schema=layout)
 
 
-def _assemble(trees: Iterable[Tree], encoding: Encoding, bins: Bins, max_depth: int) -> Forest:
+def assemble(trees: Iterable[Tree], encoding: Encoding, bins: Bins, max_depth: int) -> Forest:
     """In level order, the children of a tree's k-th inner node are its nodes 2k - 1 and 2k."""
     candidates, children, values = [], [], []
     for tree in trees:

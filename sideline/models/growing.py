@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sideline.functions.splits import SEED
-from sideline.models.binned import binned_rows
+from sideline.models.binned import Binning, binned_rows
+from sideline.models.boosting import boost
 from sideline.models.encoding import Encoding
 from sideline.models.forest import Forest
 from sideline.models.model import EVEN_CHANCE
@@ -30,6 +31,8 @@ MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 25_000, 500_000
 STATISTICS_MB_PER_TASK = 48
 # In deeper trees it is cheaper to remember each row's node than to walk down from the root at every level.
 MAX_WALKED_DEPTH = 6
+# MLlib's default.
+BOOSTING_BINS = 32
 
 
 @dataclass(frozen=True)
@@ -96,25 +99,29 @@ def check_forest_size(nodes: int, what: str) -> None:
         raise ValueError(f"{what} has {nodes} nodes, more than the {MAX_FOREST_NODES} that can be served")
 
 
-def grow_forest(train: DataFrame, encoding: Encoding, settings: ForestSettings = ForestSettings()) -> Forest:
+def grow_forest(
+    train: DataFrame, encoding: Encoding, settings: ForestSettings = ForestSettings(), binning: Binning = binned_rows
+) -> Forest:
     """Fit a random forest to ``win`` on all rows with finite inputs, each counting ``copies`` times."""
-    return grow_forests(train, encoding, [settings])[0]
+    return grow_forests(train, encoding, [settings], binning)[0]
 
 
-def grow_forests(train: DataFrame, encoding: Encoding, candidates: Sequence[ForestSettings]) -> list[Forest]:
+def grow_forests(
+    train: DataFrame, encoding: Encoding, candidates: Sequence[ForestSettings], binning: Binning = binned_rows
+) -> list[Forest]:
     """One fit of :func:`grow_forest` per candidate, on rows that are prepared once.
 
     Rows that fit one task go to MLlib. Its time and cache per row and tree are too much for larger tables, whose
     trees are grown by the same method in :mod:`sideline.models.binned`.
     """
-    train = encoding.learnable(train).select(*encoding.columns, "win", COPIES)
+    train = _fitted_columns(train, encoding)
     size = train.count()
     if size <= MIN_ROWS_PER_TASK:
         return [_grow_with_mllib(train, size, encoding, settings) if size else _uninformed() for settings in candidates]
     forests = []
     for (max_bins, seed), alike in groupby(candidates, lambda settings: (settings.max_bins, settings.seed)):
         shapes = [(each.trees, each.max_depth, each.inputs_per_split(len(encoding.inputs))) for each in alike]
-        with binned_rows(train, size, encoding, max_bins, seed) as rows:
+        with binning(train, size, encoding, max_bins, seed) as rows:
             forests += rows.grow_together(shapes, seed)
     for forest in forests:
         check_forest_size(len(forest.value), "the fitted model")
@@ -137,31 +144,51 @@ def _grow_with_mllib(train: DataFrame, size: int, encoding: Encoding, settings:
 
 
 def grow_boosted_trees(
-    train: DataFrame, validation: DataFrame, encoding: Encoding, settings: BoostingSettings = BoostingSettings()
+    train: DataFrame,
+    validation: DataFrame,
+    encoding: Encoding,
+    settings: BoostingSettings = BoostingSettings(),
+    binning: Binning = binned_rows,
 ) -> Forest:
     """Fit gradient-boosted trees to ``win`` and keep as many as do best on the ``validation`` rows.
 
-    The leaves are scaled so that their mean is the boosted sum. The result is stored and served like any forest.
+    MLlib gets as many rows as one task can cache. Larger tables are boosted by the same method in
+    :mod:`sideline.models.boosting`. The leaves are scaled so that their mean is the boosted sum. The result is stored
+    and served like any forest.
     """
-    train, validation = encoding.learnable(train), encoding.learnable(validation)
+    train, validation = (_fitted_columns(rows, encoding) for rows in (train, validation))
     size = train.count()
     if not size:
         return _uninformed()
+    if size <= MAX_ROWS_PER_TASK:
+        trees, weights, errors = _boost_with_mllib(train, size, validation, encoding, settings)
+    else:
+        with binning(train, size, encoding, BOOSTING_BINS, settings.seed) as rows:
+            fitted = boost(rows, settings.trees, settings.max_depth, settings.step_size)
+        trees, weights, errors = fitted.forest(), fitted.weights, fitted.errors(validation)
+        check_forest_size(len(trees.value), "the fitted model")
+    kept = 1 + int(np.argmin(errors)) if errors else settings.trees
+    trees = trees.first_trees(kept)
+    sizes = np.diff(trees.roots, append=len(trees.value))
+    return replace(trees, value=trees.value * np.repeat(weights[:kept], sizes) * kept, clipped=True)
+
+
+def _boost_with_mllib(
+    train: DataFrame, size: int, validation: DataFrame, encoding: Encoding, settings: BoostingSettings
+) -> tuple[Forest, list[float], list[float]]:
+    """The trees, their weights, and the error after each of them if there are ``validation`` rows."""
     estimator = GBTRegressor(
         weightCol=COPIES,
         maxIter=settings.trees,
         maxDepth=settings.max_depth,
+        maxBins=BOOSTING_BINS,
         stepSize=settings.step_size,
         seed=settings.seed,
     )
     with cached(_arranged_examples(train, size, encoding)) as examples:
         fitted = estimator.fit(examples)
-    kept = settings.trees
-    if not validation.isEmpty():
-        kept = 1 + int(np.argmin(fitted.evaluateEachIteration(_examples(validation, encoding), "squared")))
-    trees = from_mllib(train.sparkSession, fitted, encoding).first_trees(kept)
-    sizes = np.diff(trees.roots, append=len(trees.value))
-    return replace(trees, value=trees.value * np.repeat(fitted.treeWeights[:kept], sizes) * kept, clipped=True)
+    errors = [] if validation.isEmpty() else fitted.evaluateEachIteration(_examples(validation, encoding), "squared")
+    return from_mllib(train.sparkSession, fitted, encoding), fitted.treeWeights, list(errors)
 
 
 def from_mllib(
@@ -196,6 +223,10 @@ def from_mllib(
     )
 
 
+def _fitted_columns(rows: DataFrame, encoding: Encoding) -> DataFrame:
+    return encoding.learnable(rows).select(*encoding.columns, "win", COPIES)
+
+
 def _uninformed() -> Forest:
     log.warning("there are no training rows; the model gives every play an even chance")
     return Forest.constant(EVEN_CHANCE)

@@ -185,7 +185,7 @@ def _train_shard(
     state = start.copy()
     parameters, mean, square = state
     for step, first in enumerate(range(0, len(shard), settings.batch_size), steps_taken + 1):
-        batch = shard[order[first : first + settings.batch_size]].astype(np.float64)
+        batch = shard.take(order[first : first + settings.batch_size], axis=0).astype(np.float64)
         gradient = loss_gradient(parameters, widths, batch[:, :-2], batch[:, -2], batch[:, -1])
         mean += (1 - MEAN_DECAY) * (gradient - mean)
         square += (1 - SQUARE_DECAY) * (gradient**2 - square)
@@ -201,7 +201,10 @@ def loss_gradient(
     layers = _layers(parameters, widths)
     activations = [inputs]
     for weights, biases in layers[:-1]:
-        activations.append(np.maximum(activations[-1] @ weights + biases, 0))
+        signal = activations[-1] @ weights
+        signal += biases
+        # NumPy takes the maximum of two arrays several times faster than that of an array and a number.
+        activations.append(np.maximum(signal, np.zeros(signal.shape), out=signal))
     weights, biases = layers[-1]
     error = ((_sigmoid(activations[-1] @ weights[:, 0] + biases) - targets) * copies / copies.sum())[:, None]
 
@@ -211,5 +214,6 @@ def loss_gradient(
     ):
         to_weights[:], to_biases[:] = incoming.T @ error, error.sum(axis=0)
         if incoming is not inputs:
-            error = (error @ weights.T) * (incoming > 0)
+            error = np.dot(error, weights.T)
+            error *= incoming > 0
     return gradient

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sideline.functions.metrics import measures, weighted_mean
 from sideline.functions.splits import fold_of
+from sideline.models.binned import shared_binning
 from sideline.models.encoding import Encoding
 from sideline.models.forest import Forest
 from sideline.models.growing import BoostingSettings, ForestSettings, grow_boosted_trees, grow_forest, grow_forests
@@ -71,16 +72,17 @@ def cross_validate_forests(
 
 def fit_architectures(rows: DataFrame) -> dict[str, Model]:
     """A constant guess, a forest, a network and boosted trees, all fitted on the ``train`` subset."""
-    train = subset(rows, "train")
+    train, validation = subset(rows, "train"), subset(rows, "validation")
     encoding = Encoding.learn(train, FEATURES)
     mean = train.agg(F.coalesce(weighted_mean(F.col("win"), F.col(COPIES)), F.lit(EVEN_CHANCE))).first()[0]
-    fits = {
-        "network": lambda: train_network(train, encoding, ARCHITECTURES["network"])[-1],
-        "boosted": lambda: grow_boosted_trees(train, subset(rows, "validation"), encoding, ARCHITECTURES["boosted"]),
-        "forest": lambda: grow_forest(train, encoding, ARCHITECTURES["forest"]),
-        "constant": lambda: Forest.constant(mean),
-    }
-    return dict(zip(fits, together(rows.sparkSession, *fits.values())))
+    with shared_binning() as binning:
+        fits = {
+            "network": lambda: train_network(train, encoding, ARCHITECTURES["network"])[-1],
+            "boosted": lambda: grow_boosted_trees(train, validation, encoding, ARCHITECTURES["boosted"], binning),
+            "forest": lambda: grow_forest(train, encoding, ARCHITECTURES["forest"], binning),
+            "constant": lambda: Forest.constant(mean),
+        }
+        return dict(zip(fits, together(rows.sparkSession, *fits.values())))
 
 
 def scoreboard(models: Mapping[str, Model], test: DataFrame) -> DataFrame:
