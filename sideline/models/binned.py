@@ -337,11 +337,25 @@ def _sum_shard(
     if not (unpacked := Shard.unpack(bins, batches)):
         return
     number, shard, row_sums = unpacked
-    width = max(map(summed_nodes, trees.values()))
+    row_sums, width = _as_counts(row_sums), max(map(summed_nodes, trees.values()))
     for place, tree in trees.items():
         draws = bootstrap_draws(seed, plans[place].number, number, len(row_sums))
         sums = shard.level_sums(tree, width, partial(_sampled_sums, row_sums, draws), draws >= LEAST_DRAW_IN_BAG)
-        yield _tree_row(place, sums.tobytes(), None)
+        yield _tree_row(place, _from_counts(sums).tobytes(), None)
+
+
+def _as_counts(row_sums: np.ndarray) -> np.ndarray:
+    """Each sum as two counts of halves in one integer, which is faster to add, or unchanged if that is not exact.
+
+    It is exact for wins, ties and losses, unless the rows have so many copies that a count could overflow.
+    """
+    halves = 2 * row_sums.view(float)
+    fits = halves.min() >= 0 and halves.sum() * TIMES_DRAWN[-1] < 2**32 and (halves == halves.round()).all()
+    return halves.astype(np.uint32).view(np.uint64) if fits else row_sums
+
+
+def _from_counts(sums: np.ndarray) -> np.ndarray:
+    return sums if sums.dtype == complex else (np.ascontiguousarray(sums).view(np.uint32) / 2).view(complex)
 
 
 def _sampled_sums(row_sums: np.ndarray, draws: np.ndarray, rows: np.ndarray) -> np.ndarray:

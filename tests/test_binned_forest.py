@@ -5,12 +5,13 @@ from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from sideline.models.binned import TIMES_DRAWN, binned_rows, bootstrap_draws
+from sideline.models.binned import TIMES_DRAWN, Bins, TreePlan, _as_counts, _sum_shard, binned_rows, bootstrap_draws
 from sideline.models.encoding import Encoding
 from sideline.models.growing import ForestSettings, from_mllib, grow_forest, grow_forests
 from sideline.models.training import measure
@@ -78,3 +79,20 @@ def test_candidates_share_each_levels_job_and_still_equal_separate_fits(spark):
     assert store_level.call_count == 2
     for settings, forest in zip(candidates, forests, strict=True):
         assert forest.to_trees() == grow_forest(train, INPUTS, settings).to_trees()
+
+
+@pytest.mark.parametrize(
+    ("labels", "most_copies", "is_counted"),
+    [([0, 0.5, 1], 3, True), ([0, 0.5, 1], 10**6, False), ([0, 0.25, 1], 3, False), ([-1, 1], 3, False)],
+)
+def test_outcomes_are_summed_as_counts_wherever_that_is_exact(labels, most_copies, is_counted):
+    draw, size, bins = np.random.default_rng(0), 60_001, Bins([np.array([0.5, 1.5]), np.array([0.5])])
+    codes = bins.codes(draw.integers(0, 3, (2, size)))
+    row_sums = draw.integers(1, most_copies + 1, size) * (1 + 1j * draw.choice(labels, size))
+    assert (_as_counts(row_sums).dtype == np.uint64) == is_counted
+
+    block = pa.record_batch({"shard": [5], "codes": [codes.tobytes()], "sums": [row_sums.tobytes()]})
+    [found] = _sum_shard(bins, [TreePlan(0, 1, 2)], {0: []}, 7, iter([block]))
+    sampled = row_sums * TIMES_DRAWN[bootstrap_draws(7, 0, 5, size)]
+    lefts = [sampled[codes[place] <= code].sum() for place, code in [(0, 0), (0, 1), (1, 0)]]
+    assert np.frombuffer(found["sums"][0].as_py(), complex).tolist() == [sampled.sum(), *lefts]
