@@ -3,8 +3,6 @@
 Messages and polls do not say what came of a play. That arrives later, in a report, and counts from then on.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +20,8 @@ from sideline.sources.scratch import materialize
 
 KNOWN_ORDER = ["moment", "history_game", "serial"]
 BEFORE_ANY_REPORT = -(2**63)
+# What a live play calls the columns by which known plays are grouped.
+ROLES = {"posteam": "offense", "defteam": "defense", "game_id": "schedule_id"}
 
 
 def live_plays(messages: DataFrame, snapshots: DataFrame, games: DataFrame) -> DataFrame:
@@ -62,39 +62,54 @@ def known_plays(plays: DataFrame, reports: DataFrame) -> DataFrame:
 def with_known_form(live: DataFrame, known: DataFrame) -> DataFrame:
     """Put each side's form, from the plays known strictly before ``seen_at``, in place of the teams' names."""
     live = materialize(live.withColumn("moment", F.unix_micros("seen_at")), "live-plays")
-    known = materialize(known, "known-plays")
+    known = materialize(known, "known-plays").withColumnsRenamed(ROLES)
+    by_team, by_game = _timeline_orders(live, known)
     is_pass = (F.col("play_type") == "pass").cast("double")
     measures = {
-        "pass_rate": ({"posteam": "offense", "game_id": "schedule_id"}, is_pass, MIX_PLAYS),
-        "offense_epa": ({"posteam": "offense"}, F.col("epa"), FORM_PLAYS),
-        "defense_epa_allowed": ({"defteam": "defense"}, F.col("epa"), FORM_PLAYS),
+        "pass_rate": ("offense", by_game, is_pass, MIX_PLAYS),
+        "offense_epa": ("offense", by_team, F.col("epa"), FORM_PLAYS),
+        "defense_epa_allowed": ("defense", by_team, F.col("epa"), FORM_PLAYS),
     }
     result = live
-    for name, (roles, value, size) in measures.items():
-        means = _means_as_of(live, known, roles, value, size).withColumnRenamed("mean", name)
-        result = result.join(means, [*roles.values(), "moment"], "left")
+    for name, (side, order, value, size) in measures.items():
+        seen, plays = (rows.withColumnRenamed(side, "team") for rows in (live, known))
+        means = _means_as_of(seen, plays, order, value, size).withColumnsRenamed({"team": side, "mean": name})
+        result = result.join(means, means.drop(name).columns, "left")
     return result.select(*live.drop("offense", "defense", "moment").columns, *measures)
 
 
-def _means_as_of(live: DataFrame, known: DataFrame, roles: Mapping[str, str], value: Column, size: int) -> DataFrame:
+def _timeline_orders(live: DataFrame, known: DataFrame) -> tuple[Ordering, Ordering]:
+    """The order of a ``team``'s plays on either side, and that of its plays on offense within a game.
+
+    All windows share these two. History is not measured, as only a few of its plays enter each group.
+    """
+    reported = known.filter(F.col("moment") > BEFORE_ANY_REPORT)
+    arrivals = reported.unionByName(live, allowMissingColumns=True)
+    either_side = arrivals.withColumn("team", F.explode(F.array("offense", "defense")))
+    on_offense = arrivals.withColumnRenamed("offense", "team")
+    return tuple(
+        Ordering.balanced_on(rows.dropna(subset=keys), keys, KNOWN_ORDER)
+        for rows, keys in ((either_side, ["team"]), (on_offense, ["team", "schedule_id"]))
+    )
+
+
+def _means_as_of(live: DataFrame, known: DataFrame, order: Ordering, value: Column, size: int) -> DataFrame:
     """For each group and ``moment`` of the live plays, the ``mean`` of its last ``size`` plays known by then.
 
     Every known play gets the mean up to itself. The moments are then merged into the same order, and each takes the
     mean of the play before it. Both windows are cut into slices where one team has much of the table.
     """
-    keys, moment = list(roles.values()), F.col("moment")
-    plays = known.select(*roles, *KNOWN_ORDER, value.alias("value")).withColumnsRenamed(roles).dropna(subset=keys)
+    keys, moment = list(order.keys), F.col("moment")
+    plays = known.select(*keys, *KNOWN_ORDER, value.alias("value")).dropna(subset=keys)
     from_end = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, KNOWN_ORDER)))
     history = plays.filter(moment == BEFORE_ANY_REPORT).withColumn("from_end", from_end)
     recent = history.filter(F.col("from_end") <= size).drop("from_end").union(plays.filter(moment > BEFORE_ANY_REPORT))
 
-    order = Ordering.balanced_on(plays.filter(moment > BEFORE_ANY_REPORT), keys, KNOWN_ORDER)
     summed = order.trailing(recent, size - 1, total=F.sum("value"), counted=F.count("value"))
     total, counted = F.zeroifnull("total") + F.zeroifnull("value"), F.col("counted") + F.isnotnull("value").cast("int")
     means = summed.select(*keys, *KNOWN_ORDER, F.struct(F.try_divide(total, counted).alias("mean")).alias("form"))
 
     # A moment's null serial puts it before any report of the same time.
     moments = live.select(*keys, "moment").dropna().distinct()
-    merged = materialize(means.unionByName(moments, allowMissingColumns=True), "form-timeline")
-    carried = Ordering.balanced_on(merged, keys, KNOWN_ORDER).running(merged, latest={"known_form": F.col("form")})
+    carried = order.running(means.unionByName(moments, allowMissingColumns=True), latest={"known_form": F.col("form")})
     return carried.filter(F.col("form").isNull()).select(*keys, "moment", "known_form.mean")
