feed_revisions: compare a play's listings in one shuffle

Symptom: The text of every listed play was shuffled three times: to drop repeats, to find the next poll and to meet its next version.
Evidence: On 0.02 GB of polls the query wrote 315 MB of shuffle and read 426 MB, and its largest task used 92 MB.
Fix: Drop repeats and compare with the next listing in one window per game and play, so that only ids, times and changed column names meet the poll pairs. No broadcast is added.
Effect: at 1 GB of input CPU 477 -> 478 s, shuffle 2.52 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 24 -> 29 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 2056 -> 1616 s, shuffle 22.74 -> 5.37 GB, spill 0.74 -> 0.04 GB, read 3.49 -> 3.50 GB, longest task 51 -> 50 s, peak JVM execution memory of a task 906 -> 537 MB; with hot keys, at 1 GB of input CPU 500 -> 464 s, shuffle 2.52 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 25 -> 29 s, peak JVM execution memory of a task 436 -> 373 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sideline.functions.game_state import possession_outcome
@@ -119,32 +119,53 @@ def scoring_delays(flat: DataFrame) -> DataFrame:
 def revisions(flat: DataFrame) -> DataFrame:
     """Plays that were edited or withdrawn from one usable poll of a game to the next.
 
-    Polls are paired by their ids alone. The plays then meet on (poll, play), which spreads even one game's polls
-    over the cluster. ``flat`` is read three times and should be a stored table.
+    Polls are paired without their plays. A play is withdrawn unless its next listing is in the poll that follows its
+    own. ``flat`` is read three times and should be a stored table.
     """
     polls = flat.filter(F.col("position") == 1).select(*POLL)
-    pairs = (
-        poll_order(polls)
-        .previous(polls, previous_poll_id="poll_id")
-        .filter(F.col("previous_poll_id").isNotNull())
-        .drop("fetched_at")
+    poll = F.struct(*POLL_ORDER)
+    pairs = poll_order(polls).previous(polls, previous=poll).filter(F.col("previous") != poll)
+    in_previous_poll = [
+        F.col("listed_game") == F.col("game_id"),
+        F.equal_null("listed_at", "previous.fetched_at"),
+        F.col("listed_in") == F.col("previous.poll_id"),
+    ]
+    compared = _next_listings(flat).join(pairs, in_previous_poll)
+    stayed = F.coalesce(F.col("next_listed_in") == F.col("poll_id"), F.lit(False))
+    return compared.filter(~stayed | F.col("differing").isNotNull()).select(
+        "poll_id",
+        "source_play_id",
+        "game_id",
+        F.col("listed_in").alias("previous_poll_id"),
+        F.when(stayed, "edited").otherwise("withdrawn").alias("change"),
+        F.when(stayed, F.col("differing")).otherwise(F.array()).alias("changed_columns"),
     )
+
+
+def _next_listings(flat: DataFrame) -> DataFrame:
+    """For each poll and play, the next poll that lists the play, and the columns ``differing`` there, null if none.
+
+    What the plays say is shuffled once, here. The window holds the listings of a single play, so a game with many
+    polls is spread over as many groups as it has plays.
+    """
+    listings = Window.partitionBy("game_id", "source_play_id").orderBy(*SIGHTING_ORDER)
+    same_time, same_id = (F.equal_null(F.lag(name).over(listings), name) for name in POLL_ORDER)
     versions = (
         flat.filter(F.col("source_play_id").isNotNull())
-        .groupBy("poll_id", "source_play_id")
-        .agg(F.min_by(F.struct(*REVISABLE), "position").alias("now"))
+        .withColumn("is_repeat", same_time & same_id)
+        .filter(~F.col("is_repeat"))
+        .withColumn("before", F.struct(*REVISABLE))
+        .withColumns({"next_listed_in": F.lead("poll_id").over(listings), "after": F.lead("before").over(listings)})
     )
-    earlier = versions.withColumnsRenamed({"poll_id": "previous_poll_id", "now": "before"})
-    compared = earlier.join(pairs, "previous_poll_id").join(versions, ["poll_id", "source_play_id"], "left")
-    before, now = F.col("before"), F.col("now")
-    differing = [F.when(now.isNotNull() & ~before[name].eqNullSafe(now[name]), name) for name in REVISABLE]
-    return compared.filter(~before.eqNullSafe(now)).select(
-        "poll_id",
+    before, after = F.col("before"), F.col("after")
+    differing = [F.when(~before[name].eqNullSafe(after[name]), name) for name in REVISABLE]
+    return versions.select(
         "source_play_id",
-        "game_id",
-        "previous_poll_id",
-        F.when(now.isNull(), "withdrawn").otherwise("edited").alias("change"),
-        F.array_compact(F.array(*differing)).alias("changed_columns"),
+        F.col("game_id").alias("listed_game"),
+        F.col("fetched_at").alias("listed_at"),
+        F.col("poll_id").alias("listed_in"),
+        "next_listed_in",
+        F.when(before != after, F.array_compact(F.array(*differing))).alias("differing"),
     )
 
 

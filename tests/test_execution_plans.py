@@ -14,7 +14,7 @@ from sideline.operators.feed import feed_plays
 from sideline.operators.labels import build_labels
 from sideline.operators.messages import decode_messages, message_features
 from sideline.operators.training_set import expand_copies
-from sideline.plans import enrichment, evaluation
+from sideline.plans import enrichment, evaluation, feed
 from sideline.schemas import LABEL_INPUTS, PLAY_INPUTS
 from sideline.sources.files import exists
 from sideline.sources.scratch import materialize, release, scratch_scope, shared_folder
@@ -31,6 +31,14 @@ def plan_of(capsys: pytest.CaptureFixture):
     return explained
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """Plan joins as they are planned for large tables."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def steps(plan: str, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
@@ -53,6 +61,15 @@ def test_feed_plays_need_no_shuffle_and_parse_each_payload_once(spark, small_dat
     assert plan.count("from_json(") == 1
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_revisions_shuffle_the_contents_of_plays_once_and_by_play(spark, small_data, plan_of):
+    plan = plan_of(feed.feed_revisions(spark, small_data))
+    assert (steps(plan, "Exchange"), steps(plan, "SortMergeJoin")) == (4, 1)
+    exchanges = re.findall(r"^\(\d+\) Exchange\nInput (.*)\nArguments: (.*)", plan, re.MULTILINE)
+    with_contents = [keys for columns, keys in exchanges if re.search(r"\b(description|before|after)#", columns)]
+    assert [re.findall(r"(\w+)#", keys) for keys in with_contents] == [["game_id", "source_play_id"]]
+
+
 def test_messages_are_parsed_once_and_scored_in_arrow_batches_without_a_shuffle(spark, small_data, plan_of):
     plan = plan_of(stump().score(message_features(decode_messages(read_table(spark, small_data, "play_messages")))))
     assert (steps(plan, "Exchange"), steps(plan, "ArrowEvalPython"), plan.count("from_json(")) == (0, 1, 1)

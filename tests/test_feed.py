@@ -15,6 +15,7 @@ from tests.builders import AWAY_ID, Record, competitor, document, feed_play, lan
 from tests.samples import garbled
 
 REMAINING = ["home_timeouts_remaining", "away_timeouts_remaining"]
+REVISION = ["poll_id", "previous_poll_id", "source_play_id", "change", "changed_columns"]
 
 
 def polls_of(spark: SparkSession, *payloads: str | None) -> DataFrame:
@@ -25,6 +26,10 @@ def flat(spark: SparkSession, *plays: Record) -> DataFrame:
     return feed_plays(polls_of(spark, document(*plays)))
 
 
+def revisions_of(spark: SparkSession, *landed: Record) -> list[tuple]:
+    return rows_of(polls.revisions(feed_plays(small_table(spark, landed, SNAPSHOTS))), *REVISION)
+
+
 def call(number: int, period: int | None, code: str | None) -> Record:
     return feed_play(number, period, text=f"Timeout #1 by {code} at 02:00.") if code else feed_play(number, period)
 
@@ -210,6 +215,37 @@ def test_revisions_skip_failed_polls_and_name_what_changed(spark):
     ]
 
 
+def test_a_play_counts_at_its_lowest_position_and_is_new_when_it_comes_back(spark):
+    first = document(feed_play(1), feed_play(2), feed_play(3, id="1", text="Listed again."))
+    second = document(feed_play(1), feed_play(3, id="1", homeScore=14))
+    third = document(feed_play(1, homeScore=14), feed_play(2, text="Reviewed."))
+    assert revisions_of(spark, poll(0, first), poll(1, second), poll(2, third)) == [
+        (1, 0, "2", "withdrawn", []),
+        (2, 1, "1", "edited", ["total_home_score"]),
+    ]
+
+
+def test_revisions_of_polls_that_were_delivered_again(spark):
+    first, second = document(feed_play(1)), document(feed_play(1, text="Reviewed."), feed_play(2))
+    landed = [poll(0, first), poll(1, second), poll(1, second), poll(2, first) | {"poll_id": 0}, poll(3, first)]
+    assert revisions_of(spark, *landed) == [
+        (0, 1, "1", "edited", ["description"]),
+        (0, 1, "2", "withdrawn", []),
+        (1, 0, "1", "edited", ["description"]),
+    ]
+
+
+def test_revisions_with_missing_values_or_no_polls(spark):
+    sparse, unnamed = document(feed_play(1, None, None, text=None)), document(feed_play(1, id=None))
+    without_game = [poll(4, sparse, game_id=None), poll(5, unnamed, game_id=None)]
+    landed = [poll(0, sparse), poll(1, unnamed), poll(2, sparse, game_id="78"), *without_game]
+    assert revisions_of(spark, *landed, poll(3, document(feed_play(1)), fetched_at=None)) == [
+        (0, 3, "1", "edited", ["description", "posteam", "qtr"]),
+        (1, 0, "1", "withdrawn", []),
+    ]
+    assert revisions_of(spark) == []
+
+
 def test_an_empty_poll_ends_an_outage_and_the_last_outage_stays_open(spark):
     landed = polls_of(spark, "{}", "<html>", document(), document(feed_play(1)), "{")
     outages = polls.outages(parse_polls(landed), polls.poll_order(landed))
